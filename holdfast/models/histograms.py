@@ -1,0 +1,269 @@
+"""The Spark side of tree fitting: binned training rows, and scans that sum gradients over all of them.
+
+Rows are stored once, as compact blocks of one byte per value. A scan serves many models at the same time
+and returns only sums, whose number depends on the models and not on the number of rows. Gradients are
+rounded to a fixed grid first, so the sums are exact and a fit does not depend on partitioning or order.
+"""
+
+import math
+import pickle
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field, replace
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from holdfast.columns import TARGET
+from holdfast.functions.sql import listed, quoted
+from holdfast.models.trees import Tree
+from holdfast.operators.frames import aggregate
+from holdfast.operators.quantiles import Distribution
+from holdfast.session import concurrently
+from holdfast.sources.storage import checkpoint
+
+# A row's part in a split. Any dataset other than 'train' and 'validation' is only measured, as a test set.
+TRAIN, VALIDATION, TEST = range(3)
+MAX_THRESHOLDS = 255
+GRADIENT_SCALE = 2.0**14
+
+# Small inputs get a task per 50,000 rows until all cores are busy; no task gets over two million.
+MIN_TASK_ROWS = 50_000
+MAX_TASK_ROWS = 2_000_000
+BATCHES_PER_BLOCK = 6
+# The tasks' sums are fetched as they are up to this many in all; beyond it Spark adds them up first.
+MAX_UNMERGED_SUMS = 2**23
+
+_BYTES = T.StructType([T.StructField("data", T.BinaryType())])
+
+
+@dataclass(frozen=True)
+class Block:
+    """Some training rows. ``codes`` has a line per feature, counting the thresholds below each value."""
+
+    lane: int
+    codes: np.ndarray
+    labels: np.ndarray
+    draws: np.ndarray
+    roles: dict[str, np.ndarray]
+    steps: dict[int, np.ndarray] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class Sapling:
+    """An unfinished tree, the leaves that may be split now, and the features and rows that it may use."""
+
+    tree: Tree
+    leaves: list[int]
+    features: list[int]
+    row_share: float
+    salt: int
+
+
+@dataclass(frozen=True)
+class Probe:
+    """What one model needs from a scan.
+
+    Leaf values are whole numbers of ``unit``, so a row's margin is ``base + unit * steps`` with steps in
+    ``step_range``. ``trees`` are those not yet folded into the blocks. ``cells`` maps the codes of each
+    feature to the cells of a leaf's histogram, which has ``cell_count`` of them.
+    """
+
+    model: int
+    split: str
+    churn_weight: float
+    base: float
+    unit: float
+    boosted: bool
+    step_range: range
+    trees: list[Tree]
+    saplings: list[Sapling]
+    cells: dict[int, np.ndarray]
+    cell_count: int
+
+    def sizes(self) -> list[int]:
+        """The lengths of the parts of the answer. Each entry is a pair of sums held as a complex number.
+
+        The first two parts count negatives and positives: by role and predicted class, and on the
+        validation rows by steps. The others sum gradients and hessians: by node of the oldest sapling,
+        and for each sapling by leaf and cell.
+        """
+        oldest = len(self.saplings[0].tree.left) if self.saplings else 0
+        return [6, len(self.step_range), oldest, *(len(young.leaves) * self.cell_count for young in self.saplings)]
+
+    def parts(self, sums: np.ndarray) -> list[np.ndarray]:
+        """An answer cut into its parts."""
+        return np.split(sums, np.cumsum(self.sizes())[:-1])
+
+    def steps(self, block: Block) -> np.ndarray:
+        """The sum of each row's leaf values so far."""
+        folded = block.steps.get(self.model, np.zeros(len(block.labels), np.int32))
+        return sum((tree.value.take(tree.route(block.codes)) for tree in self.trees), folded)
+
+
+class _SplitRows:
+    """A block's rows by their role in one split, shared by all models on that split."""
+
+    def __init__(self, block: Block, split: str):
+        self.block = block
+        roles = block.roles[split]
+        self.outcomes = roles * np.uint8(4) + block.labels
+        self.validation, self.train = np.flatnonzero(roles == VALIDATION), np.flatnonzero(roles == TRAIN)
+        self.validation_classes = np.where(block.labels[self.validation], 1j, 1)
+        self.codes = block.codes.take(self.train, axis=1)
+        self.labels, self.draws = block.labels[self.train], block.draws[self.train]
+
+    def add_to(self, sums: np.ndarray, probe: Probe) -> None:
+        """Add these rows' share of a probe's answer."""
+        predictions, by_steps, by_node, *histograms = probe.parts(sums)
+        steps = probe.steps(self.block) - probe.step_range.start
+        margins = probe.base + probe.unit * np.arange(probe.step_range.start, probe.step_range.stop)
+        predicted = (steps >= int(np.searchsorted(margins, 0, side="right"))).view(np.uint8)
+        predictions += np.bincount(self.outcomes + predicted * np.uint8(2), minlength=12).astype(float).view(complex)
+        np.add.at(by_steps, steps.take(self.validation), self.validation_classes)
+        if not probe.saplings:
+            return
+
+        fitted_at = margins if probe.boosted else np.full(len(margins), probe.base)
+        gradients = _gradient_table(fitted_at, probe.churn_weight).take(steps.take(self.train) * 2 + self.labels)
+        cells = {feature: by_code.take(self.codes[feature]) for feature, by_code in probe.cells.items()}
+        for young, histogram in zip(probe.saplings, histograms):
+            oldest = young is probe.saplings[0]
+            if not (oldest or young.leaves):
+                continue
+            weights = gradients
+            if young.row_share < 1:
+                weights = gradients * (self.draws * np.uint32(young.salt) < young.row_share * 2**32)
+            nodes = young.tree.route(self.codes)
+            if oldest:
+                np.add.at(by_node, nodes, weights)
+            starts = np.full(len(young.tree.left), -1)
+            starts[young.leaves] = np.arange(len(young.leaves)) * probe.cell_count
+            starts = starts.take(nodes)
+            rows = slice(None) if 2 * len(young.leaves) > len(young.tree.left) else np.flatnonzero(starts >= 0)
+            starts, weights = starts[rows], weights[rows]
+            for feature in young.features:
+                np.add.at(histogram, starts + cells[feature][rows], weights)
+
+
+def _gradient_table(margins: np.ndarray, churn_weight: float) -> np.ndarray:
+    """The gradient and hessian of the weighted log loss, by margin and label."""
+    chance = 1 / (1 + np.exp(-np.clip(margins, -30, 30)))[:, None]
+    scale = GRADIENT_SCALE * np.array([1, churn_weight])
+    return np.rint((chance - [0, 1]) * scale) + 1j * np.ceil(chance * (1 - chance) * scale)
+
+
+def _as_batch(data: bytes) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([data], pa.binary())], ["data"])
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    return (Block(**pickle.loads(data.as_buffer())) for batch in batches for data in batch.column(0))
+
+
+def _stored(block: Block) -> pa.RecordBatch:
+    return _as_batch(pickle.dumps(vars(block)))
+
+
+class TrainingRows:
+    """Labelled rows, binned and cached across the executors for as long as the ``with`` block lasts.
+
+    ``rows`` should be stored, and each column in ``splits`` names every row's dataset. If the rows are
+    too few to occupy all cores, ``many_models`` copies them into lanes that each serve some of the models.
+    """
+
+    def __init__(
+        self, rows: DataFrame, features: Sequence[str], splits: Sequence[str] = ("dataset",), many_models: bool = False
+    ):
+        self.features = list(features)
+        churn_rates = {split: f"avg({TARGET}) FILTER (WHERE {quoted(split)} = 'train')" for split in splits}
+        distribution, rates = concurrently(
+            rows.sparkSession, lambda: Distribution(rows, features), aggregate(rows, [], **churn_rates).first
+        )
+        self.churn_rates = rates.asDict()
+        self.thresholds = list(distribution.cut_points(MAX_THRESHOLDS).values())
+
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        busy = min(cores, math.ceil(distribution.row_count / MIN_TASK_ROWS))
+        self._shards = max(2, busy, math.ceil(distribution.row_count / MAX_TASK_ROWS))
+        self._lanes = max(1, cores // self._shards) if many_models else 1
+        self.rows_per_core = distribution.row_count / cores
+        self._blocks = checkpoint(self._pack(rows, splits)).persist()
+
+    def __enter__(self) -> "TrainingRows":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._blocks.unpersist()
+
+    def _pack(self, rows: DataFrame, splits: Sequence[str]) -> DataFrame:
+        thresholds = self.thresholds
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            while group := list(islice(batches, BATCHES_PER_BLOCK)):
+                lanes, labels, *rest, draws = (column.to_numpy() for column in pa.Table.from_batches(group).columns)
+                roles = {split: role.astype(np.uint8) for split, role in zip(splits, rest)}
+                codes = [
+                    np.searchsorted(cuts, np.nan_to_num(values, nan=-np.inf))
+                    for cuts, values in zip(thresholds, rest[len(splits) :])
+                ]
+                yield _stored(
+                    Block(int(lanes[0]), np.array(codes, np.uint8), labels.astype(np.uint8), draws.astype(np.uint32), roles)
+                )
+
+        role = f"CASE {{}} WHEN 'train' THEN {TRAIN} WHEN 'validation' THEN {VALIDATION} ELSE {TEST} END"
+        columns = rows.selectExpr(
+            f"explode(sequence(0, {self._lanes - 1})) AS lane",
+            TARGET,
+            *(f"{role.format(quoted(split))} AS role_{position}" for position, split in enumerate(splits)),
+            *(f"double({quoted(name)}) AS feature_{position}" for position, name in enumerate(self.features)),
+            # Last, because Spark's constraint inference doubles its work for each alias that follows.
+            f"xxhash64({listed(rows.columns)}) AS draw",
+        )
+        task = F.expr(f"int(lane * {self._shards} + pmod(shiftright(draw, 32), {self._shards}))")
+        return columns.repartitionById(self._lanes * self._shards, task).mapInArrow(pack, _BYTES)
+
+    def scan(self, probes: Sequence[Probe]) -> list[np.ndarray]:
+        """Answer all probes with one Spark job."""
+        ends = np.cumsum([sum(probe.sizes()) for probe in probes])
+        lanes, merge_in_spark = self._lanes, ends[-1] * self._shards > MAX_UNMERGED_SUMS
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(ends[-1], complex)
+            for block in _blocks(batches):
+                by_split = {}
+                for probe, answer in zip(probes, np.split(sums, ends[:-1])):
+                    if probe.model % lanes == block.lane:
+                        if probe.split not in by_split:
+                            by_split[probe.split] = _SplitRows(block, probe.split)
+                        by_split[probe.split].add_to(answer, probe)
+            places = np.flatnonzero(sums)
+            if merge_in_spark:
+                yield pa.record_batch({"place": places, "real": sums.real[places], "imag": sums.imag[places]})
+            else:
+                yield _as_batch(pickle.dumps((places.astype(np.int32), sums[places])))
+
+        totals = np.zeros(ends[-1], complex)
+        if merge_in_spark:
+            partial = self._blocks.mapInArrow(add_up, "place bigint, real double, imag double")
+            merged = aggregate(partial, ["place"], real="sum(real)", imag="sum(imag)").toArrow()
+            totals[merged["place"].to_numpy()] = merged["real"].to_numpy() + 1j * merged["imag"].to_numpy()
+        else:
+            for row in self._blocks.mapInArrow(add_up, _BYTES).collect():
+                np.add.at(totals, *pickle.loads(row.data))
+        return np.split(totals, ends[:-1])
+
+    def fold(self, probes: Sequence[Probe]) -> None:
+        """Store every row's steps under these models, so that later scans need not repeat their trees."""
+        lanes = self._lanes
+
+        def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _blocks(batches):
+                steps = {probe.model: probe.steps(block) for probe in probes if probe.model % lanes == block.lane}
+                yield _stored(replace(block, steps=steps))
+
+        earlier, self._blocks = self._blocks, checkpoint(self._blocks.mapInArrow(advance, _BYTES)).persist()
+        earlier.unpersist()
