@@ -15,37 +15,41 @@ from itertools import count, islice
 
 import numpy as np
 
-from holdfast.models.histograms import GRADIENT_SCALE, MAX_THRESHOLDS, Probe, Sapling, TrainingRows
+from holdfast.models.probes import GRADIENT_SCALE, Answer, Penalties, Probe, Sapling
+from holdfast.models.training_rows import MAX_THRESHOLDS, TrainingRows
 from holdfast.models.trees import Ensemble, Tree
 from holdfast.settings import CHURN_WEIGHT
 
 # These bound the memory of a scan. Whatever does not fit waits for a later one; nothing is left out.
-MAX_RUNNING_MODELS = 64
-MAX_SCAN_SUMS = 2**22
-MAX_SAPLING_SUMS = 2**18
+MAX_RUNNING_MODELS = 100
+MAX_SCAN_SUMS = 2**23
+MAX_SAPLING_SUMS = 2**17
 # Finished trees are folded into the stored rows once repeating them takes this many splits per model.
-FOLD_AFTER_SPLITS = 400
+FOLD_AFTER_SPLITS = 200
 # A leaf moves the margin by at most this many learning rates, in units of about 1/32 of one.
-MAX_NEWTON_STEP = 4.0
+MAX_STEP = 4.0
 UNITS_PER_RATE = 32
+_LEAST_RATE = 1e-6
 
 
 @dataclass(frozen=True)
 class Settings:
     """How trees are fitted.
 
-    Fitting stops after ``patience`` trees without a better validation AUC, and the model is cut back to
-    the best; with None, all ``max_trees`` are kept. Unless ``boosted``, the trees are fitted independently
-    and averaged, which makes a random forest. Penalties and weights are in units of the loss's hessian.
+    Fitting stops once the last ``patience`` trees have raised the best validation AUC by no more than
+    ``min_progress``, and the model is cut back to the best; with None, all ``max_trees`` are kept. Unless
+    ``boosted``, the trees are fitted independently and averaged, which makes a random forest. A
+    ``churn_weight`` of None gives both classes the same total weight. In the penalties, a churn row weighs 1.
     """
 
     learning_rate: float = 0.2
     max_depth: int = 3
     max_trees: int = 500
-    l2_penalty: float = 30.0
+    l2_penalty: float = 3.0
     max_thresholds: int = 63
-    churn_weight: float = CHURN_WEIGHT
+    churn_weight: float | None = CHURN_WEIGHT
     patience: int | None = 10
+    min_progress: float = 0.001
     l1_penalty: float = 0.0
     min_gain: float = 1.0
     min_leaf_weight: float = 1.0
@@ -84,7 +88,7 @@ class Fit:
 class _Draft:
     """A tree that is still growing. Its thresholds are codes, and ``open`` lists the leaves to examine."""
 
-    def __init__(self, features: list[int], salt: int):
+    def __init__(self, features: list[int], salt: int | None):
         self.features, self.salt = features, salt
         self.nodes = [(0, MAX_THRESHOLDS, 0)]
         self.depths = [0]
@@ -102,15 +106,12 @@ class _Draft:
         feature, code, left = np.array(self.nodes).T.copy()
         return Tree(feature, code.astype(np.uint8), left, value)
 
-
-def _auc(by_margin: np.ndarray) -> float | None:
-    negatives, positives = by_margin.real, by_margin.imag
-    pairs = negatives.sum() * positives.sum()
-    return float(np.sum(positives * (np.cumsum(negatives) - negatives / 2)) / pairs) if pairs else None
+    def sapling(self, leaf_count: int) -> Sapling:
+        return Sapling(self.tree(), list(islice(self.open, leaf_count)), self.features, self.salt)
 
 
 class _Learner:
-    """One running fit. It asks for sums with ``probe`` and advances with ``learn``."""
+    """One running fit. It asks with ``probe`` and advances with ``learn``."""
 
     _numbers = count()
 
@@ -119,12 +120,18 @@ class _Learner:
         self.number, self.started = next(self._numbers), time.monotonic()
         self.random = np.random.default_rng(self.settings.seed)
         self.features = [rows.features.index(name) for name in request.features]
+        self.penalties = Penalties(
+            l1=self.settings.l1_penalty * GRADIENT_SCALE,
+            l2=max(self.settings.l2_penalty * GRADIENT_SCALE, 1.0),
+            min_leaf_weight=max(self.settings.min_leaf_weight * GRADIENT_SCALE, 1.0),
+        )
 
-        rate = min(max(rows.churn_rates[request.split] or 0.0, 1e-6), 1 - 1e-6)
+        rate = min(max(rows.churn_rates[request.split] or 0.0, _LEAST_RATE), 1 - _LEAST_RATE)
+        self.churn_weight = self.settings.churn_weight or (1 - rate) / rate
         self.unit = 2.0 ** math.floor(math.log2(self.settings.learning_rate / UNITS_PER_RATE))
-        self.base = self.unit * round(math.log(self.settings.churn_weight * rate / (1 - rate)) / self.unit)
+        self.base = self.unit * round(math.log(self.churn_weight * rate / (1 - rate)) / self.unit)
 
-        # A leaf's histogram lays its features' cells end to end; a split sends a cell and those before it left.
+        # A split at a cell sends it and its feature's earlier cells to the left.
         self.cells, layout = {}, []
         for feature in self.features:
             available = len(rows.thresholds[feature])
@@ -132,104 +139,88 @@ class _Learner:
             codes = np.arange(1, chosen + 1) * (available + 1) // (chosen + 1) - 1
             self.cells[feature] = len(layout) + np.searchsorted(codes, np.arange(available + 1))
             layout += [(feature, code, len(layout)) for code in (*codes, MAX_THRESHOLDS)]
-        self.cell_feature, self.cell_code, self.cell_start = np.array(layout).T
+        self.cell_feature, self.cell_code, self.first_cells = np.array(layout).T
 
         self.trees, self.drafts = [], []
         self.folded, self.step_range = 0, range(1)
-        self.best_size, self.best_auc, self.best_predictions = 0, None, None
+        self.aucs, self.best_size, self.best_predictions = [], 0, None
         self._start_draft()
 
     def _start_draft(self) -> None:
         settings = self.settings
         if len(self.drafts) < min(settings.max_depth, settings.max_trees - len(self.trees)):
             wanted = max(1, round(settings.feature_share * len(self.features)))
-            features = self.random.choice(self.features, wanted, replace=False).tolist()
-            self.drafts.append(_Draft(features, int(self.random.integers(2**32)) | 1))
+            features = sorted(self.random.choice(self.features, wanted, replace=False).tolist())
+            salt = int(self.random.integers(2**32)) | 1 if settings.row_share < 1 else None
+            self.drafts.append(_Draft(features, salt))
 
     def _unit(self, size: int) -> float:
         return self.unit if self.settings.boosted else self.unit / max(size, 1)
 
     def probe(self) -> Probe:
-        """The sums needed for the next step."""
-        at_once = max(1, MAX_SAPLING_SUMS // len(self.cell_code))
-        saplings = [
-            Sapling(draft.tree(), list(islice(draft.open, at_once)), draft.features, self.settings.row_share, draft.salt)
-            for draft in self.drafts
-        ]
+        """What the next scan is to find out."""
+        settings, at_once = self.settings, max(1, MAX_SAPLING_SUMS // len(self.first_cells))
         return Probe(
             model=self.number,
             split=self.request.split,
-            churn_weight=self.settings.churn_weight,
+            churn_weight=self.churn_weight,
+            row_share=settings.row_share,
+            boosted=settings.boosted,
+            penalties=self.penalties,
             base=self.base,
             unit=self._unit(len(self.trees)),
-            boosted=self.settings.boosted,
             step_range=self.step_range,
             trees=self.trees[self.folded :],
-            saplings=saplings,
+            saplings=[draft.sapling(at_once) for draft in self.drafts],
             cells=self.cells,
-            cell_count=len(self.cell_code),
+            first_cells=self.first_cells,
         )
 
-    def learn(self, probe: Probe, sums: np.ndarray) -> Fit | None:
+    def learn(self, answer: Answer) -> Fit | None:
         """Take the next step; return the fit once it is complete."""
-        predictions, by_margin, by_node, *histograms = probe.parts(sums)
-        if self.trees and self._judge(_auc(by_margin), predictions):
+        if self.trees and self._judge(answer.validation_auc, answer.predictions):
             return self._result()
-        children = [self._grow(draft, histogram) for draft, histogram in zip(self.drafts, histograms)]
+        children = [self._grow(draft, splits) for draft, splits in zip(self.drafts, answer.splits)]
         if not self.drafts[0].open:
-            self._finish(self.drafts.pop(0), np.concatenate([by_node, children[0]]))
+            self._finish(self.drafts.pop(0), np.concatenate([answer.by_node, children[0]]))
         self._start_draft()
         return None
 
     def _judge(self, auc: float | None, predictions: np.ndarray) -> bool:
-        """Remember the best size so far and say whether to stop. Without an AUC, ``patience`` trees are fitted."""
+        """Remember the best size so far and say whether to stop. An undefined AUC shows no progress."""
+        self.aucs.append(auc)
         size, patience = len(self.trees), self.settings.patience
-        if patience is None or self.best_auc is None or auc > self.best_auc:
-            self.best_size, self.best_auc = size, auc
-            self.best_predictions = predictions.view(float).reshape(3, 2, 2).astype(np.int64)
-        waited = size if auc is None else size - self.best_size
-        return size >= self.settings.max_trees or (patience is not None and waited >= patience)
-
-    def _shrunk(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The gradient and the hessian after the penalties."""
-        l1 = self.settings.l1_penalty * GRADIENT_SCALE
-        gradient = sums.real - np.clip(sums.real, -l1, l1) if l1 else sums.real
-        return gradient, sums.imag + max(self.settings.l2_penalty * GRADIENT_SCALE, 1.0)
-
-    def _merit(self, sums: np.ndarray) -> np.ndarray:
-        gradient, hessian = self._shrunk(sums)
-        return gradient * gradient / hessian
-
-    def _grow(self, draft: _Draft, histogram: np.ndarray) -> list[complex]:
+        if size == 1 or patience is None or auc is None or auc > self.aucs[self.best_size - 1]:
+            self.best_size, self.best_predictions = size, predictions
+        if size >= self.settings.max_trees:
+            return True
+        if patience is None or size <= patience:
+            return False
+        return auc is None or max(self.aucs[-patience:]) <= max(self.aucs[:-patience]) + self.settings.min_progress
+
+    def _grow(self, draft: _Draft, splits: list[tuple]) -> list[complex]:
         """Split the examined leaves where it pays, the best first; return the sums of the new nodes."""
-        histogram = histogram.reshape(-1, len(self.cell_code))
-        leaves = [draft.open.popleft() for _ in histogram]
-        if not leaves:
-            return []
-        running = np.cumsum(histogram, axis=1)
-        total = running[:, -1:] / len(draft.features)
-        left = running - (running - histogram).take(self.cell_start, axis=1)
-        right = np.rint(total) - left
-        viable = np.minimum(left.imag, right.imag) >= max(self.settings.min_leaf_weight * GRADIENT_SCALE, 1.0)
-        merits = (self._merit(left) + self._merit(right)) * viable
-        gains = (merits.max(axis=1) - self._merit(total[:, 0])) / GRADIENT_SCALE
-
+        examined = [(*split, draft.open.popleft()) for split in splits]
         children = []
-        for line in np.argsort(-gains, kind="stable"):
-            if gains[line] <= self.settings.min_gain:
+        for gain, cell, left, right, leaf in sorted(examined, key=lambda split: -split[0]):
+            if gain <= self.settings.min_gain:
                 break
-            cell = merits[line].argmax()
-            draft.split(leaves[line], int(self.cell_feature[cell]), int(self.cell_code[cell]), self.settings.max_depth)
-            children += left[line, cell], right[line, cell]
+            draft.split(leaf, int(self.cell_feature[cell]), int(self.cell_code[cell]), self.settings.max_depth)
+            children += left, right
             if (len(draft.nodes) + 1) // 2 == self.settings.max_leaves:
                 draft.open.clear()
                 break
         return children
 
     def _finish(self, draft: _Draft, by_node: np.ndarray) -> None:
-        gradient, hessian = self._shrunk(by_node)
-        newton = np.clip(-gradient / hessian, -MAX_NEWTON_STEP, MAX_NEWTON_STEP)
-        tree = draft.tree(np.rint(newton * self.settings.learning_rate / self.unit).astype(np.int32))
+        step = self.penalties.newton_step(by_node)
+        if not self.settings.boosted:
+            # No later tree will make up for a short step, so go all the way to the leaf's own churn rate.
+            overall = 1 / (1 + math.exp(-self.base))
+            rate = np.clip(overall + step * overall * (1 - overall), _LEAST_RATE, 1 - _LEAST_RATE)
+            step = np.log(rate / (1 - rate)) - self.base
+        step = np.clip(step, -MAX_STEP, MAX_STEP) * self.settings.learning_rate
+        tree = draft.tree(np.rint(step / self.unit).astype(np.int32))
         tree.value[tree.splits] = 0
         self.trees.append(tree)
         self.step_range = range(self.step_range.start + tree.value.min(), self.step_range.stop + tree.value.max())
@@ -246,7 +237,8 @@ class _Learner:
                 value[split] = 0.0
             trees.append(Tree(feature, threshold, tree.left, value))
         ensemble = Ensemble(self.request.features, tuple(trees))
-        return Fit(self.request, ensemble, self.best_auc, self.best_predictions, time.monotonic() - self.started)
+        seconds = time.monotonic() - self.started
+        return Fit(self.request, ensemble, self.aucs[self.best_size - 1], self.best_predictions, seconds)
 
     def repeated_splits(self) -> int:
         """Roughly what a scan spends on this model's finished trees. A row never visits all of a large tree."""
@@ -267,8 +259,8 @@ def fit_as_completed(rows: TrainingRows, requests: Iterable[Request]) -> Iterato
             size += sum(probes[-1].sizes())
             if size > MAX_SCAN_SUMS:
                 break
-        for learner, probe, sums in zip(running.copy(), probes, rows.scan(probes)):
-            if fit := learner.learn(probe, sums):
+        for learner, answer in zip(running.copy(), rows.scan(probes)):
+            if fit := learner.learn(answer):
                 running.remove(learner)
                 yield fit
 

@@ -46,7 +46,10 @@ def load_model(spark: SparkSession, folder: str) -> ChurnModel:
 
 def save_model(spark: SparkSession, model: ChurnModel, folder: str) -> None:
     """Store a model as the two tables that ``load_model`` reads."""
-    tables = {"model_trees": ensemble_table(spark, model.ensemble), "calibration_points": curve_table(spark, model.curve)}
+    tables = {
+        "model_trees": ensemble_table(spark, model.ensemble),
+        "calibration_points": curve_table(spark, model.curve),
+    }
     write_bundle(spark, tables, folder)
 
 
@@ -146,7 +149,12 @@ def importance_table(
     importance = dict.fromkeys(features, 0.0) | dict(zip(ensemble.features, 100 * change / (change.sum() or 1)))
     split_count = dict(zip(ensemble.features, splits))
     records = (
-        {"feature": name, "split_count": split_count.get(name, 0), "importance": importance[name], "importance_rank": rank}
+        {
+            "feature": name,
+            "split_count": split_count.get(name, 0),
+            "importance": importance[name],
+            "importance_rank": rank,
+        }
         for rank, name in enumerate(sorted(features, key=lambda name: (-importance[name], name)), start=1)
     )
     return small_table(spark, records, "feature string, split_count bigint, importance double, importance_rank int")

@@ -15,7 +15,7 @@ from holdfast.operators.profiling import modes
 from holdfast.operators.quantiles import Distribution, medians, midpoint
 from holdfast.session import concurrently
 from holdfast.settings import TAIL_SHARES
-from holdfast.sources.storage import checkpoint
+from holdfast.sources.tables import materialize
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ def first_lines(export: DataFrame) -> DataFrame:
 
 def drop_repeated_lines(export: DataFrame) -> DataFrame:
     """Compute and store ``first_lines``, warning if any lines were dropped, since that points to a fault."""
-    kept = checkpoint(first_lines(export))
+    kept = materialize(first_lines(export))
     dropped = aggregate(kept, [], total="sum(dropped_rows)").first().total
     if dropped:
         log.warning("dropped %d rows that repeat a holding and month", dropped)

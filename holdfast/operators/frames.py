@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from holdfast.functions.sql import all_present, listed, quoted
 
+_RECORDS_PER_TASK = 100_000
+
 
 def pick(rows: DataFrame, *names: str) -> DataFrame:
     """The named columns."""
@@ -35,8 +37,25 @@ def melt(rows: DataFrame, keep: Iterable[str], variants: Iterable[Mapping[str, s
     A variant maps the new columns' names to SQL expressions; ``keep`` lists expressions to repeat.
     """
     variants = list(variants)
-    values = ", ".join(sql for variant in variants for sql in variant.values())
-    return rows.selectExpr(*keep, f"stack({len(variants)}, {values}) AS ({listed(variants[0])})")
+    # Unlike ``stack``, arrays keep the generated code small enough to be compiled for any number of variants.
+    arrays = {name: f"_variants_{position}" for position, name in enumerate(variants[0])}
+    packed = rows.selectExpr(
+        *keep, *(f"array({', '.join(each[name] for each in variants)}) AS {array}" for name, array in arrays.items())
+    )
+    return packed.selectExpr("*", f"explode(sequence(0, {len(variants) - 1})) AS _variant").selectExpr(
+        *map(quoted, packed.columns[: -len(arrays)]),
+        *(f"{array}[_variant] AS {quoted(name)}" for name, array in arrays.items()),
+    )
+
+
+def repeat(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as a column says. The copies of a very frequent row are shared among tasks."""
+    lots = rows.selectExpr("*", f"explode(sequence(0L, {times} - 1, {_RECORDS_PER_TASK})) AS _made")
+    # The lots are tiny, so adaptive execution would gather them in one task if it chose the number.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lots = lots.repartition(tasks, F.expr(f"xxhash64({listed(lots.columns)})"))
+    copies = f"explode(array_repeat(true, int(least({times} - _made, {_RECORDS_PER_TASK})))) AS _copy"
+    return lots.selectExpr("*", copies).drop("_made", "_copy")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extra: str) -> DataFrame:
@@ -92,7 +111,8 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
 def small_table(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
     """A DataFrame of a few records, such as one per feature or per trial."""
     struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(list(records), to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct).coalesce(1 + table.num_rows // _RECORDS_PER_TASK)
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from holdfast.columns import HOLDING_MONTH, PARENT_MONTH
-from holdfast.functions.sql import all_present
-from holdfast.operators.frames import aggregate, lookup
-from holdfast.sources.storage import checkpoint
+from holdfast.functions.sql import all_present, quoted
+from holdfast.operators.frames import aggregate, lookup, repeat
 
 
 def grain_summary(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -31,11 +30,8 @@ def shared_key_rows(ledger: DataFrame) -> DataFrame:
     equal this one in every column. Whole rows are compared only among these few.
     """
     keys = aggregate(ledger, HOLDING_MONTH, key_rows="count(*)", key_systems="count(DISTINCT source_system)")
-    shared = checkpoint(lookup(ledger, keys.where("key_rows > 1"), HOLDING_MONTH, "inner", match_nulls=True))
-    # Structs compare equal where their fields are null alike.
-    whole_rows = shared.selectExpr("struct(*) AS whole_row")
-    copies = aggregate(whole_rows, ["whole_row"], copies="count(*)")
-    return lookup(whole_rows, copies, ["whole_row"], "inner").selectExpr("whole_row.*", "copies")
+    shared = lookup(ledger, keys.where("key_rows > 1"), HOLDING_MONTH, "inner", match_nulls=True)
+    return repeat(aggregate(shared, map(quoted, shared.columns), copies="count(*)"), "copies")
 
 
 def parent_coverage(ledger: DataFrame, profile: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """What the columns of a table hold: value counts, modes, profiles and sketched distinct counts."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -9,38 +12,50 @@ from holdfast.functions.dates import utc_day
 from holdfast.functions.numbers import ratio
 from holdfast.functions.sql import doubles, item_at, literal, quoted
 from holdfast.operators.frames import aggregate, melt, pick, small_table
-from holdfast.operators.quantiles import MAX_SKETCHING_TASKS
 from holdfast.settings import UNKNOWN_DATE
 
 # Theta sketches count exactly up to 2^14 values, and beyond that with a standard error of 0.8%.
 SKETCH_BITS = 14
+# A group's sketches are merged in one task, so their number must not grow with the number of input files.
+MAX_SKETCHING_TASKS = 8192
 
+_SLOT_TYPES = {"text": "string", "real": "double", "whole": "bigint"}
 
-def _typed_slots(field: T.StructField) -> dict[str, str]:
-    """A column's value in the one of three slots that holds it exactly, so no number becomes text."""
+
+def _typed_slot(field: T.StructField) -> tuple[str, str]:
+    """The one of three slots that holds a column's values exactly, and the value to put there."""
     name, kind = quoted(field.name), field.dataType
-    slots = {"text": "string(NULL)", "real": "double(NULL)", "whole": "bigint(NULL)"}
     if isinstance(kind, T.FractionalType):
-        slots["real"] = f"double({name})"
-    elif isinstance(kind, T.IntegralType):
-        slots["whole"] = f"bigint({name})"
-    elif isinstance(kind, T.DateType):
-        slots["whole"] = f"bigint(unix_date({name}))"
-    elif isinstance(kind, T.TimestampType):
-        slots["whole"] = f"unix_micros({name})"
-    else:
-        slots["text"] = f"string({name})"
-    return slots
+        return "real", f"double({name})"
+    if isinstance(kind, T.IntegralType):
+        return "whole", f"bigint({name})"
+    if isinstance(kind, T.DateType):
+        return "whole", f"bigint(unix_date({name}))"
+    if isinstance(kind, T.TimestampType):
+        return "whole", f"unix_micros({name})"
+    return "text", f"string({name})"
 
 
 def value_counts(rows: DataFrame) -> DataFrame:
-    """How often each value of each column occurs, null included, from one scan and one shuffle.
+    """How often each value of each column occurs, with nulls counted as ``missing``.
 
-    ``position`` is the column's place in the table, and the value stands in ``text``, ``real`` or ``whole``.
+    ``position`` is the column's place in the table, and the value stands in ``text``, ``real`` or ``whole``,
+    so no number becomes text. Each slot scans only its own columns, which together reads the table once.
     """
-    variants = ({"position": str(position), **_typed_slots(field)} for position, field in enumerate(rows.schema))
-    counts = aggregate(melt(rows, [], variants), ["position", "text", "real", "whole"], frequency="count(*)")
-    return counts.selectExpr("*", "text IS NULL AND real IS NULL AND whole IS NULL AS missing")
+    by_slot = defaultdict(dict)
+    for position, (slot, value) in enumerate(map(_typed_slot, rows.schema)):
+        by_slot[slot][position] = value
+
+    def counted(slot: str, values: dict[int, str]) -> DataFrame:
+        long = rows.selectExpr(f"posexplode(array({', '.join(values.values())})) AS (item, value)")
+        return aggregate(long, ["item", "value"], frequency="count(*)").selectExpr(
+            f"{item_at(values, 'item')} AS position",
+            *(f"{kind}({'value' if name == slot else 'NULL'}) AS {name}" for name, kind in _SLOT_TYPES.items()),
+            "frequency",
+            "value IS NULL AS missing",
+        )
+
+    return reduce(DataFrame.union, starmap(counted, by_slot.items()))
 
 
 def modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, str | float | None]:

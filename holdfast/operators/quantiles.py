@@ -7,19 +7,21 @@ until such a cell holds a single value. Two scans usually suffice, and only cell
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from holdfast.functions.numbers import magnitude_cell
-from holdfast.functions.sql import doubles, item_at, literal, literals, quoted
-from holdfast.operators.frames import aggregate, melt
+from holdfast.functions.sql import doubles, item_at, literal, quoted
+from holdfast.operators.frames import aggregate, small_table
 
 CELLS_PER_OCTAVE = 32
+FINE_CELLS_PER_OCTAVE = 512
 # A refining scan returns about this many cells at most, shared among the ranges that it subdivides.
 REFINEMENT_CELLS = 2**20
-# Sketches are merged in one task, so their number must not grow with the number of input files.
-MAX_SKETCHING_TASKS = 8192
+# If more than this share of a column lies in cells too coarse to cut it evenly, they are subdivided.
+CROWDED_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -30,11 +32,18 @@ class Histogram:
     lows: np.ndarray
     highs: np.ndarray
 
-    def locate(self, rank: int) -> tuple[float, float, int]:
-        """The range of the cell that holds a rank, and the rank within that cell."""
+    def locate(self, rank: int, slack: float) -> tuple[float, float, int]:
+        """The range in which the value of a rank lies, and the rank within it.
+
+        The range is a single value if a cell's first or last rank is at most ``slack`` away.
+        """
         ends = np.cumsum(self.counts)
         cell = np.searchsorted(ends, rank, side="right")
-        return float(self.lows[cell]), float(self.highs[cell]), int(rank - ends[cell] + self.counts[cell])
+        low, high = float(self.lows[cell]), float(self.highs[cell])
+        before, after = int(rank - ends[cell] + self.counts[cell]), int(ends[cell] - 1 - rank)
+        if min(before, after) <= slack:
+            low = high = low if before <= after else high
+        return low, high, before
 
 
 def _histograms(rows: DataFrame, values: str, count: int, cell: str) -> list[Histogram]:
@@ -50,11 +59,11 @@ def _histograms(rows: DataFrame, values: str, count: int, cell: str) -> list[His
 class Distribution:
     """The non-null values of numeric columns. The rows are scanned repeatedly, so they should be stored."""
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str]):
+    def __init__(self, rows: DataFrame, columns: Sequence[str], cells_per_octave: int = CELLS_PER_OCTAVE):
         self._rows = rows
         with_every_row = f"array_append({doubles(columns)}, 0D)"
         *histograms, every_row = _histograms(
-            rows, with_every_row, len(columns) + 1, magnitude_cell("value", CELLS_PER_OCTAVE)
+            rows, with_every_row, len(columns) + 1, magnitude_cell("value", cells_per_octave)
         )
         self._histograms = dict(zip(columns, histograms))
         self.row_count = int(every_row.counts.sum())
@@ -79,16 +88,22 @@ class Distribution:
         found = self.values_at(ranks)
         return {column: midpoint([found[column, rank] for rank in pair]) for column, pair in ranks.items()}
 
-    def values_at(self, ranks: Mapping[str, Iterable[int]]) -> dict[tuple[str, int], float]:
-        """The values at ranks of the ascending order, counted from 0, by column and rank."""
+    def values_at(self, ranks: Mapping[str, Iterable[int]], rank_error: float = 0) -> dict[tuple[str, int], float]:
+        """The values at ranks of the ascending order, counted from 0, by column and rank.
+
+        With a ``rank_error``, a value that many times the column's count away in rank will do.
+        """
+        slack = {column: rank_error * self.count(column) for column in ranks}
         places = {
-            (column, rank): self._histograms[column].locate(rank) for column in ranks for rank in ranks[column]
+            (column, rank): self._histograms[column].locate(rank, slack[column])
+            for column in ranks
+            for rank in ranks[column]
         }
         while wide := {key: place for key, place in places.items() if place[0] < place[1]}:
             ranges = sorted({(column, low, high) for (column, _), (low, high, _) in wide.items()})
             finer = dict(zip(ranges, self._subdivide(ranges, max(REFINEMENT_CELLS // len(ranges), 256))))
             for (column, rank), (low, high, inner_rank) in wide.items():
-                places[column, rank] = finer[column, low, high].locate(inner_rank)
+                places[column, rank] = finer[column, low, high].locate(inner_rank, slack[column])
         return {key: low + 0.0 for key, (low, _, _) in places.items()}
 
     def cut_points(self, limit: int) -> dict[str, np.ndarray]:
@@ -96,24 +111,17 @@ class Distribution:
 
         Unlike the quantiles of a sketch, they do not depend on how the rows are ordered or partitioned.
         """
-        crowded = {
-            column: (cells.counts * (limit + 1) > cells.counts.sum()) & (cells.lows < cells.highs)
-            for column, cells in self._histograms.items()
-        }
-        ranges = [
-            (column, float(low), float(high))
-            for column, cells in self._histograms.items()
-            for low, high in zip(cells.lows[crowded[column]], cells.highs[crowded[column]])
-        ]
-        finer = self._subdivide(ranges, 4 * (limit + 1)) if ranges else []
-        cuts = {}
+        ranges = []
         for column, cells in self._histograms.items():
-            parts = [part for (name, _, _), part in zip(ranges, finer) if name == column]
-            highs = np.concatenate([cells.highs[~crowded[column]], *(part.highs for part in parts)])
-            counts = np.concatenate([cells.counts[~crowded[column]], *(part.counts for part in parts)])
-            order = np.argsort(highs)
-            cuts[column] = highs[order][even_cuts(counts[order], limit)]
-        return cuts
+            crowded = (cells.counts * (limit + 1) > cells.counts.sum()) & (cells.lows < cells.highs)
+            if cells.counts[crowded].sum() > CROWDED_SHARE * cells.counts.sum():
+                ranges.append((column, float(cells.lows[crowded][0]), float(cells.highs[crowded][-1])))
+        steps = {column: (cells.highs, np.cumsum(cells.counts)) for column, cells in self._histograms.items()}
+        for (column, low, _), finer in zip(ranges, self._subdivide(ranges, 16 * limit) if ranges else []):
+            values, ranks = steps[column]
+            finer_ranks = ranks[values < low].max(initial=0) + np.cumsum(finer.counts)
+            steps[column] = np.union1d(values, finer.highs), np.union1d(ranks, finer_ranks)
+        return {column: values[_even_cuts(ranks, limit)] for column, (values, ranks) in steps.items()}
 
     def _subdivide(self, ranges: Sequence[tuple[str, float, float]], parts: int) -> list[Histogram]:
         inside = ", ".join(
@@ -133,13 +141,12 @@ def midpoint(pair: Sequence[float]) -> float | None:
     return pair[0] if pair[0] == pair[1] else pair[0] / 2 + pair[1] / 2
 
 
-def even_cuts(counts: np.ndarray, limit: int) -> np.ndarray:
-    """The positions of at most ``limit`` cells after which to cut, for parts of about equal size."""
-    if len(counts) <= limit + 1:
-        return np.arange(len(counts))[:-1]
-    ends = np.cumsum(counts)
-    targets = ends[-1] * np.arange(1, limit + 1) / (limit + 1)
-    return np.unique(np.minimum(np.searchsorted(ends, targets), len(counts) - 2))
+def _even_cuts(ranks: np.ndarray, limit: int) -> np.ndarray:
+    """The positions of at most ``limit`` evenly spaced ranks among ascending ones, never the last."""
+    if len(ranks) <= limit + 1:
+        return np.arange(len(ranks))[:-1]
+    targets = ranks[-1] * np.arange(1, limit + 1) / (limit + 1)
+    return np.unique(np.minimum(np.searchsorted(ranks, targets), len(ranks) - 2))
 
 
 def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
@@ -150,18 +157,20 @@ def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
 def estimate_quantiles(
     rows: DataFrame, columns: Sequence[str], per_mille: Sequence[int], rank_error: float
 ) -> DataFrame:
-    """One row per column and level, from a single scan: a value whose rank is off by at most that share."""
-    levels = literals(level / 1000 for level in per_mille)
-    sketches = {
-        f"_{position}": f"""named_struct('size', count({quoted(column)}),
-            'estimates', percentile_approx(double({quoted(column)}), array({levels}), {round(1 / rank_error)}))"""
-        for position, column in enumerate(columns)
+    """One row per column and level, with a value of the column whose rank is off by at most that share.
+
+    On a fine grid the first scan is usually close enough. It costs a third of ``percentile_approx``.
+    """
+    distribution = Distribution(rows, columns, FINE_CELLS_PER_OCTAVE)
+    counts = {column: distribution.count(column) for column in columns}
+    ranks = {
+        column: [min(count * level // 1000, count - 1) for level in sorted(per_mille) if count]
+        for column, count in counts.items()
     }
-    long = melt(
-        aggregate(rows.coalesce(MAX_SKETCHING_TASKS), [], **sketches),
-        [],
-        ({"feature": literal(column), "summary": name} for column, name in zip(columns, sketches)),
-    )
-    return long.selectExpr("*", f"posexplode(array({literals(per_mille)})) AS (item, per_mille)").selectExpr(
-        "feature", "per_mille", "summary.size AS value_count", "summary.estimates[item] AS estimate"
+    found = distribution.values_at(ranks, rank_error)
+    records = (
+        {"feature": column, "per_mille": level, "value_count": count, "estimate": estimate}
+        for column, count in counts.items()
+        for level, estimate in zip_longest(sorted(per_mille), sorted(found[column, rank] for rank in ranks[column]))
     )
+    return small_table(rows.sparkSession, records, "feature string, per_mille int, value_count bigint, estimate double")

@@ -16,9 +16,20 @@ from holdfast.settings import HELD_OUT_SHARE, LABEL_FARTHEST_MONTHS, RETRAIN_STA
 SLICE_BITS = 14
 
 
-def in_training_window(newest_month: str) -> str:
+def newest_month(rows: DataFrame) -> date | None:
+    """The greatest month of the rows; None if there are none."""
+    return aggregate(rows, [], newest="max(month_start)").first().newest
+
+
+def with_newest_month(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Add the greatest month of ``source``, or else of the rows themselves, as ``newest_month``."""
+    newest = aggregate(rows if source is None else source, [], newest="max(month_start)")
+    return rows.withColumn("newest_month", newest.scalar())
+
+
+def in_training_window(newest: str) -> str:
     """True for the months of retraining: those old enough for their labels to be known."""
-    return f"month_start BETWEEN {literal(RETRAIN_START)} AND add_months({newest_month}, -{LABEL_FARTHEST_MONTHS})"
+    return f"month_start BETWEEN {literal(RETRAIN_START)} AND add_months({newest}, -{LABEL_FARTHEST_MONTHS})"
 
 
 def shuffle_parents(rows: DataFrame, seeds: Sequence[int], stratified: bool = True) -> DataFrame:

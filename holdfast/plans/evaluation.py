@@ -10,6 +10,7 @@ from holdfast.columns import HOLDING, HOLDING_MONTH, LIVE_FEATURES, TARGET
 from holdfast.functions.dates import year_month
 from holdfast.functions.numbers import magnitude_cell, softplus
 from holdfast.functions.row_ids import SEPARATOR
+from holdfast.functions.sql import literals
 from holdfast.models.calibration import curve_table, fit_curve
 from holdfast.models.scoring import (
     ChurnModel,
@@ -24,8 +25,8 @@ from holdfast.operators.frames import aggregate, derive, last_per_key, lookup, m
 from holdfast.operators.labels import first_losses, in_run_up, precedes
 from holdfast.operators.metrics import auc_of_counts, confusion, estimated_auc, exact_auc, score_counts
 from holdfast.operators.profiling import with_overall_period
-from holdfast.operators.splits import split_by_time_and_parent
-from holdfast.plans.preparation import OUT_OF_TIME, study_rows
+from holdfast.operators.splits import split_by_time_and_parent, with_newest_month
+from holdfast.plans.preparation import study_rows
 from holdfast.session import concurrently
 from holdfast.settings import (
     AS_OF,
@@ -33,15 +34,17 @@ from holdfast.settings import (
     CHURN_WEIGHT,
     LABEL_FARTHEST_MONTHS,
     LABEL_NEAREST_MONTHS,
+    OUT_OF_TIME,
 )
 from holdfast.sources.csv_files import write_csv
 from holdfast.sources.storage import checkpoint, output_folder
-from holdfast.sources.tables import read_table, write_table
+from holdfast.sources.tables import materialize, read_table, write_table
 
 log = logging.getLogger(__name__)
 
 DATASET = "CASE test_flag WHEN 0 THEN 'train' WHEN 1 THEN 'test' ELSE 'unknown' END AS dataset"
 SCORES = {"raw": "raw_probability", "calibrated": "churn_probability"}
+PERIODS = ("development", "out_of_time")
 AUC_CELLS_PER_OCTAVE = 512
 
 
@@ -135,7 +138,9 @@ def approx_probability_auc(
     cells = aggregate(cells, ["period", "cell"], **classes, low="min(low)", high="max(high)")
     periods = checkpoint(estimated_auc(cells, ["period"]))
     if not periods.where(f"error > {tolerance}D").isEmpty():
-        counts = with_overall_period(score_counts(scored, ["month_start"], "raw_probability"), year_month("month_start"))
+        counts = with_overall_period(
+            score_counts(scored, ["month_start"], "raw_probability"), year_month("month_start")
+        )
         periods = auc_of_counts(aggregate(counts, ["period", "score"], **classes), ["period"])
     return periods.selectExpr("period", *classes, "auc AS auc_estimate")
 
@@ -161,24 +166,25 @@ def investigate_model_scores(
         *SCORES.values(),
         "margin",
     )
-    scored = checkpoint(scored)
+    scored = materialize(scored)
 
-    def report_auc() -> DataFrame:
+    def report_auc() -> dict:
         long = _by_score_name(scored, ["period"], {**SCORES, "margin": "margin"})
         aucs = checkpoint(exact_auc(long, ["period", "score_name"], "score"))
         write_csv(aucs, folder, "auc")
-        for row in aucs.collect():
-            log.info("%s AUC of the %s score: %s", row.period, row.score_name, row.auc)
-        return aucs
+        found = {(row.period, row.score_name): row.auc for row in aucs.collect()}
+        log.info("out-of-time AUC: %s raw, %s calibrated", *(found.get(("out_of_time", name)) for name in SCORES))
+        return found
 
     def export(period: str, name: str) -> None:
         shown = pick(scored.where(f"period = '{period}'"), "line_no", *HOLDING_MONTH, "test_flag", TARGET, SCORES[name])
         write_csv(shown, folder, f"{period}_{name}")
 
-    exports = (partial(export, period, name) for period in ("development", "out_of_time") for name in SCORES)
+    exports = (partial(export, period, name) for period in PERIODS for name in SCORES)
     aucs, *_ = concurrently(spark, report_auc, *exports)
-    by_period = aucs.where("score_name = 'margin'").selectExpr("period", "auc AS period_auc")
-    return lookup(scored.drop("child_id", "month_start", "margin"), by_period, ["period"])
+    by_period = literals(aucs.get((period, "margin")) for period in PERIODS)
+    shown = scored.drop("child_id", "month_start", "margin")
+    return derive(shown, period_auc=f"double(if(period = '{PERIODS[0]}', {by_period}))")
 
 
 def backtest_published_scores(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -187,12 +193,11 @@ def backtest_published_scores(spark: SparkSession, data_dir: str, *, as_of: date
     Only the latest run of each score counts, and only months whose outcome is fully known by now.
     """
     ledger = read_table(spark, data_dir, "revenue_ledger")
-    published = pick(read_table(spark, data_dir, "hcm_scores"), "row_id", "scored_at", *HOLDING_MONTH, "churn_probability")
-    settled = (
-        last_per_key(published, ["row_id"], ["scored_at"])
-        .withColumn("newest_month", aggregate(ledger, [], newest="max(month_start)").scalar())
-        .where(f"month_start <= add_months(newest_month, -{LABEL_FARTHEST_MONTHS})")
+    published = pick(
+        read_table(spark, data_dir, "hcm_scores"), "row_id", "scored_at", *HOLDING_MONTH, "churn_probability"
     )
+    latest = with_newest_month(last_per_key(published, ["row_id"], ["scored_at"]), ledger)
+    settled = latest.where(f"month_start <= add_months(newest_month, -{LABEL_FARTHEST_MONTHS})")
     outcomes = lookup(settled, first_losses(ledger, as_of), HOLDING).where(f"NOT ({in_run_up('first_any_churn')})")
     churned = precedes("first_any_churn", LABEL_NEAREST_MONTHS, LABEL_FARTHEST_MONTHS)
     outcomes = derive(outcomes, any_churn=f"int({churned})")

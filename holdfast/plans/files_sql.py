@@ -2,7 +2,9 @@
 
 
 def _as_latin_1(names: str) -> str:
-    return ", ".join(rf"nullif(regexp_replace({name}, '[^\x00-\xff]', '?', 'g'), '') AS {name}" for name in names.split())
+    return ", ".join(
+        rf"nullif(regexp_replace({name}, '[^\x00-\xff]', '?', 'g'), '') AS {name}" for name in names.split()
+    )
 
 
 FEATURE_CSV_ROUND_TRIP = f"""

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,17 +31,21 @@ from holdfast.operators.encoding import (
 from holdfast.operators.frames import aggregate, melt, pick, small_table
 from holdfast.operators.profiling import distinct_counts
 from holdfast.operators.quantiles import estimate_quantiles, medians
-from holdfast.operators.splits import in_training_window, split_by_parent, split_by_time_and_parent
+from holdfast.operators.splits import (
+    in_training_window,
+    newest_month,
+    split_by_parent,
+    split_by_time_and_parent,
+    with_newest_month,
+)
 from holdfast.session import concurrently
-from holdfast.settings import ORDERED_CODES, OUT_OF_TIME_END, OUT_OF_TIME_START, STUDY_START
-from holdfast.sources.storage import checkpoint, output_folder
-from holdfast.sources.tables import read_table, write_table
+from holdfast.settings import ORDERED_CODES, OUT_OF_TIME, STUDY_START
+from holdfast.sources.storage import output_folder
+from holdfast.sources.tables import materialize, read_table, write_table
 from holdfast.sources.versions import write_bundle
 
 log = logging.getLogger(__name__)
 
-OUT_OF_TIME = (OUT_OF_TIME_START, OUT_OF_TIME_END)
-PREPARED_SETS = ("train", "test", "out_of_time")
 UNORDERED_CATEGORIES = ("contract_type", "product_family", "sector")
 FILLED_CATEGORIES = ("sector", "company_size", "nps_class")
 OUTLIER_PRONE = (
@@ -68,14 +73,10 @@ def _study_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def study_rows(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DataFrame:
     """The study's rows, one per holding and month, with ids, target and these features filled by medians."""
     lines = pick(_study_lines(spark, data_dir), "line_no", *HOLDING_MONTH, TARGET, *features)
-    kept = checkpoint(first_lines(lines).drop("dropped_rows"))
+    kept = materialize(first_lines(lines).drop("dropped_rows"))
     return fill(kept, medians(kept, features))
 
 
-def _with_newest_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("newest_month", aggregate(rows, [], newest="max(month_start)").scalar())
-
-
 def infer_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each column of the export is used, decided from its type and its exact number of values."""
     export = read_table(spark, data_dir, "feature_export")
@@ -122,8 +123,8 @@ def clip_and_winsorize(spark: SparkSession, data_dir: str, *, features: Sequence
     return treat(export, learn_treatments(export, features, fill_gaps=False))
 
 
-def approx_fill_and_cap_limits(spark: SparkSession, data_dir: str, *, rank_error: float = 0.0005) -> DataFrame:
-    """Estimate the median and the tail limits of every measure in a single scan."""
+def approx_fill_and_cap_limits(spark: SparkSession, data_dir: str, *, rank_error: float = 0.001) -> DataFrame:
+    """Estimate the median and the tail limits of every measure, to within a share of its rows in rank."""
     export = read_table(spark, data_dir, "feature_export")
     return estimate_quantiles(export, MEASURES, LIMIT_LEVELS_PER_MILLE, rank_error)
 
@@ -141,7 +142,7 @@ def screen_column_types(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def newest_month_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the lines of the newest month, kept for scoring, and those old enough to have known labels."""
-    return _with_newest_month(read_table(spark, data_dir, "feature_export")).selectExpr(
+    return with_newest_month(read_table(spark, data_dir, "feature_export")).selectExpr(
         "line_no",
         "month_start",
         "newest_month",
@@ -167,7 +168,7 @@ def apply_training_preparation(spark: SparkSession, data_dir: str, output_dir: s
 
     They are saved as ``treatments`` and applied from there, so scoring treats features just as training did.
     """
-    export = _with_newest_month(read_table(spark, data_dir, "feature_export"))
+    export = with_newest_month(read_table(spark, data_dir, "feature_export"))
     learnt = learn_treatments(export.where(in_training_window("newest_month")), LIVE_FEATURES, fill_gaps=True)
     saved = write_table(treatments_table(spark, learnt), output_folder(spark, output_dir), "treatments")
     variants = (
@@ -182,35 +183,34 @@ def apply_training_preparation(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def prepare_model_inputs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = 0
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = 0, newest_only: bool = False
 ) -> DataFrame:
     """Encode and fill the study's rows, and divide them by time and customer.
 
-    Saves the wide tables ``train``, ``test`` and ``out_of_time``, the table ``features`` with the column
-    that holds each feature, and ``dropped_columns`` with reasons. Returns one row per line and feature.
+    The out-of-time set is the study's fixed months or, with ``newest_only``, the newest month.
+    Overwrites the wide table ``prepared``, whose partitions by ``dataset`` are the train, test and
+    out-of-time sets; ``features``, with the column that holds each feature; and ``dropped_columns``, with
+    reasons. Returns one row per line and feature.
     """
+    folder = output_folder(spark, output_dir)
     kept = drop_repeated_lines(_study_lines(spark, data_dir)).drop("dropped_rows")
-    encoding, divided = concurrently(
-        spark,
-        lambda: learn_encoding(kept),
-        lambda: checkpoint(split_by_time_and_parent(kept, ["test"], OUT_OF_TIME, seed)),
-    )
+    encoding = learn_encoding(kept)
     for name, reason in encoding.dropped.items():
         log.warning("column %s is no feature: %s", name, reason)
 
-    columns = encoding.columns()
+    held_back = (newest_month(kept),) * 2 if newest_only else OUT_OF_TIME
+    divided = split_by_time_and_parent(kept, ["test"], held_back, seed)
     wide = encoding.apply(divided, [f"{row_id()} AS row_id", "line_no", *HOLDING_MONTH, TARGET, "dataset"])
+    columns = encoding.columns()
     features = ({"feature": name, "column_name": column} for name, column in columns.items())
     dropped = ({"column_name": name, "reason": reason} for name, reason in encoding.dropped.items())
-    tables = {
-        **{name: wide.where(f"dataset = '{name}'") for name in PREPARED_SETS},
+    notes = {
         "features": small_table(spark, features, "feature string, column_name string"),
         "dropped_columns": small_table(spark, dropped, "column_name string, reason string"),
     }
-    train, test, out_of_time, *_ = write_bundle(spark, tables, output_folder(spark, output_dir)).values()
-    long = melt(
-        train.union(test).union(out_of_time),
-        ["line_no", "parent_id", "month_start", TARGET, "dataset"],
-        ({"feature": literal(name), "feature_value": quoted(column)} for name, column in columns.items()),
+    prepared, _ = concurrently(
+        spark, partial(write_table, wide, folder, "prepared", ["dataset"]), partial(write_bundle, spark, notes, folder)
     )
-    return pick(long, "line_no", "feature", "feature_value", "parent_id", "month_start", TARGET, "dataset")
+    context = ("parent_id", "month_start", TARGET, "dataset")
+    variants = ({"feature": literal(name), "feature_value": quoted(column)} for name, column in columns.items())
+    return pick(melt(prepared, ["line_no", *context], variants), "line_no", "feature", "feature_value", *context)

@@ -69,7 +69,11 @@ def churn_cross_cuts(spark: SparkSession, data_dir: str, output_dir: str | None
     )
     every_segment = small_table(
         spark,
-        ({"arr_limit": limit, "interactions_band": band} for limit in ARR_LIMITS for band in (*INTERACTION_BANDS, "all")),
+        (
+            {"arr_limit": limit, "interactions_band": band}
+            for limit in ARR_LIMITS
+            for band in (*INTERACTION_BANDS, "all")
+        ),
         "arr_limit int, interactions_band string",
     )
     cells = checkpoint(every_segment.join(figures, segment, "left").fillna(0, ["row_count", "customers"]))
@@ -106,7 +110,9 @@ def renewals_at_risk(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF)
 
 def revenue_at_risk_by_manager(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue expected to churn per scored month and account manager, by each score's latest run."""
-    scores = pick(read_table(spark, data_dir, "hcm_scores"), "row_id", "scored_at", *PARENT_MONTH, "arr", "churn_probability")
+    scores = pick(
+        read_table(spark, data_dir, "hcm_scores"), "row_id", "scored_at", *PARENT_MONTH, "arr", "churn_probability"
+    )
     latest = last_per_key(scores, ["row_id"], ["scored_at"]).where("arr IS NOT NULL AND churn_probability IS NOT NULL")
     # A parent has one manager a month. Adding up per parent first leaves the join no hot key to meet.
     parents = aggregate(

@@ -8,7 +8,8 @@ def tree_walks(source: str) -> str:
     values = ", ".join(f"{name}::DOUBLE" for name in LIVE_FEATURES)
     return f"""
 WITH RECURSIVE node AS (
-    SELECT tree_id, generate_subscripts(nodes, 1)::INT - 1 AS position, unnest(nodes, recursive := true) FROM model_trees
+    SELECT tree_id, generate_subscripts(nodes, 1)::INT - 1 AS position, unnest(nodes, recursive := true)
+    FROM model_trees
 ), walk AS (
     SELECT line_no, [{values}] AS features, unnest((SELECT list(tree_id) FROM model_trees)) AS tree_id,
            0 AS position, []::INT[] AS path

@@ -12,8 +12,7 @@ from holdfast.functions.dates import iso_date
 from holdfast.functions.numbers import PLAIN_DECIMAL
 from holdfast.functions.sql import all_present
 from holdfast.operators.frames import aggregate, derive
-from holdfast.sources.storage import checkpoint
-from holdfast.sources.tables import write_table
+from holdfast.sources.tables import materialize, write_table
 from holdfast.sources.versions import VERSIONED_NAMES, date_prefix
 
 EXTENSION = ".csv"
@@ -110,14 +109,9 @@ def drive_lines(spark: SparkSession, drive: str) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed fields of each ``line``, and the ``reason`` why it is unfit, which is null if it is good."""
-    split = derive(lines, _fields=f"regexp_extract_all(concat(',', line), r'{_FIELD}')")
-
-    def text(position: int) -> str:
-        field = f"get(_fields, {position})"
-        inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-        return f"""nullif(if({field} LIKE '"%"', {inner}, {field}), '')"""
-
-    texts = derive(split, **{name: text(position) for position, name in enumerate(FIELDS)})
+    unquoted = """if(field LIKE '"%"', replace(substring(field, 2, length(field) - 2), '""', '"'), field)"""
+    fields = f"transform(regexp_extract_all(concat(',', line), r'{_FIELD}'), field -> nullif({unquoted}, ''))"
+    texts = derive(derive(lines, _fields=fields), **{name: f"get(_fields, {at})" for at, name in enumerate(FIELDS)})
     typed = {name: sql for name, sql in FIELDS.items() if sql != name}
     unfit = " ".join(f"WHEN {name} IS NOT NULL AND _{name} IS NULL THEN 'bad {name}'" for name in typed)
     checked = derive(
@@ -131,6 +125,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def import_lines(lines: DataFrame, folder: str, quarantine: str) -> DataFrame:
     """The good lines, typed. The others replace the table ``quarantine``, with their text and a reason."""
-    parsed = checkpoint(derive(parse_lines(lines), line="if(reason IS NULL, NULL, line)"))
+    parsed = materialize(derive(parse_lines(lines), line="if(reason IS NULL, NULL, line)"))
     write_table(parsed.where("reason IS NOT NULL").drop(*FIELDS), folder, quarantine)
     return parsed.where("reason IS NULL").drop("line", "reason")

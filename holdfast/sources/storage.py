@@ -3,6 +3,7 @@
 import json
 import tempfile
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,7 +70,10 @@ def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, where they outlive the loss of any executor."""
+    """Compute rows once into the shared folder, where they outlive the loss of any executor.
+
+    This keeps their partitioning and suits small results; large ones are better written as a table.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -83,7 +87,11 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._length = len(list_names(spark, folder))
+        # Records are numbered without gaps, so a few probes find the end of even a long journal.
+        bound = 1
+        while exists(spark, self._path(bound - 1)):
+            bound *= 2
+        self._length = bisect_left(range(bound), True, bound // 2, key=lambda at: not exists(spark, self._path(at)))
 
     def __len__(self) -> int:
         return self._length

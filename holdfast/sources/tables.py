@@ -1,8 +1,10 @@
 """The source tables and their declared schemas. Each is NAME.parquet, a file or a folder of files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.sources.storage import child, list_names
+from holdfast.sources.storage import child, list_names, output_folder
 
 SUFFIX = ".parquet"
 
@@ -80,13 +82,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(child(folder, name + SUFFIX))
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table into the folder, replacing an earlier one of that name; return the written rows."""
     path = child(folder, name + SUFFIX)
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a table in the shared folder. Later scans read only the columns they need."""
+    return write_table(rows, output_folder(rows.sparkSession), "rows")
+
+
 def list_tables(spark: SparkSession, folder: str) -> list[str]:
     """The names of the tables in a folder."""
     return [name.removesuffix(SUFFIX) for name in list_names(spark, folder) if name.endswith(SUFFIX)]

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from holdfast.columns import HOLDING, HOLDING_MONTH
 from holdfast.functions.dates import closing_cut
 from holdfast.functions.sql import all_present, literal
-from holdfast.operators.frames import aggregate
-from holdfast.operators.labels import attach_labels, earliest_events, first_losses, label_calendar, usable_months
+from holdfast.operators.frames import aggregate, pick
+from holdfast.operators.labels import attach_labels, earliest_events, label_calendar, loss_rows, usable_months
 from holdfast.operators.ledger import revenue_rows
 from holdfast.session import concurrently
 from holdfast.settings import AS_OF, HISTORY_START
@@ -27,8 +27,10 @@ def _merge_load(store: TableStore, load: DataFrame, as_of: date, buckets: int) -
 
     ``revenue`` also keeps the months that are excluded now, since an earlier loss can bring them back.
     """
+    store.pin("as_of", as_of)
     ledger = load.where(f"month_start >= {literal(HISTORY_START)} AND {all_present(HOLDING)}")
-    revenue, losses = _monthly_totals(revenue_rows(ledger, closing_cut(as_of))), first_losses(ledger, as_of)
+    revenue = pick(revenue_rows(ledger, closing_cut(as_of)), *HOLDING_MONTH, "arr")
+    losses = loss_rows(ledger, as_of)
     store.declare("revenue", revenue, BY_QUARTER)
     store.declare("losses", losses, by_hash(HOLDING, buckets))
 

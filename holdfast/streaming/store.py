@@ -11,8 +11,8 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.sql import listed, quoted
-from holdfast.operators.frames import collect_bounded, small_table
-from holdfast.sources.storage import Journal, checkpoint, child, list_names
+from holdfast.operators.frames import collect_bounded, pick, small_table
+from holdfast.sources.storage import Journal, child, list_names
 
 # Rows mostly arrive for recent months, so partitions by time leave the bulk of a table untouched.
 BY_QUARTER = "year(month_start) * 10 + quarter(month_start)"
@@ -31,8 +31,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         self._journal = Journal(spark, child(folder, "loads"))
-        last = self._journal[-1] if self._journal else {"loads": [], "tables": {}}
-        self._loads, self._tables = last["loads"], last["tables"]
+        last = self._journal[-1] if self._journal else {"loads": [], "tables": {}, "settings": {}}
+        self._loads, self._tables, self._settings = last["loads"], last["tables"], last["settings"]
 
     @property
     def load_count(self) -> int:
@@ -43,6 +43,11 @@ class TableStore:
         """Whether this load has been finished before."""
         return load_id in self._loads
 
+    def pin(self, setting: str, value: object) -> None:
+        """Fail if earlier loads had another value for a setting that shapes the stored rows."""
+        if self._settings.setdefault(setting, str(value)) != str(value):
+            raise ValueError(f"{self.folder} was built with {setting} {self._settings[setting]}, not {value}")
+
     def declare(self, table: str, like: DataFrame, partition: str) -> None:
         """Create an empty table unless it exists. It keeps its first partitioning for good."""
         schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in like.dtypes)
@@ -77,21 +82,22 @@ class TableStore:
         stored["files"] = untouched | dict.fromkeys(written, writing)
         return set(written)
 
-    def merge(self, table: str, updates: DataFrame, partition: str, combine: Callable[[DataFrame], DataFrame]) -> set[str]:
+    def merge(
+        self, table: str, updates: DataFrame, partition: str, combine: Callable[[DataFrame], DataFrame]
+    ) -> set[str]:
         """Upsert rows and return the partitions touched. ``combine`` reduces stored and new rows to their keys."""
-        self.declare(table, updates, partition)
+        self.declare(table, combine(updates), partition)
         if not self._tables[table]["files"]:
-            return self.replace(table, updates, ())
-        updates = checkpoint(updates)
+            return self.replace(table, combine(updates), ())
         touched = self.partitions_of(table, updates)
         if touched:
-            self.replace(table, combine(self.read(table, touched).unionByName(updates)), touched)
+            self.replace(table, combine(pick(self.read(table, touched), *updates.columns).union(updates)), touched)
         return touched
 
     def commit(self, load_id: str) -> None:
         """Show this object's changes to all readers, and record the load as finished."""
         self._loads.append(load_id)
-        self._journal.append({"loads": self._loads, "tables": self._tables})
+        self._journal.append({"loads": self._loads, "tables": self._tables, "settings": self._settings})
 
     def superseded_paths(self) -> list[str]:
         """The folders that the last load no longer uses, for a retention job to clear between loads."""

@@ -52,7 +52,7 @@ def _upsert(
     combine: Callable[[DataFrame], DataFrame],
     interval: str | None,
 ) -> StreamingQuery:
-    return _start(stream, output_dir, lambda store, batch: store.merge(table, combine(batch), partition, combine), interval)
+    return _start(stream, output_dir, lambda store, batch: store.merge(table, batch, partition, combine), interval)
 
 
 def maintain_ledger_rollup(ledger: DataFrame, output_dir: str, *, interval: str | None = None) -> StreamingQuery:
@@ -61,7 +61,11 @@ def maintain_ledger_rollup(ledger: DataFrame, output_dir: str, *, interval: str
     def combine(rows: DataFrame) -> DataFrame:
         latest = ("monthly_flag_churn", "monthly_flag_downgrade", "last_extracted_at")
         return aggregate(
-            rows, HOLDING_MONTH, source_rows="sum(source_rows)", arr="sum(arr)", **{name: f"max({name})" for name in latest}
+            rows,
+            HOLDING_MONTH,
+            source_rows="sum(source_rows)",
+            arr="sum(arr)",
+            **{name: f"max({name})" for name in latest},
         )
 
     rows = ledger.selectExpr(
@@ -115,7 +119,9 @@ def maintain_holding_risk(
     def combine(rows: DataFrame) -> DataFrame:
         # The bitwise complement reverses the order, so the first line of the newest month wins.
         order = ["month_start", "~line_no"]
-        return last_per_key(rows, HOLDING, order, peak_probability="max(peak_probability)", scored_rows="sum(scored_rows)")
+        return last_per_key(
+            rows, HOLDING, order, peak_probability="max(peak_probability)", scored_rows="sum(scored_rows)"
+        )
 
     rows = score(export.where(all_present(HOLDING)), load_model(export.sparkSession, model_dir)).selectExpr(
         *HOLDING_MONTH,
@@ -144,9 +150,10 @@ def maintain_latest_exports(
         return last_per_key(rows, export, recency)
 
     def change(store: TableStore, batch: DataFrame) -> None:
-        touched = store.merge("latest_files", newest(batch.drop("content")), partition, newest)
+        touched = store.merge("latest_files", batch.drop("content"), partition, newest)
         winners = checkpoint(batch.join(store.read("latest_files", touched), [*export, *recency], "semi"))
-        lines = import_lines(content_lines(winners), quarantine, f"batch_{store.load_count}")
+        # Rebalancing shares the parsing of a very large file among several tasks.
+        lines = import_lines(content_lines(winners).hint("rebalance"), quarantine, f"batch_{store.load_count}")
         lines = pick(lines, *export, "version", *FIELDS)
         store.declare("export_lines", lines, partition)
         unchanged = lookup(store.read("export_lines", touched), pick(winners, *export), export, "anti")
