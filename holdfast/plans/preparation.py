@@ -28,7 +28,7 @@ from holdfast.operators.encoding import (
     screened_columns,
     with_indicator_arrays,
 )
-from holdfast.operators.frames import aggregate, melt, pick, small_table
+from holdfast.operators.frames import melt, pick, small_table
 from holdfast.operators.profiling import distinct_counts
 from holdfast.operators.quantiles import estimate_quantiles, medians
 from holdfast.operators.splits import (
