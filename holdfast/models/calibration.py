@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from holdfast.operators.frames import collect_bounded, small_table
-from holdfast.operators.metrics import score_counts
 from holdfast.sources.tables import SCHEMAS
 
 # The steps of a curve are distinct fractions of its n training rows, so there are at most about n^(2/3)
@@ -48,15 +47,13 @@ class Curve:
 UNCALIBRATED = Curve(np.array([0.0, 1.0]), np.array([0.0, 1.0]))
 
 
-def fit_curve(rows: DataFrame, score: str, churn_weight: int = 1) -> Curve:
+def fit_curve(counts: DataFrame, churn_weight: int = 1) -> Curve:
     """The isotonic regression of churn on a score, with every churn row counted ``churn_weight`` times.
 
-    Rows are first counted per distinct score, so a very common score cannot crowd one partition.
+    It takes ``score_counts``, one row per distinct score, so a very common score cannot crowd one partition.
     """
     weight = f"double(positives * {churn_weight} + negatives)"
-    points = score_counts(rows, [], score).selectExpr(
-        "score", f"positives * {churn_weight} / {weight} AS label", f"{weight} AS weight"
-    )
+    points = counts.selectExpr("score", f"positives * {churn_weight} / {weight} AS label", f"{weight} AS weight")
     fitted = IsotonicRegression(featuresCol="score", weightCol="weight").fit(points)
     return Curve(fitted.boundaries.toArray(), fitted.predictions.toArray().round(_DECIMALS))
 

@@ -29,9 +29,11 @@ from holdfast.sources.storage import checkpoint
 
 MAX_THRESHOLDS = 255
 
-# Small inputs get a task per 50,000 rows until all cores are busy; no task gets over two million.
+# Small inputs get a task per 50,000 rows until all cores are busy. The upper limits keep a task's blocks to
+# about 200 MB, given that every running model stores four bytes per row.
 MIN_TASK_ROWS = 50_000
-MAX_TASK_ROWS = 2_000_000
+MAX_TASK_ROWS = 4_000_000
+MAX_TASK_ROWS_FOR_MANY_MODELS = 500_000
 BATCHES_PER_BLOCK = 5
 # The tasks' sums are fetched as they are if there are at most this many, which is 20 MB. Beyond that,
 # Spark shuffles them by model and merges them on the executors, so many at a time.
@@ -132,7 +134,8 @@ class TrainingRows:
 
         cores = rows.sparkSession.sparkContext.defaultParallelism
         busy = min(cores, math.ceil(distribution.row_count / MIN_TASK_ROWS))
-        self._shards = max(2, busy, math.ceil(distribution.row_count / MAX_TASK_ROWS))
+        most_rows = MAX_TASK_ROWS_FOR_MANY_MODELS if many_models else MAX_TASK_ROWS
+        self._shards = max(2, busy, math.ceil(distribution.row_count / most_rows))
         self._lanes = max(1, cores // self._shards) if many_models else 1
         self.rows_per_core = distribution.row_count / cores
         self._blocks = checkpoint(self._packed(rows, splits)).persist()

@@ -134,24 +134,16 @@ def with_overall_period(rows: DataFrame, period: str) -> DataFrame:
 
 
 def column_sketches(rows: DataFrame, group: str) -> DataFrame:
-    """Per value of ``group`` and column: the numbers of rows and of non-null values, and a distinct sketch."""
+    """Per value of ``group`` and column: the number of non-null values, and a sketch of the distinct ones."""
     figures = {}
     for position, name in enumerate(map(quoted, rows.columns)):
         figures.update({f"_filled_{position}": f"count({name})", f"_sketch_{position}": distinct_sketch(name)})
-    wide = aggregate(rows.coalesce(MAX_SKETCHING_TASKS), [f"{group} AS part"], row_count="count(*)", **figures)
+    wide = aggregate(rows.coalesce(MAX_SKETCHING_TASKS), [f"{group} AS part"], **figures)
     variants = (
         {"column_name": literal(name), "filled": f"_filled_{position}", "sketch": f"_sketch_{position}"}
         for position, name in enumerate(rows.columns)
     )
-    return melt(wide, ["part", "row_count"], variants)
-
-
-def sketched_distinct_counts(rows: DataFrame) -> dict[str, int]:
-    """Like ``distinct_counts``, but without shuffling values, and exact only for counts below 2^14."""
-    counts = column_sketches(rows, "true").selectExpr(
-        "column_name", "theta_sketch_estimate(sketch) + int(filled < row_count)"
-    )
-    return dict.fromkeys(rows.columns, 0) | dict(counts.collect())
+    return melt(wide, ["part"], variants)
 
 
 def two_valued_columns(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:

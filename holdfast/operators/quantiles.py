@@ -72,10 +72,15 @@ class Distribution:
         """The number of non-null values."""
         return int(self._histograms[column].counts.sum())
 
-    def bounds(self, column: str) -> tuple[float, float] | None:
-        """The least and the greatest value; None without values."""
+    def least_distinct_count(self, column: str) -> int:
+        """How many distinct values there are at least, with null as a value: those that bound the cells."""
         cells = self._histograms[column]
-        return (float(cells.lows[0]), float(cells.highs[-1])) if len(cells.counts) else None
+        return len(np.union1d(cells.lows, cells.highs)) + (self.count(column) < self.row_count)
+
+    def is_constant(self, column: str) -> bool:
+        """Whether there is exactly one distinct non-null value."""
+        cells = self._histograms[column]
+        return len(cells.counts) == 1 and cells.lows[0] == cells.highs[0]
 
     def middle_ranks(self, column: str) -> list[int]:
         """The ranks of the two values whose mean is the median; none without values."""

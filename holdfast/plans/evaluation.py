@@ -56,8 +56,7 @@ def _by_score_name(rows: DataFrame, keep: list[str], scores: dict[str, str] = SC
 def hard_label_auc(spark: SparkSession, data_dir: str, *, threshold: float = 0.5) -> DataFrame:
     """Confusion counts and the AUC of the accountancy model's yes/no predictions, per dataset."""
     scores = read_table(spark, data_dir, "accountancy_scores")
-    known = scores.where(f"{TARGET} IS NOT NULL AND raw_probability IS NOT NULL")
-    return confusion(known, [DATASET], f"raw_probability > {threshold}D")
+    return confusion(score_counts(scores, [DATASET], f"raw_probability > {threshold}D"), ["dataset"], "score")
 
 
 def probability_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +86,7 @@ def fit_isotonic_calibration(
     The curve is saved as ``calibration_points``.
     """
     scores = read_table(spark, data_dir, "accountancy_scores").where("raw_probability IS NOT NULL")
-    curve = fit_curve(scores.where("test_flag = 0"), "raw_probability", churn_weight)
+    curve = fit_curve(score_counts(scores.where("test_flag = 0"), [], "raw_probability"), churn_weight)
     write_table(curve_table(spark, curve), output_folder(spark, output_dir), "calibration_points")
     distinct = aggregate(scores, ["raw_probability"], row_count="count(*)")
     return distinct.withColumn("calibrated_probability", curve.applied_to("raw_probability"))

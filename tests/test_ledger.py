@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 
 from holdfast.columns import AMOUNTS, DELTAS
 from holdfast.operators.ledger import require_one_row_per_month
+from holdfast.operators.matrix import retraining_source
 from holdfast.plans import ledger, ledger_sql
 from holdfast.sources.tables import read_table
 from tests.comparison import assert_matches_sql
@@ -133,3 +134,11 @@ def test_the_extract_pushes_its_filters_into_the_scan(spark, tiny, capsys):
     plan = capsys.readouterr().out
     assert "EqualTo(product_division,HCM)" in plan and "LessThan(month_start,2021-07-01)" in plan
     assert "GreaterThanOrEqual(arr,0.5)" in plan and "Exchange" not in plan and "child_name" not in plan
+
+
+def test_the_newest_month_skips_months_that_are_all_run_up(spark, tables):
+    rows = [*map(ledger_row, months("2021-03", "2021-07")), loss_row("2021-07")]
+    source = retraining_source(
+        read_table(spark, tables(revenue_ledger=rows), "revenue_ledger"), date(2021, 8, 15), "HCM"
+    )
+    assert source.newest_month() == max(row.month_start for row in source.history().collect()) == month("2021-04")
