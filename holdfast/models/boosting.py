@@ -146,13 +146,15 @@ class _Learner:
         self.aucs, self.best_size, self.best_predictions = [], 0, None
         self._start_draft()
 
+    def _draw_features(self) -> list[int]:
+        wanted = max(1, round(self.settings.feature_share * len(self.features)))
+        return sorted(self.random.choice(self.features, wanted, replace=False).tolist())
+
     def _start_draft(self) -> None:
         settings = self.settings
         if len(self.drafts) < min(settings.max_depth, settings.max_trees - len(self.trees)):
-            wanted = max(1, round(settings.feature_share * len(self.features)))
-            features = sorted(self.random.choice(self.features, wanted, replace=False).tolist())
             salt = int(self.random.integers(2**32)) | 1 if settings.row_share < 1 else None
-            self.drafts.append(_Draft(features, salt))
+            self.drafts.append(_Draft(self._draw_features(), salt))
 
     def _unit(self, size: int) -> float:
         return self.unit if self.settings.boosted else self.unit / max(size, 1)
@@ -178,7 +180,7 @@ class _Learner:
 
     def learn(self, answer: Answer) -> Fit | None:
         """Take the next step; return the fit once it is complete."""
-        if self.trees and self._judge(answer.validation_auc, answer.predictions):
+        if len(self.trees) > len(self.aucs) and self._judge(answer.validation_auc, answer.predictions):
             return self._result()
         children = [self._grow(draft, splits) for draft, splits in zip(self.drafts, answer.splits)]
         if not self.drafts[0].open:
@@ -194,7 +196,8 @@ class _Learner:
             self.best_size, self.best_predictions = size, predictions
         if size >= self.settings.max_trees:
             return True
-        if patience is None or size <= patience:
+        # The first trees grow side by side from the same gradients, so little progress is expected of them.
+        if patience is None or size <= patience + len(self.drafts):
             return False
         return auc is None or max(self.aucs[-patience:]) <= max(self.aucs[:-patience]) + self.settings.min_progress
 
@@ -210,6 +213,9 @@ class _Learner:
             if (len(draft.nodes) + 1) // 2 == self.settings.max_leaves:
                 draft.open.clear()
                 break
+        if not self.settings.boosted:
+            # In an average, a tree that never sees the strong features only dilutes the others.
+            draft.features = self._draw_features()
         return children
 
     def _finish(self, draft: _Draft, by_node: np.ndarray) -> None:

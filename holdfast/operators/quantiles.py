@@ -169,7 +169,7 @@ def estimate_quantiles(
     distribution = Distribution(rows, columns, FINE_CELLS_PER_OCTAVE)
     counts = {column: distribution.count(column) for column in columns}
     ranks = {
-        column: [min(count * level // 1000, count - 1) for level in sorted(per_mille) if count]
+        column: [max(count * level - 1, 0) // 1000 for level in sorted(per_mille) if count]
         for column, count in counts.items()
     }
     found = distribution.values_at(ranks, rank_error)

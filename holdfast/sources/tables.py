@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from holdfast.sources.storage import child, list_names, output_folder
 
@@ -77,9 +78,18 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of the folder, read against its declared schema if it has one."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(child(folder, name + SUFFIX))
+    """A table of the folder, with the columns and types of its declared schema if it has one.
+
+    A declared column that the files lack is left out, so that a job which needs it fails. Imposing the
+    schema on the reader would quietly fill it with nulls.
+    """
+    rows = spark.read.parquet(child(folder, name + SUFFIX))
+    if name not in SCHEMAS:
+        return rows
+    declared = [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(SCHEMAS[name])]
+    if rows.dtypes == declared:
+        return rows
+    return rows.selectExpr(*(f"CAST({column} AS {kind})" for column, kind in declared if column in rows.columns))
 
 
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

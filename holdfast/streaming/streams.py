@@ -36,10 +36,22 @@ def read_arrivals(spark: SparkSession, landing_dir: str, table: str, files_per_b
     return reader.option("maxFileAge", "36500d").parquet(landing_dir)
 
 
+def _stream_id(batch: DataFrame) -> str:
+    """The id that a stream keeps across restarts. A new one means lost progress, which would double rows."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def _start(
     stream: DataFrame, output_dir: str, change: Callable[[TableStore, DataFrame], object], interval: str | None
 ) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(lambda batch, number: apply_once(batch, str(number), output_dir, change))
+    def checked_change(store: TableStore, batch: DataFrame) -> None:
+        store.pin("stream", _stream_id(batch))
+        change(store, batch)
+
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        apply_once(batch, f"{_stream_id(batch)[:8]} {number}", output_dir, checked_change)
+
+    writer = stream.writeStream.foreachBatch(apply_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", child(output_dir, "progress")).start()
 
@@ -123,15 +135,20 @@ def maintain_holding_risk(
             rows, HOLDING, order, peak_probability="max(peak_probability)", scored_rows="sum(scored_rows)"
         )
 
-    rows = score(export.where(all_present(HOLDING)), load_model(export.sparkSession, model_dir)).selectExpr(
-        *HOLDING_MONTH,
-        "line_no",
-        "raw_probability",
-        "churn_probability",
-        "churn_probability AS peak_probability",
-        "1L AS scored_rows",
-    )
-    return _upsert(rows, output_dir, "holding_risk", by_hash(HOLDING, buckets), combine, interval)
+    def change(store: TableStore, batch: DataFrame) -> None:
+        scored = score(batch, model).selectExpr(
+            *HOLDING_MONTH,
+            "line_no",
+            "raw_probability",
+            "churn_probability",
+            "churn_probability AS peak_probability",
+            "1L AS scored_rows",
+        )
+        store.merge("holding_risk", scored, by_hash(HOLDING, buckets), combine)
+
+    model = load_model(export.sparkSession, model_dir)
+    rows = pick(export.where(all_present(HOLDING)), *HOLDING_MONTH, "line_no", *model.ensemble.features)
+    return _start(rows, output_dir, change, interval)
 
 
 def maintain_latest_exports(

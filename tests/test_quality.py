@@ -4,7 +4,7 @@ import pandas as pd
 
 from holdfast.plans import quality, quality_sql
 from tests.comparison import assert_matches_sql
-from tests.rows import export_lines, keyed, ledger_row
+from tests.rows import export_lines, keyed, ledger_row, read_report
 
 
 def close_enough(estimate: int, truth: int) -> bool:
@@ -42,8 +42,8 @@ def test_profile_of_unknown_dates_and_empty_columns(spark, tables, tmp_path):
 
 def test_a_long_table_gets_a_preview(spark, small, tmp_path):
     quality.column_profile(spark, small, tmp_path)
-    assert sum(len(pd.read_csv(part)) for part in tmp_path.glob("revenue_ledger_preview/part-*")) == 100
-    assert sum(len(pd.read_csv(part)) for part in tmp_path.glob("revenue_ledger_profile/part-*")) == 33
+    assert len(read_report(tmp_path / "revenue_ledger_preview")) == 100
+    assert len(read_report(tmp_path / "revenue_ledger_profile")) == 33
 
 
 def test_estimated_distinct_values(spark, tables):

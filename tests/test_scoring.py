@@ -9,7 +9,7 @@ from holdfast.plans import ledger_sql, preparation_sql, scoring, scoring_sql
 from holdfast.sources.tables import read_table, write_table
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.plain_model import calibrated, leaf, margin, shapley_values, sigmoid, split, stump
-from tests.rows import export_columns, export_lines, frame, keyed, month, records
+from tests.rows import export_columns, export_lines, frame, keyed, month, read_report, records
 
 
 def live(row) -> dict:
@@ -34,9 +34,10 @@ def test_nulls_and_ties_go_left_and_the_curve_ends_flat(spark, tables):
     assert [row.churn_probability for row in rows] == pytest.approx([0.2, 0.2, 0.3, 0.4])
 
 
-def test_a_missing_feature_fails_before_any_scoring(spark, tiny):
+def test_a_missing_feature_fails_before_any_scoring(spark, tiny, tmp_path):
+    write_table(read_table(spark, tiny, "feature_export").drop("discount_pct"), tmp_path, "feature_export")
     with pytest.raises(ValueError, match="lacks the columns discount_pct"):
-        score(read_table(spark, tiny, "feature_export").drop("discount_pct"), load_model(spark, tiny))
+        scoring.score_with_stored_model(spark, tmp_path, model_dir=tiny)
 
 
 def test_a_cycle_is_no_tree(spark, tables):
@@ -139,15 +140,14 @@ def test_out_of_time_contributions_add_up_to_the_calibrated_score(spark, tiny, t
     )
 
     earlier = (study.month_start < month("2020-02")).sum()
-    sizes = {
+    assert {path.name: len(read_report(path)) for path in tmp_path.iterdir()} == {
         "predictions": len(values),
+        "210815 predictions v1": len(values),
         "predictions long": len(long),
+        "210815 predictions long v1": len(long),
         "development long": 13 * earlier,
         "mean contributions": 13,
     }
-    for stem, size in sizes.items():
-        for name in (stem, f"210815 {stem} v1"):
-            assert sum(len(pd.read_csv(part)) for part in (tmp_path / name).glob("part-*")) == size
 
 
 @pytest.mark.parametrize(

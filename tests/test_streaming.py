@@ -57,6 +57,14 @@ def test_a_stop_inside_a_batch_loses_and_doubles_nothing(spark, deliver, monkeyp
     assert {Path(path).name for path in store.superseded_paths()} == {"part=20201"}
 
 
+def test_a_stream_without_its_progress_refuses_to_deliver_again(spark, deliver, tmp_path):
+    deliver(streams.maintain_ledger_rollup, revenue_ledger=[ledger_row("2020-01")])
+    restored = shutil.copytree(tmp_path / "stored", tmp_path / "restored", ignore=shutil.ignore_patterns("progress"))
+    arrivals = streams.read_arrivals(spark, str(tmp_path / "landing"), "revenue_ledger")
+    with pytest.raises(StreamingQueryException, match="was built with stream"):
+        streams.maintain_ledger_rollup(arrivals, str(restored)).awaitTermination()
+
+
 def test_an_earlier_loss_withdraws_the_labels_of_a_later_one(deliver):
     assert deliver(
         streams.maintain_churn_labels, revenue_ledger=[ledger_row("2020-01")]
