@@ -11,6 +11,7 @@ from holdfast.functions.sql import literal
 from holdfast.operators.frames import aggregate, pick
 from holdfast.operators.grain import grain_summary, parent_coverage, shared_key_rows
 from holdfast.operators.profiling import (
+    MAX_SKETCHING_TASKS,
     column_sketches,
     distinct_sketch,
     merged_estimate,
@@ -90,7 +91,7 @@ def approx_customer_churn_counts(spark: SparkSession, data_dir: str) -> DataFram
     """Estimate paying and lost customers per product family, by month and overall, to see if churn is steady."""
     ledger = read_table(spark, data_dir, "revenue_ledger")
     months = aggregate(
-        ledger.where("parent_id IS NOT NULL AND product_family IS NOT NULL"),
+        ledger.where("parent_id IS NOT NULL AND product_family IS NOT NULL").coalesce(MAX_SKETCHING_TASKS),
         ["product_family", "month_start"],
         row_count="count(*)",
         paying=distinct_sketch("parent_id", "abs(arr) >= 0.5D"),
