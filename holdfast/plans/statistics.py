@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.columns import CATEGORIES, FLAGS, LABELS, MEASURES
 from holdfast.functions.sql import literals
@@ -84,11 +85,14 @@ def feature_test_report(
 ) -> DataFrame:
     """Test every feature against churn, on one filled row per customer.
 
-    The tests, the significant features and the cross correlations are published together as the next
-    version of the report ``feature tests``.
+    The tests, the significant features and the cross correlations are published together, strongest
+    first, as the next version of the report ``feature tests``.
     """
     report = _screen(read_table(spark, data_dir, "feature_export"))
-    publish_report(spark, report, output_folder(spark, output_dir), TEST_REPORT, as_of)
+    by_p_value = F.asc_nulls_last("p_value")
+    order = {"all_tests": by_p_value, "significant_features": by_p_value, "cross_correlations": F.desc("correlation")}
+    ordered = {name: table.orderBy(order[name]) for name, table in report.items()}
+    publish_report(spark, ordered, output_folder(spark, output_dir), TEST_REPORT, as_of)
     return report["all_tests"]
 
 
