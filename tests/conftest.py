@@ -22,8 +22,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
-        # The tests' jobs are too short to gain from the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
