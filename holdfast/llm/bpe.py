@@ -110,7 +110,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     The string of a special token inside a text becomes that token.
     """
     codec = Codec(tokenizer_path)
-    return annotate(docs, lambda part: [codec.encode(part["text"])], "ids array<int>")
+    return annotate(docs, lambda texts: [codec.encode(texts)], "ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -131,8 +131,8 @@ def round_trip_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Encode and decode in one pass. Adds ``packed_ids`` (little-endian unsigned 32-bit) and ``decoded``."""
     codec = Codec(tokenizer_path)
 
-    def both(part: pa.RecordBatch) -> list:
-        ids = codec.encode(part["text"])
+    def both(texts: pa.Array) -> list:
+        ids = codec.encode(texts)
         data = ids.flatten().to_numpy().astype("<u4").view(np.uint8)
         return [byte_strings(data, 4 * list_offsets(ids)), codec.decode(ids)]
 

@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from holdfast.functions.sql import quoted
 from holdfast.llm.batches import slices
 from holdfast.sources.tables import materialize
 
@@ -39,19 +40,26 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return docs.join(findings.alias("findings"), same, "left").select("docs.*", *names)
 
 
-def annotate(docs: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], columns: str) -> DataFrame:
-    """Add the columns that ``compute`` gives for each slice of rows, without a shuffle."""
+def annotate(docs: DataFrame, compute: Callable[..., Sequence], columns: str, *inputs: str) -> DataFrame:
+    """Add the ``columns`` that ``compute`` gives for slices of the text and of further inputs, without a shuffle."""
     added = StructType.fromDDL(columns)
     passed = docs.drop(*added.names).schema
-    schema = StructType([*passed, *added])
     types = [to_arrow_type(field.dataType) for field in added]
+    # Inside the tasks, columns go by position: Spark cannot hand every name to Python.
+    fields = [StructField(f"column_{at}", field.dataType) for at, field in enumerate([*passed, *added])]
+    names, first_passed = [field.name for field in fields], 1 + len(inputs)
+    others = [f"{quoted(name)} AS {alias}" for name, alias in zip(passed.names, names) if name != "text"]
+    text_at = passed.names.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            results = [pa.array(values).cast(kind) for values, kind in zip(compute(part), types, strict=True)]
-            yield pa.record_batch([*part.select(passed.names).columns, *results], schema.names)
+            results, unchanged = compute(*part.columns[:first_passed]), part.columns[first_passed:]
+            unchanged.insert(text_at, part["text"])
+            results = [pa.array(values).cast(kind) for values, kind in zip(results, types, strict=True)]
+            yield pa.record_batch(unchanged + results, names)
 
-    return docs.mapInArrow(run, schema)
+    rows = docs.selectExpr("text", *inputs, *others).mapInArrow(run, StructType(fields))
+    return rows.toDF(*passed.names, *added.names)
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -68,9 +68,9 @@ def judge_quality(docs: DataFrame, model: ChainModel, min_content_share: float =
     Rows are independent, whatever their ids, and nothing is shuffled.
     """
 
-    def judge(part: pa.RecordBatch) -> list:
-        words = split_words(*flat_bytes(part["text"]))
-        lines = describe_lines(part["text"], words)
+    def judge(texts: pa.Array) -> list:
+        words = split_words(*flat_bytes(texts))
+        lines = describe_lines(texts, words)
         content = model.viterbi(lines.features, lines.offsets)
         n_words, n_repeat_words = np.diff(words.offsets), _count_repeat_words(words)
         counts = [row_sums(each, lines.offsets) for each in (lines.characters, lines.symbols, lines.repeated)]

@@ -81,8 +81,9 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 200, bucket_suffixes: in
     verdicts = suspects.join(unique, KEY, "left").select(*KEY, F.struct(suspected, "unique").alias("removed_spans"))
     return annotate(
         attach(docs, stage(verdicts)),
-        lambda part: _without_repeats(part["text"], *part["removed_spans"].flatten(), width),
+        lambda texts, runs: _without_repeats(texts, *runs.flatten(), width),
         "n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept_bytes binary",
+        "removed_spans",
     )
 
 

@@ -10,6 +10,7 @@ A block sends each distinct window once, so a passage in a third of all document
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -55,8 +56,9 @@ def remove_repeated_windows(docs: DataFrame, width: int = 20, block_bytes: int =
     later = stage(_later_windows(blocks, suspects, width, shards))
     return annotate(
         attach(docs, later.withColumnRenamed("starts", "removed_spans")),
-        lambda part: _without_windows(part["text"], part["removed_spans"], width),
+        partial(_without_windows, width=width),
         "n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept_text string",
+        "removed_spans",
     )
 
 

@@ -1,8 +1,9 @@
 """The gap-weighted subsequence kernel on words.
 
-A word's features are its subsequences of three bytes, with a space as a mark at either end. An occurrence counts
-``DECAY`` to the power of the bytes it skips, so an inserted character weakens a feature but does not remove it.
-The kernel is the squared cosine of two such vectors, which keeps words that merely share a syllable far apart.
+A word's features are its subsequences of three bytes that skip at most ``MAX_SKIPPED``, with a space as a mark at
+either end. An occurrence counts ``DECAY`` to the power of the bytes it skips, so an inserted character weakens a
+feature but does not remove it. The kernel is the squared cosine of two such vectors, which keeps words that merely
+share a syllable far apart.
 """
 
 from collections.abc import Iterator
@@ -11,11 +12,15 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from holdfast.llm.arrays import offsets_of, ranges
+from holdfast.llm.arrays import offsets_of, ranges, run_offsets
 from holdfast.llm.text import flat_bytes
 
 DECAY = 0.75
-_SUBSEQUENCES_PER_STEP = 1 << 16
+MAX_SKIPPED = 2
+_WORDS_PER_STEP = 256
+
+# The places of a subsequence's second and third byte, counted from its first.
+_SECOND, _THIRD = np.array(list(combinations(range(1, MAX_SKIPPED + 3), 2))).T
 
 
 class LandmarkKernel:
@@ -23,74 +28,60 @@ class LandmarkKernel:
 
     def __init__(self, landmarks: pa.Array):
         self.size = len(landmarks)
-        keys, values = [], []
-        for rows, spelling in _by_length(landmarks):
-            (first, second, third), weights = _subsequences(spelling.shape[1])
-            features = spelling[:, first] << 16 | spelling[:, second] << 8 | spelling[:, third]
-            keys.append((features * self.size + rows[:, None]).ravel())
-            values.append((weights / _norms(spelling)[:, None]).ravel())
+        parts = [(first + word, features, values) for first, word, features, values in _unit_vectors(landmarks)]
+        landmark, features, values = map(np.concatenate, zip(*parts))
 
         # An inverted index: the first two bytes of a subsequence, then the third, lead to its landmarks.
-        postings, posting = np.unique(np.concatenate(keys), return_inverse=True)
-        self._landmarks, self._values = postings % self.size, np.bincount(posting, np.concatenate(values))
-        features, counts = np.unique(postings // self.size, return_counts=True)
+        order = np.argsort(features, kind="stable")
+        self._landmarks, self._values = landmark[order], values[order]
+        features, counts = np.unique(features, return_counts=True)
         self._counts = np.append(0, counts)
         self._offsets = offsets_of(self._counts)
         openings, opening = np.unique(features >> 8, return_inverse=True)
-        self._by_opening = np.zeros(1 << 16, np.int64)
+        self._by_opening = np.zeros(1 << 16, np.int32)
         self._by_opening[openings] = np.arange(1, len(openings) + 1) << 8
-        self._features = np.zeros(len(openings) + 1 << 8, np.int32)
-        self._features[opening + 1 << 8 | features & 0xFF] = np.arange(1, len(features) + 1)
+        self._entries = np.zeros(len(openings) + 1 << 8, np.int32)
+        self._entries[opening + 1 << 8 | features & 0xFF] = np.arange(1, len(features) + 1)
 
     def times(self, words: pa.Array, factors: np.ndarray) -> np.ndarray:
         """The kernel matrix of words by landmarks, times a vector or matrix. The matrix is never held whole."""
-        product, layouts = np.zeros((len(words), *factors.shape[1:])), {}
-        for rows, spelling in _by_length(words):
-            if (length := spelling.shape[1]) not in layouts:
-                layouts[length] = _subsequences(length)
-            (first, second, third), weights = layouts[length]
-            openings = self._by_opening[spelling[:, :, None] << 8 | spelling[:, None, :]]
-            features = self._features[openings[:, first, second] | spelling[:, third]].ravel()
-            hits = np.flatnonzero(features != 0)
-            word, subsequence = np.divmod(hits, len(weights))
-            features = features[hits]
-            counts = self._counts[features]
-            postings = ranges(self._offsets[features], counts)
-            cells = np.repeat(word * self.size, counts) + self._landmarks[postings]
-            terms = np.repeat(weights[subsequence], counts) * self._values[postings]
-            dots = np.bincount(cells, terms, len(rows) * self.size).reshape(len(rows), self.size)
-            product[rows] = ((dots**2 @ factors).T / _norms(spelling) ** 2).T
+        product = np.zeros((len(words), *factors.shape[1:]))
+        for first, word, features, values in _unit_vectors(words):
+            count = word[-1] + 1
+            entries = self._entries[self._by_opening[features >> 8] | features & 0xFF]
+            hits = np.flatnonzero(entries != 0)
+            entries = entries[hits]
+            counts = self._counts[entries]
+            postings = ranges(self._offsets[entries], counts)
+            cells = np.repeat(word[hits] * self.size, counts) + self._landmarks[postings]
+            cosines = np.bincount(cells, np.repeat(values[hits], counts) * self._values[postings], count * self.size)
+            product[first : first + count] = cosines.reshape(count, self.size) ** 2 @ factors
         return product
 
 
-def _by_length(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Small groups of equally long words: their rows, and their bytes between the two marks."""
+def _unit_vectors(words: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For a few words at a time: the first one's position, and the word, feature and value of each entry."""
     data, offsets = flat_bytes(words)
-    lengths = np.diff(offsets)
-    for length in np.unique(lengths):
-        alike = np.flatnonzero(lengths == length)
-        step = 6 * _SUBSEQUENCES_PER_STEP // (length + 2) ** 3 + 1
-        for at in range(0, len(alike), step):
-            rows = alike[at : at + step]
-            spelling = np.full((len(rows), length + 2), ord(" "))
-            spelling[:, 1:-1] = data[offsets[rows, None] + np.arange(length)]
-            yield rows, spelling
-
-
-def _subsequences(length: int) -> tuple[np.ndarray, np.ndarray]:
-    places = np.array(list(combinations(range(length), 3))).T
-    return places, DECAY ** (places[2] - places[0] - 2)
-
-
-def _norms(spelling: np.ndarray) -> np.ndarray:
-    """The length of each feature vector: every match of middle bytes, times the matches before and after it."""
-    count, length = spelling.shape
-    gaps = np.subtract.outer(np.arange(length), np.arange(length)) - 1
-    decay = np.where(gaps >= 0, DECAY**gaps, 0).astype(np.float32)
-    matches = (spelling[:, :, None] == spelling[:, None, :]).astype(np.float32)
-
-    def spread(by: np.ndarray) -> np.ndarray:
-        half = (matches.reshape(-1, length) @ by).reshape(count, length, length)
-        return (half.transpose(0, 2, 1).reshape(-1, length) @ by).reshape(count, -1)
-
-    return np.sqrt((spread(decay) * matches.reshape(count, -1) * spread(decay.T)).sum(axis=1, dtype=np.float64))
+    marked = np.insert(data, np.repeat(offsets, 2)[1:-1], ord(" "))
+    offsets = offsets + 2 * np.arange(len(offsets))
+    weights = DECAY ** np.arange(MAX_SKIPPED + 1)
+    for first in range(0, len(words), _WORDS_PER_STEP):
+        bounds = offsets[first : first + _WORDS_PER_STEP + 1]
+        spelling = marked[bounds[0] : bounds[-1]].astype(np.int64)
+        word = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        # One number for each occurrence: its word, its three bytes, and how many it skips.
+        heads, middles, tails = word << 32 | spelling << 24, spelling << 16, spelling << 8
+        occurrences = np.concatenate(
+            [
+                (heads[:-third] | middles[second : second - third] | tails[third:] | third - 2)[
+                    word[:-third] == word[third:]
+                ]
+                for second, third in zip(_SECOND, _THIRD)
+            ]
+        )
+        occurrences.sort()
+        runs = run_offsets(occurrences >> 8)
+        values = np.diff(np.cumsum(weights[occurrences & 0xFF])[runs[1:] - 1], prepend=0)
+        entries = occurrences[runs[:-1]]
+        word = entries >> 32
+        yield first, word, entries >> 8 & 0xFFFFFF, values / np.sqrt(np.bincount(word, values**2))[word]

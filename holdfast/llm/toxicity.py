@@ -12,13 +12,14 @@ is fitted there, and the margin of a new word is a weighted sum of its kernel va
 
 import re
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from holdfast.llm.arrays import marked_runs, offsets_of, owners, ranges, row_maxima, run_heads, window_starts
+from holdfast.llm.arrays import marked_runs, offsets_of, owners, ranges, row_maxima, run_heads
 from holdfast.llm.batches import Memo, lists, numbered, slices
 from holdfast.llm.corpus import annotate, labelled_sample
 from holdfast.llm.optimize import minimize, sigmoid
@@ -31,6 +32,8 @@ _MIN_SPELT_LETTERS = 3
 _STEM_BYTES = 5
 _SENTENCE_END = re.compile(r"(?<=\w\w[.!?])\s|\n")
 
+# So large a share of the toxic texts, those with the least suspicious words, may be mislabelled.
+_DOUBTFUL_LABELS = 0.1
 _PENALTY = 4.0
 _DISGUISES = 8
 _NEGATIVES_PER_PASS = 3000
@@ -66,9 +69,11 @@ def fit_toxicity(
     if not len(insults) or not len(harmless):
         return ToxicityModel(LandmarkKernel(pa.array(["?"])), np.zeros(1), 0.0, prior)
 
-    kernel, weights = _fit_machine(insults, sentences, harmless, landmarks)
+    kernel, weights, bias = _fit_machine(insults, sentences, harmless, landmarks)
     word_margins = Memo(ToxicityModel(kernel, weights, 0.0, prior).margins)
     margins = np.concatenate([_text_margins(part["text"], word_margins) for part in slices([sample])])
+    # Insults as they were learnt lie far beyond the machine's margin, and disguised ones on it. Both are as sure.
+    margins = np.minimum(margins, 1 - bias)
     return ToxicityModel(kernel, weights, *_calibrate(margins, sample["label"].to_numpy() == 1, prior))
 
 
@@ -80,8 +85,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     word_margins = Memo(model.margins)
 
-    def score(part: pa.RecordBatch) -> list:
-        return [sigmoid(model.slope * _text_margins(part["text"], word_margins) + model.intercept)]
+    def score(texts: pa.Array) -> list:
+        return [sigmoid(model.slope * _text_margins(texts, word_margins) + model.intercept)]
 
     return annotate(docs, score, "score double")
 
@@ -117,46 +122,55 @@ def _text_margins(texts: pa.Array, word_margins: Memo) -> np.ndarray:
 
 def _instances(sample: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, pa.Array]:
     """The words that represent toxic sentences, how many each represents, and the words of clean sentences."""
+    split = [_SENTENCE_END.split(text.decode(errors="ignore")) for text in sample["text"].cast(pa.binary()).to_pylist()]
+    by_text = offsets_of(np.array([len(sentences) for sentences in split], np.int64))
     # A sentence counts once, however many copies of its text there are.
-    origins = {}
-    for row, text in enumerate(sample["text"].cast(pa.binary()).to_pylist()):
-        for sentence in _SENTENCE_END.split(text.decode(errors="ignore")):
-            origins.setdefault(sentence, row)
-    numbers, offsets, words = _plain_words(pa.array(list(origins), pa.string()))
+    sentence_numbers, sentences = numbered(pa.array(chain.from_iterable(split), pa.string()))
+    first_text = owners(by_text)[np.unique(sentence_numbers, return_index=True)[1]]
+    toxic_texts = sample["label"].to_numpy() == 1
+
+    numbers, offsets, words = _plain_words(sentences)
     pieces, by_word = _pieces(words)
     piece_numbers, vocabulary = numbered(pieces)
     counts = np.diff(by_word)[numbers]
-    pairs = np.unique(np.repeat(owners(offsets), counts) << 32 | piece_numbers[ranges(by_word[numbers], counts)])
-    sentence, word = pairs >> 32, pairs & 0xFFFFFFFF
-    text = np.array(list(origins.values()), np.int64)[sentence]
-    toxic = sample["label"].to_numpy()[text] == 1
-
-    in_toxic, in_clean = (np.bincount(word[side], minlength=len(vocabulary)) for side in (toxic, ~toxic))
-    in_texts = np.bincount(np.unique(text[toxic] << 32 | word[toxic]) & 0xFFFFFFFF, minlength=len(vocabulary))
-    suspicion = _suspicion(vocabulary, in_texts, in_clean, in_toxic.sum() / max(len(word), 1))
-    sentence, word, text = sentence[toxic], word[toxic], text[toxic]
+    numbers = piece_numbers[ranges(by_word[numbers], counts)]
+    sentence, word = _distinct_pairs(np.repeat(owners(offsets), counts), numbers)
+    toxic = toxic_texts[first_text[sentence]]
+    in_clean = np.bincount(word[~toxic], minlength=len(vocabulary))
+    sentence, word = sentence[toxic], word[toxic]
+    in_toxic = np.bincount(_distinct_pairs(first_text[sentence], word)[1], minlength=len(vocabulary))
+    if not len(word):
+        return vocabulary[:0], in_toxic[:0], vocabulary
+    suspicion = _suspicion(vocabulary, in_toxic, in_clean, toxic.mean())
+
     order = np.lexsort((-suspicion[word], sentence))
     worst = order[run_heads(sentence[order])]
-    word, text = word[worst], text[worst]
-    worst_of_text = np.full(len(sample), -np.inf)
-    np.maximum.at(worst_of_text, text, suspicion[word])
-    beyond_chance = np.log(len(vocabulary) + 1)
-    witnesses = word[suspicion[word] >= np.minimum(worst_of_text[text], beyond_chance)]
-    insults, sentences = np.unique(witnesses, return_counts=True)
-    commonest = np.argsort(-sentences, kind="stable")
-    commonest = commonest[sentences[commonest] > in_clean[insults[commonest]]]
-    return vocabulary.take(insults[commonest]), sentences[commonest], vocabulary.filter(in_clean > 0)
+    sentence, word = sentence[worst], word[worst]
+    by_sentence = np.full(len(sentences), -np.inf)
+    by_sentence[sentence] = suspicion[word]
+    worst_of_text = row_maxima(by_sentence[sentence_numbers], by_text, -np.inf)
+    credible = np.quantile(worst_of_text[toxic_texts], _DOUBTFUL_LABELS, method="lower")
+    beyond_chance = np.log(len(vocabulary))
+    enough = np.minimum(np.maximum(worst_of_text[first_text[sentence]], credible), beyond_chance)
+
+    insults, represented = np.unique(word[suspicion[word] >= enough], return_counts=True)
+    commonest = np.argsort(-represented, kind="stable")
+    commonest = commonest[represented[commonest] > in_clean[insults[commonest]]]
+    return vocabulary.take(insults[commonest]), represented[commonest], vocabulary.filter(in_clean > 0)
+
+
+def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(left << 32 | right)
+    pairs = pairs[run_heads(pairs)]
+    return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _suspicion(words: pa.Array, in_toxic: np.ndarray, in_clean: np.ndarray, toxic_share: float) -> np.ndarray:
-    """The log-likelihood ratio that a word, or a stem of it, is nearly confined to toxic texts."""
+    """The log-likelihood ratio that a word, or all words with its stem, is nearly confined to toxic texts."""
     share, confined = np.clip(toxic_share, 0.01, 0.9), 0.99
     own = in_toxic * np.log(confined / share) + in_clean * np.log((1 - confined) / (1 - share))
-    data, offsets = flat_bytes(words)
-    starts, by_word = window_starts(offsets, _STEM_BYTES)
-    stems, _ = numbered(sum(data[starts + at].astype(np.int64) << 8 * at for at in range(_STEM_BYTES)))
-    shared = row_maxima(np.bincount(stems, own[owners(by_word)])[stems], by_word, -np.inf)
-    return np.where(own > 0, np.maximum(own, shared), own)
+    stems, _ = numbered(pc.binary_slice(words, 0, _STEM_BYTES))
+    return np.where(own > 0, np.maximum(own, np.bincount(stems, own)[stems]), own)
 
 
 def _disguised(words: pa.Array, random: np.random.Generator) -> pa.Array:
@@ -170,7 +184,7 @@ def _disguised(words: pa.Array, random: np.random.Generator) -> pa.Array:
 
 def _fit_machine(
     insults: pa.Array, sentences: np.ndarray, harmless: pa.Array, landmarks: int
-) -> tuple[LandmarkKernel, np.ndarray]:
+) -> tuple[LandmarkKernel, np.ndarray, float]:
     """Minimize the squared hinge loss. Only negatives near the margin matter, so they are mined in passes."""
     random = np.random.default_rng(0)
     # The landmarks are the commonest insults, and for each of them in turn the most similar harmless word.
@@ -194,10 +208,11 @@ def _fit_machine(
 
     mined = rivals[:_NEGATIVES_PER_PASS]
     for passes_left in reversed(range(_MINING_PASSES)):
-        weights = projection @ _fit_linear(positives, importance, kernel.times(harmless.take(mined), projection))
+        *direction, bias = _fit_linear(positives, importance, kernel.times(harmless.take(mined), projection))
+        weights = projection @ direction
         if passes_left:
             mined = np.union1d(mined, np.argsort(-kernel.times(harmless, weights))[:_NEGATIVES_PER_PASS])
-    return kernel, weights
+    return kernel, weights, bias
 
 
 def _fit_linear(positives: np.ndarray, importance: np.ndarray, negatives: np.ndarray) -> np.ndarray:
@@ -209,7 +224,7 @@ def _fit_linear(positives: np.ndarray, importance: np.ndarray, negatives: np.nda
         shortfall = np.maximum(1 - signed @ point, 0)
         return point @ point / 2 + costs @ shortfall**2, point - 2 * (costs * shortfall) @ signed
 
-    return minimize(objective, signed.shape[1])[:-1]
+    return minimize(objective, signed.shape[1])
 
 
 def _calibrate(margins: np.ndarray, toxic: np.ndarray, prior: float) -> tuple[float, float]:
