@@ -42,8 +42,8 @@ def line_templates(docs: DataFrame, min_documents: int = 10, depth: int = 2, sim
         .join(wanted, KEY)
         .select(*KEY, F.split("text", "\n").alias("lines"), "wanted")
         .select(*KEY, "lines", F.inline("wanted"))
-        .select(*KEY, "line", "leaf", _shape(_tokens(F.col("lines")[F.col("line")])).alias("shape"))
-        .groupBy(*KEY, "leaf", "shape")
+        .select(*KEY, "line", "leaf", F.array_join(_tokens(F.col("lines")[F.col("line")]), " ").alias("plain"))
+        .groupBy(*KEY, "leaf", _shape(F.col("plain")).alias("shape"))
         .agg(F.collect_set("line").alias("lines"))
     )
 
@@ -93,10 +93,11 @@ def _masked(token: Column) -> Column:
     return F.when(token.rlike(_DATA_TOKEN), WILDCARD).otherwise(token)
 
 
-def _shape(tokens: Column) -> Column:
-    """The masked tokens as one string. A line of nothing but data, such as a table's row, stays as it is."""
-    masked = F.array_join(F.transform(tokens, _masked), " ")
-    return F.when(F.trim(F.replace(masked, F.lit(WILDCARD))) == "", F.array_join(tokens, " ")).otherwise(masked)
+def _shape(line: Column) -> Column:
+    """The line with its tokens masked. One of nothing but data, such as a table's row, stays as it is."""
+    masked = F.array_join(F.transform(F.split(line, " "), _masked), " ")
+    has_words = F.trim(F.replace(masked, F.lit(WILDCARD))) != ""
+    return F.when(line.rlike(_DATA_TOKEN) & has_words, masked).otherwise(line)
 
 
 def _name(column: str) -> Column:

@@ -3,7 +3,10 @@
 import re
 from random import Random
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SYLLABLES = "ba be do du fa gi ha ko la lé ma ne nö pi qua ra re sa ta te ul vo wa xi zu".split()
 
@@ -36,7 +39,9 @@ def words_of(text: str | None) -> list[str]:
 
 
 def frame(spark: SparkSession, rows, schema: str = "doc_id long, text string") -> DataFrame:
-    return spark.createDataFrame(list(rows), schema).coalesce(3)
+    names = StructType.fromDDL(schema).names
+    table = pa.Table.from_pylist([dict(zip(names, row)) for row in rows], to_arrow_schema(StructType.fromDDL(schema)))
+    return spark.createDataFrame(table).coalesce(3)
 
 
 def with_clashing_columns(docs: DataFrame, *results: str) -> DataFrame:
