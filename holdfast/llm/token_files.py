@@ -49,11 +49,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     tokenizer = read_tokenizer(tokenizer_path)
     definition, cut = json.dumps(tokenizer), can_cut(tokenizer)
     token_bytes = 2 if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 2**16 else 4
+    # A Python worker keeps its copy of a broadcast from task to task, and with it the chunks that it has encoded.
+    per_worker = spark.sparkContext.broadcast([])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = slices(batches)
         if (first := next(parts, None)) is not None:
-            encode = _library_encoder(definition, cut)
+            if not per_worker.value:
+                per_worker.value.append(_library_encoder(definition, cut))
+            (encode,) = per_worker.value
             encoded = ((part["doc_id"], encode(part["text"])) for part in chain([first], parts))
             yield _write_shard(encoded, folder, token_bytes, end_id)
 
