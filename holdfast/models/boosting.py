@@ -21,7 +21,7 @@ from holdfast.models.trees import Ensemble, Tree
 from holdfast.settings import CHURN_WEIGHT
 
 # These bound the memory of a scan. Whatever does not fit waits for a later one; nothing is left out.
-MAX_RUNNING_MODELS = 100
+MAX_RUNNING_MODELS = 200
 MAX_SCAN_SUMS = 2**23
 MAX_SAPLING_SUMS = 2**17
 # Finished trees are folded into the stored rows once repeating them takes this many splits per model.
@@ -39,6 +39,7 @@ class Settings:
     Fitting stops once the last ``patience`` trees have raised the best validation AUC by no more than
     ``min_progress``, and the model is cut back to the best; with None, all ``max_trees`` are kept. Unless
     ``boosted``, the trees are fitted independently and averaged, which makes a random forest. A
+    split must save half of ``min_gain`` in loss. Trees that could no longer change any score are not built. A
     ``churn_weight`` of None gives both classes the same total weight. In the penalties, a churn row weighs 1.
     """
 
@@ -60,6 +61,11 @@ class Settings:
     seed: int = 0
 
 
+def search_settings(patience: int | None, **others) -> Settings:
+    """Settings for the fits of a search, which any rise of the validation AUC keeps going, however small."""
+    return Settings(patience=patience, min_progress=0.0, **others)
+
+
 @dataclass(frozen=True)
 class Request:
     """A model to fit, on the rows that the ``split`` column calls 'train'."""
@@ -88,8 +94,8 @@ class Fit:
 class _Draft:
     """A tree that is still growing. Its thresholds are codes, and ``open`` lists the leaves to examine."""
 
-    def __init__(self, features: list[int], salt: int | None):
-        self.features, self.salt = features, salt
+    def __init__(self, features: list[int], salt: int | None, earlier_trees: int):
+        self.features, self.salt, self.earlier_trees = features, salt, earlier_trees
         self.nodes = [(0, MAX_THRESHOLDS, 0)]
         self.depths = [0]
         self.open = deque([0])
@@ -141,7 +147,7 @@ class _Learner:
             layout += [(feature, code, len(layout)) for code in (*codes, MAX_THRESHOLDS)]
         self.cell_feature, self.cell_code, self.first_cells = np.array(layout).T
 
-        self.trees, self.drafts = [], []
+        self.trees, self.drafts, self.converged = [], [], False
         self.folded, self.step_range = 0, range(1)
         self.aucs, self.best_size, self.best_predictions = [], 0, None
         self._start_draft()
@@ -154,7 +160,7 @@ class _Learner:
         settings = self.settings
         if len(self.drafts) < min(settings.max_depth, settings.max_trees - len(self.trees)):
             salt = int(self.random.integers(2**32)) | 1 if settings.row_share < 1 else None
-            self.drafts.append(_Draft(self._draw_features(), salt))
+            self.drafts.append(_Draft(self._draw_features(), salt, len(self.trees)))
 
     def _unit(self, size: int) -> float:
         return self.unit if self.settings.boosted else self.unit / max(size, 1)
@@ -194,7 +200,7 @@ class _Learner:
         size, patience = len(self.trees), self.settings.patience
         if size == 1 or patience is None or auc is None or auc > self.aucs[self.best_size - 1]:
             self.best_size, self.best_predictions = size, predictions
-        if size >= self.settings.max_trees:
+        if size >= self.settings.max_trees or self.converged:
             return True
         # The first trees grow side by side from the same gradients, so little progress is expected of them.
         if patience is None or size <= patience + len(self.drafts):
@@ -229,6 +235,9 @@ class _Learner:
         tree = draft.tree(np.rint(step / self.unit).astype(np.int32))
         tree.value[tree.splits] = 0
         self.trees.append(tree)
+        # If no score moved while this tree grew, then without sampling every later tree would be the same.
+        sampled = min(self.settings.row_share, self.settings.feature_share) < 1
+        self.converged = not sampled and not any(each.value.any() for each in self.trees[draft.earlier_trees :])
         self.step_range = range(self.step_range.start + tree.value.min(), self.step_range.stop + tree.value.max())
 
     def _result(self) -> Fit:

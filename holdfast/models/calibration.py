@@ -13,7 +13,7 @@ from holdfast.operators.frames import collect_bounded, small_table
 from holdfast.sources.tables import SCHEMAS
 
 # The steps of a curve are distinct fractions of its n training rows, so there are at most about n^(2/3)
-# of them, and typically n^(1/3). Every task gets a copy, so the size is checked when it is loaded.
+# of them, and typically n^(1/3). Every task gets a copy, so the size is checked when it is fitted or loaded.
 MAX_CURVE_POINTS = 4_000_000
 # The fit's last digits depend on how Spark partitions the scores. Rounding them off makes reruns agree.
 _DECIMALS = 12
@@ -55,7 +55,9 @@ def fit_curve(counts: DataFrame, churn_weight: int = 1) -> Curve:
     weight = f"double(positives * {churn_weight} + negatives)"
     points = counts.selectExpr("score", f"positives * {churn_weight} / {weight} AS label", f"{weight} AS weight")
     fitted = IsotonicRegression(featuresCol="score", weightCol="weight").fit(points)
-    return Curve(fitted.boundaries.toArray(), fitted.predictions.toArray().round(_DECIMALS))
+    if len(boundaries := fitted.boundaries.toArray()) > MAX_CURVE_POINTS:
+        raise ValueError(f"found more than {MAX_CURVE_POINTS:,} calibration points")
+    return Curve(boundaries, fitted.predictions.toArray().round(_DECIMALS))
 
 
 def curve_from(table: DataFrame) -> Curve:

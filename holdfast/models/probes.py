@@ -156,11 +156,12 @@ class SplitBlock:
     def add_to(self, sums: np.ndarray, probe: Probe) -> None:
         """Add these rows to a probe's sums."""
         predictions, by_steps, by_node, *histograms = probe.parts(sums)
-        steps = probe.steps(self.block) - probe.step_range.start
-        margins = probe.base + probe.unit * np.arange(probe.step_range.start, probe.step_range.stop)
+        steps = probe.steps(self.block)
+        lowest = int(steps.min())
+        margins, steps = probe.base + probe.unit * np.arange(lowest, steps.max() + 1), steps - lowest
         predicted = (steps >= int(np.searchsorted(margins, 0, side="right"))) * np.uint8(2)
         predictions += np.bincount(self.outcomes + predicted, minlength=12).astype(float).view(complex)
-        np.add.at(by_steps, steps.take(self.validation), self.validation_classes)
+        np.add.at(by_steps[lowest - probe.step_range.start :], steps.take(self.validation), self.validation_classes)
 
         fitted_at = margins if probe.boosted else np.full(len(margins), probe.base)
         gradients = _gradient_table(fitted_at, probe.churn_weight).take(steps.take(self.train) * 2 + self.labels)

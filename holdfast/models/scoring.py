@@ -4,8 +4,10 @@ Rows are never shuffled for scoring. Only the feature columns cross to Python, i
 the thousands of branches of an ensemble would be too large for the JVM to compile.
 """
 
+import hashlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,40 +19,64 @@ from holdfast.functions.sql import doubles, literal, quoted
 from holdfast.models.calibration import UNCALIBRATED, Curve, curve_from, curve_table
 from holdfast.models.shapley import Explainer
 from holdfast.models.trees import Ensemble, ensemble_from, ensemble_table
+from holdfast.operators.cleaning import Treatment, treatments_from, treatments_table
 from holdfast.operators.frames import aggregate, derive, require_columns, small_table
 from holdfast.session import concurrently
 from holdfast.sources.tables import read_table
-from holdfast.sources.versions import write_bundle
+from holdfast.sources.versions import latest_version, publish_report
 
 SCORE_COLUMNS = ("margin", "raw_probability", "churn_probability")
 
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """Boosted trees and the curve that calibrates their scores."""
+    """Boosted trees, the curve that calibrates their scores, and how training treated their features."""
 
     ensemble: Ensemble
     curve: Curve = UNCALIBRATED
+    treatments: Sequence[Treatment] = ()
+
+    def fingerprint(self) -> str:
+        """A digest of the trees and the curve."""
+        parts = [part for tree in self.ensemble.trees for part in (tree.feature, tree.threshold, tree.left, tree.value)]
+        numbers = [part.tolist() for part in (*parts, self.curve.raw, self.curve.calibrated)]
+        return hashlib.sha256(repr((self.ensemble.features, numbers)).encode()).hexdigest()[:16]
+
+
+def _model_folder(spark: SparkSession, folder: str) -> str:
+    """The latest model that was saved into the folder, or else the folder itself, for tables placed there."""
+    try:
+        return latest_version(spark, folder, "model")
+    except FileNotFoundError:
+        return folder
 
 
 def load_ensemble(spark: SparkSession, folder: str) -> Ensemble:
     """The trees stored in a folder."""
-    return ensemble_from(read_table(spark, folder, "model_trees"))
+    return ensemble_from(read_table(spark, _model_folder(spark, folder), "model_trees"))
 
 
-def load_model(spark: SparkSession, folder: str) -> ChurnModel:
-    """The trees and the calibration curve stored in a folder."""
-    points = read_table(spark, folder, "calibration_points")
-    return ChurnModel(*concurrently(spark, lambda: load_ensemble(spark, folder), lambda: curve_from(points)))
+def load_model(spark: SparkSession, folder: str, with_treatments: bool = False) -> ChurnModel:
+    """The trees and the calibration curve stored in a folder and, if wanted, the fill values and caps."""
+    table = partial(read_table, spark, _model_folder(spark, folder))
+    parts = concurrently(
+        spark,
+        lambda: ensemble_from(table("model_trees")),
+        lambda: curve_from(table("calibration_points")),
+        lambda: treatments_from(table("model_preparation")) if with_treatments else (),
+    )
+    return ChurnModel(*parts)
 
 
 def save_model(spark: SparkSession, model: ChurnModel, folder: str) -> None:
-    """Store a model as the two tables that ``load_model`` reads."""
+    """Add a model to the folder as its next version. It appears whole or not at all, and older ones stay."""
     tables = {
         "model_trees": ensemble_table(spark, model.ensemble),
         "calibration_points": curve_table(spark, model.curve),
     }
-    write_bundle(spark, tables, folder)
+    if model.treatments:
+        tables["model_preparation"] = treatments_table(spark, model.treatments)
+    publish_report(spark, tables, folder, "model", None)
 
 
 def _feature_array(rows: DataFrame, ensemble: Ensemble) -> Column:

@@ -30,7 +30,7 @@ from holdfast.sources.storage import checkpoint
 MAX_THRESHOLDS = 255
 
 # Small inputs get a task per 50,000 rows until all cores are busy. The upper limits keep a task's blocks to
-# about 200 MB, given that every running model stores four bytes per row.
+# about 400 MB, given that every running model stores four bytes per row.
 MIN_TASK_ROWS = 50_000
 MAX_TASK_ROWS = 4_000_000
 MAX_TASK_ROWS_FOR_MANY_MODELS = 500_000
@@ -137,7 +137,6 @@ class TrainingRows:
         most_rows = MAX_TASK_ROWS_FOR_MANY_MODELS if many_models else MAX_TASK_ROWS
         self._shards = max(2, busy, math.ceil(distribution.row_count / most_rows))
         self._lanes = max(1, cores // self._shards) if many_models else 1
-        self.rows_per_core = distribution.row_count / cores
         self._blocks = checkpoint(self._packed(rows, splits)).persist()
 
     def __enter__(self) -> "TrainingRows":

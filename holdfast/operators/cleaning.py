@@ -3,7 +3,7 @@
 import logging
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from holdfast.operators.profiling import modes
 from holdfast.operators.quantiles import Distribution, medians, midpoint
 from holdfast.session import concurrently
 from holdfast.settings import TAIL_SHARES
-from holdfast.sources.tables import materialize
+from holdfast.sources.tables import SCHEMAS, materialize
 
 log = logging.getLogger(__name__)
 
@@ -77,11 +77,11 @@ class Treatment:
     upper_cap: float | None = None
 
     def sql(self) -> str:
-        """The treated value. The caps lie within the possible range, so one clamp does for both."""
-        value = f"coalesce(double({quoted(self.feature)}), {literal(self.fill_value)})"
-        span = possible_range(self.feature) if self.lower_cap is None else (self.lower_cap, self.upper_cap)
-        low, high = map(literal, span)
-        return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+        """The treated value. ``least`` and ``greatest`` skip a missing cap; a null that is not filled stays."""
+        treated = filled = f"coalesce(double({quoted(self.feature)}), {literal(self.fill_value)})"
+        for low, high in (possible_range(self.feature), (self.lower_cap, self.upper_cap)):
+            treated = f"least(greatest({treated}, {literal(low)}), {literal(high)})"
+        return f"if({filled} IS NULL, NULL, {treated})"
 
 
 def learn_treatments(
@@ -122,10 +122,10 @@ def treat(rows: DataFrame, treatments: Sequence[Treatment]) -> DataFrame:
 
 def treatments_table(spark: SparkSession, treatments: Sequence[Treatment]) -> DataFrame:
     """Treatments as a table that can be saved."""
-    schema = "feature string, fill_value double, lower_cap double, upper_cap double"
-    return small_table(spark, map(vars, treatments), schema)
+    return small_table(spark, map(vars, treatments), SCHEMAS["model_preparation"])
 
 
 def treatments_from(table: DataFrame) -> list[Treatment]:
     """The treatments of a saved table."""
-    return [Treatment(**row.asDict()) for row in collect_bounded(table, MAX_FEATURES, "treated features")]
+    table = table.select(*(field.name for field in fields(Treatment)))
+    return [Treatment(*row) for row in collect_bounded(table, MAX_FEATURES, "treated features")]

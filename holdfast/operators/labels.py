@@ -13,7 +13,7 @@ from holdfast.settings import HISTORY_START, LABEL_FARTHEST_MONTHS, LABEL_NEARES
 EVENTS = {label: f"first_{label}" for label in LABELS}
 
 
-def loss_rows(ledger: DataFrame, as_of: date) -> DataFrame:
+def loss_rows(ledger: DataFrame, as_of: date, *further: str) -> DataFrame:
     """The ledger rows that record a loss, as event months. Products still billed this month don't count."""
     losses = ledger.where(
         f"""(monthly_flag_churn = 1 OR monthly_flag_downgrade = 1)
@@ -26,6 +26,7 @@ def loss_rows(ledger: DataFrame, as_of: date) -> DataFrame:
         "if(monthly_flag_churn = 1, month_start, NULL) AS first_customer_churn",
         "if(monthly_flag_downgrade = 1, month_start, NULL) AS first_product_churn",
         "month_start AS first_any_churn",
+        *further,
     )
 
 
@@ -56,7 +57,8 @@ def months_up_to(event: str) -> str:
     return f"if({event} IS NULL, array(), array({months}))"
 
 
-def _with_labels(rows: DataFrame) -> DataFrame:
+def label_by_events(rows: DataFrame) -> DataFrame:
+    """Replace the event months of rows with the three labels and ``excluded``."""
     labels = {
         label: f"int({precedes(event, LABEL_NEAREST_MONTHS, LABEL_FARTHEST_MONTHS)})"
         for label, event in EVENTS.items()
@@ -68,7 +70,7 @@ def _with_labels(rows: DataFrame) -> DataFrame:
 def label_calendar(losses: DataFrame) -> DataFrame:
     """One row per lost holding and month that one of its events bears on, with labels and ``excluded``."""
     months = ", ".join(map(months_up_to, EVENTS.values()))
-    return _with_labels(losses.selectExpr("*", f"explode(array_distinct(concat({months}))) AS month_start"))
+    return label_by_events(losses.selectExpr("*", f"explode(array_distinct(concat({months}))) AS month_start"))
 
 
 def attach_labels(months: DataFrame, losses: DataFrame) -> DataFrame:
@@ -77,7 +79,7 @@ def attach_labels(months: DataFrame, losses: DataFrame) -> DataFrame:
     Months are compared with the holding's event dates, so nothing is expanded before the join, and no
     join key has more rows than the calendar has months.
     """
-    return _with_labels(months.join(losses, list(HOLDING), "left"))
+    return label_by_events(months.join(losses, list(HOLDING), "left"))
 
 
 def usable_months(labelled: DataFrame) -> DataFrame:

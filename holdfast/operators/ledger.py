@@ -32,11 +32,11 @@ def revenue_rows(ledger: DataFrame, before: date | None = None) -> DataFrame:
     return round_amounts(ledger)
 
 
-def roll_up(ledger: DataFrame) -> DataFrame:
+def roll_up(ledger: DataFrame, *further_keys: str) -> DataFrame:
     """Collapse the rows of all billing systems to one per holding and month."""
     return aggregate(
         ledger,
-        HOLDING_MONTH,
+        (*HOLDING_MONTH, *further_keys),
         **{name: f"sum({name})" for name in (*AMOUNTS, *DELTAS)},
         **{name: f"max({name})" for name in (*LEDGER_FLAGS, "product_lifetime", "customer_churn_month")},
         product_join_month="min(product_join_month)",
@@ -77,6 +77,17 @@ def with_growth(months: DataFrame) -> DataFrame:
         first_arr=f"first(arr) OVER {_HOLDING_HISTORY}",
         first_month=f"first(month_start) OVER {_HOLDING_HISTORY}",
     )
+    return growth_from_first(months)
+
+
+def first_revenue(revenue: DataFrame) -> DataFrame:
+    """Each holding's ``first_arr`` and ``first_month``, from the key columns and ``arr`` alone."""
+    months = aggregate(revenue, HOLDING_MONTH, arr="sum(arr)")
+    return aggregate(months, HOLDING, first_arr="min_by(arr, month_start)", first_month="min(month_start)")
+
+
+def growth_from_first(months: DataFrame) -> DataFrame:
+    """Add tenure and growth to rows that have their holding's ``first_arr`` and ``first_month``."""
     months = derive(months, months_since_first=months_apart("first_month", "month_start"))
     months = derive(months, years_since_first="int(months_since_first div 12)", first_delta_arr="arr - first_arr")
     compound = f"pow({ratio('arr', 'first_arr')}, {ratio('1D', 'years_since_first')}) - 1"
@@ -89,7 +100,10 @@ def with_growth(months: DataFrame) -> DataFrame:
 
 
 def with_account_totals(months: DataFrame) -> DataFrame:
-    """Add the total revenue and the number of products of the holding's account in that month."""
+    """Add the total revenue and the number of products of the holding's account in that month.
+
+    The rows are read twice, so they should be stored.
+    """
     account_month = ("child_id", "month_start")
     totals = aggregate(months, account_month, child_arr="sum(arr)", product_count="count(product_group)")
     return lookup(months, totals, account_month, match_nulls=True)

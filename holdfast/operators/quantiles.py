@@ -18,6 +18,8 @@ from holdfast.operators.frames import aggregate, small_table
 
 CELLS_PER_OCTAVE = 32
 FINE_CELLS_PER_OCTAVE = 512
+# So many cells of all columns together, about 360 MB, may be collected from one scan.
+MAX_CELLS = 10_000_000
 # A refining scan returns about this many cells at most, shared among the ranges that it subdivides.
 REFINEMENT_CELLS = 2**20
 # If more than this share of a column lies in cells too coarse to cut it evenly, they are subdivided.
@@ -50,7 +52,9 @@ def _histograms(rows: DataFrame, values: str, count: int, cell: str) -> list[His
     """One histogram per element of the array ``values``; ``cell`` maps ``value`` and ``item`` to a cell."""
     present = rows.selectExpr(f"posexplode({values}) AS (item, value)").where("value IS NOT NULL")
     cells = aggregate(present, ["item", f"{cell} AS cell"], size="count(*)", low="min(value)", high="max(value)")
-    table = cells.toArrow().sort_by([("item", "ascending"), ("cell", "ascending")])
+    table = cells.limit(MAX_CELLS + 1).toArrow().sort_by([("item", "ascending"), ("cell", "ascending")])
+    if len(table) > MAX_CELLS:
+        raise ValueError(f"the values fill more than {MAX_CELLS:,} cells; summarise fewer columns at a time")
     starts = np.searchsorted(table["item"].to_numpy(), np.arange(1, count))
     parts = (np.split(table[name].to_numpy(), starts) for name in ("size", "low", "high"))
     return [Histogram(*arrays) for arrays in zip(*parts)]

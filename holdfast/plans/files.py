@@ -11,7 +11,7 @@ from holdfast.functions.dates import utc_day
 from holdfast.functions.sql import literal, literals
 from holdfast.operators.frames import aggregate, collect_bounded, pick
 from holdfast.settings import AS_OF
-from holdfast.sources.csv_files import LATIN_1, read_csv, write_csv
+from holdfast.sources.csv_files import read_csv, read_export, write_export
 from holdfast.sources.exports import version_overview
 from holdfast.sources.extracts import serve_extract
 from holdfast.sources.storage import child, list_names, output_folder
@@ -41,12 +41,12 @@ PREVIEWED_TABLES = (
 
 def write_feature_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the whole export as Latin-1 CSV in ``feature_matrix``; return its main columns as read back."""
-    folder = output_folder(spark, output_dir)
+    path = child(output_folder(spark, output_dir), "feature_matrix")
     export = read_table(spark, data_dir, "feature_export")
-    write_csv(export, folder, "feature_matrix", LATIN_1)
+    write_export(export, path)
     texts = ("account_manager", "company_size", "sector", "employee_count", "turnover")
     numbers = ("arr", "discount_pct", "l24m_nps_change", "l12m_flag_escalation", TARGET)
-    written = read_csv(spark, folder, "feature_matrix", export.schema, LATIN_1)
+    written = read_export(spark, path, export.schema)
     return pick(written, "line_no", *HOLDING_MONTH, *texts, *numbers)
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from holdfast.columns import FLAGS, HOLDING, HOLDING_MONTH, LABELS, LIVE_FEATURES, MEASURES, TARGET
 from holdfast.functions.row_ids import row_id
@@ -21,6 +22,7 @@ from holdfast.operators.cleaning import (
 )
 from holdfast.operators.encoding import (
     MANY_VALUES,
+    Encoding,
     column_role,
     learn_encoding,
     ordered_code,
@@ -28,7 +30,7 @@ from holdfast.operators.encoding import (
     screened_columns,
     with_indicator_arrays,
 )
-from holdfast.operators.frames import melt, pick, small_table
+from holdfast.operators.frames import aggregate, melt, pick, small_table
 from holdfast.operators.profiling import distinct_counts
 from holdfast.operators.quantiles import estimate_quantiles, medians
 from holdfast.operators.splits import (
@@ -39,9 +41,10 @@ from holdfast.operators.splits import (
     with_newest_month,
 )
 from holdfast.session import concurrently
-from holdfast.settings import ORDERED_CODES, OUT_OF_TIME, STUDY_START
+from holdfast.settings import EXCLUDED_COLUMNS, ID_COLUMNS, NEVER_ENCODED, ORDERED_CODES, OUT_OF_TIME, STUDY_START
+from holdfast.sources.csv_files import read_export, with_found_types
 from holdfast.sources.storage import output_folder
-from holdfast.sources.tables import materialize, read_table, write_table
+from holdfast.sources.tables import SCHEMAS, materialize, read_table, write_table
 from holdfast.sources.versions import write_bundle
 
 log = logging.getLogger(__name__)
@@ -65,14 +68,14 @@ OUTLIER_PRONE = (
 LIMIT_LEVELS_PER_MILLE = (5, 10, 50, 100, 500, 900, 950, 990, 995)
 
 
-def _study_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    export = read_table(spark, data_dir, "feature_export")
+def _study_lines(export: DataFrame) -> DataFrame:
     return export.where(f"month_start >= {literal(STUDY_START)} AND {all_present(HOLDING)}")
 
 
 def study_rows(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DataFrame:
     """The study's rows, one per holding and month, with ids, target and these features filled by medians."""
-    lines = pick(_study_lines(spark, data_dir), "line_no", *HOLDING_MONTH, TARGET, *features)
+    export = read_table(spark, data_dir, "feature_export")
+    lines = pick(_study_lines(export), "line_no", *HOLDING_MONTH, TARGET, *features)
     kept = materialize(first_lines(lines).drop("dropped_rows"))
     return fill(kept, medians(kept, features))
 
@@ -182,18 +185,16 @@ def apply_training_preparation(spark: SparkSession, data_dir: str, output_dir: s
     return melt(export.where("month_start = newest_month"), ["line_no"], variants)
 
 
-def prepare_model_inputs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = 0, newest_only: bool = False
-) -> DataFrame:
-    """Encode and fill the study's rows, and divide them by time and customer.
+def prepare_export(
+    export: DataFrame, folder: str, seed: int, newest_only: bool = False
+) -> tuple[DataFrame, Encoding, DataFrame]:
+    """Prepare an export with whatever columns it has; return the kept lines, their encoding and ``prepared``.
 
-    The out-of-time set is the study's fixed months or, with ``newest_only``, the newest month.
-    Overwrites the wide table ``prepared``, whose partitions by ``dataset`` are the train, test and
-    out-of-time sets; ``features``, with the column that holds each feature; and ``dropped_columns``, with
-    reasons. Returns one row per line and feature.
+    Overwrites the wide table ``prepared``, whose partitions by ``dataset`` are the train, test and out-of-time
+    sets; ``features``, with the column that holds each feature; and ``dropped_columns``, with reasons.
     """
-    folder = output_folder(spark, output_dir)
-    kept = drop_repeated_lines(_study_lines(spark, data_dir)).drop("dropped_rows")
+    spark = export.sparkSession
+    kept = drop_repeated_lines(_study_lines(export)).drop("dropped_rows")
     encoding = learn_encoding(kept)
     for name, reason in encoding.dropped.items():
         log.warning("column %s is no feature: %s", name, reason)
@@ -201,8 +202,7 @@ def prepare_model_inputs(
     held_back = (newest_month(kept),) * 2 if newest_only else OUT_OF_TIME
     divided = split_by_time_and_parent(kept, ["test"], held_back, seed)
     wide = encoding.apply(divided, [f"{row_id()} AS row_id", "line_no", *HOLDING_MONTH, TARGET, "dataset"])
-    columns = encoding.columns()
-    features = ({"feature": name, "column_name": column} for name, column in columns.items())
+    features = ({"feature": name, "column_name": column} for name, column in encoding.columns().items())
     dropped = ({"column_name": name, "reason": reason} for name, reason in encoding.dropped.items())
     notes = {
         "features": small_table(spark, features, "feature string, column_name string"),
@@ -211,6 +211,52 @@ def prepare_model_inputs(
     prepared, _ = concurrently(
         spark, partial(write_table, wide, folder, "prepared", ["dataset"]), partial(write_bundle, spark, notes, folder)
     )
-    context = ("parent_id", "month_start", TARGET, "dataset")
+    return kept, encoding, prepared
+
+
+def prepare_model_inputs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = 0, newest_only: bool = False
+) -> DataFrame:
+    """Encode and fill the study's rows, and divide them by time and customer.
+
+    The out-of-time set is the study's fixed months or, with ``newest_only``, the newest month. Overwrites the
+    tables ``prepared``, ``features`` and ``dropped_columns``, and returns one row per line and feature.
+    """
+    export = read_table(spark, data_dir, "feature_export")
+    _, encoding, prepared = prepare_export(export, output_folder(spark, output_dir), seed, newest_only)
+    context, columns = ("parent_id", "month_start", TARGET, "dataset"), encoding.columns()
     variants = ({"feature": literal(name), "feature_value": quoted(column)} for name, column in columns.items())
     return pick(melt(prepared, ["line_no", *context], variants), "line_no", "feature", "feature_value", *context)
+
+
+def read_feature_files(spark: SparkSession, export_dir: str) -> DataFrame:
+    """A CSV feature export. Only the columns with a fixed role have a fixed type; the others' types are found."""
+    fixed = {*ID_COLUMNS, *HOLDING, *LABELS, *EXCLUDED_COLUMNS, *NEVER_ENCODED, *ORDERED_CODES}
+    declared = StructType.fromDDL(SCHEMAS["feature_export"])
+    known = {field.name: field.dataType.simpleString() for field in declared if field.name in fixed}
+    return with_found_types(read_export(spark, export_dir), known)
+
+
+def onboard_new_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = 0
+) -> DataFrame:
+    """Take in a CSV export with columns that nobody declared; ``data_dir`` is the folder of its files.
+
+    Prepares it like ``prepare_model_inputs``, with the same tables. Returns each feature, old or new, with its
+    source column and role, how many of its values were filled, and its mean on churn rows and on the others.
+    """
+    kept, encoding, _ = prepare_export(read_feature_files(spark, data_dir), output_folder(spark, output_dir), seed)
+    variants = (
+        {"feature": literal(name), "value": f"double({encoding.features[name]})", "missing": f"{raw} IS NULL"}
+        for name, (_, _, raw) in encoding.sources.items()
+    )
+    figures = aggregate(
+        melt(kept.where(f"month_start <= {literal(OUT_OF_TIME[1])}"), [TARGET], variants),
+        ["feature"],
+        filled_rows="count_if(missing AND value IS NOT NULL)",
+        churn_mean=f"avg(value) FILTER (WHERE {TARGET} = 1)",
+        other_mean=f"avg(value) FILTER (WHERE {TARGET} = 0)",
+    )
+    sources = (dict(feature=name, source_column=source[0], role=source[1]) for name, source in encoding.sources.items())
+    described = small_table(spark, sources, "feature string, source_column string, role string")
+    return described.join(figures, "feature", "left").fillna(0, ["filled_rows"])

@@ -6,14 +6,18 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.columns import HOLDING, HOLDING_MONTH, PARENT_MONTH, TARGET
+from holdfast.columns import HOLDING, HOLDING_MONTH, PARENT_MONTH, STUDY_FEATURES, TARGET
+from holdfast.functions.row_ids import row_id, row_id_part
 from holdfast.functions.sql import literal
 from holdfast.operators.frames import aggregate, derive, last_per_key, lookup, pick, small_table
-from holdfast.operators.matrix import with_profile
-from holdfast.settings import AS_OF
+from holdfast.operators.matrix import full_matrix, scoring_source, with_profile
+from holdfast.plans.ledger import MATRIX_COLUMNS
+from holdfast.plans.scoring import attribution_long_table, publish_newest_month
+from holdfast.session import concurrently
+from holdfast.settings import AS_OF, DIVISION
 from holdfast.sources.csv_files import write_csv
-from holdfast.sources.storage import checkpoint, output_folder
-from holdfast.sources.tables import read_table
+from holdfast.sources.storage import checkpoint, child, output_folder
+from holdfast.sources.tables import read_table, undeclared_columns
 from holdfast.sources.versions import write_bundle
 
 # An account belongs to the first limit that its revenue is below, and to the first band that it matches.
@@ -23,7 +27,7 @@ INTERACTION_BANDS = ("=1", "<5", "<10", "<15", "<20", "<100")
 RESULTS = ("scores", "renewals", "contacts")
 # Each division's tag, and the prefix of its tables' names.
 DIVISIONS = {"HCM": "hcm", "Accountancy": "accountancy"}
-# What the consolidation returns. The tables that it writes hold every column of every division.
+# What the consolidations return. The tables that they write hold every column of every division.
 CONSOLIDATED_COLUMNS = (
     "result",
     "division",
@@ -45,6 +49,28 @@ CONSOLIDATED_COLUMNS = (
     "job_role",
     "notes",
 )
+EXPLANATION_COLUMNS = (
+    "result",
+    "division",
+    "row_id",
+    *HOLDING_MONTH,
+    "feature",
+    "feature_label",
+    "feature_value",
+    "shap_value",
+    "abs_shap_value",
+    "churn_probability",
+    "expected_value",
+    "test_flag",
+    TARGET,
+    "arr",
+    "child_arr",
+    "first_delta_arr_pct",
+    "product_count",
+    "discount_pct",
+    "arr_vs_ly",
+    "ltm_upsell_downsell_pct",
+)
 
 
 def churn_cross_cuts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -174,3 +200,47 @@ def consolidate_division_results(
     """Stack the divisions' scores, renewals and contacts into one reporting table each; return all rows."""
     everything = _stack(consolidate(spark, data_dir, output_folder(spark, output_dir), results, divisions), "result")
     return pick(everything, *(name for name in CONSOLIDATED_COLUMNS if name in everything.columns))
+
+
+def consolidate_contributions_and_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    results: Sequence[str] = ("contributions", "features"),
+    divisions: Mapping[str, str] = DIVISIONS,
+    as_of: date = AS_OF,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Build and stack the divisions' long contribution tables and their feature tables; return all rows.
+
+    HCM's come from the ledger and the stored model, in probability points, and Accountancy's from its scores,
+    in log-odds. Any further division or result is read from the source table PREFIX_RESULT.
+    """
+    folder = output_folder(spark, output_dir)
+
+    def hcm_contributions() -> DataFrame:
+        refreshed = child(folder, "hcm_refresh")
+        return publish_newest_month(spark, data_dir, refreshed, as_of, DIVISION, model_dir or data_dir, False)
+
+    def hcm_features() -> DataFrame:
+        source = scoring_source(read_table(spark, data_dir, "revenue_ledger"), as_of, DIVISION)
+        profile = read_table(spark, data_dir, "customer_profile")
+        columns = (*MATRIX_COLUMNS, *undeclared_columns(profile, "customer_profile"))
+        return derive(pick(full_matrix(source, profile, DIVISION), *columns), row_id=row_id())
+
+    def accountancy_features() -> DataFrame:
+        scores = read_table(spark, data_dir, "accountancy_scores")
+        columns = ("row_id", TARGET, *STUDY_FEATURES, *undeclared_columns(scores, "accountancy_scores"))
+        return derive(pick(scores, *columns), **{name: row_id_part(name) for name in HOLDING})
+
+    builders = {
+        "hcm_contributions": hcm_contributions,
+        "hcm_features": hcm_features,
+        "accountancy_contributions": partial(attribution_long_table, spark, data_dir),
+        "accountancy_features": accountancy_features,
+    }
+    wanted = [name for prefix in divisions.values() for result in results if (name := f"{prefix}_{result}") in builders]
+    fresh = dict(zip(wanted, concurrently(spark, *map(builders.get, wanted))))
+    everything = _stack(consolidate(spark, data_dir, folder, results, divisions, fresh), "result")
+    return pick(everything, *(name for name in EXPLANATION_COLUMNS if name in everything.columns))

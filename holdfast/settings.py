@@ -18,6 +18,8 @@ UNKNOWN_DATE = date(1900, 1, 1)
 LABEL_NEAREST_MONTHS = 3
 LABEL_FARTHEST_MONTHS = 12
 
+# The first date for which the monthly refresh can be replayed.
+FIRST_REFRESH = date(2018, 3, 15)
 # The first month on which the live model is retrained.
 RETRAIN_START = date(2019, 9, 1)
 # The analysts' study: its first month, and the first and last month of its out-of-time test.
@@ -36,6 +38,12 @@ SIGNIFICANT_P_VALUE = 0.01
 WEAK_P_VALUE = 0.4
 HIGH_CORRELATION = 0.5
 TOP_FEATURE_COUNT = 20
+# The depth of the forests that rank features.
+FOREST_DEPTH = 10
+# A search's fit ends once so many trees in a row have not raised its validation AUC. Settings searches wait
+# longer, because they also try very low learning rates.
+FEATURE_SEARCH_PATIENCE = 15
+SETTINGS_SEARCH_PATIENCE = 50
 # The change in AUC that a feature search treats as more than noise.
 AUC_TOLERANCE = 0.005
 

@@ -1,48 +1,76 @@
 """CSV outputs, written by all tasks in parallel: a folder of files that each start with a header."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from holdfast.functions.dates import iso_date
+from holdfast.functions.sql import literal, quoted
 from holdfast.sources.storage import child
 
-
-@dataclass(frozen=True)
-class Dialect:
-    """Spark's CSV options for writing a kind of file and for reading it back."""
-
-    writing: dict[str, str]
-    reading: dict[str, str]
-
-
-# Keeps every value. Null is written as an empty field and empty text as "". The reader tells them
-# apart only if its null marker is some other text, for which a Unicode noncharacter serves.
-LOSSLESS = Dialect(writing={}, reading={"nullValue": chr(0xFFFF)})
-
-# What the analysts' desktop tools expect. Other characters become '?', and empty text becomes null.
-LATIN_1 = Dialect(
-    writing={"encoding": "ISO-8859-1", "lineSep": "\r\n", "emptyValue": ""},
-    reading={"encoding": "ISO-8859-1"},
-)
-
-_COMMON = {
+_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_OPTIONS = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampFormat": _TIMESTAMP_FORMAT,
 }
+_RECORD_END = "\r\n"
+_DECIMAL = r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+# The lower bits of ``monotonically_increasing_id`` count the rows of a partition.
+_PARTITION_ROWS = 2**33
 
 
-def write_csv(rows: DataFrame, folder: str, name: str, dialect: Dialect = LOSSLESS) -> None:
-    """Write rows under a name in the folder, replacing an earlier output of that name."""
-    rows.write.mode("overwrite").options(**_COMMON, **dialect.writing).csv(child(folder, name))
+def write_csv(rows: DataFrame, folder: str, name: str) -> None:
+    """Write rows as UTF-8, replacing an earlier output of that name. Null is an empty field, and empty text ""."""
+    rows.write.mode("overwrite").options(**_OPTIONS).csv(child(folder, name))
 
 
-def read_csv(
-    spark: SparkSession, folder: str, name: str, schema: StructType | str, dialect: Dialect = LOSSLESS
-) -> DataFrame:
-    """Read an output back. Fields may hold line breaks; a line that breaks the schema is an error."""
-    reader = spark.read.schema(schema).options(**_COMMON, **dialect.reading, multiLine=True, mode="FAILFAST")
+def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType | str) -> DataFrame:
+    """Read such an output back. Fields may hold line breaks; a line that breaks the schema is an error."""
+    # The reader tells null from empty text only if its null marker is some other text, such as a noncharacter.
+    reader = spark.read.schema(schema).options(**_OPTIONS, nullValue=chr(0xFFFF), multiLine=True, mode="FAILFAST")
     return reader.csv(child(folder, name))
+
+
+def write_export(rows: DataFrame, path: str) -> None:
+    """Write rows as the analysts' desktop tools expect them, replacing an earlier export: Latin-1 with CRLF.
+
+    Other characters become '?', and empty text becomes null. The records are put together here because Spark's
+    CSV writer would also turn the line feeds inside a field into CRLF.
+    """
+
+    def record(texts: list[str]) -> str:
+        fields = (rf"""if({x} RLIKE '[",\r\n]', concat('"', replace({x}, '"', '""'), '"'), {x})""" for x in texts)
+        return f"array_join(array({', '.join(fields)}), ',', '')"
+
+    def text(name: str, kind: str) -> str:
+        return f"date_format({name}, {literal(_TIMESTAMP_FORMAT)})" if kind == "timestamp" else f"string({name})"
+
+    texts = rows.selectExpr(*(f"{text(quoted(name), kind)} AS _{at}" for at, (name, kind) in enumerate(rows.dtypes)))
+    # A null record comes first, so that even an export without rows has its header.
+    records = rows.sparkSession.sql("SELECT string(NULL) AS record").union(texts.selectExpr(record(texts.columns)))
+    header = f"if(monotonically_increasing_id() % {_PARTITION_ROWS} = 0, {record([*map(literal, rows.columns)])}, NULL)"
+    lines = rf"regexp_replace(concat_ws({literal(_RECORD_END)}, {header}, record), r'[^\x00-\xFF]', '?')"
+    writer = records.selectExpr(f"string(encode({lines}, 'ISO-8859-1')) AS lines").write
+    writer.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep=_RECORD_END)
+
+
+def read_export(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read an export, without a schema as text. A line or a header that does not fit is an error."""
+    options = {"encoding": "ISO-8859-1", "lineSep": _RECORD_END, "multiLine": True, "enforceSchema": False}
+    return spark.read.options(**_OPTIONS, **options, mode="FAILFAST").csv(str(path), schema)
+
+
+def with_found_types(texts: DataFrame, known: Mapping[str, str]) -> DataFrame:
+    """Cast text columns to their known types. Another is a number or a date if all its values are, else text."""
+    others = [name for name in texts.columns if name not in known]
+    tests = (
+        f"""CASE WHEN count_if({name} NOT RLIKE r'{_DECIMAL}') = 0 THEN 'double'
+            WHEN count({iso_date(name)}) = count({name}) THEN 'date' ELSE 'string' END"""
+        for name in map(quoted, others)
+    )
+    types = {**known, **dict(zip(others, texts.selectExpr(*tests).first() if others else ()))}
+    return texts.selectExpr(*(f"CAST({quoted(name)} AS {types[name]}) AS {quoted(name)}" for name in texts.columns))

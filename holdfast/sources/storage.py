@@ -43,6 +43,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished file or folder its public name, which must be free."""
     system, location = _locate(spark, target)

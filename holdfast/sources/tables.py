@@ -1,10 +1,12 @@
 """The source tables and their declared schemas. Each is NAME.parquet, a file or a folder of files."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from holdfast.functions.sql import quoted
 from holdfast.sources.storage import child, list_names, output_folder
 
 SUFFIX = ".parquet"
@@ -51,6 +53,7 @@ SCHEMAS = {
         nodes array<struct<feature: string, threshold: double, left_node: int, right_node: int,
                            cover: double, leaf_value: double>>""",
     "calibration_points": "raw_score double, calibrated_score double",
+    "model_preparation": "feature string, fill_value double, lower_cap double, upper_cap double",
     "hcm_scores": """
         row_id string, product_family string, product_group string, parent_id string, child_id string,
         month_start date, arr double, raw_probability double, churn_probability double,
@@ -78,7 +81,7 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of the folder, with the columns and types of its declared schema if it has one.
+    """A table of the folder: its declared columns with their declared types, then any others as they are.
 
     A declared column that the files lack is left out, so that a job which needs it fails. Imposing the
     schema on the reader would quietly fill it with nulls.
@@ -89,7 +92,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     declared = [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(SCHEMAS[name])]
     if rows.dtypes == declared:
         return rows
-    return rows.selectExpr(*(f"CAST({column} AS {kind})" for column, kind in declared if column in rows.columns))
+    known = [f"CAST({column} AS {kind})" for column, kind in declared if column in rows.columns]
+    return rows.selectExpr(*known, *map(quoted, undeclared_columns(rows, name)))
+
+
+def undeclared_columns(rows: DataFrame, table: str) -> list[str]:
+    """The columns that someone has added to a source table."""
+    declared = StructType.fromDDL(SCHEMAS[table]).names
+    return [name for name in rows.columns if name not in declared]
 
 
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -99,6 +109,19 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replace_partitions(rows: DataFrame, folder: str, name: str, column: str, days: Sequence[date]) -> DataFrame:
+    """Make the rows the whole content of a table's partitions for these days; return the whole table."""
+    spark, path = rows.sparkSession, child(folder, name + SUFFIX)
+    rows = materialize(rows)
+    rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", column)
+    # Spark replaces only the partitions that get rows.
+    present = list_names(spark, path)
+    for day in set(days) - {day for (day,) in rows.select(column).distinct().collect()}:
+        if (partition := f"{column}={day}") in present:
+            rows.drop(column).limit(0).write.parquet(child(path, partition), "overwrite")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a table in the shared folder. Later scans read only the columns they need."""
     return write_table(rows, output_folder(rows.sparkSession), "rows")

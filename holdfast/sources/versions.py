@@ -35,13 +35,13 @@ def latest_version(spark: SparkSession, folder: str, stem: str) -> str:
     return child(folder, max(versions)[1])
 
 
-def next_version_name(spark: SparkSession, folder: str, stem: str, day: date) -> str:
-    """The name for the stem's next version."""
+def next_version_name(spark: SparkSession, folder: str, stem: str, day: date | None) -> str:
+    """The name for the stem's next version, dated if there is a day."""
     latest, _ = max(_versions(spark, folder, stem), default=(0, None))
-    return f"{date_prefix(day)} {stem} v{latest + 1}"
+    return f"{date_prefix(day)} {stem} v{latest + 1}" if day else f"{stem}_v{latest + 1}"
 
 
-def add_version(spark: SparkSession, folder: str, stem: str, day: date, write: Callable[[str], object]) -> str:
+def add_version(spark: SparkSession, folder: str, stem: str, day: date | None, write: Callable[[str], object]) -> str:
     """Add the next version and return its name.
 
     ``write`` is given a hidden name to fill, so a half-written output is never taken for a version.
@@ -54,10 +54,9 @@ def add_version(spark: SparkSession, folder: str, stem: str, day: date, write: C
 
 
 def publish_csv(rows: DataFrame, folder: str, stem: str, day: date) -> str:
-    """Save rows as a new version, and under the bare stem for the dashboard; return the version's name."""
-    spark = rows.sparkSession
-    write = partial(write_csv, rows, folder)
-    name, _ = concurrently(spark, partial(add_version, spark, folder, stem, day, write), partial(write, stem))
+    """Save rows as a new version, and only then under the bare stem for the dashboard; return the version's name."""
+    name = add_version(rows.sparkSession, folder, stem, day, partial(write_csv, rows, folder))
+    write_csv(rows, folder, stem)
     return name
 
 
@@ -68,7 +67,7 @@ def write_bundle(spark: SparkSession, tables: Mapping[str, DataFrame], folder: s
 
 
 def publish_report(
-    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, stem: str, day: date
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, stem: str, day: date | None
 ) -> str:
     """Save several named tables together as one new version; return its name."""
     return add_version(spark, folder, stem, day, lambda name: write_bundle(spark, tables, child(folder, name)))

@@ -13,16 +13,14 @@ from holdfast.operators.labels import attach_labels, earliest_events, label_cale
 from holdfast.operators.ledger import revenue_rows
 from holdfast.session import concurrently
 from holdfast.settings import AS_OF, HISTORY_START
-from holdfast.streaming.store import BY_QUARTER, DEFAULT_BUCKETS, TableStore, apply_once, by_hash
+from holdfast.streaming.store import BY_QUARTER, Table, TableStore
 
-LABELLED_LEDGER = "labelled_ledger"
+LABELLED_LEDGER = Table("labelled_ledger", partition=BY_QUARTER)
+REVENUE = Table("revenue", lambda rows: aggregate(rows, HOLDING_MONTH, arr="sum(arr)"), partition=BY_QUARTER)
+LOSSES = Table("losses", earliest_events)
 
 
-def _monthly_totals(rows: DataFrame) -> DataFrame:
-    return aggregate(rows, HOLDING_MONTH, arr="sum(arr)")
-
-
-def _merge_load(store: TableStore, load: DataFrame, as_of: date, buckets: int) -> None:
+def _merge_load(store: TableStore, load: DataFrame, as_of: date) -> None:
     """Fold a load into the tables ``revenue`` and ``losses``, then relabel the quarters that it affects.
 
     ``revenue`` also keeps the months that are excluded now, since an earlier loss can bring them back.
@@ -31,31 +29,33 @@ def _merge_load(store: TableStore, load: DataFrame, as_of: date, buckets: int) -
     ledger = load.where(f"month_start >= {literal(HISTORY_START)} AND {all_present(HOLDING)}")
     revenue = pick(revenue_rows(ledger, closing_cut(as_of)), *HOLDING_MONTH, "arr")
     losses = loss_rows(ledger, as_of)
-    store.declare("revenue", revenue, BY_QUARTER)
-    store.declare("losses", losses, by_hash(HOLDING, buckets))
+    store.declare(LOSSES, losses)
+
+    def of_this_load(rows: DataFrame) -> DataFrame:
+        return rows.join(pick(losses, *HOLDING), list(HOLDING), "semi")
 
     def merge_losses() -> set[str]:
-        before = store.read("losses")
-        store.merge("losses", losses, by_hash(HOLDING, buckets), earliest_events)
-        versions = aggregate(before.union(store.read("losses")), before.columns, seen="count(*)")
-        return store.partitions_of("revenue", label_calendar(versions.where("seen = 1")))
-
-    with_revenue, with_moved_events = concurrently(
-        store.spark, partial(store.merge, "revenue", revenue, BY_QUARTER, _monthly_totals), merge_losses
-    )
+        before = store.read(LOSSES, only=of_this_load)
+        store.merge(LOSSES, losses)
+        versions = aggregate(before.union(store.read(LOSSES, only=of_this_load)), before.columns, seen="count(*)")
+        return REVENUE.partitions_of(label_calendar(versions.where("seen = 1")))
+
+    with_revenue, with_moved_events = concurrently(store.spark, partial(store.merge, REVENUE, revenue), merge_losses)
     quarters = with_revenue | with_moved_events
-    labelled = usable_months(attach_labels(store.read("revenue", quarters), store.read("losses")))
-    store.declare(LABELLED_LEDGER, labelled, BY_QUARTER)
+    labelled = usable_months(attach_labels(store.read(REVENUE, quarters), store.read(LOSSES)))
     store.replace(LABELLED_LEDGER, labelled, quarters)
 
 
-def apply_ledger_load(
-    load: DataFrame, load_id: str, output_dir: str, *, as_of: date = AS_OF, buckets: int = DEFAULT_BUCKETS
-) -> bool:
-    """Merge new or late ledger rows into the stored table ``labelled_ledger``; say whether they were new.
+def apply_ledger_load(load: DataFrame, load_id: str, output_dir: str, *, as_of: date = AS_OF) -> bool:
+    """Merge new or late ledger rows into the stored table ``LABELLED_LEDGER``; say whether they were new.
 
     A late row raises a stored month, and a new or earlier loss relabels, deletes or restores months. After
     each load the table is what labelling all rows so far would give, in whichever order they came. A load
     whose id is already recorded changes nothing. All loads into a folder must use the same ``as_of``.
     """
-    return apply_once(load, load_id, output_dir, partial(_merge_load, as_of=as_of, buckets=buckets))
+    store = TableStore(load.sparkSession, output_dir)
+    if store.has_applied(load_id):
+        return False
+    _merge_load(store, load, as_of)
+    store.commit(load_id)
+    return True

@@ -1,28 +1,50 @@
 """Parquet tables that a load changes all at once or not at all.
 
-A load writes new files for the partitions that it touches and then appends a journal record that lists
-the current files. Readers follow the last record, so they never see half a load, and a load that is
-already recorded is skipped. Files are never removed here; ``superseded_paths`` lists those that may go.
+A table is a short list of *runs*, each a folder of files. A load adds its own rows, reduced to one per key, as a
+new run, so it costs what it holds. Reading combines the runs. When there are too many, the newest ones are
+compacted, and an old run joins in only once those after it have outgrown it.
+
+A load ends by appending a journal record that lists the current runs. Readers follow the last record, so they never
+see half a load, and a load that is already recorded is skipped. Files are never removed here;
+``superseded_paths`` lists those that may go.
 """
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.functions.sql import listed, quoted
-from holdfast.operators.frames import collect_bounded, pick, small_table
-from holdfast.sources.storage import Journal, child, list_names
+from holdfast.functions.sql import quoted
+from holdfast.operators.frames import collect_bounded, small_table
+from holdfast.sources.storage import Journal, child, list_names, stored_bytes
 
-# Rows mostly arrive for recent months, so partitions by time leave the bulk of a table untouched.
 BY_QUARTER = "year(month_start) * 10 + quarter(month_start)"
-DEFAULT_BUCKETS = 16
 MAX_PARTITIONS = 100_000
+MAX_RUNS = 12
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
+@dataclass(frozen=True)
+class Table:
+    """How a stored table is kept.
 
-def by_hash(keys: Sequence[str], buckets: int) -> str:
-    """Partitions for a table without a time axis. With more buckets, a small load rewrites less."""
-    return f"pmod(xxhash64({listed(keys)}), {buckets:d})"
+    ``combine`` reduces rows to their keys. It must not depend on their order, and must accept its own results.
+    ``present`` turns the combined rows into what readers see. ``partition`` is an expression to lay files out by.
+    """
+
+    name: str
+    combine: Callable[[DataFrame], DataFrame] = _unchanged
+    present: Callable[[DataFrame], DataFrame] = _unchanged
+    partition: str | None = None
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that these rows belong to."""
+        names = rows.selectExpr(f"concat('part=', {self.partition})").distinct()
+        return {name for (name,) in collect_bounded(names, MAX_PARTITIONS, f"partitions of {self.name}")}
 
 
 class TableStore:
@@ -31,93 +53,91 @@ class TableStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         self._journal = Journal(spark, child(folder, "loads"))
-        last = self._journal[-1] if self._journal else {"loads": [], "tables": {}, "settings": {}}
-        self._loads, self._tables, self._settings = last["loads"], last["tables"], last["settings"]
+        last = self._journal[-1] if self._journal else {"load": None, "tables": {}, "settings": {}}
+        self.last_load, self._tables, self._settings = last["load"], last["tables"], last["settings"]
 
     @property
     def load_count(self) -> int:
         """The number of finished loads."""
-        return len(self._loads)
+        return len(self._journal)
 
     def has_applied(self, load_id: str) -> bool:
-        """Whether this load has been finished before."""
-        return load_id in self._loads
+        """Whether this load has been finished before. This may read the whole journal."""
+        return any(record["load"] == load_id for record in reversed(self._journal))
 
     def pin(self, setting: str, value: object) -> None:
         """Fail if earlier loads had another value for a setting that shapes the stored rows."""
         if self._settings.setdefault(setting, str(value)) != str(value):
             raise ValueError(f"{self.folder} was built with {setting} {self._settings[setting]}, not {value}")
 
-    def declare(self, table: str, like: DataFrame, partition: str) -> None:
-        """Create an empty table unless it exists. It keeps its first partitioning for good."""
-        schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in like.dtypes)
-        self._tables.setdefault(table, {"schema": schema, "partition": partition, "files": {}})
-
-    def partitions_of(self, table: str, rows: DataFrame) -> set[str]:
-        """The partitions of a table that these rows belong to."""
-        names = rows.selectExpr(f"concat('part=', {self._tables[table]['partition']})").distinct()
-        return {name for (name,) in collect_bounded(names, MAX_PARTITIONS, f"partitions of {table}")}
-
-    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of a table, or of some partitions, including this object's changes."""
-        stored = self._tables[table]
-        paths = [
-            self._path(table, writing, partition)
-            for partition, writing in stored["files"].items()
-            if partitions is None or partition in partitions
-        ]
-        if not paths:
-            return small_table(self.spark, [], stored["schema"])
-        return self.spark.read.schema(stored["schema"]).parquet(*paths)
-
-    def replace(self, table: str, rows: DataFrame, partitions: Collection[str]) -> set[str]:
-        """Make the rows the whole content of these partitions; return the partitions that got rows."""
-        stored, writing = self._tables[table], uuid.uuid4().hex
-        target = child(child(self.folder, table), writing)
-        # Rebalancing gives files of even size, and shares a very large partition among several tasks.
-        laid_out = rows.selectExpr("*", f"{stored['partition']} AS part").hint("rebalance", "part")
-        laid_out.write.partitionBy("part").parquet(target)
-        written = list_names(self.spark, target)
-        untouched = {name: earlier for name, earlier in stored["files"].items() if name not in partitions}
-        stored["files"] = untouched | dict.fromkeys(written, writing)
-        return set(written)
-
-    def merge(
-        self, table: str, updates: DataFrame, partition: str, combine: Callable[[DataFrame], DataFrame]
-    ) -> set[str]:
-        """Upsert rows and return the partitions touched. ``combine`` reduces stored and new rows to their keys."""
-        self.declare(table, combine(updates), partition)
-        if not self._tables[table]["files"]:
-            return self.replace(table, combine(updates), ())
-        touched = self.partitions_of(table, updates)
-        if touched:
-            self.replace(table, combine(pick(self.read(table, touched), *updates.columns).union(updates)), touched)
-        return touched
+    def declare(self, table: Table, like: DataFrame) -> None:
+        """Create an empty table unless it exists."""
+        schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in table.combine(like).dtypes)
+        self._tables.setdefault(table.name, {"schema": schema, "runs": []})
+
+    def read(
+        self,
+        table: Table,
+        partitions: Collection[str] | None = None,
+        only: Callable[[DataFrame], DataFrame] = _unchanged,
+    ) -> DataFrame:
+        """The rows of a table or of some partitions. ``only`` may filter by key before the runs are combined."""
+        return table.present(table.combine(only(self._scan(table, self._tables[table.name]["runs"], partitions))))
+
+    def merge(self, table: Table, updates: DataFrame) -> set[str]:
+        """Add rows to a table; return the partitions that got any."""
+        self.declare(table, updates)
+        runs, added = self._tables[table.name]["runs"], self._write(table, updates)
+        runs.append(added)
+        if len(runs) > MAX_RUNS:
+            newest = [runs.pop(), runs.pop()]
+            while runs and runs[-1]["bytes"] <= sum(run["bytes"] for run in newest):
+                newest.append(runs.pop())
+            runs.append(self._write(table, self._scan(table, newest)))
+        return set(added["partitions"])
+
+    def replace(self, table: Table, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Make the rows the whole content of these partitions."""
+        self.declare(table, rows)
+        stored, added = self._tables[table.name], self._write(table, rows)
+        runs = [run | {"partitions": sorted(set(run["partitions"]) - set(partitions))} for run in stored["runs"]]
+        stored["runs"] = [run for run in (*runs, added) if run["partitions"]]
 
     def commit(self, load_id: str) -> None:
         """Show this object's changes to all readers, and record the load as finished."""
-        self._loads.append(load_id)
-        self._journal.append({"loads": self._loads, "tables": self._tables, "settings": self._settings})
+        self._journal.append({"load": load_id, "tables": self._tables, "settings": self._settings})
+        self.last_load = load_id
 
     def superseded_paths(self) -> list[str]:
         """The folders that the last load no longer uses, for a retention job to clear between loads."""
-        return [
-            self._path(table, writing, partition)
-            for table, stored in self._tables.items()
-            for writing in list_names(self.spark, child(self.folder, table))
-            for partition in list_names(self.spark, child(child(self.folder, table), writing))
-            if stored["files"].get(partition) != writing
+        paths = []
+        for name, stored in self._tables.items():
+            used = {(run["name"], partition) for run in stored["runs"] for partition in run["partitions"]}
+            for run in list_names(self.spark, child(self.folder, name)):
+                folder = self._run_folder(name, run)
+                paths += [child(folder, each) for each in list_names(self.spark, folder) if (run, each) not in used]
+        return paths
+
+    def _scan(self, table: Table, runs: list[dict], partitions: Collection[str] | None = None) -> DataFrame:
+        schema = self._tables[table.name]["schema"]
+        paths = [
+            child(self._run_folder(table.name, run["name"]), partition)
+            for run in runs
+            for partition in run["partitions"]
+            if partitions is None or partition in partitions
         ]
-
-    def _path(self, table: str, writing: str, partition: str) -> str:
-        return child(child(child(self.folder, table), writing), partition)
-
-
-def apply_once(rows: DataFrame, load_id: str, folder: str, change: Callable[[TableStore, DataFrame], object]) -> bool:
-    """Let a load change the tables in a folder, unless it has done so before; say whether it did."""
-    store = TableStore(rows.sparkSession, folder)
-    if store.has_applied(load_id):
-        return False
-    change(store, rows)
-    store.commit(load_id)
-    return True
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
+
+    def _write(self, table: Table, rows: DataFrame) -> dict:
+        name, rows = uuid.uuid4().hex, table.combine(rows)
+        target = self._run_folder(table.name, name)
+        if table.partition:
+            # Rebalancing gives files of even size, and shares a very large partition among several tasks.
+            laid_out = rows.selectExpr("*", f"{table.partition} AS part").hint("rebalance", "part")
+            laid_out.write.partitionBy("part").parquet(target)
+        else:
+            rows.write.parquet(child(target, "all"))
+        return {"name": name, "bytes": stored_bytes(self.spark, target), "partitions": list_names(self.spark, target)}
+
+    def _run_folder(self, table: str, run: str) -> str:
+        return child(child(self.folder, table), run)

@@ -2,8 +2,8 @@
 
 Rows can be more than a year late and none may be dropped, so there are no watermarks, and the state is
 the stored table itself instead of a second copy in Spark's state store. Every batch is reduced to one row
-per key and merged by an operation that does not depend on order. So neither batch boundaries nor restarts
-change the result. ``TableStore(spark, output_dir).read(NAME)`` reads a table at any time.
+per key and added to the table, which is combined by an operation that does not depend on order. So neither
+batch boundaries nor restarts change the result. ``TableStore(spark, output_dir).read(TABLE)`` reads it at any time.
 
 Each job takes a streaming DataFrame and returns the running query. Without an ``interval`` such as
 '5 minutes', the query works off what has arrived and stops; the next start continues from there.
@@ -24,7 +24,10 @@ from holdfast.settings import AS_OF
 from holdfast.sources.exports import FIELDS, content_lines, import_lines, with_versions
 from holdfast.sources.storage import checkpoint, child
 from holdfast.sources.tables import SCHEMAS
-from holdfast.streaming.store import BY_QUARTER, DEFAULT_BUCKETS, TableStore, apply_once, by_hash
+from holdfast.streaming.store import Table, TableStore
+
+_EXPORT = ["folder", "stem"]
+_RECENCY = ["version", "file_name", "modified_at", "file_id"]
 
 
 def read_arrivals(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -42,98 +45,99 @@ def _stream_id(batch: DataFrame) -> str:
 
 
 def _start(
-    stream: DataFrame, output_dir: str, change: Callable[[TableStore, DataFrame], object], interval: str | None
+    stream: DataFrame,
+    output_dir: str,
+    change: Callable[[TableStore, DataFrame], object],
+    interval: str | None,
+    **pinned: object,
 ) -> StreamingQuery:
-    def checked_change(store: TableStore, batch: DataFrame) -> None:
-        store.pin("stream", _stream_id(batch))
-        change(store, batch)
-
     def apply_batch(batch: DataFrame, number: int) -> None:
-        apply_once(batch, f"{_stream_id(batch)[:8]} {number}", output_dir, checked_change)
+        store = TableStore(batch.sparkSession, output_dir)
+        for setting, value in {"stream": _stream_id(batch), **pinned}.items():
+            store.pin(setting, value)
+        # Spark repeats at most the batch that was running when the stream stopped.
+        if store.last_load != f"batch {number}":
+            change(store, batch)
+            store.commit(f"batch {number}")
 
     writer = stream.writeStream.foreachBatch(apply_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", child(output_dir, "progress")).start()
 
 
-def _upsert(
-    stream: DataFrame,
-    output_dir: str,
-    table: str,
-    partition: str,
-    combine: Callable[[DataFrame], DataFrame],
-    interval: str | None,
-) -> StreamingQuery:
-    return _start(stream, output_dir, lambda store, batch: store.merge(table, batch, partition, combine), interval)
+def _upsert(stream: DataFrame, output_dir: str, table: Table, interval: str | None, **pinned: object) -> StreamingQuery:
+    return _start(stream, output_dir, lambda store, batch: store.merge(table, batch), interval, **pinned)
 
 
-def maintain_ledger_rollup(ledger: DataFrame, output_dir: str, *, interval: str | None = None) -> StreamingQuery:
-    """Keep ``ledger_rollup``: revenue, loss flags and the latest arrival per holding and month."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        latest = ("monthly_flag_churn", "monthly_flag_downgrade", "last_extracted_at")
-        return aggregate(
-            rows,
-            HOLDING_MONTH,
-            source_rows="sum(source_rows)",
-            arr="sum(arr)",
-            **{name: f"max({name})" for name in latest},
-        )
+def _monthly_totals(rows: DataFrame) -> DataFrame:
+    latest = {name: f"max({name})" for name in ("monthly_flag_churn", "monthly_flag_downgrade", "last_extracted_at")}
+    return aggregate(rows, HOLDING_MONTH, source_rows="sum(source_rows)", arr="sum(arr)", **latest)
+
+
+def _label_months(losses: DataFrame) -> DataFrame:
+    months = losses.selectExpr(*HOLDING, f"explode({months_up_to('loss_month')}) AS month_start", "loss_month")
+    return derive(months, kind=f"if({in_run_up('loss_month')}, 'exclude', 'label')")
+
+
+def _current_and_peak(rows: DataFrame) -> DataFrame:
+    # The bitwise complement reverses the order, so the first line of the newest month wins.
+    order = ["month_start", "~line_no"]
+    return last_per_key(rows, HOLDING, order, peak_probability="max(peak_probability)", scored_rows="sum(scored_rows)")
+
 
-    rows = ledger.selectExpr(
-        *HOLDING_MONTH,
-        "1L AS source_rows",
-        "arr",
-        "monthly_flag_churn",
-        "monthly_flag_downgrade",
-        "extracted_at AS last_extracted_at",
-    )
-    return _upsert(rows, output_dir, "ledger_rollup", BY_QUARTER, combine, interval)
+def _newest_files(files: DataFrame) -> DataFrame:
+    return last_per_key(pick(files, *_EXPORT, *_RECENCY), _EXPORT, _RECENCY)
+
+
+def _lines_of_newest_files(rows: DataFrame) -> DataFrame:
+    return lookup(rows, _newest_files(rows.where("is_file")), [*_EXPORT, *_RECENCY], "semi")
+
+
+LEDGER_ROLLUP = Table("ledger_rollup", _monthly_totals)
+CHURN_LABELS = Table("churn_labels", lambda rows: aggregate(rows, HOLDING, loss_month="min(loss_month)"), _label_months)
+CURRENT_PROFILES = Table(
+    "current_profiles",
+    lambda rows: last_per_key(rows, PARENT_MONTH, ["loaded_at", "load_id"], versions="sum(versions)"),
+)
+HOLDING_RISK = Table("holding_risk", _current_and_peak)
+LATEST_FILES = Table("latest_files", _newest_files)
+# Each file also has a row of its own here, so that even an empty one replaces an older version.
+EXPORT_LINES = Table(
+    "export_lines", _lines_of_newest_files, lambda rows: pick(rows.where("NOT is_file"), *_EXPORT, "version", *FIELDS)
+)
+
+
+def maintain_ledger_rollup(ledger: DataFrame, output_dir: str, *, interval: str | None = None) -> StreamingQuery:
+    """Keep ``LEDGER_ROLLUP``: revenue, loss flags and the latest arrival per holding and month."""
+    flags = ("monthly_flag_churn", "monthly_flag_downgrade")
+    rows = ledger.selectExpr(*HOLDING_MONTH, "1L AS source_rows", "arr", *flags, "extracted_at AS last_extracted_at")
+    return _upsert(rows, output_dir, LEDGER_ROLLUP, interval)
 
 
 def maintain_churn_labels(
-    ledger: DataFrame,
-    output_dir: str,
-    *,
-    as_of: date = AS_OF,
-    buckets: int = DEFAULT_BUCKETS,
-    interval: str | None = None,
+    ledger: DataFrame, output_dir: str, *, as_of: date = AS_OF, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``churn_labels``: the months to label and to exclude before each holding's first loss.
+    """Keep ``CHURN_LABELS``: the months to label and to exclude before each holding's first loss.
 
-    When an earlier loss arrives late, all months of the later one are withdrawn.
+    When an earlier loss arrives late, all months of the later one are withdrawn. A restart must use the same ``as_of``.
     """
-
-    def combine(rows: DataFrame) -> DataFrame:
-        losses = aggregate(rows, HOLDING, loss_month="min(loss_month)")
-        months = losses.selectExpr(*HOLDING, f"explode({months_up_to('loss_month')}) AS month_start", "loss_month")
-        return derive(months, kind=f"if({in_run_up('loss_month')}, 'exclude', 'label')")
-
     rows = loss_rows(ledger, as_of).selectExpr(*HOLDING, "first_any_churn AS loss_month")
-    return _upsert(rows, output_dir, "churn_labels", by_hash(HOLDING, buckets), combine, interval)
+    return _upsert(rows, output_dir, CHURN_LABELS, interval, as_of=as_of)
 
 
 def maintain_current_profiles(profile: DataFrame, output_dir: str, *, interval: str | None = None) -> StreamingQuery:
-    """Keep ``current_profiles``: the row loaded last for each parent and month, and its number of ``versions``."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, PARENT_MONTH, ["loaded_at", "load_id"], versions="sum(versions)")
-
+    """Keep ``CURRENT_PROFILES``: the row loaded last for each parent and month, and its number of ``versions``."""
     rows = derive(profile.where("parent_id IS NOT NULL"), versions="1L")
-    return _upsert(rows, output_dir, "current_profiles", BY_QUARTER, combine, interval)
+    return _upsert(rows, output_dir, CURRENT_PROFILES, interval)
 
 
 def maintain_holding_risk(
-    export: DataFrame, output_dir: str, model_dir: str, *, buckets: int = DEFAULT_BUCKETS, interval: str | None = None
+    export: DataFrame, output_dir: str, model_dir: str, *, interval: str | None = None
 ) -> StreamingQuery:
-    """Score feature rows as they arrive, and keep ``holding_risk``: each holding's current and peak score."""
+    """Score feature rows as they arrive, and keep ``HOLDING_RISK``: each holding's current and peak score.
 
-    def combine(rows: DataFrame) -> DataFrame:
-        # The bitwise complement reverses the order, so the first line of the newest month wins.
-        order = ["month_start", "~line_no"]
-        return last_per_key(
-            rows, HOLDING, order, peak_probability="max(peak_probability)", scored_rows="sum(scored_rows)"
-        )
+    A restart must use the same model, since the scores of two models cannot be compared.
+    """
 
     def change(store: TableStore, batch: DataFrame) -> None:
         scored = score(batch, model).selectExpr(
@@ -144,36 +148,28 @@ def maintain_holding_risk(
             "churn_probability AS peak_probability",
             "1L AS scored_rows",
         )
-        store.merge("holding_risk", scored, by_hash(HOLDING, buckets), combine)
+        store.merge(HOLDING_RISK, scored)
 
     model = load_model(export.sparkSession, model_dir)
     rows = pick(export.where(all_present(HOLDING)), *HOLDING_MONTH, "line_no", *model.ensemble.features)
-    return _start(rows, output_dir, change, interval)
+    return _start(rows, output_dir, change, interval, model=model.fingerprint())
 
 
-def maintain_latest_exports(
-    files: DataFrame, output_dir: str, *, buckets: int = DEFAULT_BUCKETS, interval: str | None = None
-) -> StreamingQuery:
-    """Keep ``export_lines``: the good lines of the latest version of every export on the drive.
+def maintain_latest_exports(files: DataFrame, output_dir: str, *, interval: str | None = None) -> StreamingQuery:
+    """Keep ``EXPORT_LINES``: the good lines of the latest version of every export on the drive.
 
-    ``latest_files`` remembers each winner, so that even an empty file replaces an older version. Files that
-    are outdated on arrival are never parsed. The bad lines of the others go to the folder ``quarantine``.
+    ``LATEST_FILES`` remembers each winner, so that files that are outdated on arrival are never parsed. The bad
+    lines of the others go to the folder ``quarantine``.
     """
-    export = ["folder", "stem"]
-    recency = ["version", "file_name", "modified_at", "file_id"]
-    partition, quarantine = by_hash(export, buckets), child(output_dir, "quarantine")
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, export, recency)
+    quarantine, file = child(output_dir, "quarantine"), [*_EXPORT, *_RECENCY]
 
     def change(store: TableStore, batch: DataFrame) -> None:
-        touched = store.merge("latest_files", batch.drop("content"), partition, newest)
-        winners = checkpoint(batch.join(store.read("latest_files", touched), [*export, *recency], "semi"))
+        store.merge(LATEST_FILES, batch)
+        latest = store.read(LATEST_FILES, only=lambda rows: rows.join(pick(batch, *_EXPORT), _EXPORT, "semi"))
+        winners = checkpoint(batch.join(latest, file, "semi"))
         # Rebalancing shares the parsing of a very large file among several tasks.
         lines = import_lines(content_lines(winners).hint("rebalance"), quarantine, f"batch_{store.load_count}")
-        lines = pick(lines, *export, "version", *FIELDS)
-        store.declare("export_lines", lines, partition)
-        unchanged = lookup(store.read("export_lines", touched), pick(winners, *export), export, "anti")
-        store.replace("export_lines", unchanged.union(lines), touched)
+        marks = winners.selectExpr(*file, "true AS is_file")
+        store.merge(EXPORT_LINES, lines.selectExpr(*file, "false AS is_file", *FIELDS).unionByName(marks, True))
 
     return _start(with_versions(files).where("version IS NOT NULL"), output_dir, change, interval)

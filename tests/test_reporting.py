@@ -1,8 +1,8 @@
 from datetime import date, timedelta
 
-from holdfast.plans import reporting, reporting_sql
-from holdfast.sources.tables import list_tables, read_table
-from tests.comparison import assert_matches_sql
+from holdfast.plans import ledger_sql, reporting, reporting_sql, scoring
+from holdfast.sources.tables import list_tables, read_table, write_table
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.rows import NOON, export_columns, holding, keyed, month, read_report
 
 
@@ -89,3 +89,27 @@ def test_results_and_divisions_are_configurable(spark, tiny, tmp_path):
     )
     assert {row[:2] for row in rows.collect()} == {("contacts", "People")}
     assert list_tables(spark, str(tmp_path)) == ["contacts"]
+
+
+def test_contributions_and_features_are_stacked_with_any_added_column(spark, tiny, tmp_path):
+    sources, results = tmp_path / "sources", tmp_path / "results"
+    widened = read_table(spark, tiny, "accountancy_scores").selectExpr("*", "7 AS seats")
+    write_table(widened, sources, "accountancy_scores")
+    for name in ("revenue_ledger", "customer_profile", "model_trees", "calibration_points"):
+        (sources / f"{name}.parquet").symlink_to(f"{tiny}/{name}.parquet")
+    rows = reporting.consolidate_contributions_and_features(spark, sources, results)
+    assert tuple(rows.columns) == reporting.EXPLANATION_COLUMNS
+
+    def part(result: str, division: str, *columns: str):
+        return rows.where(f"result = '{result}' AND division = '{division}'").selectExpr(*columns)
+
+    long = ("row_id", "feature", "feature_value", "shap_value", "churn_probability")
+    for division, job in (("HCM", scoring.refresh_predictions), ("Accountancy", scoring.attribution_long_table)):
+        assert_same_rows(part("contributions", division, *long), job(spark, tiny).select(*long))
+    own = ("parent_id", "month_start", "child_arr", "CAST(product_count AS double) AS product_count")
+    matrix = f"SELECT {', '.join(own)}, NULL::DOUBLE AS arr_vs_ly FROM ({ledger_sql.SCORING_FEATURE_MATRIX})"
+    assert_matches_sql(part("features", "HCM", *own, "arr_vs_ly"), matrix, tiny)
+    scores = "SELECT row_id, nullif(split_part(row_id, '//', 3), '') AS parent_id, arr_vs_ly FROM accountancy_scores"
+    assert_matches_sql(part("features", "Accountancy", "row_id", "parent_id", "arr_vs_ly"), scores, tiny)
+    seats = read_table(spark, results, "features").select("division", "seats").distinct()
+    assert dict(seats.collect()) == {"HCM": None, "Accountancy": 7}

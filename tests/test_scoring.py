@@ -1,10 +1,13 @@
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 
 from holdfast.columns import HOLDING_MONTH, LIVE_FEATURES
 from holdfast.models.scoring import ChurnModel, load_ensemble, load_model, save_model, score
-from holdfast.operators.cleaning import Treatment, treatments_table
+from holdfast.operators.cleaning import Treatment, treat
 from holdfast.plans import ledger_sql, preparation_sql, scoring, scoring_sql
 from holdfast.sources.tables import read_table, write_table
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
@@ -118,11 +121,38 @@ def test_the_refresh_explains_the_newest_month(spark, tiny, tmp_path):
 
 
 def test_the_refresh_can_treat_features_as_training_did(spark, tiny, tmp_path):
-    save_model(spark, load_model(spark, tiny), tmp_path)
-    write_table(treatments_table(spark, [Treatment("l12m_avg_nps", 7.25, 7.0, 8.0)]), tmp_path, "treatments")
-    long = frame(scoring.refresh_predictions(spark, tiny, model_dir=tmp_path, as_trained=True))
-    values = long.feature_value[long.feature == "l12m_avg_nps"]
-    assert values.between(7, 8).all() and (values == 7.25).any()
+    saved = [Treatment("l12m_avg_nps", 7.25, 7.0, 8.0), Treatment("discount_pct", 3.0), Treatment("unknown", 1.0)]
+    save_model(spark, replace(load_model(spark, tiny), treatments=saved), tmp_path)
+    long = frame(scoring.refresh_predictions_as_trained(spark, tiny, model_dir=tmp_path))
+    values = long.pivot(index="row_id", columns="feature", values="feature_value")
+    assert values.l12m_avg_nps.between(7, 8).all() and (values.l12m_avg_nps == 7.25).any()
+    assert values.discount_pct.max() == 1 and values.discount_pct.notna().all() and values.isna().any(axis=None)
+    raw, *_ = plain_explanation(tiny, values.replace({np.nan: None}).iloc[0].to_dict())
+    assert long.raw_probability[long.row_id == values.index[0]].tolist() == pytest.approx([raw] * 13)
+
+
+def test_a_treatment_fills_clips_and_caps_in_that_order(spark):
+    rows = spark.sql("SELECT explode(array(NULL, -5D, 0.5D, 9D)) AS discount_pct")
+    treated = {
+        (): [None, -5, 0.5, 1],
+        (4.0, None, 2.0): [1, -5, 0.5, 1],
+        (None, 0.0, None): [None, 0, 0.5, 1],
+        (0.1, 3.0, 2.0): [2, 2, 2, 2],
+    }
+    for saved, expected in treated.items():
+        assert [value for (value,) in treat(rows, [Treatment("discount_pct", *saved)]).collect()] == expected
+
+
+def test_a_stop_while_saving_leaves_the_older_model_whole(spark, tiny, tmp_path, monkeypatch):
+    older = load_model(spark, tiny)
+    newer = ChurnModel(replace(older.ensemble, trees=older.ensemble.trees[:1]))
+    save_model(spark, older, tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(PySparkException):
+        patch.setattr("holdfast.models.scoring.curve_table", lambda *_: spark.sql("SELECT double(raise_error('stop'))"))
+        save_model(spark, newer, tmp_path)
+    assert load_model(spark, tmp_path).fingerprint() == older.fingerprint() != newer.fingerprint()
+    save_model(spark, newer, tmp_path)
+    assert len(load_model(spark, tmp_path).ensemble.trees) == 1
 
 
 def test_out_of_time_contributions_add_up_to_the_calibrated_score(spark, tiny, tmp_path):

@@ -1,16 +1,18 @@
 import shutil
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import partial
 from itertools import count
-from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from holdfast.operators.frames import aggregate
 from holdfast.plans import ledger_sql
 from holdfast.sources.tables import read_table
 from holdfast.streaming import streams
 from holdfast.streaming.labelled_ledger import LABELLED_LEDGER, apply_ledger_load
-from holdfast.streaming.store import TableStore
+from holdfast.streaming.store import Table, TableStore
 from tests.comparison import assert_matches_sql
 from tests.plain_model import sigmoid, stump
 from tests.rows import NOON, export_columns, keyed, ledger_row, loss_row, month, months
@@ -36,7 +38,7 @@ def test_a_stop_inside_a_batch_loses_and_doubles_nothing(spark, deliver, monkeyp
     def totals(store: TableStore) -> dict:
         return {
             (row.parent_id, row.month_start.year): (row.source_rows, row.arr)
-            for row in store.read("ledger_rollup").collect()
+            for row in store.read(streams.LEDGER_ROLLUP).collect()
         }
 
     def stop(store: TableStore, load_id: str, commit=TableStore.commit) -> None:
@@ -54,7 +56,23 @@ def test_a_stop_inside_a_batch_loses_and_doubles_nothing(spark, deliver, monkeyp
 
     store = deliver(streams.maintain_ledger_rollup, revenue_ledger=[])
     assert totals(store) == after
-    assert {Path(path).name for path in store.superseded_paths()} == {"part=20201"}
+    assert len(store.superseded_paths()) == (0 if committed else 1)
+
+
+def test_a_small_load_writes_only_its_own_rows_and_compaction_spares_the_bulk(spark, tmp_path, monkeypatch):
+    def load(rows: int) -> int:
+        before = set(tmp_path.rglob("*.parquet"))
+        store = TableStore(spark, str(tmp_path))
+        store.merge(totals, spark.range(rows).selectExpr("id", "1L AS total"))
+        store.commit(f"load {store.load_count}")
+        return sum(pq.read_metadata(path).num_rows for path in set(tmp_path.rglob("*.parquet")) - before)
+
+    monkeypatch.setattr("holdfast.streaming.store.MAX_RUNS", 3)
+    totals = Table("totals", lambda rows: aggregate(rows, ["id"], total="sum(total)"))
+    assert list(map(load, [50_000, 2, 2, 2, 2, 2])) == [50_000, 2, 2, 4, 2, 4]
+    store = TableStore(spark, str(tmp_path))
+    assert dict(store.read(totals).groupBy("total").count().collect()) == {6: 2, 1: 49_998}
+    assert store.has_applied("load 1") and len(store.superseded_paths()) == 6
 
 
 def test_a_stream_without_its_progress_refuses_to_deliver_again(spark, deliver, tmp_path):
@@ -68,18 +86,20 @@ def test_a_stream_without_its_progress_refuses_to_deliver_again(spark, deliver,
 def test_an_earlier_loss_withdraws_the_labels_of_a_later_one(deliver):
     assert deliver(
         streams.maintain_churn_labels, revenue_ledger=[ledger_row("2020-01")]
-    ).read("churn_labels").count() == 0
+    ).read(streams.CHURN_LABELS).count() == 0
     deliver(streams.maintain_churn_labels, revenue_ledger=[loss_row("2021-03"), loss_row("2021-03", child_id="C2")])
     store = deliver(
         streams.maintain_churn_labels, revenue_ledger=[loss_row("2020-05"), loss_row("2021-05", child_id="C2")]
     )
-    rows = keyed(store.read("churn_labels"), "child_id", "month_start").values()
+    rows = keyed(store.read(streams.CHURN_LABELS), "child_id", "month_start").values()
     assert len(rows) == 26 and {(row.child_id, row.loss_month) for row in rows} == {
         ("C1", month("2020-05")),
         ("C2", month("2021-03")),
     }
     labelled = sorted(f"{row.month_start:%Y-%m}" for row in rows if row.child_id == "C1" and row.kind == "label")
     assert labelled == months("2019-05", "2020-02")
+    with pytest.raises(StreamingQueryException, match="was built with as_of"):
+        deliver(partial(streams.maintain_churn_labels, as_of=date(2022, 1, 15)), revenue_ledger=[loss_row("2021-09")])
 
 
 def test_the_profile_loaded_last_wins_whole_whenever_it_arrives(deliver):
@@ -96,7 +116,8 @@ def test_the_profile_loaded_last_wins_whole_whenever_it_arrives(deliver):
         streams.maintain_current_profiles, customer_profile=[load(5, 1, industry="new"), load(6, 9, parent_id=None)]
     )
     late = [load(9, 0, industry="old", licences=1.0), load(4, 1, industry="tied", licences=2.0)]
-    (row,) = deliver(streams.maintain_current_profiles, customer_profile=late).read("current_profiles").collect()
+    store = deliver(streams.maintain_current_profiles, customer_profile=late)
+    (row,) = store.read(streams.CURRENT_PROFILES).collect()
     assert (row.load_id, row.industry, row.licences, row.versions) == (5, "new", None, 3)
 
 
@@ -109,8 +130,12 @@ def test_a_late_month_can_raise_the_peak_but_not_the_current_risk(deliver, table
         discount_pct=[0.9, None, 0.2, 0.9],
     )
     deliver(streams.maintain_holding_risk, model, feature_export=lines[2:])
-    (row,) = deliver(streams.maintain_holding_risk, model, feature_export=lines[:2]).read("holding_risk").collect()
+    store = deliver(streams.maintain_holding_risk, model, feature_export=lines[:2])
+    (row,) = store.read(streams.HOLDING_RISK).collect()
     assert row[5:] == pytest.approx((2, sigmoid(-1), sigmoid(-1) / 2, sigmoid(2) / 2, 3))
+    other = tables(model_trees=[stump("discount_pct", 0.6, -1.0, 2.0)], calibration_points=curve)
+    with pytest.raises(StreamingQueryException, match="was built with model"):
+        deliver(streams.maintain_holding_risk, other, feature_export=lines)
 
 
 def test_only_the_latest_version_of_an_export_stays(spark, deliver, tmp_path):
@@ -133,7 +158,7 @@ def test_only_the_latest_version_of_an_export_stays(spark, deliver, tmp_path):
         export_files=[file("200101 a v10.csv", "5", "x"), file("b_v9.csv", "6"), file("c_v2.csv")],
     )
     assert sorted(
-        (row.stem, row.version, row.arr) for row in store.read("export_lines").collect()
+        (row.stem, row.version, row.arr) for row in store.read(streams.EXPORT_LINES).collect()
     ) == [("a", 10, 5), ("b", 10, 2), ("b", 10, 2)]
     (bad,) = read_table(spark, tmp_path / "stored" / "quarantine", "batch_1").collect()
     assert (bad.file_name, bad.reason) == ("200101 a v10.csv", "bad arr")
