@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.corpus import stage
-from holdfast.llm.decontamination import mark_contaminated
+from holdfast.llm.decontamination import mark_contaminated, with_long_lines
 from holdfast.llm.jobs import with_quality, with_token_digests
 from holdfast.llm.line_templates import drop_template_lines
 from holdfast.llm.near_duplicates import drop_near_duplicates
@@ -38,8 +38,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
-    marked = mark_contaminated(_wrapped(docs), read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of the benchmark, or a long line of one that the line stage has left."""
+    marked = mark_contaminated(_wrapped(docs), with_long_lines(read_table(spark, sf_dir, "benchmark")))
     return _unwrapped(marked.where("NOT contaminated"), docs)
 
 

@@ -98,11 +98,25 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     )
 
 
+def with_long_lines(benchmark: DataFrame, min_words: int = 8) -> DataFrame:
+    """The items, and under their ids also their lines of at least ``min_words`` that no other item has.
+
+    Use this on documents that have had lines cut out: what is left of an item may be under the threshold.
+    """
+    lines = benchmark.select("item_id", F.explode(F.split("text", "\n")).alias("text"))
+    holders = lines.where(F.size(_words()) >= min_words).groupBy("text").agg(F.min("item_id"), F.max("item_id"))
+    own = holders.toDF("text", "item_id", "last_id").where("item_id <=> last_id")
+    return benchmark.select("item_id", "text").union(own.select("item_id", "text"))
+
+
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
 def _windows(texts: DataFrame, width: int) -> DataFrame:
     """One row for each shingle, with the text's ``words`` and the shingle's ``start`` among them."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
     starts = F.when(F.size("words") >= width, F.sequence(F.lit(0), F.size("words") - width))
-    return texts.withColumn("words", words).drop("text").withColumn("start", F.explode(starts))
+    return texts.withColumn("words", _words()).drop("text").withColumn("start", F.explode(starts))
 
 
 def _window_words(width: int) -> list[Column]:

@@ -4,7 +4,7 @@ from random import Random
 import pytest
 import regex
 
-from holdfast.llm.decontamination import mark_contaminated
+from holdfast.llm.decontamination import mark_contaminated, with_long_lines
 from tests.llm.documents import ODD_TEXTS, assert_passed_through, frame, invented_words, prose, with_clashing_columns
 
 ITEMS = "item_id long, text string"
@@ -45,6 +45,14 @@ def test_the_search_equals_brute_force(spark, threshold, max_broadcast_bytes):
         assert row.containment == max((share for _, share in leaks), default=0)
 
 
+def test_what_is_left_of_a_cut_item_is_found_by_its_long_lines(spark):
+    stock, (first, *rest) = "Choose the one best answer from those below.", prose(Random(1), 41).split("\n")
+    benchmark = frame(spark, [(1, "\n".join([stock, first, *rest])), (2, f"{stock}\n{prose(Random(2), 20)}")], ITEMS)
+    docs = frame(spark, enumerate([f"Before it {first}", f"Before it {stock}", rest[-1]]))
+    marked = mark_contaminated(docs, with_long_lines(benchmark))
+    assert [row.leaks for row in sorted(marked.collect())] == [[(1, 1.0)], [], []]
+
+
 def test_odd_rows_have_defined_results(spark):
     item = "one two three four five six"
     rows = [(None, item), (1, item), (1, item), (1, "another text under the same id"), (None, None)]
