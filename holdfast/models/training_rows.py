@@ -35,9 +35,9 @@ MIN_TASK_ROWS = 50_000
 MAX_TASK_ROWS = 4_000_000
 MAX_TASK_ROWS_FOR_MANY_MODELS = 500_000
 BATCHES_PER_BLOCK = 5
-# The tasks' sums are fetched as they are if there are at most this many, which is 5 MB. Beyond that,
+# The tasks' sums are fetched as they are if there are at most this many, which is 80 MB. Beyond that,
 # Spark shuffles them by model and merges them on the executors, so many at a time.
-MAX_FETCHED_SUMS = 2**18
+MAX_FETCHED_SUMS = 2**22
 MERGED_AT_ONCE = 32
 
 _PARCELS = T.StructType([T.StructField("key", T.LongType()), T.StructField("data", T.BinaryType())])
