@@ -7,8 +7,8 @@ A text is the bag of its lower-cased shingles, each weighted by how often it occ
 3. A bucket is dealt into tiles of bounded size. A task computes the exact similarities in its tile and emits only
    a spanning set of the links. The bucket's first member is in all its tiles, which ties a large group together.
 4. If a large bucket is still not one class, its stragglers are compared with all its tiles, so no link is lost.
-   Those with too many shingles of their own to reach the threshold are ruled out first. This step alone can grow
-   faster than the input: when very many texts just miss each other and have nothing of their own.
+   Members that share too few shingles with other classes are ruled out first. This step alone can grow faster
+   than the input: when very many texts just miss each other and have nothing of their own.
 5. The classes are the connected components of the links.
 """
 
@@ -159,17 +159,10 @@ def _straggler_tiles(
     )
     members = stage(lookup(members, divided.where("classes > 1"), ["bucket"], "inner"))
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            shingles, offsets = _occurrences(part["text"], width)
-            yield pa.record_batch({"doc_id": part["doc_id"].take(owners(offsets)), "shingle": shingles.view(np.int64)})
-
-    shingles = texts.join(members, "doc_id", "left_semi").mapInArrow(spread, "doc_id long, shingle long")
-    holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
-    private = holders.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("private"))
-    shareable = F.col("weight") - F.coalesce("private", F.lit(0))
-    least_union = F.col("weight") + F.greatest("lightest", shareable) - shareable
-    hopeful = lookup(members, private, ["doc_id"]).where(shareable >= threshold * least_union - _TOLERANCE)
+    shareable = _shareable_weights(texts.join(members.select("doc_id", "root").distinct(), "doc_id"), width)
+    least_union = F.col("weight") + F.greatest("lightest", "shareable") - F.col("shareable")
+    hopeful = lookup(members, shareable, ["doc_id"], "inner")
+    hopeful = hopeful.where(F.col("shareable") >= threshold * least_union - _TOLERANCE)
     hopeful = stage(hopeful.select("bucket", "doc_id", "weight", F.expr("root != largest").alias("straggler")))
 
     grids = hopeful.groupBy("bucket").agg(
@@ -183,6 +176,20 @@ def _straggler_tiles(
     return placed.select("bucket", "doc_id", F.explode(tiles).alias("tile"))
 
 
+def _shareable_weights(texts: DataFrame, width: int) -> DataFrame:
+    """How many of each text's shingles occur in another class. No text there can have more in common with it."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            shingles, offsets = _occurrences(part["text"], width)
+            holders = part.select(["doc_id", "root"]).take(owners(offsets))
+            yield holders.append_column("shingle", pa.array(shingles.view(np.int64)))
+
+    shingles = texts.mapInArrow(spread, "doc_id long, root long, shingle long")
+    spanning = shingles.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("spans")).where("spans")
+    return lookup(shingles, spanning, ["shingle"], "left_semi").groupBy("doc_id").agg(F.count("*").alias("shareable"))
+
+
 def _links_in_tiles(tiles: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in whole_groups(batches, "tile", "text"):
