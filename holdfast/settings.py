@@ -40,10 +40,10 @@ HIGH_CORRELATION = 0.5
 TOP_FEATURE_COUNT = 20
 # The depth of the forests that rank features.
 FOREST_DEPTH = 10
-# A search's fit ends once so many trees in a row have not raised its validation AUC. Settings searches wait
-# longer, because they also try very low learning rates.
+# A search's fit ends once so many trees in a row have not raised its validation AUC. Settings searches also try
+# learning rates so low that the AUC can stall for over 50 trees, so they fit all trees and then cut back.
 FEATURE_SEARCH_PATIENCE = 15
-SETTINGS_SEARCH_PATIENCE = 50
+SETTINGS_SEARCH_PATIENCE = 500
 # The change in AUC that a feature search treats as more than noise.
 AUC_TOLERANCE = 0.005
 
