@@ -39,11 +39,12 @@ class Tree:
         row_count = columns.shape[1]
         if len(self.left) <= _SMALL_TREE_NODES:
             nodes = np.zeros(row_count, np.uint8)
-            for split in self.splits.tolist():
-                step = (columns[self.feature[split]] > self.threshold[split]).view(np.uint8)
-                step += int(self.left[split]) - split
-                step *= (nodes == split).view(np.uint8)
-                nodes += step
+            for node, left in enumerate(self.left.tolist()):
+                if left != node:
+                    step = (columns[self.feature[node]] > self.threshold[node]).view(np.uint8)
+                    step += left - node
+                    step *= (nodes == node).view(np.uint8)
+                    nodes += step
             return nodes.astype(np.intp)
         nodes, moving = np.zeros(row_count, np.intp), np.arange(row_count)
         starts = self.feature * row_count
