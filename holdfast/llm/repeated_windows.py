@@ -124,8 +124,7 @@ def _later_windows(blocks: DataFrame, suspects: DataFrame, width: int, shards: i
         for (shard,), parts in groupby(keyed_slices(batches, "shard"), itemgetter(0)):
             arrivals = ({name: part[name].flatten().to_numpy() for name in _WINDOW} for _, part in parts)
             for later in arrivals if shard < 0 else _all_but_earliest(arrivals):
-                order = np.argsort(later["id"])
-                yield packed({name: later[name][order] for name in KEY}, {"starts": later["start"][order]})
+                yield pa.record_batch({name: later[name] for name in (*KEY, "start")})
 
     return (
         blocks.groupBy("block")
@@ -133,9 +132,9 @@ def _later_windows(blocks: DataFrame, suspects: DataFrame, width: int, shards: i
         .applyInArrow(fingerprint, f"shard long, {_WINDOW_LISTS}")
         .repartition("shard")
         .sortWithinPartitions("shard")
-        .mapInArrow(drop_earliest, "id long, text_hash long, starts array<int>")
+        .mapInArrow(drop_earliest, "id long, text_hash long, start int")
         .groupBy(KEY)
-        .agg(F.flatten(F.collect_list("starts")).alias("starts"))
+        .agg(F.collect_list("start").alias("starts"))
     )
 
 
