@@ -32,12 +32,19 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*_key(docs), "text").toDF(*KEY, "text")
 
 
+def growing(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the corpus. It is never broadcast, so small runs have the plan of large ones."""
+    return rows.hint("merge")
+
+
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of a table with at most one row per ``KEY``; they are null for other documents."""
     names = [name for name in findings.columns if name not in KEY]
-    docs = docs.drop(*names).alias("docs")
-    same = [mine == F.col(f"findings.{name}") for mine, name in zip(_key(docs), KEY)]
-    return docs.join(findings.alias("findings"), same, "left").select("docs.*", *names)
+    docs = docs.drop(*names)
+    passed = [f"column_{at}" for at in range(len(docs.columns))]
+    # With the key worked out before the shuffle, a text that nobody asks for does not travel.
+    keyed = docs.select(*_key(docs), "*").toDF(*KEY, *passed)
+    return keyed.join(growing(findings), KEY, "left").select(*passed, *names).toDF(*docs.columns, *names)
 
 
 def annotate(docs: DataFrame, compute: Callable[..., Sequence], columns: str, *inputs: str) -> DataFrame:

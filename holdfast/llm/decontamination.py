@@ -14,7 +14,7 @@ Pairs with enough common values are then verified on the shingles themselves.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.llm.corpus import KEY, attach, keyed_texts, stage
+from holdfast.llm.corpus import KEY, attach, growing, keyed_texts, stage
 from holdfast.operators.frames import lookup
 
 MAX_BROADCAST_BYTES = 64 << 20
@@ -67,7 +67,7 @@ def find_leaks(
         .select(*KEY, "item")
     )
 
-    suspects = _windows(texts.join(candidates, KEY, "left_semi"), width)
+    suspects = _windows(texts.join(growing(candidates), KEY, "left_semi"), width)
     shingles = suspects.select(*KEY, F.concat_ws(" ", *_window_words(width)).alias("shingle"))
     present = shingles.join(items.select("shingle").hint(hint), "shingle", "left_semi")
     expected = candidates.join(items.select("item", "item_id", "size", "required", "shingle").hint(hint), "item")

@@ -10,7 +10,7 @@ on any order and compares no pairs: it only counts, and counts are summed before
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.corpus import KEY, attach, keyed_texts, stage
+from holdfast.llm.corpus import KEY, attach, growing, keyed_texts, stage
 from holdfast.operators.frames import lookup
 
 WILDCARD = "<*>"
@@ -39,7 +39,7 @@ def line_templates(docs: DataFrame, min_documents: int = 10, depth: int = 2, sim
     )
     candidates = stage(
         keyed_texts(docs)
-        .join(wanted, KEY)
+        .join(growing(wanted), KEY)
         .select(*KEY, F.split("text", "\n").alias("lines"), "wanted")
         .select(*KEY, "lines", F.inline("wanted"))
         .select(*KEY, "line", "leaf", F.array_join(_tokens(F.col("lines")[F.col("line")]), " ").alias("plain"))
@@ -50,9 +50,8 @@ def line_templates(docs: DataFrame, min_documents: int = 10, depth: int = 2, sim
     templates = _templates(candidates.groupBy("leaf", "shape").agg(F.count("*").alias("documents")), similarity)
     named = candidates.select(*KEY, "lines", _name("shape").alias("name"))
     parsed = stage(lookup(named, templates, ["name"], "inner").select(*KEY, "lines", "template"))
-    spread = parsed.groupBy(_name("template").alias("name")).agg(
-        F.count_distinct(*KEY).alias("documents"), F.min(F.struct(*KEY)).alias("earliest")
-    )
+    holders = parsed.select(*KEY, _name("template").alias("name")).distinct()
+    spread = holders.groupBy("name").agg(F.count("*").alias("documents"), F.min(F.struct(*KEY)).alias("earliest"))
     recurring = spread.where(F.col("documents") >= min_documents)
     first = (F.struct(*KEY) == F.col("earliest")).alias("first")
     found = lookup(parsed.withColumn("name", _name("template")), recurring, ["name"], "inner")

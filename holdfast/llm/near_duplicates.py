@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.arrays import GOLDEN_RATIO, mix, offsets_of, owners, ranges, run_offsets, window_hashes, window_starts
 from holdfast.llm.batches import lists, slices, whole_groups
 from holdfast.llm.components import smallest_connected
-from holdfast.llm.corpus import stage
+from holdfast.llm.corpus import growing, stage
 from holdfast.llm.dart_minhash import dart_signatures
 from holdfast.llm.text import flat_bytes, split_words
 from holdfast.operators.frames import lookup
@@ -58,9 +58,10 @@ def near_duplicate_classes(
     copies = lookup(signed.select("doc_id", "bag"), originals.where("root < last"), ["bag"], "inner")
     copies = stage(copies.where("root < doc_id").selectExpr("doc_id AS node", "root"))
 
-    representatives = signed.join(copies.selectExpr("node AS doc_id"), "doc_id", "left_anti")
+    representatives = signed.join(growing(copies.selectExpr("node AS doc_id")), "doc_id", "left_anti")
     members = stage(_bucket_members(representatives, tile_documents))
-    texts = stage(texts.join(members, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")))
+    texts = texts.join(growing(members), "doc_id", "left_semi")
+    texts = stage(texts.groupBy("doc_id").agg(F.min("text").alias("text")))
     all_tiles = F.sequence(F.lit(0), F.col("tiles") - 1)
     own_tiles = F.when(F.col("doc_id") == F.col("first"), all_tiles).otherwise(F.array(_dealt("tiles")))
     tiles = members.select("bucket", "doc_id", F.explode(own_tiles).alias("tile"))
@@ -71,7 +72,8 @@ def near_duplicate_classes(
         classes = smallest_connected(classes.unionByName(_links_in_tiles(tiles, texts, width, threshold)))
 
     copies = lookup(copies, classes.toDF("root", "next"), ["root"]).selectExpr("node", "coalesce(next, root) AS root")
-    classes = stage(classes.unionByName(copies).groupBy("node").agg(F.min("root").alias("root"))).alias("classes")
+    classes = stage(classes.unionByName(copies).groupBy("node").agg(F.min("root").alias("root")))
+    classes = growing(classes).alias("classes")
     joined = docs.drop("class_id").alias("docs").join(classes, F.col("docs.doc_id") == F.col("classes.node"), "left")
     return joined.select("docs.*", F.coalesce("classes.root", "docs.doc_id").alias("class_id"))
 
@@ -80,7 +82,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """Keep one row of each class, one with the smallest id, and all rows without an id. Columns stay as they are."""
     classed = near_duplicate_classes(docs.select("doc_id", "text"), **options)
     dropped = classed.where("class_id < doc_id").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti").select("doc_id", F.struct(docs["*"]).alias("row"))
+    kept = docs.join(growing(dropped), "doc_id", "left_anti").select("doc_id", F.struct(docs["*"]).alias("row"))
     named = kept.where("doc_id IS NOT NULL")
     first = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text")) == 1
     return named.withColumn("first", first).where("first").select("row.*").union(docs.where("doc_id IS NULL"))

@@ -30,7 +30,7 @@ from holdfast.llm.arrays import (
     window_starts,
 )
 from holdfast.llm.batches import list_offsets, lists, slices, span_lists, whole_groups
-from holdfast.llm.corpus import KEY, annotate, attach, keyed_texts, stage
+from holdfast.llm.corpus import KEY, annotate, attach, growing, keyed_texts, stage
 from holdfast.llm.suffix_sort import HASH_BASE, powers, prefix_hashes, sort_suffixes
 from holdfast.llm.text import byte_strings, flat_bytes
 from holdfast.operators.frames import lookup
@@ -64,7 +64,8 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 200, bucket_suffixes: in
         .groupBy(KEY)
         .agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("runs"))
     )
-    pieces = _distinct_pieces(texts.join(suspects, KEY).withColumns({"origin": F.lit(0), "copies": F.lit(1)}), width)
+    whole = texts.join(growing(suspects), KEY).withColumns({"origin": F.lit(0), "copies": F.lit(1)})
+    pieces = _distinct_pieces(whole, width)
 
     sortable = []
     for anchor in anchors[1:]:
