@@ -110,7 +110,7 @@ class Probe:
 
     def steps(self, block: Block) -> np.ndarray:
         """The sum of each row's leaf values so far."""
-        folded = block.steps.get(self.model, np.zeros(len(block.labels), np.int32))
+        folded = block.steps.get(self.model, np.zeros_like(block.labels)).astype(np.int32)
         return sum((tree.value.take(tree.route(block.codes)) for tree in self.trees), folded)
 
     def answer(self, sums: np.ndarray) -> Answer:

@@ -30,7 +30,7 @@ from holdfast.sources.storage import checkpoint
 MAX_THRESHOLDS = 255
 
 # Small inputs get a task per 50,000 rows until all cores are busy. The upper limits keep a task's blocks to
-# about 400 MB, given that every running model stores four bytes per row.
+# about 400 MB, given that every running model stores up to four bytes per row.
 MIN_TASK_ROWS = 50_000
 MAX_TASK_ROWS = 4_000_000
 MAX_TASK_ROWS_FOR_MANY_MODELS = 500_000
@@ -39,6 +39,8 @@ BATCHES_PER_BLOCK = 5
 # Spark shuffles them by model and merges them on the executors, so many at a time.
 MAX_FETCHED_SUMS = 2**22
 MERGED_AT_ONCE = 32
+# A sum travels as a complex number and its place.
+_BYTES_PER_SUM = 20
 
 _PARCELS = T.StructType([T.StructField("key", T.LongType()), T.StructField("data", T.BinaryType())])
 
@@ -47,6 +49,11 @@ def _parcel(key: int, content: object) -> pa.RecordBatch:
     return pa.record_batch([pa.array([key]), pa.array([pickle.dumps(content)], pa.binary())], _PARCELS.names)
 
 
+def _fetch(parcels: DataFrame) -> Iterator[tuple[int, pa.Buffer]]:
+    table = parcels.toArrow()
+    return zip(table["key"].to_pylist(), (data.as_buffer() for data in table["data"]))
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     return (Block(**pickle.loads(data.as_buffer())) for batch in batches for data in batch["data"])
 
@@ -59,7 +66,8 @@ def _sparse(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _merged(probe: Probe, parcels: Iterable[bytes]) -> np.ndarray:
     sums = np.zeros(sum(probe.sizes()), complex)
     for data in parcels:
-        np.add.at(sums, *pickle.loads(data))
+        places, values = pickle.loads(data)
+        sums[places.astype(np.intp)] += values
     return sums
 
 
@@ -73,31 +81,60 @@ def _pack(thresholds: list, splits: Sequence[str], batches: Iterator[pa.RecordBa
         yield _parcel(block.lane, vars(block))
 
 
-def _add_up(probes: Sequence[Probe], lanes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def scan_tasks(shards: int, cores: int, feature_bytes: int, sums: int) -> int:
+    """How many tasks share a scan's shards, given that each of them may emit all the ``sums``.
+
+    The larger the histograms, the more shards a task adds up before it emits them. A scan then moves no more bytes
+    than the features hold, or than it takes to keep every core busy.
+    """
+    return min(shards, max(cores, feature_bytes // (sums * _BYTES_PER_SUM)))
+
+
+def _by_lane(probes: Sequence[Probe], lanes: int) -> list[bytes]:
+    """Each lane's probes by their position, packed apart so that a task unpacks only the trees that it needs."""
+    return [
+        pickle.dumps({key: probe for key, probe in enumerate(probes) if probe.model % lanes == lane})
+        for lane in range(lanes)
+    ]
+
+
+def _with_probes(by_lane: list[bytes], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, dict[int, Probe]]]:
+    unpacked = cache(lambda lane: pickle.loads(by_lane[lane]))
+    return ((block, unpacked(block.lane)) for block in _blocks(batches))
+
+
+def _add_up(by_lane: list[bytes], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = {}
-    for block in _blocks(batches):
+    for block, probes in _with_probes(by_lane, batches):
         split_block = cache(partial(SplitBlock, block))
-        for key, probe in enumerate(probes):
-            if probe.model % lanes == block.lane:
-                if key not in sums:
-                    sums[key] = _merged(probe, [])
-                split_block(probe.split).add_to(sums[key], probe)
+        for key, probe in probes.items():
+            if key not in sums:
+                sums[key] = _merged(probe, [])
+            split_block(probe.split).add_to(sums[key], probe)
     return (_parcel(key, _sparse(found)) for key, found in sums.items())
 
 
-def _advance(probes: Sequence[Probe], lanes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(batches):
-        steps = {probe.model: probe.steps(block) for probe in probes if probe.model % lanes == block.lane}
+def _narrowed(steps: np.ndarray) -> np.ndarray:
+    """The same steps in the smallest signed type that holds them, which is seldom wider than two bytes."""
+    return steps.astype(np.min_scalar_type(-1 - int(np.abs(steps).max())))
+
+
+def _advance(by_lane: list[bytes], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block, probes in _with_probes(by_lane, batches):
+        steps = {probe.model: _narrowed(probe.steps(block)) for probe in probes.values()}
         yield _parcel(block.lane, vars(replace(block, steps=steps)))
 
 
 def _merge_on_executors(parcels: DataFrame, probes: Sequence[Probe], count: int) -> DataFrame:
     """Merge ``count`` parcels per probe, one from each task, in a tree; the last step gives the answer."""
+    # Merging needs no finished trees, and a task only the probes whose sums reach it.
+    packed = [pickle.dumps(replace(probe, trees=[], cells={})) for probe in probes]
 
     def merge(group: tuple, table: pa.Table, last: bool) -> pa.Table:
         key, branch = (part.as_py() for part in group)
-        sums = _merged(probes[key], (data.as_buffer() for data in table["data"]))
-        parcel = _parcel(key, tuple(probes[key].answer(sums)) if last else _sparse(sums))
+        probe = pickle.loads(packed[key])
+        sums = _merged(probe, (data.as_buffer() for data in table["data"]))
+        parcel = _parcel(key, tuple(probe.answer(sums)) if last else _sparse(sums))
         return pa.table(parcel).append_column("branch", pa.array([branch]))
 
     def step(parcels: DataFrame, last: bool) -> DataFrame:
@@ -137,6 +174,7 @@ class TrainingRows:
         most_rows = MAX_TASK_ROWS_FOR_MANY_MODELS if many_models else MAX_TASK_ROWS
         self._shards = max(2, busy, math.ceil(distribution.row_count / most_rows))
         self._lanes = max(1, cores // self._shards) if many_models else 1
+        self._tasks_for = partial(scan_tasks, self._shards, cores, distribution.row_count * len(features))
         self._blocks = checkpoint(self._packed(rows, splits)).persist()
 
     def __enter__(self) -> "TrainingRows":
@@ -161,18 +199,22 @@ class TrainingRows:
 
     def scan(self, probes: Sequence[Probe]) -> list[Answer]:
         """Answer all probes from one pass over the rows."""
-        parcels = self._blocks.mapInArrow(partial(_add_up, probes, self._lanes), _PARCELS)
+        sums = sum(sum(probe.sizes()) for probe in probes)
+        tasks = int(self._tasks_for(sums))
+        # There are fewer tasks than shards only where shards outnumber the cores, and so there is a single lane.
+        blocks = self._blocks.coalesce(tasks) if tasks < self._shards else self._blocks
+        parcels = blocks.mapInArrow(partial(_add_up, _by_lane(probes, self._lanes)), _PARCELS)
         answers, fetched = {}, defaultdict(list)
-        if self._shards * sum(sum(probe.sizes()) for probe in probes) > MAX_FETCHED_SUMS:
-            merged = _merge_on_executors(parcels, probes, self._shards).collect()
-            answers = {row.key: Answer(*pickle.loads(row.data)) for row in merged}
+        if tasks * sums > MAX_FETCHED_SUMS:
+            merged = _merge_on_executors(parcels, probes, tasks)
+            answers = {key: Answer(*pickle.loads(data)) for key, data in _fetch(merged)}
         else:
-            for row in parcels.collect():
-                fetched[row.key].append(row.data)
+            for key, data in _fetch(parcels):
+                fetched[key].append(data)
         return [answers.get(key) or probe.answer(_merged(probe, fetched[key])) for key, probe in enumerate(probes)]
 
     def fold(self, probes: Sequence[Probe]) -> None:
         """Store every row's steps under these models, so that later scans need not repeat their trees."""
-        advanced = checkpoint(self._blocks.mapInArrow(partial(_advance, probes, self._lanes), _PARCELS))
+        advanced = checkpoint(self._blocks.mapInArrow(partial(_advance, _by_lane(probes, self._lanes)), _PARCELS))
         self._blocks.unpersist()
         self._blocks = advanced.persist()

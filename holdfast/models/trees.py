@@ -46,12 +46,16 @@ class Tree:
                     step *= (nodes == node).view(np.uint8)
                     nodes += step
             return nodes.astype(np.intp)
-        nodes, moving = np.zeros(row_count, np.intp), np.arange(row_count)
-        starts = self.feature * row_count
-        while moving.size:
-            here = nodes[moving]
-            nodes[moving] = there = self.left[here] + (columns.take(starts[here] + moving) > self.threshold[here])
-            moving = moving[self.left[there] != there]
+        nodes, rows = np.empty(row_count, np.intp), np.arange(row_count)
+        starts, here = self.feature * row_count, np.zeros(row_count, np.intp)
+        while rows.size:
+            left = self.left.take(here)
+            moving = left != here
+            # Rows stay put in their leaves, so they are set aside only once that saves more than it costs.
+            if 2 * np.count_nonzero(moving) < len(rows):
+                nodes[rows], kept = here, np.flatnonzero(moving)
+                rows, here, left = rows.take(kept), here.take(kept), left.take(kept)
+            here = left + (columns.take(starts.take(here) + rows) > self.threshold.take(here))
         return nodes
 
     def subtree_sums(self, by_leaf: np.ndarray) -> np.ndarray:
