@@ -27,6 +27,11 @@ def _key(docs: DataFrame) -> list[Column]:
     return [F.coalesce(docs["doc_id"].cast("long"), F.lit(_NO_ID)), F.xxhash64(docs["text"])]
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """Add ``KEY``."""
+    return docs.withColumns(dict(zip(KEY, _key(docs))))
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Only ``KEY`` and ``text``."""
     return docs.select(*_key(docs), "text").toDF(*KEY, "text")

@@ -1,11 +1,15 @@
 """Each operator applied to the whole tables of a data folder, with texts and ids reduced to digests."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.bpe import round_trip_documents
 from holdfast.llm.chunks import tokenizer_file
 from holdfast.llm.decontamination import mark_contaminated
+from holdfast.llm.exact_duplicates import exact_duplicate_groups
+from holdfast.llm.hard_negatives import mine_hard_negatives
 from holdfast.llm.line_templates import drop_template_lines
 from holdfast.llm.near_duplicates import near_duplicate_classes
 from holdfast.llm.quality import fit_line_model, judge_quality
@@ -13,6 +17,9 @@ from holdfast.llm.repeated_bytes import remove_repeated_bytes
 from holdfast.llm.repeated_windows import remove_repeated_windows
 from holdfast.llm.token_files import read_token_files, write_token_files
 from holdfast.llm.toxicity import fit_toxicity, score_toxicity
+from holdfast.llm.vector_codes import compress_vectors
+from holdfast.llm.vectors import with_whole_vectors
+from holdfast.operators.frames import lookup
 from holdfast.sources.storage import output_folder
 from holdfast.sources.tables import read_table
 
@@ -20,6 +27,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 TOXIC_SCORE = 0.7
+ANCHOR_EVERY = 100
 
 
 def held_out() -> Column:
@@ -104,5 +112,27 @@ def template_free_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_lines", F.size("dropped_lines").alias("n_dropped"), "text")
 
 
+def identical_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document the copy that stays, the number of copies, and the digest of their text."""
+    docs = _texts(spark, data_dir).withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    return exact_duplicate_groups(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """Positives and their hard negatives among all embeddings, for every hundredth id as the anchor."""
+    return mine_hard_negatives(with_whole_vectors(embeddings), F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's code in hexadecimal, its error and that of its whole label, and a digest of the codebooks."""
+    embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    coded = compress_vectors(with_whole_vectors(embeddings))
+    digest = hashlib.sha256(",".join(map(str, coded.codebooks.ravel())).encode()).hexdigest()
+    by_label = coded.rows.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return lookup(coded.rows, by_label, ["label"], match_nulls=True).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
