@@ -19,6 +19,7 @@ _OPTIONS = {
     str: {},
     str | None: {},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat},

@@ -23,9 +23,11 @@ from holdfast.settings import CHURN_WEIGHT
 # These bound the memory of a scan. Whatever does not fit waits for a later one; nothing is left out.
 MAX_RUNNING_MODELS = 200
 MAX_SCAN_SUMS = 2**23
-MAX_SAPLING_SUMS = 2**17
-# Finished trees are folded into the stored rows once repeating them takes this many splits per model.
+MAX_SAPLING_SUMS = 2**21
+# Finished trees are folded into the stored rows once repeating them takes this many splits per model, but not before
+# the scans since the last fold have taken so many times as long as that did. Folds change no result.
 FOLD_AFTER_SPLITS = 200
+SCAN_TIME_PER_FOLD = 8
 # A leaf moves the margin by at most this many learning rates, in units of about 1/32 of one.
 MAX_STEP = 4.0
 UNITS_PER_RATE = 32
@@ -36,9 +38,9 @@ _LEAST_RATE = 1e-6
 class Settings:
     """How trees are fitted.
 
-    Fitting stops once the last ``patience`` trees have raised the best validation AUC by no more than
-    ``min_progress``, and the model is cut back to the best; with None, all ``max_trees`` are kept. Unless
-    ``boosted``, the trees are fitted independently and averaged, which makes a random forest. A
+    By default all ``max_trees`` are fitted, and the model is cut back to its best validation AUC. A lower ``patience``
+    stops once so many trees have raised that by no more than ``min_progress``; with None, nothing is cut back.
+    Unless ``boosted``, the trees are fitted independently and averaged, which makes a random forest. A
     split must save half of ``min_gain`` in loss. Trees that could no longer change any score are not built. A
     ``churn_weight`` of None gives both classes the same total weight. In the penalties, a churn row weighs 1.
     """
@@ -49,8 +51,8 @@ class Settings:
     l2_penalty: float = 3.0
     max_thresholds: int = 63
     churn_weight: float | None = CHURN_WEIGHT
-    patience: int | None = 10
-    min_progress: float = 0.001
+    patience: int | None = 500
+    min_progress: float = 0.0
     l1_penalty: float = 0.0
     min_gain: float = 1.0
     min_leaf_weight: float = 1.0
@@ -61,11 +63,6 @@ class Settings:
     seed: int = 0
 
 
-def search_settings(patience: int | None, **others) -> Settings:
-    """Settings for the fits of a search, which any rise of the validation AUC keeps going, however small."""
-    return Settings(patience=patience, min_progress=0.0, **others)
-
-
 @dataclass(frozen=True)
 class Request:
     """A model to fit, on the rows that the ``split`` column calls 'train'."""
@@ -92,13 +89,13 @@ class Fit:
 
 
 class _Draft:
-    """A tree that is still growing. Its thresholds are codes, and ``open`` lists the leaves to examine."""
+    """A tree that is still growing, with codes for thresholds. ``found`` has the best splits of ``open`` leaves."""
 
     def __init__(self, features: list[int], salt: int | None, earlier_trees: int):
         self.features, self.salt, self.earlier_trees = features, salt, earlier_trees
         self.nodes = [(0, MAX_THRESHOLDS, 0)]
         self.depths = [0]
-        self.open = deque([0])
+        self.open, self.found = deque([0]), []
 
     def split(self, leaf: int, feature: int, code: int, max_depth: int) -> None:
         children, depth = range(len(self.nodes), len(self.nodes) + 2), self.depths[leaf] + 1
@@ -113,7 +110,8 @@ class _Draft:
         return Tree(feature, code.astype(np.uint8), left, value)
 
     def sapling(self, leaf_count: int) -> Sapling:
-        return Sapling(self.tree(), list(islice(self.open, leaf_count)), self.features, self.salt)
+        leaves = islice(self.open, len(self.found), len(self.found) + leaf_count)
+        return Sapling(self.tree(), list(leaves), self.features, self.salt)
 
 
 class _Learner:
@@ -165,9 +163,13 @@ class _Learner:
     def _unit(self, size: int) -> float:
         return self.unit if self.settings.boosted else self.unit / max(size, 1)
 
-    def probe(self) -> Probe:
-        """What the next scan is to find out."""
-        settings, at_once = self.settings, max(1, MAX_SAPLING_SUMS // len(self.first_cells))
+    def probe(self, room: int = 0) -> Probe:
+        """What the next scan is to find out, with as many leaves as ``room`` sums allow, but at least one."""
+        settings, saplings = self.settings, []
+        leaves, at_once = (max(1, sums // len(self.first_cells)) for sums in (room, MAX_SAPLING_SUMS))
+        for draft in self.drafts:
+            saplings.append(draft.sapling(min(leaves, at_once)))
+            leaves -= len(saplings[-1].leaves)
         return Probe(
             model=self.number,
             split=self.request.split,
@@ -179,7 +181,7 @@ class _Learner:
             unit=self._unit(len(self.trees)),
             step_range=self.step_range,
             trees=self.trees[self.folded :],
-            saplings=[draft.sapling(at_once) for draft in self.drafts],
+            saplings=saplings,
             cells=self.cells,
             first_cells=self.first_cells,
         )
@@ -188,7 +190,12 @@ class _Learner:
         """Take the next step; return the fit once it is complete."""
         if len(self.trees) > len(self.aucs) and self._judge(answer.validation_auc, answer.predictions):
             return self._result()
-        children = [self._grow(draft, splits) for draft, splits in zip(self.drafts, answer.splits)]
+        for draft, splits in zip(self.drafts, answer.splits):
+            draft.found += splits
+        # A level grows only once it is examined in full, so the trees do not depend on how many scans that takes.
+        if any(len(draft.found) < len(draft.open) for draft in self.drafts):
+            return None
+        children = [self._grow(draft) for draft in self.drafts]
         if not self.drafts[0].open:
             self._finish(self.drafts.pop(0), np.concatenate([answer.by_node, children[0]]))
         self._start_draft()
@@ -207,10 +214,10 @@ class _Learner:
             return False
         return auc is None or max(self.aucs[-patience:]) <= max(self.aucs[:-patience]) + self.settings.min_progress
 
-    def _grow(self, draft: _Draft, splits: list[tuple]) -> list[complex]:
+    def _grow(self, draft: _Draft) -> list[complex]:
         """Split the examined leaves where it pays, the best first; return the sums of the new nodes."""
-        examined = [(*split, draft.open.popleft()) for split in splits]
-        children = []
+        examined = [(*split, draft.open.popleft()) for split in draft.found]
+        children, draft.found = [], []
         for gain, cell, left, right, leaf in sorted(examined, key=lambda split: -split[0]):
             if gain <= self.settings.min_gain:
                 break
@@ -262,15 +269,17 @@ class _Learner:
 
 def fit_as_completed(rows: TrainingRows, requests: Iterable[Request]) -> Iterator[Fit]:
     """Fit models together, yielding each as it ends. A fit does not depend on the others beside it."""
-    waiting, running = iter(requests), []
+    waiting, running, next_fold = iter(requests), [], 0.0
     while running := running + [_Learner(rows, each) for each in islice(waiting, MAX_RUNNING_MODELS - len(running))]:
-        if sum(learner.repeated_splits() for learner in running) > FOLD_AFTER_SPLITS * len(running):
+        now, repeated = time.monotonic(), sum(learner.repeated_splits() for learner in running)
+        if now >= next_fold and repeated > FOLD_AFTER_SPLITS * len(running):
             rows.fold([learner.probe() for learner in running])
+            next_fold = now + (1 + SCAN_TIME_PER_FOLD) * (time.monotonic() - now)
             for learner in running:
                 learner.folded = len(learner.trees)
         probes, size = [], 0
         for learner in running:
-            probes.append(learner.probe())
+            probes.append(learner.probe(MAX_SCAN_SUMS - size))
             size += sum(probes[-1].sizes())
             if size > MAX_SCAN_SUMS:
                 break

@@ -36,6 +36,11 @@ class ChurnModel:
     curve: Curve = UNCALIBRATED
     treatments: Sequence[Treatment] = ()
 
+    def treatments_of(self, features: Sequence[str]) -> list[Treatment]:
+        """How these features are to be treated. One without saved values is only clipped to its possible range."""
+        saved = {treatment.feature: treatment for treatment in self.treatments}
+        return [saved.get(name, Treatment(name)) for name in features]
+
     def fingerprint(self) -> str:
         """A digest of the trees and the curve."""
         parts = [part for tree in self.ensemble.trees for part in (tree.feature, tree.threshold, tree.left, tree.value)]

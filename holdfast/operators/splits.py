@@ -83,6 +83,13 @@ def with_splits(rows: DataFrame, /, **splits: tuple[int, str]) -> DataFrame:
     return lookup(rows, aggregate(parents, ["parent_id"], **datasets), ["parent_id"], "inner")
 
 
+def with_folds(rows: DataFrame, folds: int, seed: int = 0) -> DataFrame:
+    """The rows that have a parent, with its ``fold`` from 0. Churned and other parents are each dealt out evenly."""
+    if folds < 2:
+        raise ValueError("cross-validation needs at least two folds")
+    return with_splits(rows, fold=(seed, f"int(pmod(place - 1, {folds:d}))"))
+
+
 def split_by_time_and_parent(
     rows: DataFrame, held_out: Sequence[str], out_of_time: tuple[date, date], seed: int = 0
 ) -> DataFrame:

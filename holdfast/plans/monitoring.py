@@ -13,6 +13,8 @@ from holdfast.functions.dates import add_months, closing_cut, utc_day
 from holdfast.functions.row_ids import row_id
 from holdfast.functions.sql import all_present, doubles, item_at, listed, literal, literals
 from holdfast.models.scoring import load_model, score
+from holdfast.operators.attribution import monthly_changes
+from holdfast.operators.cleaning import treat
 from holdfast.operators.cumulative import distance_between, median_of, with_running_totals
 from holdfast.operators.frames import aggregate, collect_bounded, derive, lookup, melt, pick, small_table
 from holdfast.operators.labels import EVENTS, label_by_events, loss_rows, usable_months
@@ -77,6 +79,22 @@ def monthly_feature_drift(
     return pick(drift, "month_start", *drift.drop("month_start").columns)
 
 
+def explain_score_changes(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, division: str = DIVISION, model_dir: str | None = None
+) -> DataFrame:
+    """How each holding's churn risk moved from one month to the next, and which feature moved it most.
+
+    All months of the scoring matrix are prepared with the values saved with the model, then scored and explained.
+    """
+    model = load_model(spark, model_dir or data_dir, with_treatments=True)
+    source = scoring_source(read_table(spark, data_dir, "revenue_ledger"), as_of, division)
+    profile = service_features(read_table(spark, data_dir, "customer_profile"), LIVE_FEATURES)
+    matrix = pick(with_profile(source.history(), profile, division), *HOLDING_MONTH, *LIVE_FEATURES)
+    # Gathered by holding before they are explained, the rows are half as wide, and a large parent is spread out.
+    rows = treat(matrix.repartition(*HOLDING), model.treatments_of(LIVE_FEATURES))
+    return monthly_changes(score(rows, model, LIVE_FEATURES), HOLDING, LIVE_FEATURES)
+
+
 class _Archive:
     """The sources, with the first monthly run that could know each row, so that all runs share their scans."""
 

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.models.boosting import Settings
 from holdfast.operators.frames import pick
 from holdfast.plans.reporting import consolidate
 from holdfast.plans.scoring import refresh_predictions
@@ -15,22 +16,27 @@ from holdfast.sources.tables import read_table
 
 
 def monthly_churn_cycle(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: date = AS_OF,
+    patience: int = Settings.patience,
 ) -> DataFrame:
     """Retrain the live model, score the newest month with it, and consolidate all divisions' results.
 
     The stages hand over through the subfolders ``model``, ``predictions`` and ``reporting``. Run again
     with the same folder and date, the job resumes at the first unfinished stage. Returns the consolidated
-    scores.
+    scores. ``patience`` is that of ``retrain_churn_model``.
     """
     folder = output_folder(spark, output_dir)
     model, predictions, reporting = (child(folder, name) for name in ("model", "predictions", "reporting"))
     stages = {
-        "retrain": lambda: retrain_churn_model(spark, data_dir, model, as_of=as_of),
+        "retrain": lambda: retrain_churn_model(spark, data_dir, model, as_of=as_of, patience=patience),
         "refresh": lambda: refresh_predictions(spark, data_dir, predictions, as_of=as_of, model_dir=model),
         "consolidate": lambda: consolidate(
             spark, data_dir, reporting, fresh={"hcm_scores": read_table(spark, predictions, "predictions")}
         ),
     }
-    run_stages(spark, folder, stages, {"data_dir": data_dir, "as_of": as_of})
+    run_stages(spark, folder, stages, {"data_dir": data_dir, "as_of": as_of, "patience": patience})
     return pick(read_table(spark, reporting, "scores"), "division", "row_id", "raw_probability", "churn_probability")

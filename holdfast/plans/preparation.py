@@ -40,8 +40,17 @@ from holdfast.operators.splits import (
     split_by_time_and_parent,
     with_newest_month,
 )
+from holdfast.operators.vocabulary import encode_sparse, learn_vocabulary
 from holdfast.session import concurrently
-from holdfast.settings import EXCLUDED_COLUMNS, ID_COLUMNS, NEVER_ENCODED, ORDERED_CODES, OUT_OF_TIME, STUDY_START
+from holdfast.settings import (
+    EXCLUDED_COLUMNS,
+    ID_COLUMNS,
+    NEVER_ENCODED,
+    ORDERED_CODES,
+    OUT_OF_TIME,
+    OUT_OF_TIME_START,
+    STUDY_START,
+)
 from holdfast.sources.csv_files import read_export, with_found_types
 from holdfast.sources.storage import output_folder
 from holdfast.sources.tables import SCHEMAS, materialize, read_table, write_table
@@ -66,17 +75,23 @@ OUTLIER_PRONE = (
 )
 # The median and both ends of every tail share in use.
 LIMIT_LEVELS_PER_MILLE = (5, 10, 50, 100, 500, 900, 950, 990, 995)
+WIDE_CATEGORIES = ("account_manager", "child_id", "industry", "parent_id", "product_group")
 
 
 def _study_lines(export: DataFrame) -> DataFrame:
     return export.where(f"month_start >= {literal(STUDY_START)} AND {all_present(HOLDING)}")
 
 
-def study_rows(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DataFrame:
-    """The study's rows, one per holding and month, with ids, target and these features filled by medians."""
+def unfilled_study_rows(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DataFrame:
+    """The study's rows, stored, one per holding and month, with ids, target and these features."""
     export = read_table(spark, data_dir, "feature_export")
     lines = pick(_study_lines(export), "line_no", *HOLDING_MONTH, TARGET, *features)
-    kept = materialize(first_lines(lines).drop("dropped_rows"))
+    return materialize(first_lines(lines).drop("dropped_rows"))
+
+
+def study_rows(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DataFrame:
+    """The study's rows with these features filled by medians."""
+    kept = unfilled_study_rows(spark, data_dir, features)
     return fill(kept, medians(kept, features))
 
 
@@ -106,6 +121,27 @@ def one_hot_categories(
     return pick(encoded, "line_no", "indicators", "active_names")
 
 
+def encode_wide_categories(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    columns: Sequence[str] = WIDE_CATEGORIES,
+    vocabulary_dir: str | None = None,
+) -> DataFrame:
+    """Encode categories with any number of values as sparse indicators, for every line of the export.
+
+    The indicators are those of the months before the out-of-time test, and are saved as the table ``vocabulary``.
+    A later run reuses them, with the same positions, if ``vocabulary_dir`` names that run's folder.
+    """
+    export = read_table(spark, data_dir, "feature_export")
+    if not vocabulary_dir:
+        training = export.where(f"month_start < {literal(OUT_OF_TIME_START)}")
+        vocabulary_dir = output_folder(spark, output_dir)
+        write_table(learn_vocabulary(training, columns), vocabulary_dir, "vocabulary")
+    return encode_sparse(export, read_table(spark, vocabulary_dir, "vocabulary"), columns, "line_no")
+
+
 def encode_ordered_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes of each profile row's size band and net promoter class, and how many values have none."""
     codes = (f"{ordered_code(name)} AS {name}_code" for name in ORDERED_CODES)

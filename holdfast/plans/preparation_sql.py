@@ -158,3 +158,21 @@ SCREEN_COLUMN_TYPES = "UNION ALL".join(
     for name, kind in typed_columns("feature_export")
     if name not in ("line_no", "first_month", *HOLDING_MONTH, *LABELS)
 )
+
+SPARSE_INDICATORS = """
+WITH entries AS (
+    UNPIVOT feature_export ON account_manager, child_id, industry, parent_id, product_group
+    INTO NAME column_name VALUE entry
+), vocabulary AS (
+    SELECT *, row_number() OVER (ORDER BY indicator, column_name) - 1 AS place
+    FROM (
+        SELECT DISTINCT column_name, entry, column_name || '_' || entry AS indicator
+        FROM entries WHERE month_start < DATE '2020-02-01'
+    )
+)
+SELECT line_no, (SELECT count(*) FROM vocabulary) AS vector_size,
+       coalesce(list(place ORDER BY place) FILTER (place IS NOT NULL), []) AS active_positions,
+       coalesce(list(indicator ORDER BY place) FILTER (place IS NOT NULL), []) AS active_names,
+       count(entry) - count(place) AS unseen_values
+FROM feature_export LEFT JOIN entries USING (line_no) LEFT JOIN vocabulary USING (column_name, entry) GROUP BY line_no
+"""

@@ -38,12 +38,12 @@ SIGNIFICANT_P_VALUE = 0.01
 WEAK_P_VALUE = 0.4
 HIGH_CORRELATION = 0.5
 TOP_FEATURE_COUNT = 20
-# The depth of the forests that rank features.
-FOREST_DEPTH = 10
-# A search's fit ends once so many trees in a row have not raised its validation AUC. Settings searches also try
-# learning rates so low that the AUC can stall for over 50 trees, so they fit all trees and then cut back.
+# A feature search's fit ends once so many trees in a row have not raised its validation AUC.
 FEATURE_SEARCH_PATIENCE = 15
-SETTINGS_SEARCH_PATIENCE = 500
+# The chi-squared value, with one degree of freedom, that chance exceeds once in a hundred times.
+SCORE_TEST_BAR = 6.635
+# A linear model pays this much mean loss for the sum of its squared coefficients.
+LINEAR_PENALTY = 0.0005
 # The change in AUC that a feature search treats as more than noise.
 AUC_TOLERANCE = 0.005
 

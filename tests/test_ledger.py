@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 
 from holdfast.columns import AMOUNTS, DELTAS
 from holdfast.operators.ledger import require_one_row_per_month
-from holdfast.operators.matrix import retraining_source
+from holdfast.operators.matrix import retraining_source, scoring_source
 from holdfast.plans import ledger, ledger_sql
 from holdfast.sources.tables import read_table
 from tests.comparison import assert_matches_sql
@@ -142,3 +142,10 @@ def test_the_newest_month_skips_months_that_are_all_run_up(spark, tables):
         read_table(spark, tables(revenue_ledger=rows), "revenue_ledger"), date(2021, 8, 15), "HCM"
     )
     assert source.newest_month() == max(row.month_start for row in source.history().collect()) == month("2021-04")
+
+
+@pytest.mark.parametrize(("as_of_month", "newest"), [(4, "2021-03"), (8, "2021-07"), (9, "2021-07")])
+def test_scoring_reaches_through_the_day_of_the_cut(spark, tables, as_of_month, newest):
+    folder = tables(revenue_ledger=map(ledger_row, months("2021-01", "2021-09")))
+    source = scoring_source(read_table(spark, folder, "revenue_ledger"), date(2021, as_of_month, 15), "HCM")
+    assert source.newest_month() == month(newest)
