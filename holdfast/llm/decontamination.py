@@ -4,25 +4,34 @@ An item is short and a document may be long, so their Jaccard similarity says li
 the share of the item's shingles that the document has. Each value of a bottom-k MinHash signature of the item is
 in the document with that probability, whatever the document's size.
 
-The items are partitioned by size, in powers of two. A partition's upper bound fixes how many shingles a contained
-item can lack, and its signatures are a little longer than that, so a contained item always has some of its values
-in the document and the search loses nothing. The partition's greatest signature value is its *ceiling*, and a
-document's signature is all its hashes up to the ceilings of the partitions whose items it is long enough to hold.
+The items are partitioned by size, in powers of two. Items with fewer words than a shingle have a partition for each
+length, whose shingles are just that wide. A partition's upper bound fixes how many shingles a contained item can
+lack, and its signatures are a little longer than that, so a contained item always has some of its values in the
+document and the search loses nothing. The partition's greatest signature value is its *ceiling*, and a document's
+signature is all its hashes up to the ceilings of the partitions whose items it is long enough to hold.
 Pairs with enough common values are then verified on the shingles themselves.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.corpus import KEY, attach, growing, keyed_texts, stage
+from holdfast.llm.text import UNSPACED_RANGES
 from holdfast.operators.frames import lookup
 
 MAX_BROADCAST_BYTES = 64 << 20
+# A Bloom filter has at most so many rows of 64 bits. That is about 40 MB to broadcast, and suits 8 million hashes.
+MAX_FILTER_ROWS = 1 << 20
 _BYTES_PER_ROW = 96
 _SPARE_VALUES = 3
 # Shingles of more items than this, such as a stock question, enter signatures last: they would match all of them.
 _STOCK_PHRASE_ITEMS = 16
 
+# Naming a-z first spares most letters the other tests.
+_WORD = rf"[a-z[\pL\pN&&[^{UNSPACED_RANGES}]]][a-z[\pL\pN\pM&&[^{UNSPACED_RANGES}]]]*|[\pL\pN]\pM*"
+
 
 def find_leaks(
     docs: DataFrame,
@@ -33,44 +42,32 @@ def find_leaks(
 ) -> DataFrame:
     """Each document's key with every item (``item_id``, ``text``) whose ``containment`` reaches the threshold.
 
-    Words are runs of letters and digits, in lower case. A text with fewer than ``width`` of them has no shingle and
-    matches nothing. An id with several texts gets its best containment. The items are broadcast if they are smaller
-    than ``max_broadcast_bytes``, and joined by a shuffle otherwise.
+    Words are runs of letters and digits, in lower case; in a script without spaces, each character is one. An item
+    of fewer than ``width`` words must be there whole, and one without any matches nothing. An id with several texts
+    gets its best containment. The items' signatures and their shingles are each broadcast if they are smaller than
+    ``max_broadcast_bytes``. Otherwise they are joined by a shuffle, to only what passes a Bloom filter of them.
     """
     items = stage(_item_shingles(benchmark, width, threshold))
-    # At most one row for each power of two.
-    partitions = (
-        items.groupBy("upper_size")
-        .agg(
-            F.min("required").alias("least_size"),
-            F.max(F.when(F.col("in_signature"), F.col("hash"))).alias("ceiling"),
-            F.sum(F.octet_length("shingle") + _BYTES_PER_ROW).alias("bytes"),
-        )
-        .collect()
-    )
-    hint = "broadcast" if sum(each.bytes for each in partitions) <= max_broadcast_bytes else "merge"
-    lowest = F.lit(-(2**63))
-    ceilings = [F.when(F.size("words") - width + 1 >= each.least_size, F.lit(each.ceiling)) for each in partitions]
-
-    texts = keyed_texts(docs)
-    signatures = (
-        _windows(texts, width)
-        .select(*KEY, F.xxhash64(*_window_words(width)).alias("hash"), "words")
-        .where(F.col("hash") <= F.greatest(lowest, lowest, *ceilings))
-        .drop("words")
-    )
+    partitions = _partitions(items)
+    spans = F.lit(sorted({each.span for each in partitions} or {width}))
+
+    values = sum(each.signature_values for each in partitions)
+    texts, signatures = keyed_texts(docs), items.where("in_signature").select("hash", "item", "place", "needed")
+    hashes = _windows(texts, spans).where(F.col("hash") <= _ceiling(partitions)).select(*KEY, "hash")
+    hashes, signatures = _join_sides(hashes, signatures, values, values * _BYTES_PER_ROW <= max_broadcast_bytes)
     candidates = stage(
-        signatures.join(items.where("in_signature").select("hash", "item", "place", "needed").hint(hint), "hash")
+        hashes.join(signatures, "hash")
         .groupBy(*KEY, "item", "needed")
         .agg(F.count_distinct("place").alias("common"))
         .where("common >= needed")
         .select(*KEY, "item")
     )
 
-    suspects = _windows(texts.join(growing(candidates), KEY, "left_semi"), width)
-    shingles = suspects.select(*KEY, F.concat_ws(" ", *_window_words(width)).alias("shingle"))
-    present = shingles.join(items.select("shingle").hint(hint), "shingle", "left_semi")
-    expected = candidates.join(items.select("item", "item_id", "size", "required", "shingle").hint(hint), "item")
+    small = sum(each.bytes for each in partitions) <= max_broadcast_bytes
+    suspects = _windows(texts.join(growing(candidates), KEY, "left_semi"), spans)
+    shingles, items = _join_sides(suspects, items, sum(each.shingles for each in partitions), small)
+    present = shingles.select(*KEY, "shingle").join(items.select("shingle"), "shingle", "left_semi")
+    expected = candidates.join(items.select("item", "item_id", "size", "required", "shingle"), "item")
     return (
         expected.join(present, [*KEY, "shingle"], "left_semi")
         .groupBy(*KEY, "item", "item_id", "size", "required")
@@ -85,7 +82,8 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     """Add ``contaminated``, the best ``containment`` (0 if clean) and ``leaks``, the items found, by id.
 
     Null and empty texts are clean, and so is everything if the benchmark is empty. Each row is judged by its own
-    text, whether its id is null or repeats.
+    text, whether its id is null or repeats, and an empty table gives no rows. A very long text is searched whole,
+    by a task that holds its words and streams its shingles.
     """
     leaks = F.array_sort(F.collect_list(F.struct("item_id", "containment"))).alias("leaks")
     found = find_leaks(docs, benchmark, **options).groupBy(KEY).agg(F.max("containment").alias("containment"), leaks)
@@ -98,29 +96,45 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     )
 
 
-def with_long_lines(benchmark: DataFrame, min_words: int = 8) -> DataFrame:
-    """The items, and under their ids also their lines of at least ``min_words`` that no other item has.
+def with_remnants(benchmark: DataFrame, min_words: int = 5) -> DataFrame:
+    """The items, and under their ids also what may be left of them in documents that have had lines cut out.
 
-    Use this on documents that have had lines cut out: what is left of an item may be under the threshold.
+    A remnant is a line of ``min_words`` or more, or a shorter line with as many of the next shorter lines as make
+    that number. Remnants that several items share, such as a stock question, prove nothing and are left out.
     """
-    lines = benchmark.select("item_id", F.explode(F.split("text", "\n")).alias("text"))
-    holders = lines.where(F.size(_words()) >= min_words).groupBy("text").agg(F.min("item_id"), F.max("item_id"))
+    lines = _named(benchmark).select("item", "item_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    lines = lines.withColumn("words", _words()).withColumn("size", F.size("words")).where("size > 0")
+    alike = Window.partitionBy("item", F.col("size") >= min_words)
+    runs = (
+        lines.withColumn("start", F.sum("size").over(alike.orderBy("line")) - F.col("size"))
+        .withColumn("run", F.collect_list("words").over(alike.orderBy("start").rangeBetween(0, min_words - 1)))
+        .where(F.size(F.flatten("run")) >= min_words)
+    )
+    holders = runs.groupBy(F.array_join(F.flatten("run"), " ")).agg(F.min("item_id"), F.max("item_id"))
     own = holders.toDF("text", "item_id", "last_id").where("item_id <=> last_id")
     return benchmark.select("item_id", "text").union(own.select("item_id", "text"))
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
+def _named(benchmark: DataFrame) -> DataFrame:
+    """The distinct items, each with a name in ``item`` that tells apart texts with the same id."""
+    return benchmark.select("item_id", "text", F.md5(F.to_json(F.struct("item_id", "text"))).alias("item")).distinct()
 
 
-def _windows(texts: DataFrame, width: int) -> DataFrame:
-    """One row for each shingle, with the text's ``words`` and the shingle's ``start`` among them."""
-    starts = F.when(F.size("words") >= width, F.sequence(F.lit(0), F.size("words") - width))
-    return texts.withColumn("words", _words()).drop("text").withColumn("start", F.explode(starts))
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
 
 
-def _window_words(width: int) -> list[Column]:
-    return [F.col("words")[F.col("start") + step] for step in range(width)]
+def _windows(texts: DataFrame, spans: Column) -> DataFrame:
+    """One row for each ``shingle`` of each ``span`` in words, with its ``hash`` and the text's ``words``."""
+    words, span, start = F.col("words"), F.col("span"), F.col("start")
+    window = F.slice(words, start, span)
+    return (
+        texts.withColumn("words", _words())
+        .drop("text")
+        .withColumn("span", F.explode(F.when(F.size(words) > 0, spans)))
+        .withColumn("start", F.explode(F.when(F.size(words) >= span, F.sequence(F.lit(1), F.size(words) - span + 1))))
+        .withColumns({"hash": F.xxhash64(window), "shingle": F.array_join(window, " ")})
+    )
 
 
 def _item_shingles(benchmark: DataFrame, width: int, threshold: float) -> DataFrame:
@@ -129,13 +143,8 @@ def _item_shingles(benchmark: DataFrame, width: int, threshold: float) -> DataFr
     def required(size: Column) -> Column:
         return F.greatest(F.ceil(size * threshold - 1e-9), F.lit(1))
 
-    items = benchmark.select("item_id", "text", F.md5(F.to_json(F.struct("item_id", "text"))).alias("item"))
-    words = _window_words(width)
-    shingles = (
-        _windows(items, width)
-        .select("item", "item_id", F.concat_ws(" ", *words).alias("shingle"), F.xxhash64(*words).alias("hash"))
-        .distinct()
-    )
+    windows = _windows(_named(benchmark), F.array(F.least(F.size("words"), F.lit(width))))
+    shingles = windows.select("item", "item_id", "span", "shingle", "hash").distinct()
     stock = shingles.groupBy("hash").agg((F.count("*") > _STOCK_PHRASE_ITEMS).alias("stock"))
     item, size, upper_size = Window.partitionBy("item"), F.col("size"), F.col("upper_size")
     length = F.least(upper_size - required(upper_size) + _SPARE_VALUES, size)
@@ -148,3 +157,38 @@ def _item_shingles(benchmark: DataFrame, width: int, threshold: float) -> DataFr
         .withColumn("in_signature", F.col("place") <= length)
         .withColumn("needed", length - (size - F.col("required")))
     )
+
+
+def _partitions(items: DataFrame) -> list[Row]:
+    """At most one row for each power of two, and one for each length that is narrower than a shingle."""
+    return (
+        items.groupBy("span", "upper_size")
+        .agg(
+            F.min(F.col("required") + F.col("span") - 1).alias("least_words"),
+            F.max(F.when(F.col("in_signature"), F.col("hash"))).alias("ceiling"),
+            F.count_if("in_signature").alias("signature_values"),
+            F.count("*").alias("shingles"),
+            F.sum(F.octet_length("shingle") + _BYTES_PER_ROW).alias("bytes"),
+        )
+        .collect()
+    )
+
+
+def _ceiling(partitions: list[Row]) -> Column:
+    lowest, span, words = F.lit(-(2**63)), F.col("span"), F.size("words")
+    ceilings = (F.when((span == each.span) & (words >= each.least_words), F.lit(each.ceiling)) for each in partitions)
+    return F.greatest(lowest, lowest, *ceilings)
+
+
+def _join_sides(rows: DataFrame, wanted: DataFrame, count: int, small: bool) -> tuple[DataFrame, DataFrame]:
+    """Prepare a join on the ``hash`` or what it stands for. Unless ``wanted`` is small, few others are shuffled."""
+    if small:
+        return rows, F.broadcast(wanted)
+    slot = F.pmod("hash", F.lit(min(count // 2 + 1, MAX_FILTER_ROWS)))
+    bits = reduce(
+        lambda left, right: left.bitwiseOR(right),
+        (F.expr(f"shiftleft(1L, int(shiftright(hash, {place}) & 63))") for place in (24, 30, 36, 42)),
+    )
+    bloom = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("bits"))
+    passes = (slot == F.col("slot")) & (F.col("bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), passes, "left_semi"), growing(wanted)

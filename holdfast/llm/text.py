@@ -9,6 +9,12 @@ import xxhash
 from holdfast.llm.arrays import marked_runs
 from holdfast.llm.batches import numbered
 
+# The first and last code points of the scripts that are written without spaces: Thai, Lao, Tibetan and Burmese;
+# Khmer; and the four blocks of Chinese and Japanese.
+UNSPACED = ((0xE00, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF))
+# The same, for a character class of a regular expression.
+UNSPACED_RANGES = "".join(rf"\x{{{first:x}}}-\x{{{last:x}}}" for first, last in UNSPACED)
+
 
 class Words(NamedTuple):
     """The words of some texts: the runs of anything but ASCII white space."""

@@ -4,15 +4,26 @@ from random import Random
 import pytest
 import regex
 
-from holdfast.llm.decontamination import mark_contaminated, with_long_lines
+from holdfast.llm import decontamination
+from holdfast.llm.decontamination import mark_contaminated, with_remnants
 from tests.llm.documents import ODD_TEXTS, assert_passed_through, frame, invented_words, prose, with_clashing_columns
 
 ITEMS = "item_id long, text string"
 
 
-def shingles(text: str | None) -> set[tuple]:
-    words = regex.findall(r"[\p{L}\p{N}]+", (text or "").lower())
-    return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+def words_in(text: str | None) -> list[str]:
+    spaced = regex.sub(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]\p{M}*", r" \g<0> ", (text or "").lower())
+    return regex.findall(r"[\p{L}\p{N}][\p{L}\p{N}\p{M}]*", spaced)
+
+
+def leaks_by_brute_force(texts: list[str | None], benchmark: list[tuple], threshold: float = 0.8) -> list[list[tuple]]:
+    def shingles(words: list[str], width: int) -> set[tuple]:
+        return {tuple(words[at : at + width]) for at in range(len(words) - width + 1)}
+
+    items = [(item_id, shingles(words, min(len(words), 5))) for item_id, text in benchmark if (words := words_in(text))]
+    present = (set().union(*(shingles(words, width) for width in range(1, 6))) for words in map(words_in, texts))
+    shares = ([(item_id, len(item & each) / len(item)) for item_id, item in items] for each in present)
+    return [[leak for leak in each if leak[1] >= threshold] for each in shares]
 
 
 @pytest.mark.parametrize(("threshold", "max_broadcast_bytes"), [(0.8, 1 << 20), (0.5, 0)])
@@ -35,22 +46,39 @@ def test_the_search_equals_brute_force(spark, threshold, max_broadcast_bytes):
         threshold=threshold,
         max_broadcast_bytes=max_broadcast_bytes,
     ).collect()
-    wanted = {item_id: shingles(text) for item_id, text in benchmark if shingles(text)}
     assert len(marked) == len(texts) and 50 < sum(row.contaminated for row in marked) < len(texts) - 20
-    for row in marked:
-        present = shingles(row.text)
-        shares = [(item_id, len(item & present) / len(item)) for item_id, item in wanted.items()]
-        leaks = [leak for leak in shares if leak[1] >= threshold]
+    for row, leaks in zip(sorted(marked), leaks_by_brute_force(texts, benchmark, threshold)):
         assert (row.leaks, row.contaminated) == (leaks, bool(leaks))
         assert row.containment == max((share for _, share in leaks), default=0)
 
 
-def test_what_is_left_of_a_cut_item_is_found_by_its_long_lines(spark):
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0])
+def test_items_of_any_length_and_script_are_found(spark, max_broadcast_bytes):
+    items = ["Quetzalcoatlus", "Tragic flaw", "Name the moons", "Who wrote Moby Dick?", "日本で一番高い山は何ですか？", "首都"]
+    items += ["เมืองหลวงของไทยคืออะไร", "Кто написал это?", "भारत की राजधानी", "?!"]
+    leaky = [f"A quiz:「{item.upper()}」and so on." for item in items[:-1]] + [f"問題は{items[4][:-1]}と聞いた", items[3]]
+    clean = ["Who wrote Moby Duck?", "A flaw, tragic or not", "Quetzalcoatluses", "日本で二番目に高い山", "भरत का रजधन", "?!"]
+    benchmark = list(enumerate(items))
+    docs = frame(spark, enumerate(leaky + clean))
+    marked = mark_contaminated(docs, frame(spark, benchmark, ITEMS), max_broadcast_bytes=max_broadcast_bytes).collect()
+    assert [row.leaks for row in sorted(marked)] == leaks_by_brute_force(leaky + clean, benchmark)
+    assert [len(row.leaks) for row in sorted(marked)] == [1] * len(leaky) + [0] * len(clean)
+
+
+def test_few_hashes_are_shuffled_to_a_benchmark_that_is_too_large_to_broadcast(spark):
+    hashes = spark.range(500_000).selectExpr("id", "xxhash64(id) AS hash")
+    passed, _ = decontamination._join_sides(hashes, hashes.where("id < 50000").select("hash"), 50_000, small=False)
+    wanted, others = passed.selectExpr("count_if(id < 50000)", "count_if(id >= 50000)").first()
+    assert wanted == 50_000 and others < 1000
+
+
+def test_what_is_left_of_a_cut_item_is_found_by_its_lines(spark):
     stock, (first, *rest) = "Choose the one best answer from those below.", prose(Random(1), 41).split("\n")
-    benchmark = frame(spark, [(1, "\n".join([stock, first, *rest])), (2, f"{stock}\n{prose(Random(2), 20)}")], ITEMS)
-    docs = frame(spark, enumerate([f"Before it {first}", f"Before it {stock}", rest[-1]]))
-    marked = mark_contaminated(docs, with_long_lines(benchmark))
-    assert [row.leaks for row in sorted(marked.collect())] == [[(1, 1.0)], [], []]
+    short = prose(Random(3), 9, per_line=3).split("\n")
+    items = [(1, "\n".join([stock, short[0], first, *short[1:], *rest])), (2, f"{stock}\n{prose(Random(2), 20)}")]
+    left = [f"Before it {first}", rest[-1], "\n".join(short[:2]), "\n".join(short[1:]), f"Before it {stock}", short[0]]
+    marked = mark_contaminated(frame(spark, enumerate(left)), with_remnants(frame(spark, items, ITEMS)))
+    assert [row.leaks for row in sorted(marked.collect())] == [[(1, 1.0)]] * 4 + [[], []]
 
 
 def test_odd_rows_have_defined_results(spark):
