@@ -1,87 +1,183 @@
-"""The gap-weighted subsequence kernel on words.
+"""The gap-weighted subsequence kernel (Lodhi et al., 2002) on windows of sentences.
 
-A word's features are its subsequences of three bytes that skip at most ``MAX_SKIPPED``, with a space as a mark at
-either end. An occurrence counts ``DECAY`` to the power of the bytes it skips, so an inserted character weakens a
-feature but does not remove it. The kernel is the squared cosine of two such vectors, which keeps words that merely
-share a syllable far apart.
+A window is one word or a run of words. Its features are its subsequences of a few letters, which may reach across
+spaces, and may open with the space before a word or close with the one after it. An occurrence counts less for each
+letter that it skips, so an inserted letter weakens a feature but does not remove it, and an inserted space only adds
+some. The kernel is the cosine of two such vectors.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from holdfast.llm.arrays import offsets_of, ranges, run_offsets
-from holdfast.llm.text import flat_bytes
-
-DECAY = 0.75
-MAX_SKIPPED = 2
-_WORDS_PER_STEP = 256
-
-# The places of a subsequence's second and third byte, counted from its first.
-_SECOND, _THIRD = np.array(list(combinations(range(1, MAX_SKIPPED + 3), 2))).T
-
-
-class LandmarkKernel:
-    """Evaluates the kernel between short, non-empty words and a fixed set of landmark words."""
-
-    def __init__(self, landmarks: pa.Array):
-        self.size = len(landmarks)
-        parts = [(first + word, features, values) for first, word, features, values in _unit_vectors(landmarks)]
-        landmark, features, values = map(np.concatenate, zip(*parts))
-
-        # An inverted index: the first two bytes of a subsequence, then the third, lead to its landmarks.
-        order = np.argsort(features, kind="stable")
-        self._landmarks, self._values = landmark[order], values[order]
-        features, counts = np.unique(features, return_counts=True)
-        self._counts = np.append(0, counts)
-        self._offsets = offsets_of(self._counts)
-        openings, opening = np.unique(features >> 8, return_inverse=True)
-        self._by_opening = np.zeros(1 << 16, np.int32)
-        self._by_opening[openings] = np.arange(1, len(openings) + 1) << 8
-        self._entries = np.zeros(len(openings) + 1 << 8, np.int32)
-        self._entries[opening + 1 << 8 | features & 0xFF] = np.arange(1, len(features) + 1)
-
-    def times(self, words: pa.Array, factors: np.ndarray) -> np.ndarray:
-        """The kernel matrix of words by landmarks, times a vector or matrix. The matrix is never held whole."""
-        product = np.zeros((len(words), *factors.shape[1:]))
-        for first, word, features, values in _unit_vectors(words):
-            count = word[-1] + 1
-            entries = self._entries[self._by_opening[features >> 8] | features & 0xFF]
-            hits = np.flatnonzero(entries != 0)
-            entries = entries[hits]
-            counts = self._counts[entries]
-            postings = ranges(self._offsets[entries], counts)
-            cells = np.repeat(word[hits] * self.size, counts) + self._landmarks[postings]
-            cosines = np.bincount(cells, np.repeat(values[hits], counts) * self._values[postings], count * self.size)
-            product[first : first + count] = cosines.reshape(count, self.size) ** 2 @ factors
-        return product
-
-
-def _unit_vectors(words: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For a few words at a time: the first one's position, and the word, feature and value of each entry."""
-    data, offsets = flat_bytes(words)
-    marked = np.insert(data, np.repeat(offsets, 2)[1:-1], ord(" "))
-    offsets = offsets + 2 * np.arange(len(offsets))
-    weights = DECAY ** np.arange(MAX_SKIPPED + 1)
-    for first in range(0, len(words), _WORDS_PER_STEP):
-        bounds = offsets[first : first + _WORDS_PER_STEP + 1]
-        spelling = marked[bounds[0] : bounds[-1]].astype(np.int64)
-        word = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        # One number for each occurrence: its word, its three bytes, and how many it skips.
-        heads, middles, tails = word << 32 | spelling << 24, spelling << 16, spelling << 8
-        occurrences = np.concatenate(
-            [
-                (heads[:-third] | middles[second : second - third] | tails[third:] | third - 2)[
-                    word[:-third] == word[third:]
-                ]
-                for second, third in zip(_SECOND, _THIRD)
-            ]
-        )
-        occurrences.sort()
-        runs = run_offsets(occurrences >> 8)
-        values = np.diff(np.cumsum(weights[occurrences & 0xFF])[runs[1:] - 1], prepend=0)
-        entries = occurrences[runs[:-1]]
-        word = entries >> 32
-        yield first, word, entries >> 8 & 0xFFFFFF, values / np.sqrt(np.bincount(word, values**2))[word]
+from holdfast.llm.arrays import offsets_of, owners, ranges
+from holdfast.llm.batches import numbered
+from holdfast.llm.spelling import Spelling
+
+_CODE_POINTS = 0x110001
+_ROWS_PER_STEP = 512
+_WORDS_PER_STEP = 2048
+_TABLE_CELLS = 1 << 22
+# The screen adds up in single precision, so it is trusted only this far.
+_SLACK = 1e-3
+
+
+class Occurrences(NamedTuple):
+    """Equally wide subsequences: a line of names for each pattern of gaps, and each column's first and last word."""
+
+    weight: float
+    names: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+
+@dataclass(frozen=True)
+class SubsequenceKernel:
+    """Subsequences of ``length`` that skip up to ``max_skipped`` letters, at the factor ``decay`` for each.
+
+    Every word of a sentence is a window, and so is every run of its words with at most ``window_letters``.
+    """
+
+    length: int = 4
+    max_skipped: int = 3
+    decay: float = 0.9
+    window_letters: int = 20
+
+    @property
+    def widest(self) -> int:
+        """Over how many letters an occurrence can reach."""
+        return self.length + self.max_skipped
+
+    def window_counts(self, rows: Spelling) -> np.ndarray:
+        """How many windows start at each word."""
+        fitting = rows.words.searchsorted(rows.words[:-1] + self.window_letters, "right") - 1
+        ends = np.minimum(fitting, np.repeat(rows.rows[1:], np.diff(rows.rows)))
+        return np.maximum(ends - np.arange(len(ends)), 1)
+
+    def occurrences(self, letters: np.ndarray, words: np.ndarray, base: int = _CODE_POINTS) -> Iterator[Occurrences]:
+        """All subsequences of some words, named by reading their letters as digits. The space is 0."""
+        word = owners(words)
+        # With a place before the first letter and after the last, a subsequence can have its space there.
+        digits = np.outer(np.power(base, range(self.length))[::-1], np.pad(letters, (1, self.widest)))
+        for reach in range(self.length - 1, min(self.widest, len(letters) + 1)):
+            size, patterns = len(letters) + 2 - reach, list(combinations(range(1, reach), self.length - 2))
+            heads, tails = digits[0, :size], digits[-1, reach : reach + size]
+            names = np.tile(heads + tails, (len(patterns), 1))
+            for line, places in zip(names, patterns):
+                for digit, place in zip(digits[1:], places):
+                    line += digit[place : place + size]
+            weight = self.decay ** (reach + 1 - self.length)
+            yield Occurrences(weight, names[:, 1:-1], word[: size - 2], word[reach:])
+            starts, ends = words[words < size - 1], words[words >= reach]
+            at = np.append(starts, ends + 1 - reach)
+            spaced = names.take(at, axis=1) - np.append(heads[starts], tails[at[len(starts) :]])
+            first = np.append(starts, ends - reach)
+            yield Occurrences(weight, spaced, word[first], word[first + reach - 1])
+
+    def unit_vectors(self, rows: Spelling) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For a few rows at a time, the row, feature name and value of each entry of their vectors."""
+        for first_row in range(0, len(rows.rows) - 1, _ROWS_PER_STEP):
+            part = rows.part(*rows.rows[first_row : first_row + _ROWS_PER_STEP + 1][[0, -1]])
+            found, row_of = [], owners(part.rows)
+            for weight, names, first, last in self.occurrences(part.letters, part.words):
+                within = np.flatnonzero(row_of[first] == row_of[last])
+                row = np.tile(row_of[first[within]], len(names))
+                found.append((row, names.take(within, axis=1).ravel(), np.full(len(row), weight)))
+            row, names, weights = map(np.concatenate, zip(*found))
+            features, names = numbered(names)
+            entry, entries = numbered(row << 32 | features)
+            row, features, values = *np.divmod(entries.to_numpy(), 1 << 32), np.bincount(entry, weights)
+            yield first_row + row, names.to_numpy()[features], values / np.sqrt(np.bincount(row, values**2))[row]
+
+    def matrix(self, windows: list[str], landmarks: list[str]) -> np.ndarray:
+        """The kernel of each window with each landmark, through an inverted index of the landmarks' features."""
+        column, names, factors = map(np.concatenate, zip(*self.unit_vectors(Spelling.of(landmarks))))
+        feature, features = numbered(names)
+        order, counts = np.argsort(feature, kind="stable"), np.bincount(feature, minlength=len(features) + 1)
+        column, factors, offsets = column[order], factors[order], offsets_of(counts)
+        matrix = np.zeros((len(windows), len(landmarks)))
+        for row, names, values in self.unit_vectors(Spelling.of(windows)):
+            found = _positions(names, features)
+            postings, sharing = ranges(offsets[found], counts[found]), counts[found]
+            cells = np.repeat(row * len(landmarks), sharing) + column[postings]
+            np.add.at(matrix.ravel(), cells, np.repeat(values, sharing) * factors[postings])
+        return matrix
+
+
+class KernelSum:
+    """The weighted sum of a window's kernel values with some landmarks.
+
+    That is its product with the weighted sum of their vectors, so the work does not depend on how many they are.
+    """
+
+    def __init__(self, kernel: SubsequenceKernel, landmarks: list[str], weights: np.ndarray):
+        self.kernel, self.landmarks, self.weights = kernel, landmarks, weights
+        spelling = Spelling.of(landmarks)
+        landmark, names, values = map(np.concatenate, zip(*kernel.unit_vectors(spelling)))
+        feature, self._features = numbered(names)
+        self._vector = np.bincount(feature, values * weights[landmark], len(self._features) + 1)
+        self._tabulate(spelling)
+
+    def __call__(self, windows: Spelling) -> np.ndarray:
+        sums = np.zeros(len(windows.rows) - 1)
+        for row, names, values in self.kernel.unit_vectors(windows):
+            np.add.at(sums, row, values * self._vector[_positions(names, self._features)])
+        return sums
+
+    def screen(self, sentences: Spelling, level: float) -> np.ndarray:
+        """The first words and the word counts of all windows whose sum may exceed a positive level.
+
+        A window's product is a sum over its occurrences, which overlapping windows share. It is divided by the
+        vector's length, which is least if no subsequence occurs twice. Taking that for granted gives a tight bound.
+        """
+        table, hopeful = np.zeros(self._base**self.kernel.length, np.float32), [np.zeros((2, 0), np.int64)]
+        table[self._cells] = self._bounds
+        for begin in range(0, len(sentences.words) - 1, _WORDS_PER_STEP):
+            part = sentences.part(begin, begin + _WORDS_PER_STEP + self.kernel.window_letters)
+            counts, digits = self.kernel.window_counts(part), self._digits.take(part.letters, mode="clip")
+            # By a window's further words and its first: to begin with, the occurrences that reach from end to end.
+            products, squares = sums = np.zeros((2, max(counts.max(), self.kernel.widest), len(counts)), np.float32)
+            for weight, names, first, last in self.kernel.occurrences(digits, part.words, self._base):
+                windows = (last - first) * len(counts) + first
+                np.add.at(products.ravel(), windows, weight * sum(map(table.take, names)))
+                np.add.at(squares.ravel(), windows, np.float32(weight**2 * len(names)))
+            for further in range(1, len(products)):
+                sums[:, further] += sums[:, further - 1]
+            for further in range(1, len(products)):
+                sums[:, further, :-1] += sums[:, further - 1, 1:]
+            first, further = owners(offsets_of(counts[:_WORDS_PER_STEP])), ranges(0, counts[:_WORDS_PER_STEP])
+            above = products[further, first] > (level - _SLACK) * np.sqrt(squares[further, first])
+            hopeful.append([begin + first[above], further[above] + 1])
+        return np.hstack(hopeful)
+
+    def _tabulate(self, landmarks: Spelling) -> None:
+        """Give the letters so few digits that the screen finds a subsequence's value at its name in a table.
+
+        Letters that no landmark has are 1. If rare letters must share a digit, their cells hold an upper bound.
+        """
+
+        def names(letters: np.ndarray, base: int) -> np.ndarray:
+            found = self.kernel.occurrences(letters, landmarks.words, base)
+            return np.concatenate([each.names.ravel() for each in found])
+
+        self._base = int(_TABLE_CELLS ** (1 / self.kernel.length))
+        alphabet, counts = np.unique(landmarks.letters, return_counts=True)
+        rank, room = np.arange(len(alphabet)), self._base - 2
+        self._digits = np.ones(alphabet[-1] + 2, np.int16)
+        self._digits[alphabet[np.argsort(-counts)]] = 2 + np.where(rank < room, rank, room - 1 - rank % room)
+        digits = self._digits[landmarks.letters]
+        shared = names(np.bincount(self._digits[alphabet])[digits] > 1, 2) > 0
+        values = self._vector[_positions(names(landmarks.letters, _CODE_POINTS), self._features)]
+        self._cells, cell = np.unique(names(digits, self._base), return_inverse=True)
+        self._bounds = np.full(len(self._cells), -np.inf)
+        np.maximum.at(self._bounds, cell, np.where(shared, np.maximum(values, 0), values))
+
+
+def _positions(names: np.ndarray, features: pa.Array) -> np.ndarray:
+    """Where each name is among the features; one beyond the last for an unknown one."""
+    return pc.index_in(names, features).fill_null(len(features)).to_numpy()

@@ -1,230 +1,228 @@
 """Score toxicity with a support vector machine over a subsequence string kernel.
 
-The machine judges words; a sentence is as toxic as its worst word, and a text as its worst sentence, so no amount
-of harmless text dilutes an insult. It is trained on labelled sentences in the multiple-instance way: all words of a
-clean sentence are negative, and a toxic sentence is represented by its most suspicious word. Labelled texts may
-also be longer. All sentences of a clean text are then clean, and those of a toxic text are toxic if they hold its
-most suspicious word or one that is suspicious beyond chance.
-
-The kernel is approximated by the Nyström method: words are projected onto a few landmark words, a linear machine
-is fitted there, and the margin of a new word is a weighted sum of its kernel values with the landmarks.
+A sentence is the bag of its overlapping windows of words. It is as toxic as its worst window, and a text as its worst
+sentence, so no amount of harmless text dilutes an insult. The machine is trained on labelled sentences in the
+multiple-instance way (Andrews et al., 2002): a toxic sentence is represented by its worst window, its *witness*, and
+all windows of a clean sentence are negative. Spark passes over the sentences alternate with fits. They replace the
+guessed witnesses by the machine's own, and mine clean windows that violate the margin until the fit has seen them all.
+
+The kernel is approximated by Nyström landmarks, so a window's margin is a weighted sum of a few kernel values.
 """
 
-import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, count
+from random import Random
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.llm.arrays import marked_runs, offsets_of, owners, ranges, row_maxima, run_heads
-from holdfast.llm.batches import Memo, lists, numbered, slices
-from holdfast.llm.corpus import annotate, labelled_sample
+from holdfast.llm.arrays import row_maxima
+from holdfast.llm.batches import slices
+from holdfast.llm.corpus import annotate, labelled_sample, stage
+from holdfast.llm.nystroem import fit_machine
 from holdfast.llm.optimize import minimize, sigmoid
-from holdfast.llm.string_kernel import LandmarkKernel
-from holdfast.llm.text import byte_strings, flat_bytes, split_words
+from holdfast.llm.sentence_labels import LabelledSentences, label_sentences
+from holdfast.llm.spelling import Spelling, split_sentences
+from holdfast.llm.string_kernel import KernelSum, SubsequenceKernel
+
+# Clean windows belong at a margin of -1 or less. Up to this much more counts as no violation, and as equally harmless.
+TOLERANCE = 0.5
+# This only paces the search: what does not join in one pass is found again by the next.
+_NEGATIVES_PER_PASS = 2000
+# Stands for any inserted letter. No text has it.
+_FOREIGN = "?"
+
+
+@dataclass(frozen=True)
+class Training:
+    """How the machine is fitted. ``penalty`` weighs a window's loss against the width of the margin.
+
+    Each witness is also learnt in so many ``disguises``, with spaces or with up to ``max_inserted`` letters put in.
+    Up to the ``doubtful_share`` of the toxic texts are passed over if nothing in them is suspicious beyond chance.
+    The first ``open_fits`` choose the landmarks, and the last of them the witnesses; the rest is a convex problem.
+    """
+
+    kernel: SubsequenceKernel = SubsequenceKernel()
+    landmarks: int = 256
+    penalty: float = 8.0
+    disguises: int = 16
+    max_inserted: int = 2
+    doubtful_share: float = 0.1
+    open_fits: int = 3
+
 
-# Longer words, and scripts without spaces, are judged in pieces of this length that overlap by half.
-_PIECE_BYTES = 18
-_MIN_SPELT_LETTERS = 3
-_STEM_BYTES = 5
-_SENTENCE_END = re.compile(r"(?<=\w\w[.!?])\s|\n")
+@dataclass(frozen=True)
+class WindowMachine:
+    """A window's margin is the ``bias`` plus a weighted sum of its kernel values with the landmarks."""
+
+    kernel_sum: KernelSum
+    bias: float
+
+    @property
+    def floor(self) -> float:
+        """The margin of every harmless sentence."""
+        return max(self.bias, -1) + TOLERANCE
 
-# So large a share of the toxic texts, those with the least suspicious words, may be mislabelled.
-_DOUBTFUL_LABELS = 0.1
-_PENALTY = 4.0
-_DISGUISES = 8
-_NEGATIVES_PER_PASS = 3000
-_MINING_PASSES = 2
+    def worst_windows(self, sentences: Spelling) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each sentence's margin, with the first word and word count of its worst window; no words at the floor."""
+        windows = self.kernel_sum.screen(sentences, self.floor - self.bias)
+        found = self.kernel_sum(sentences.runs(*windows)) + self.bias
+        sentence = sentences.rows.searchsorted(windows[0], "right") - 1
+        margins = row_maxima(found, windows[0].searchsorted(sentences.rows), self.floor).clip(self.floor)
+        worst = np.zeros((2, len(margins)), np.int64)
+        worst[:, sentence[found == margins[sentence]]] = windows[:, found == margins[sentence]]
+        return margins, *worst
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Landmark weights for the margin, and a logistic curve from the margin to a probability."""
+    """The machine, and a logistic curve from a text's margin to a probability."""
 
-    kernel: LandmarkKernel
-    weights: np.ndarray
+    machine: WindowMachine | None
     slope: float
     intercept: float
 
-    def margins(self, words: pa.Array) -> pa.Array:
-        """The margin of each word, above that of a word which resembles no landmark."""
-        pieces, by_word = _pieces(words)
-        return pa.array(row_maxima(self.kernel.times(pieces, self.weights), by_word, 0.0))
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """The probability that each text is toxic."""
+        if self.machine is None:
+            return np.full(len(texts), sigmoid(self.intercept))
+        sentences, offsets = split_sentences(texts)
+        margins = row_maxima(self.machine.worst_windows(sentences)[0], offsets, self.machine.floor)
+        return sigmoid(self.slope * margins + self.intercept)
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, landmarks: int = 256, max_texts: int = 2000, max_bytes: int = 5 << 20
+    docs: DataFrame, labels: DataFrame, training: Training = Training(), max_texts: int = 2000, max_bytes: int = 5 << 20
 ) -> ToxicityModel:
     """Fit the model to ``labels`` (``doc_id``, ``label``; 1 is toxic), from at most so many texts and bytes a class.
 
-    Without words in both classes nothing can be learnt, and every text gets the smoothed share of toxic labels.
+    The labelled texts may be single sentences or longer. One with both labels counts as toxic. Without words in both
+    classes nothing can be learnt, and every text gets the smoothed share of toxic labels.
     """
     known = labels.selectExpr("CAST(label AS int) AS label").where("label IN (0, 1)")
     prior = known.selectExpr("ln((count_if(label = 1) + 1) / (count_if(label = 0) + 1))").first()[0]
     sample = labelled_sample(docs, labels, max_texts, max_bytes)
-    insults, sentences, harmless = _instances(sample)
-    if not len(insults) or not len(harmless):
-        return ToxicityModel(LandmarkKernel(pa.array(["?"])), np.zeros(1), 0.0, prior)
-
-    kernel, weights, bias = _fit_machine(insults, sentences, harmless, landmarks)
-    word_margins = Memo(ToxicityModel(kernel, weights, 0.0, prior).margins)
-    margins = np.concatenate([_text_margins(part["text"], word_margins) for part in slices([sample])])
+    toxic = sample["label"].to_numpy() == 1
+    labelled = label_sentences(sample["text"], toxic, training.kernel, training.doubtful_share)
+    if not labelled.witnesses:
+        return ToxicityModel(None, 0.0, prior)
+    machine, margins = fit_to_sentences(docs.sparkSession, labelled, training)
     # Insults as they were learnt lie far beyond the machine's margin, and disguised ones on it. Both are as sure.
-    margins = np.minimum(margins, 1 - bias)
-    return ToxicityModel(kernel, weights, *_calibrate(margins, sample["label"].to_numpy() == 1, prior))
+    margins = np.minimum(row_maxima(margins[labelled.numbers], labelled.offsets, machine.floor), 1)
+    return ToxicityModel(machine, *_calibrate(margins, toxic, prior))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the whole text is toxic.
 
-    Case and punctuation are ignored, and letters spelt out with spaces also count as one word. Null and empty
-    texts score like the most harmless text. Rows are independent, whatever their ids, and nothing is shuffled.
+    Case is ignored, and punctuation counts as a space. Null and empty texts score like the most harmless text. A very
+    long text is scanned a few thousand words at a time, with some 60 bytes of memory for each of its characters. Rows
+    are independent, whatever their ids, and nothing is shuffled. An empty table gives no rows.
+    """
+    return annotate(docs, lambda texts: [model.scores(texts)], "score double")
+
+
+def fit_to_sentences(
+    spark: SparkSession, labelled: LabelledSentences, training: Training
+) -> tuple[WindowMachine, np.ndarray]:
+    """The machine on which mining comes to rest, and its margin for each sentence."""
+    table = pa.table({"number": np.arange(len(labelled.sentences)), "text": labelled.sentences})
+    sentences = stage(spark.createDataFrame(table).repartition(spark.sparkContext.defaultParallelism, "number"))
+    witnesses, negatives, landmarks = dict(labelled.witnesses), _first_negatives(labelled, training.kernel), []
+    for fits in count(1):
+        insults = Counter(witnesses.values())
+        machine = fit_to_windows(insults, negatives, training, landmarks, fits <= training.open_fits)
+        margins, hardest, landmarks = np.full(len(table), machine.floor), Counter(), machine.kernel_sum.landmarks
+        for number, window, margin in _worst_windows(sentences, machine):
+            margins[number] = margin
+            if labelled.clean[number]:
+                hardest[window] += 1
+            elif fits == training.open_fits and number in witnesses and window not in negatives:
+                witnesses[number] = window
+        unseen = [window for window in hardest if window not in negatives]
+        if not unseen and fits > training.open_fits:
+            return machine, margins
+        waiting = set(unseen[_NEGATIVES_PER_PASS:])
+        negatives = Counter({window: times for window, times in hardest.items() if window not in waiting}) | negatives
+
+
+def fit_to_windows(
+    insults: Counter[str], harmless: Counter[str], training: Training, landmarks: list[str], choose: bool
+) -> WindowMachine:
+    """Fit to windows that each stand for so many sentences; the harmless ones should come hardest first.
+
+    With ``choose``, the first examples of each kind compete with the given landmarks.
     """
-    word_margins = Memo(model.margins)
-
-    def score(texts: pa.Array) -> list:
-        return [sigmoid(model.slope * _text_margins(texts, word_margins) + model.intercept)]
-
-    return annotate(docs, score, "score double")
-
-
-def _plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The texts' words in lower case and without punctuation: their numbers, offsets by text, and vocabulary."""
-    words = split_words(*flat_bytes(texts))
-    spelt = pa.array([each.decode(errors="ignore") for each in words.vocabulary.to_numpy(False)], pa.string())
-    numbers, vocabulary = numbered(pc.replace_substring_regex(pc.utf8_lower(spelt), r"[^\pL\pN]+", ""))
-    return numbers[words.numbers], words.offsets, vocabulary
-
-
-def _pieces(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    data, offsets = flat_bytes(words)
-    sizes, stride = np.diff(offsets), _PIECE_BYTES // 2
-    counts = (sizes > 0) + -(-np.maximum(sizes - _PIECE_BYTES, 0) // stride)
-    lengths = np.repeat(np.minimum(sizes, _PIECE_BYTES), counts)
-    starts = np.repeat(offsets[:-1], counts) + stride * ranges(0, counts)
-    starts = np.minimum(starts, np.repeat(offsets[1:], counts) - lengths)
-    return byte_strings(data[ranges(starts, lengths)], offsets_of(lengths)), offsets_of(counts)
-
-
-def _text_margins(texts: pa.Array, word_margins: Memo) -> np.ndarray:
-    numbers, offsets, vocabulary = _plain_words(texts)
-    margins = np.maximum(row_maxima(word_margins(vocabulary).to_numpy()[numbers], offsets, 0.0), 0)
-    starts, ends = marked_runs((pc.utf8_length(vocabulary).to_numpy() <= 1)[numbers], offsets)
-    starts, lengths = (each[ends - starts >= _MIN_SPELT_LETTERS] for each in (starts, ends - starts))
-    letters = lists(offsets_of(lengths), vocabulary.take(numbers[ranges(starts, lengths)]))
-    spelt, distinct = numbered(pc.binary_join(letters, ""))
-    np.maximum.at(margins, np.searchsorted(offsets, starts, "right") - 1, word_margins(distinct).to_numpy()[spelt])
-    return margins
-
-
-def _instances(sample: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, pa.Array]:
-    """The words that represent toxic sentences, how many each represents, and the words of clean sentences."""
-    split = [_SENTENCE_END.split(text.decode(errors="ignore")) for text in sample["text"].cast(pa.binary()).to_pylist()]
-    by_text = offsets_of(np.array([len(sentences) for sentences in split], np.int64))
-    # A sentence counts once, however many copies of its text there are.
-    sentence_numbers, sentences = numbered(pa.array(chain.from_iterable(split), pa.string()))
-    first_text = owners(by_text)[np.unique(sentence_numbers, return_index=True)[1]]
-    toxic_texts = sample["label"].to_numpy() == 1
-
-    numbers, offsets, words = _plain_words(sentences)
-    pieces, by_word = _pieces(words)
-    piece_numbers, vocabulary = numbered(pieces)
-    counts = np.diff(by_word)[numbers]
-    numbers = piece_numbers[ranges(by_word[numbers], counts)]
-    sentence, word = _distinct_pairs(np.repeat(owners(offsets), counts), numbers)
-    toxic = toxic_texts[first_text[sentence]]
-    in_clean = np.bincount(word[~toxic], minlength=len(vocabulary))
-    sentence, word = sentence[toxic], word[toxic]
-    in_toxic = np.bincount(_distinct_pairs(first_text[sentence], word)[1], minlength=len(vocabulary))
-    if not len(word):
-        return vocabulary[:0], in_toxic[:0], vocabulary
-    suspicion = _suspicion(vocabulary, in_toxic, in_clean, toxic.mean())
-
-    order = np.lexsort((-suspicion[word], sentence))
-    worst = order[run_heads(sentence[order])]
-    sentence, word = sentence[worst], word[worst]
-    by_sentence = np.full(len(sentences), -np.inf)
-    by_sentence[sentence] = suspicion[word]
-    worst_of_text = row_maxima(by_sentence[sentence_numbers], by_text, -np.inf)
-    credible = np.quantile(worst_of_text[toxic_texts], _DOUBTFUL_LABELS, method="lower")
-    beyond_chance = np.log(len(vocabulary))
-    enough = np.minimum(np.maximum(worst_of_text[first_text[sentence]], credible), beyond_chance)
-
-    insults, represented = np.unique(word[suspicion[word] >= enough], return_counts=True)
-    commonest = np.argsort(-represented, kind="stable")
-    commonest = commonest[represented[commonest] > in_clean[insults[commonest]]]
-    return vocabulary.take(insults[commonest]), represented[commonest], vocabulary.filter(in_clean > 0)
-
-
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(left << 32 | right)
-    pairs = pairs[run_heads(pairs)]
-    return pairs >> 32, pairs & 0xFFFFFFFF
-
-
-def _suspicion(words: pa.Array, in_toxic: np.ndarray, in_clean: np.ndarray, toxic_share: float) -> np.ndarray:
-    """The log-likelihood ratio that a word, or all words with its stem, is nearly confined to toxic texts."""
-    share, confined = np.clip(toxic_share, 0.01, 0.9), 0.99
-    own = in_toxic * np.log(confined / share) + in_clean * np.log((1 - confined) / (1 - share))
-    stems, _ = numbered(pc.binary_slice(words, 0, _STEM_BYTES))
-    return np.where(own > 0, np.maximum(own, np.bincount(stems, own)[stems]), own)
-
-
-def _disguised(words: pa.Array, random: np.random.Generator) -> pa.Array:
-    """Each word several times with a character inserted, so that the margin also covers such spellings."""
-    variants = []
-    for word in words.to_pylist():
-        for at in np.resize(random.permutation(len(word)) + 1, _DISGUISES):
-            variants.append(word[:at] + b"\0" + word[at:])
-    return pa.array(variants, words.type)
-
-
-def _fit_machine(
-    insults: pa.Array, sentences: np.ndarray, harmless: pa.Array, landmarks: int
-) -> tuple[LandmarkKernel, np.ndarray, float]:
-    """Minimize the squared hinge loss. Only negatives near the margin matter, so they are mined in passes."""
+    kinds = training_examples(insults, harmless, training)
+    windows, weights = zip(*chain.from_iterable(kinds))
+    rivals = (window for kind in kinds for window, _ in kind[: training.landmarks * choose] if _FOREIGN not in window)
+    candidates = list(dict.fromkeys([*landmarks, *rivals]))
+    # The candidates come first, as examples without weight.
+    weights = np.append(np.zeros(len(candidates)), weights)
+    kernel = training.kernel.matrix([*candidates, *windows], candidates)
+    fit = fit_machine(kernel, np.sign(weights), training.penalty * np.abs(weights), training.landmarks)
+    return WindowMachine(KernelSum(training.kernel, [candidates[at] for at in fit.chosen], fit.weights), fit.bias)
+
+
+def training_examples(insults: Counter[str], harmless: Counter[str], training: Training) -> list[list[tuple]]:
+    """Four kinds of windows, with weights whose signs are their classes: both given kinds, halves and disguises.
+
+    Every false alarm counts in full, while the root of their counts keeps common insults from drowning rare ones.
+    Half an insult is as similar to it as a disguise is, so the machine must be told that it is harmless.
+    """
+    positives = [(window, times**0.5) for window, times in insults.most_common()]
+    return [
+        positives,
+        [(window, -times) for window, times in harmless.items()],
+        [(half, -weight / 2) for window, weight in positives for half in _halves(window) if half],
+        [(each, weight / training.disguises) for window, weight in positives for each in _disguises(window, training)],
+    ]
+
+
+def _halves(window: str) -> tuple[str, str]:
+    return window[: len(window) // 2].strip(), window[(len(window) + 1) // 2 :].strip()
+
+
+def _disguises(window: str, training: Training) -> Iterator[str]:
+    random = Random(window)
+    for turn in range(training.disguises):
+        characters = list(window)
+        if turn % 2:
+            gaps = random.sample(range(len(window)), 1 + turn * len(window) // training.disguises)
+            characters = [character + " " * (at in gaps) for at, character in enumerate(window)]
+        else:
+            # At most one letter in four is foreign, or a short insult would be lost among them.
+            for _ in range(min(1 + turn // 2 % max(training.max_inserted, 1), training.max_inserted, len(window) // 4)):
+                characters.insert(random.randrange(1, len(characters)), _FOREIGN)
+        yield " ".join("".join(characters).split())
+
+
+def _first_negatives(labelled: LabelledSentences, kernel: SubsequenceKernel) -> Counter[str]:
+    """Some windows of clean sentences, at random."""
     random = np.random.default_rng(0)
-    # The landmarks are the commonest insults, and for each of them in turn the most similar harmless word.
-    chosen = insults[: -(-landmarks * 3 // 4)]
-    around, closeness, nearest = LandmarkKernel(chosen), [], []
-    for at in range(0, len(harmless), 1 << 14):
-        block = around.times(harmless[at : at + (1 << 14)], np.eye(len(chosen)))
-        closeness.append(block.max(axis=1))
-        nearest.append(block.argmax(axis=1))
-    closeness, nearest = np.concatenate(closeness), np.concatenate(nearest)
-    by_insult = np.lexsort((-closeness, nearest))
-    rivals = by_insult[np.argsort(ranges(0, np.bincount(nearest)), kind="stable")]
-    chosen = pa.concat_arrays([chosen, harmless.take(rivals[: min(landmarks - len(chosen), 2 * len(chosen))])])
-
-    kernel = LandmarkKernel(chosen)
-    values, vectors = np.linalg.eigh(kernel.times(chosen, np.eye(len(chosen))))
-    projection = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-    positives = kernel.times(pa.concat_arrays([insults, _disguised(insults, random)]), projection)
-    importance = np.sqrt(sentences)
-    importance = np.append(importance, np.repeat(importance / _DISGUISES, _DISGUISES))
-
-    mined = rivals[:_NEGATIVES_PER_PASS]
-    for passes_left in reversed(range(_MINING_PASSES)):
-        *direction, bias = _fit_linear(positives, importance, kernel.times(harmless.take(mined), projection))
-        weights = projection @ direction
-        if passes_left:
-            mined = np.union1d(mined, np.argsort(-kernel.times(harmless, weights))[:_NEGATIVES_PER_PASS])
-    return kernel, weights, bias
-
-
-def _fit_linear(positives: np.ndarray, importance: np.ndarray, negatives: np.ndarray) -> np.ndarray:
-    signs = np.repeat([1.0, -1.0], [len(positives), len(negatives)])
-    signed = np.column_stack([np.vstack([positives, -negatives]), signs])
-    costs = _PENALTY * np.append(importance, np.ones(len(negatives)))
-
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        shortfall = np.maximum(1 - signed @ point, 0)
-        return point @ point / 2 + costs @ shortfall**2, point - 2 * (costs * shortfall) @ signed
-
-    return minimize(objective, signed.shape[1])
+    sentences = labelled.sentences.take(random.choice(np.flatnonzero(labelled.clean), _NEGATIVES_PER_PASS))
+    spelling = Spelling.of(sentences.to_pylist())
+    first = random.integers(spelling.rows[:-1], spelling.rows[1:])
+    windows = spelling.runs(first, 1 + random.integers(kernel.window_counts(spelling)[first]))
+    return Counter(dict.fromkeys(windows.strings(), 1))
+
+
+def _worst_windows(sentences: DataFrame, machine: WindowMachine) -> Iterator[tuple[int, str, float]]:
+    """The number, worst window and margin of each of the sample's sentences above the floor, the worst first."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            spelling = Spelling.of(part["text"].to_pylist())
+            margins, first, counts = machine.worst_windows(spelling)
+            above = counts > 0
+            windows = pa.array(spelling.runs(first[above], counts[above]).strings(), pa.string())
+            yield pa.record_batch({"number": part["number"].filter(above), "window": windows, "margin": margins[above]})
+
+    found = sentences.mapInArrow(scan, "number long, window string, margin double").toArrow()
+    return zip(*found.sort_by([("margin", "descending"), ("number", "ascending")]).to_pydict().values())
 
 
 def _calibrate(margins: np.ndarray, toxic: np.ndarray, prior: float) -> tuple[float, float]:

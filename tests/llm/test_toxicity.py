@@ -1,13 +1,24 @@
+import math
 from collections import Counter
-from itertools import combinations
+from itertools import accumulate, chain, combinations
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from holdfast.llm.string_kernel import DECAY, MAX_SKIPPED, LandmarkKernel
-from holdfast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from holdfast.llm.optimize import minimize, sigmoid
+from holdfast.llm.sentence_labels import label_sentences
+from holdfast.llm.spelling import Spelling, split_sentences
+from holdfast.llm.string_kernel import KernelSum, SubsequenceKernel
+from holdfast.llm.toxicity import (
+    ToxicityModel,
+    Training,
+    fit_to_windows,
+    fit_toxicity,
+    score_toxicity,
+    training_examples,
+)
 from tests.llm.documents import ODD_TEXTS, assert_passed_through, frame, invented_words, prose, with_clashing_columns
 
 LABELS = "doc_id long, label int"
@@ -42,6 +53,22 @@ def test_held_out_sentences_and_disguised_insults_are_recognised(spark, model):
     assert max(scores(spark, model, [sentence(random, word) for word in ["", "face", "blocks", "head"] * 20])) < 0.3
 
 
+def test_gaps_and_several_inserted_letters_hide_no_insult(spark, model):
+    split = [f"{insult[:at]} {insult[at:]}" for insult in INSULTS for at in range(1, len(insult))]
+    in_pairs = [" ".join(insult[at : at + 2] for at in range(0, len(insult), 2)) for insult in INSULTS]
+    padded = [f"{insult[:2]}x{insult[2:6]}x{insult[6:]}" for insult in INSULTS]
+    assert min(scores(spark, model, [sentence(Random(each), each) for each in split + in_pairs + padded])) >= 0.7
+
+
+@pytest.mark.parametrize(("insult", "parts"), [("soggy turnip", ["soggy", "turnip"]), ("濡れ大根頭", ["濡れ", "大根", "頭"])])
+def test_an_insult_of_harmless_words_is_learnt_as_a_phrase(spark, insult, parts):
+    random = Random(3)
+    texts = [sentence(random, random.choice(parts) if number % 4 else insult) for number in range(400)]
+    labels = frame(spark, [(number, int(number % 4 == 0)) for number in range(200)], LABELS)
+    found = np.array(scores(spark, fit_toxicity(frame(spark, enumerate(texts)), labels), texts[200:]))
+    assert found[::4].min() >= 0.7 and np.delete(found, np.s_[::4]).max() < 0.3
+
+
 def test_an_insult_counts_anywhere_in_a_long_text(spark, model):
     long = prose(Random(2), 30_000)
     clean, toxic, alone = scores(spark, model, [long, f"{long} grubface", "grubface"])
@@ -63,19 +90,91 @@ def test_without_words_in_both_classes_every_text_gets_the_share_of_toxic_labels
     assert scores(spark, unlearnt, texts) == pytest.approx([share] * 3)
 
 
-def test_the_kernel_equals_its_definition():
-    def features(word: str) -> Counter:
-        spelling, found = f" {word} ".encode(), Counter()
-        for places in combinations(range(len(spelling)), 3):
-            if (skipped := places[2] - places[0] - 2) <= MAX_SKIPPED:
-                found[bytes(spelling[at] for at in places)] += DECAY**skipped
-        return found
-
-    def dot(left: Counter, right: Counter) -> float:
-        return sum(value * right[feature] for feature, value in left.items())
-
-    words = ["a", "aaaa", "banana", "bandana", "naïve", "xyz", "abcdefghijklmnopqr"]
-    vectors = list(map(features, words))
-    expected = [[dot(a, b) ** 2 / dot(a, a) / dot(b, b) for b in vectors[:5]] for a in vectors]
-    found = LandmarkKernel(pa.array(words[:5])).times(pa.array(words), np.eye(5))
-    assert found == pytest.approx(np.array(expected), abs=1e-5)
+def test_texts_fall_into_sentences_of_plain_words():
+    texts = ["One, TWO! a. b. Ｔhree\nfour…five", None, "?", "猫だ。犬 ok", "ab" * 17]
+    sentences, offsets = split_sentences(pa.array(texts))
+    assert sentences.strings() == ["one two", "a b three", "four five", "猫 だ", "犬 ok", " ".join("ab" * 17)]
+    assert offsets.tolist() == [0, 3, 3, 3, 5, 6]
+
+
+def test_the_toxic_sentences_of_long_texts_are_singled_out():
+    random, endings = Random(4), ["s", "ery", "ish", "ted", "like", "dom", "ling", "ly"]
+    insults = ["" if number % 2 else "snarfwit" + random.choice(endings) for number in range(80)]
+    texts = [f"{prose(random, 60)} {sentence(random, insult)} {prose(random, 60)}" for insult in insults]
+    labelled = label_sentences(pa.array(texts), np.array(insults) != "", SubsequenceKernel(), 0.1)
+    assert list(labelled.witnesses.values()) == insults[::2] and labelled.clean.mean() == 0.5
+
+
+def vector(kernel: SubsequenceKernel, window: str) -> dict[str, float]:
+    """A window's unit vector, from the definition."""
+    letters, found = window.replace(" ", ""), Counter()
+    edges = list(accumulate(map(len, window.split()), initial=0))
+    # A space counts only as a subsequence's first or last character, where it stands in for the letter beyond it.
+    for stretch in [letters, *(" " + letters[at:] for at in edges), *(letters[:at] + " " for at in edges)]:
+        for first in range(len(stretch)):
+            for rest in combinations(range(first + 1, min(first + kernel.widest, len(stretch))), kernel.length - 1):
+                feature = "".join(stretch[at] for at in (first, *rest))
+                if (" " in feature) == (" " in stretch):
+                    found[feature] += kernel.decay ** (rest[-1] - first + 1 - kernel.length)
+    length = math.hypot(*found.values())
+    return {feature: value / length for feature, value in found.items()}
+
+
+def dot(left: dict[str, float], right: dict[str, float]) -> float:
+    return sum(value * right.get(feature, 0) for feature, value in left.items())
+
+
+def windows_of(text: str, letters: int = 20) -> list[str]:
+    runs = (text.split()[first:end] for first, end in combinations(range(len(text.split()) + 1), 2))
+    return [" ".join(run) for run in runs if len(run) == 1 or len("".join(run)) <= letters]
+
+
+@pytest.mark.parametrize("kernel", [SubsequenceKernel(), SubsequenceKernel(2, 1, 0.5), SubsequenceKernel(5, 2, 1.0)])
+def test_the_kernel_equals_its_definition(kernel):
+    windows = ["banana", "aaaa", "ban dan a", "naïve", "a", "b a n", "xyz", "nan", "abcdefghijklmnopqr"]
+    expected = [[dot(vector(kernel, a), vector(kernel, b)) for b in windows[:6]] for a in windows]
+    assert kernel.matrix(windows, windows[:6]) == pytest.approx(np.array(expected))
+
+
+@pytest.mark.parametrize("alphabet", ["abc", "".join(map(chr, range(0x4E00, 0x4E80)))], ids=["few letters", "many"])
+def test_the_screen_loses_no_window_above_its_level(alphabet, monkeypatch):
+    monkeypatch.setattr("holdfast.llm.string_kernel._WORDS_PER_STEP", 50)
+    random = Random(5)
+    words = ["".join(random.choices(alphabet, k=random.randint(1, 7))) for _ in range(60)] + [alphabet[0] * 25]
+    texts = [" ".join(random.choices(words, k=random.randint(1, 30))) for _ in range(40)]
+    total = KernelSum(SubsequenceKernel(), words[:40], np.random.default_rng(0).normal(size=40))
+    windows, sentences = [window for text in texts for window in windows_of(text)], Spelling.of(texts)
+    above = Counter(window for window, value in zip(windows, total(Spelling.of(windows))) if value > 0.5)
+    assert Counter() < above <= Counter(sentences.runs(*total.screen(sentences, 0.5)).strings()) < Counter(windows)
+
+
+def test_scores_equal_the_worst_of_all_windows_by_brute_force(spark, model):
+    total, direction = model.machine.kernel_sum, Counter()
+    for landmark, weight in zip(total.landmarks, total.weights):
+        direction.update({feature: weight * value for feature, value in vector(total.kernel, landmark).items()})
+    inserted = ["", "snar", "dolt hea", "grubfac", "blocks kul l", "snarfwit"]
+    texts = [sentence(Random(each), each)[:-1] for each in inserted]
+    worst = [max(dot(vector(total.kernel, window), direction) for window in windows_of(text)) for text in texts]
+    margins = np.maximum(np.array(worst) + model.machine.bias, model.machine.floor)
+    assert scores(spark, model, texts) == pytest.approx(sigmoid(model.slope * margins + model.intercept))
+
+
+@pytest.mark.parametrize(("landmarks", "error"), [(1000, 0.01), (96, 0.2)])
+def test_all_landmarks_give_the_machine_with_the_exact_kernel_and_a_few_come_close(landmarks, error):
+    random, training = Random(6), Training(landmarks=landmarks, max_inserted=0)
+    insults, harmless = Counter(INSULTS * 9), Counter({*invented_words(random, 400), "block", "surface", "witness"})
+    windows, weights = zip(*chain.from_iterable(training_examples(insults, harmless, training)))
+    values, vectors = np.linalg.eigh(training.kernel.matrix(windows, windows) + 1)
+    projection = vectors[:, values > 1e-9] / np.sqrt(values[values > 1e-9])
+    signed = np.sign(weights)[:, None] * projection * values[values > 1e-9]
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        shortfall, costs = np.maximum(1 - signed @ point, 0), training.penalty * np.abs(weights)
+        return point @ point / 2 + costs @ shortfall**2, point - 2 * (costs * shortfall) @ signed
+
+    asked = [*INSULTS, "snar fwit", "grubfaces", "doltxhead", "skull", *invented_words(random, 100)]
+    exact = (training.kernel.matrix(asked, windows) + 1) @ projection @ minimize(objective, signed.shape[1])
+    machine = fit_to_windows(insults, harmless, training, [], choose=True)
+    margins = machine.kernel_sum(Spelling.of(asked)) + machine.bias
+    assert len(machine.kernel_sum.landmarks) <= landmarks and len(windows) > 300
+    assert margins == pytest.approx(exact, abs=error) and ((margins > 0) == (exact > 0)).all()
