@@ -95,8 +95,7 @@ def with_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates of every document, and whether it is the one that stays."""
-    classed = near_duplicate_classes(_texts(spark, data_dir))
-    return classed.select("doc_id", "class_id", F.col("class_id").eqNullSafe(F.col("doc_id")).alias("kept"))
+    return near_duplicate_classes(_texts(spark, data_dir)).drop("text")
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,18 @@
 """Group near duplicates by the weighted Jaccard similarity of their word shingles.
 
-A text is the bag of its lower-cased shingles, each weighted by how often it occurs.
+A text is the bag of its shingles, each weighted by how often it occurs. Case and the punctuation around words are
+ignored, since an edit often moves a full stop or a comma too.
 
 1. Equal bags are collapsed to one representative.
 2. Representatives whose DartMinHash signatures agree in a whole band share a bucket.
 3. A bucket is dealt into tiles of bounded size. A task computes the exact similarities in its tile and emits only
    a spanning set of the links. The bucket's first member is in all its tiles, which ties a large group together.
-4. If a large bucket is still not one class, its stragglers are compared with all its tiles, so no link is lost.
-   Members that share too few shingles with other classes are ruled out first. This step alone can grow faster
-   than the input: when very many texts just miss each other and have nothing of their own.
+4. If a large bucket is still not one class, its stragglers visit the tiles that may hold a match, so no link is lost.
+   An exact prefix filter finds those: two similar texts share one of the rarest shingles of both (Xiao et al., 2008).
 5. The classes are the connected components of the links.
 """
 
+import string
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.arrays import GOLDEN_RATIO, mix, offsets_of, owners, ranges, run_offsets, window_hashes, window_starts
 from holdfast.llm.batches import lists, slices, whole_groups
 from holdfast.llm.components import smallest_connected
-from holdfast.llm.corpus import growing, stage
+from holdfast.llm.corpus import KEY, attach, growing, keyed_texts, stage, with_key
 from holdfast.llm.dart_minhash import dart_signatures
 from holdfast.llm.text import flat_bytes, split_words
 from holdfast.operators.frames import lookup
@@ -33,10 +34,11 @@ TILE_DOCUMENTS = 256
 # A text takes one more place in its tile for so many shingles.
 _SHINGLES_PER_PLACE = 1024
 _MATRIX_CELLS = 1 << 22
-_TOLERANCE = 1e-9
+_TOLERANCE = 1e-6
+_PUNCTUATION = string.punctuation.encode()
 
 
-def near_duplicate_classes(
+def find_near_duplicates(
     docs: DataFrame,
     width: int = 5,
     threshold: float = 0.8,
@@ -44,57 +46,70 @@ def near_duplicate_classes(
     band_size: int = 5,
     tile_documents: int = TILE_DOCUMENTS,
 ) -> DataFrame:
-    """Add ``class_id``: the smallest ``doc_id`` that a chain of similarities of at least ``threshold`` leads to.
+    """The key of each document in a class of several rows, with its ``class_id``, ``kept`` and number of ``rows``.
 
-    No link is false. One at exactly 0.8 escapes the default bands once in 20,000 times, and one at 0.9 once in
-    five billion. ``tile_documents`` bounds memory, not the result.
-
-    A text shorter than ``width`` words is one shingle, so all null and empty texts form one class. Rows that share
-    an id are one document, compared by its smallest text. Rows without an id take no part and get a null class.
+    A class is what chains of similarities of at least ``threshold`` connect. Its smallest key is kept, and gives it
+    its id. No link is false. One at exactly 0.8 escapes the default bands once in 20,000 times, and one at 0.9 once in
+    five billion. A text shorter than ``width`` words is one shingle. ``tile_documents`` bounds memory.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.lower("text").alias("text")).where("doc_id IS NOT NULL")
-    signed = stage(_signatures(texts, width, bands, band_size))
-    originals = signed.groupBy("bag").agg(F.min("doc_id").alias("root"), F.max("doc_id").alias("last"))
-    copies = lookup(signed.select("doc_id", "bag"), originals.where("root < last"), ["bag"], "inner")
-    copies = stage(copies.where("root < doc_id").selectExpr("doc_id AS node", "root"))
-
-    representatives = signed.join(growing(copies.selectExpr("node AS doc_id")), "doc_id", "left_anti")
-    members = stage(_bucket_members(representatives, tile_documents))
-    texts = texts.join(growing(members), "doc_id", "left_semi")
-    texts = stage(texts.groupBy("doc_id").agg(F.min("text").alias("text")))
-    all_tiles = F.sequence(F.lit(0), F.col("tiles") - 1)
-    own_tiles = F.when(F.col("doc_id") == F.col("first"), all_tiles).otherwise(F.array(_dealt("tiles")))
-    tiles = members.select("bucket", "doc_id", F.explode(own_tiles).alias("tile"))
+    texts = keyed_texts(docs.where("doc_id IS NOT NULL")).withColumn("text", F.lower("text"))
+    # Ids may repeat, so every row gets a number of its own, which is stored before anything relies on it.
+    signed = stage(_signatures(texts, width, bands, band_size).withColumn("node", F.monotonically_increasing_id()))
+    names = signed.select("node", *KEY)
+    originals = signed.groupBy("bag").agg(F.min("node").alias("root"), F.max("node").alias("last"))
+    copies = lookup(signed.select("node", "bag"), originals.where("root < last"), ["bag"], "inner")
+    copies = stage(copies.where("root < node").select("node", "root"))
+
+    members = stage(_bucket_members(signed.join(growing(copies), "node", "left_anti"), tile_documents))
+    compared = texts.join(growing(names.join(growing(members), "node", "left_semi")), KEY)
+    texts = stage(compared.groupBy("node").agg(F.min("text").alias("text")))
+    own_tiles = F.when(F.col("node") == F.col("first"), _all_tiles()).otherwise(F.array(_dealt()))
+    tiles = members.select("bucket", "node", F.explode(own_tiles).alias("tile"))
     classes = smallest_connected(_links_in_tiles(tiles, texts, width, threshold))
 
     if not (large := members.where("tiles > 1")).isEmpty():
-        tiles = _straggler_tiles(large, classes, texts, width, threshold, tile_documents)
-        classes = smallest_connected(classes.unionByName(_links_in_tiles(tiles, texts, width, threshold)))
+        prefixes = stage(_prefixes(texts.join(_undecided(large, classes), "node"), width, threshold))
+        links = _links_in_tiles(_straggler_tiles(prefixes, tile_documents), texts, width, threshold)
+        classes = smallest_connected(classes.unionByName(links))
 
     copies = lookup(copies, classes.toDF("root", "next"), ["root"]).selectExpr("node", "coalesce(next, root) AS root")
-    classes = stage(classes.unionByName(copies).groupBy("node").agg(F.min("root").alias("root")))
-    classes = growing(classes).alias("classes")
-    joined = docs.drop("class_id").alias("docs").join(classes, F.col("docs.doc_id") == F.col("classes.node"), "left")
-    return joined.select("docs.*", F.coalesce("classes.root", "docs.doc_id").alias("class_id"))
+    nodes = classes.unionByName(copies).select(F.explode(F.array("node", "root")).alias("node"), "root").distinct()
+    classed = stage(names.join(growing(nodes), "node").groupBy("root", *KEY).agg(F.count("*").alias("rows")))
+    classed = lookup(classed, classed.groupBy("root").agg(F.min(F.struct(*KEY)).alias("first")), ["root"], "inner")
+    kept = F.struct(*KEY) == F.col("first")
+    return stage(classed.select(*KEY, F.col("first.id").alias("class_id"), kept.alias("kept"), "rows"))
+
+
+def near_duplicate_classes(docs: DataFrame, **options) -> DataFrame:
+    """Add ``class_id``, the smallest ``doc_id`` in the class of :func:`find_near_duplicates`, and ``kept``.
+
+    All null and empty texts form one class. Rows that repeat both id and text get the same verdict. Different texts
+    with one id are judged apart, so two classes may bear that id. Rows without an id take no part: they are kept, with
+    a null class. A very long text is compared whole and gets a tile almost to itself. An empty table gives no rows.
+    """
+    classed = attach(docs, find_near_duplicates(docs, **options).drop("rows"))
+    return classed.withColumns({"class_id": F.coalesce("class_id", "doc_id"), "kept": F.coalesce("kept", F.lit(True))})
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """Keep one row of each class, one with the smallest id, and all rows without an id. Columns stay as they are."""
-    classed = near_duplicate_classes(docs.select("doc_id", "text"), **options)
-    dropped = classed.where("class_id < doc_id").select("doc_id")
-    kept = docs.join(growing(dropped), "doc_id", "left_anti").select("doc_id", F.struct(docs["*"]).alias("row"))
-    named = kept.where("doc_id IS NOT NULL")
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text")) == 1
-    return named.withColumn("first", first).where("first").select("row.*").union(docs.where("doc_id IS NULL"))
+    """Keep exactly one row of each class of :func:`near_duplicate_classes`. Columns stay as they are."""
+    found = find_near_duplicates(docs, **options)
+    rows = with_key(docs.select("doc_id", "text", F.struct(docs["*"]).alias("row"))).select(*KEY, "row")
+    single = rows.join(growing(found.where("NOT kept OR rows > 1")), KEY, "left_anti")
+    repeated = rows.join(growing(found.where("kept AND rows > 1")), KEY, "left_semi")
+    # Grouping by one half of the key needs another shuffle, and so lets Spark split a hot key in the join.
+    once = repeated.groupBy("text_hash", "row.doc_id").agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
+    return single.select("row").union(once.select("row")).select("row.*")
 
 
 def shingle_bags(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted shingle hashes of each text, repeats included, and their offsets by text."""
     words = split_words(*flat_bytes(texts))
+    bare = [word.strip(_PUNCTUATION) or word for word in words.vocabulary.to_numpy(zero_copy_only=False)]
     counts = np.diff(words.offsets)
     padded = offsets_of(np.maximum(counts, width))
     hashes = np.zeros(padded[-1], np.uint64)
-    hashes[ranges(padded[:-1], counts)] = words.hashes()[0][words.numbers]
+    hashes[ranges(padded[:-1], counts)] = np.fromiter(map(xxhash.xxh3_64_intdigest, bare), np.uint64)[words.numbers]
     starts, offsets = window_starts(padded, width)
     shingles = window_hashes(hashes, width)[starts]
     for begin, end in pairwise(offsets.tolist()):
@@ -118,93 +133,115 @@ def _signatures(texts: DataFrame, width: int, bands: int, band_size: int) -> Dat
             # A dart's name implies its coordinate, so keys of different bands differ.
             keys = mix(darts.reshape(-1, band_size).sum(axis=1)).view(np.int64)
             bags = [xxhash.xxh3_128_digest(shingles[begin:end]) for begin, end in pairwise(offsets.tolist())]
-            columns = [part["doc_id"], bags, np.diff(offsets), lists(bands * np.arange(len(offsets)), keys)]
-            yield pa.record_batch(columns, ["doc_id", "bag", "weight", "bands"])
+            columns = [bags, np.diff(offsets), lists(bands * np.arange(len(offsets)), keys)]
+            yield pa.record_batch([*part.select(KEY).columns, *columns], [*KEY, "bag", "weight", "bands"])
 
-    return texts.mapInArrow(sign, "doc_id long, bag binary, weight long, bands array<long>")
+    return texts.mapInArrow(sign, "id long, text_hash long, bag binary, weight long, bands array<long>")
 
 
-def _tiles_for(tile_documents: int, counted: Column | None = None) -> Column:
-    places = 1 + F.floor(F.col("weight") / _SHINGLES_PER_PLACE)
-    places = F.least(places, F.lit(max(tile_documents // 2, 1)))
-    return F.ceil(F.sum(places if counted is None else places * counted.cast("int")) / tile_documents)
+def _tiles_for(tile_documents: int) -> Column:
+    places = F.least(1 + F.floor(F.col("weight") / _SHINGLES_PER_PLACE), F.lit(max(tile_documents // 2, 1)))
+    return F.ceil(F.sum(places) / tile_documents).alias("tiles")
 
 
-def _dealt(tiles: str) -> Column:
-    return F.pmod(F.xxhash64("bucket", "doc_id"), F.col(tiles))
+def _all_tiles() -> Column:
+    return F.sequence(F.lit(0), F.col("tiles") - 1)
+
+
+def _dealt() -> Column:
+    return F.pmod(F.xxhash64("bucket", "node"), F.col("tiles"))
 
 
 def _bucket_members(signed: DataFrame, tile_documents: int) -> DataFrame:
     """The members of the buckets with several. Buckets are named by their members, so that equal ones merge."""
-    banded = signed.select("doc_id", "weight", F.explode("bands").alias("band"))
+    banded = signed.select("node", "weight", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(
-        F.min("doc_id").alias("first"),
-        F.max("doc_id").alias("last"),
-        F.xxhash64(F.bit_xor(F.xxhash64("doc_id")), F.min("doc_id"), F.max("doc_id")).alias("bucket"),
-        _tiles_for(tile_documents).alias("tiles"),
+        F.min("node").alias("first"),
+        F.max("node").alias("last"),
+        F.xxhash64(F.bit_xor(F.xxhash64("node")), F.min("node"), F.max("node")).alias("bucket"),
+        _tiles_for(tile_documents),
     )
     members = lookup(banded, buckets.where("first < last"), ["band"], "inner")
-    return members.select("bucket", "first", "tiles", "doc_id", "weight").distinct()
-
+    return members.select("bucket", "first", "tiles", "node", "weight").distinct()
 
-def _straggler_tiles(
-    members: DataFrame, classes: DataFrame, texts: DataFrame, width: int, threshold: float, tile_documents: int
-) -> DataFrame:
-    """Tiles in which every member outside its bucket's largest class meets every member that it might resemble."""
-    members = lookup(members, classes.toDF("doc_id", "root"), ["doc_id"])
-    members = members.select("bucket", "doc_id", "weight", F.coalesce("root", "doc_id").alias("root"))
-    sizes = members.groupBy("bucket", "root").agg(F.count("*").alias("size"), F.min("weight").alias("weight"))
-    divided = sizes.groupBy("bucket").agg(
-        F.count("*").alias("classes"),
-        F.max_by("root", F.struct("size", "root")).alias("largest"),
-        F.min("weight").alias("lightest"),
-    )
-    members = stage(lookup(members, divided.where("classes > 1"), ["bucket"], "inner"))
 
-    shareable = _shareable_weights(texts.join(members.select("doc_id", "root").distinct(), "doc_id"), width)
-    least_union = F.col("weight") + F.greatest("lightest", "shareable") - F.col("shareable")
-    hopeful = lookup(members, shareable, ["doc_id"], "inner")
-    hopeful = hopeful.where(F.col("shareable") >= threshold * least_union - _TOLERANCE)
-    hopeful = stage(hopeful.select("bucket", "doc_id", "weight", F.expr("root != largest").alias("straggler")))
+def _undecided(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of buckets with several classes. A ``straggler`` is outside the largest class of one of them.
 
-    grids = hopeful.groupBy("bucket").agg(
-        _tiles_for(tile_documents, F.col("straggler")).alias("rows"), _tiles_for(tile_documents).alias("columns")
+    Each gets a single new ``bucket``, named after such a class, so that the texts around one class stay together.
+    """
+    members = lookup(members, classes, ["node"]).withColumn("root", F.coalesce("root", "node"))
+    sizes = members.groupBy("bucket", "root").agg(F.count("*").alias("size"))
+    largest = F.max_by("root", F.struct("size", "root")).alias("largest")
+    divided = sizes.groupBy("bucket").agg(F.count("*").alias("classes"), largest).where("classes > 1")
+    return stage(
+        lookup(members, divided, ["bucket"], "inner")
+        .groupBy("node", "root", "weight")
+        .agg(F.min("largest").alias("bucket"), F.max(F.col("root") != F.col("largest")).alias("straggler"))
     )
-    placed = lookup(hopeful, grids.where("rows > 0"), ["bucket"], "inner")
-    last_tile, row_start = F.col("rows") * F.col("columns") - 1, _dealt("rows") * F.col("columns")
-    column = F.sequence(_dealt("columns"), last_tile, "columns")
-    row = F.sequence(row_start, row_start + F.col("columns") - 1)
-    tiles = F.when(F.col("straggler"), F.array_union(column, row)).otherwise(column)
-    return placed.select("bucket", "doc_id", F.explode(tiles).alias("tile"))
 
 
-def _shareable_weights(texts: DataFrame, width: int) -> DataFrame:
-    """How many of each text's shingles occur in another class. No text there can have more in common with it."""
+def _prefixes(texts: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Each ``shingle`` that can be the rarest which its text has in common with a similar one of another class.
+
+    The two then share no more than that shingle and the commoner ones, so the other weighs at most ``reach``.
+    """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             shingles, offsets = _occurrences(part["text"], width)
-            holders = part.select(["doc_id", "root"]).take(owners(offsets))
+            holders = part.drop_columns("text").take(owners(offsets))
             yield holders.append_column("shingle", pa.array(shingles.view(np.int64)))
 
-    shingles = texts.mapInArrow(spread, "doc_id long, root long, shingle long")
-    spanning = shingles.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("spans")).where("spans")
-    return lookup(shingles, spanning, ["shingle"], "left_semi").groupBy("doc_id").agg(F.count("*").alias("shareable"))
+    shingles = texts.mapInArrow(spread, texts.drop("text").schema.toNullable().add("shingle", "long"))
+    spans = (F.min("root") < F.max("root")).alias("spans")
+    spanning = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), spans).where("spans").drop("spans")
+    overlap = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
+    return (
+        lookup(shingles, spanning, ["shingle"], "inner")
+        .withColumn("reach", F.floor(overlap * (1 + 1 / threshold) + _TOLERANCE) - F.col("weight"))
+        .where(F.col("reach") >= threshold * F.col("weight") - _TOLERANCE)
+        .drop("holders")
+    )
+
+
+def _with_possible_partners(prefixes: DataFrame, partners: DataFrame, *places: str) -> DataFrame:
+    """The prefixes with the places where a text of another class and of a fitting weight may have their shingle."""
+    extremes = [F.min("root"), F.max("root"), F.min("weight"), F.max("reach")]
+    index = partners.groupBy("shingle", *places).agg(*extremes)
+    index = index.toDF("shingle", *places, "low_root", "high_root", "lightest", "farthest")
+    fits = "(root != low_root OR root != high_root) AND lightest <= reach AND weight <= farthest"
+    return lookup(prefixes, index, ["shingle"], "inner").where(fits).select(*prefixes.columns, *places)
+
+
+def _straggler_tiles(prefixes: DataFrame, tile_documents: int) -> DataFrame:
+    """Tiles in which each straggler meets every text that it might resemble: a block of hosts, and some visitors."""
+    prefixes = stage(_with_possible_partners(prefixes, prefixes))
+    hosts = prefixes.select("bucket", "node", "weight").distinct()
+    blocks = hosts.groupBy("bucket").agg(_tiles_for(tile_documents))
+    hosted = stage(lookup(prefixes, blocks, ["bucket"], "inner").withColumn("bucket", F.xxhash64("bucket", _dealt())))
+
+    visits = _with_possible_partners(prefixes.where("straggler").drop("bucket"), hosted, "bucket")
+    visitors = stage(visits.select("bucket", "node", "weight").distinct())
+    crowds = visitors.groupBy("bucket").agg(_tiles_for(tile_documents))
+    hosts = lookup(hosted.select("bucket", "node").distinct(), crowds, ["bucket"], "inner")
+    visiting = lookup(visitors, crowds, ["bucket"], "inner").select("bucket", "node", _dealt().alias("tile"))
+    return visiting.union(hosts.select("bucket", "node", F.explode(_all_tiles()))).distinct()
 
 
 def _links_in_tiles(tiles: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in whole_groups(batches, "tile", "text"):
             shingles, offsets = _occurrences(part["text"], width)
-            ids, firsts = part["doc_id"].to_numpy(), []
+            ids, firsts = part["node"].to_numpy(), []
             for begin, end in pairwise(run_offsets(part["tile"].to_numpy()).tolist()):
                 bounds = offsets[begin : end + 1]
                 firsts.append(begin + _first_connected(_similar(shingles[bounds[0] : bounds[-1]], bounds, threshold)))
             roots = ids[np.concatenate(firsts)]
             yield pa.record_batch({"node": ids[roots < ids], "root": roots[roots < ids]})
 
-    filled = lookup(tiles.select(F.xxhash64("bucket", "tile").alias("tile"), "doc_id"), texts, ["doc_id"], "inner")
-    return filled.repartition("tile").sortWithinPartitions("tile", "doc_id").mapInArrow(link, "node long, root long")
+    filled = lookup(tiles.select(F.xxhash64("bucket", "tile").alias("tile"), "node"), texts, ["node"], "inner")
+    return filled.repartition("tile").sortWithinPartitions("tile", "node").mapInArrow(link, "node long, root long")
 
 
 def _similar(elements: np.ndarray, offsets: np.ndarray, threshold: float) -> np.ndarray:

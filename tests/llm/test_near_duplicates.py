@@ -1,3 +1,4 @@
+import string
 from collections import Counter
 from itertools import combinations, pairwise
 from random import Random
@@ -5,6 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from holdfast.llm import near_duplicates
 from holdfast.llm.components import smallest_connected
 from holdfast.llm.dart_minhash import dart_signatures
 from holdfast.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -12,7 +14,7 @@ from tests.llm.documents import ODD_TEXTS, assert_passed_through, frame, invente
 
 
 def classes_by_brute_force(texts: list[str | None]) -> list[int]:
-    split = [words_of((text or "").lower()) for text in texts]
+    split = [[word.strip(string.punctuation) or word for word in words_of((text or "").lower())] for text in texts]
     bags = [Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))) for words in split]
     classes = list(range(len(texts)))
     for (one, left), (other, right) in combinations(enumerate(bags), 2):
@@ -40,7 +42,7 @@ def test_classes_equal_brute_force(spark, tile_documents):
     # Exactly at the threshold, just below it, and equal as sets of shingles but not as bags.
     edge, below = invented_words(random, 14), invented_words(random, 13)
     lists += [edge, edge[:12], below, below[:11], ["la"] * 30, ["la"] * 90]
-    texts = [*map(" ".join, lists), *ODD_TEXTS, " ".join(original).upper()]
+    texts = [*map(" ".join, lists), *ODD_TEXTS, " ".join(original).upper(), ", ".join(below)]
     random.shuffle(texts)
 
     result = near_duplicate_classes(frame(spark, enumerate(texts)), tile_documents=tile_documents)
@@ -59,6 +61,25 @@ def test_odd_rows_have_defined_results(spark):
     assert near_duplicate_classes(frame(spark, [])).collect() == []
 
 
+def test_texts_that_share_an_id_each_keep_a_copy(spark):
+    one, other = (" ".join(invented_words(Random(seed), 50)) for seed in (1, 2))
+    docs = frame(spark, [(1, one), (2, one), (2, other), (2, f"{other} more"), (3, other)])
+    assert sorted((row.doc_id, row.text[:99]) for row in drop_near_duplicates(docs).collect()) == [
+        (1, one[:99]),
+        (2, other[:99]),
+    ]
+
+
+def test_pages_of_one_template_meet_only_those_with_their_rare_shingles(spark, monkeypatch):
+    random, tiles, in_tiles = Random(3), [], near_duplicates._links_in_tiles
+    template, bodies = invented_words(random, 170), [invented_words(random, 26) for _ in range(400)]
+    texts = [" ".join([*template, *body]) for body in [*bodies, *(body[:-1] for body in bodies[:20])]]
+    monkeypatch.setattr(near_duplicates, "_links_in_tiles", lambda *given: tiles.append(given[0]) or in_tiles(*given))
+    result = near_duplicate_classes(frame(spark, enumerate(texts)), bands=3, band_size=1, tile_documents=4)
+    assert [row.class_id for row in sorted(result.collect())] == [*range(400), *range(20)]
+    assert 0 < tiles[-1].count() < 200
+
+
 @pytest.mark.parametrize(("elements", "heaviest"), [(1, 9), (4, 3000), (60, 3), (5000, 2)])
 def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(elements, heaviest):
     random, pairs = np.random.default_rng(elements), 60
