@@ -58,12 +58,15 @@ def line_templates(docs: DataFrame, min_documents: int = 10, depth: int = 2, sim
     return found.select(*KEY, F.explode("lines").alias("line"), "template", "documents", first)
 
 
-def drop_template_lines(docs: DataFrame, spare_first: bool = True, **options) -> DataFrame:
+def drop_template_lines(docs: DataFrame, spare_first: bool = True, max_share: float = 1.0, **options) -> DataFrame:
     """Remove from ``text`` the lines of :func:`line_templates`. Adds ``n_lines`` and the sorted ``dropped_lines``.
 
     Unless ``spare_first`` is off, the document with the smallest id keeps them, so that a text with many copies does
-    not vanish from the corpus. Blank lines always stay, and a null text stays null with no lines. Rows with equal
-    id and text are one document. Different texts with one id are ordered by their hash; rows without id come last.
+    not vanish from the corpus. A text that would lose more than ``max_share`` of its characters stays whole.
+
+    Blank lines always stay, and a null text stays null with no lines. Rows with equal id and text are one document.
+    Different texts with one id are ordered by their hash; rows without id come last. A very long text is split and
+    joined by one task, but its lines are counted apart. An empty table gives no rows.
     """
     lines = line_templates(docs, **options)
     lines = lines.where(~F.col("first")) if spare_first else lines
@@ -75,7 +78,9 @@ def drop_template_lines(docs: DataFrame, spare_first: bool = True, **options) ->
         return F.array_join(F.transform(kept, lambda line: lines[line]), "\n")
 
     shortened = F.transform(F.array(F.split("text", "\n")), without)[0]
-    return attach(docs, dropped).withColumns(
+    cuts = F.col("dropped_lines").isNotNull() & (F.length(shortened) >= (1 - max_share) * F.length("text"))
+    marked = attach(docs, dropped).withColumn("dropped_lines", F.when(cuts, F.col("dropped_lines")))
+    return marked.withColumns(
         {
             "text": F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(shortened),
             "n_lines": F.coalesce(F.array_size(F.split("text", "\n")), F.lit(0)),

@@ -67,6 +67,12 @@ def test_the_dropped_lines_equal_brute_force(spark, spare_first):
         assert row.text == kept
 
 
+def test_a_text_that_would_lose_too_much_stays_whole(spark):
+    texts = ["shared line\nfirst", "shared line\nlittle", "shared line\nand much more of its own"]
+    result = sorted(drop_template_lines(frame(spark, enumerate(texts)), max_share=0.5, min_documents=2).collect())
+    assert [(row.text, row.dropped_lines) for row in result] == [(texts[0], []), (texts[1], []), (texts[2][12:], [0])]
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [(None, "a\nb"), (5, "a\nc"), (5, "a\nc"), (7, "a\nd"), (7, "e\na"), (None, None)]
     docs = with_clashing_columns(frame(spark, rows), "n_lines", "dropped_lines")
