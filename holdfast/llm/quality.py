@@ -9,22 +9,26 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from holdfast.llm.arrays import covered, fold_windows, marked_runs, offsets_of, owners, ranges, row_sums, window_starts
 from holdfast.llm.batches import lists, numbered, slices
 from holdfast.llm.chain_crf import ChainModel, fit_chain
 from holdfast.llm.corpus import annotate, labelled_sample
-from holdfast.llm.text import Words, excerpts, flat_bytes, split_words
+from holdfast.llm.text import UNSPACED_RANGES, Words, excerpts, flat_bytes, split_words
 
 MIN_WORDS = 20
 REPEAT_WIDTH = 8
 MAX_REPEAT_PERCENT = 30
-SYMBOLS = b"#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 
-# The kinds of characters that the line features count, beside ``SYMBOLS``.
-_KINDS = (SYMBOLS, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"!?", b".,", b"()[]{}/\\=_~^@:;")
-_RUN_LINES, _SEQUENCE_LINES = 3, 12
+# What the line features count: symbols, capitals, digits, loud and quiet punctuation, and the marks of code.
+_KINDS = (SYMBOLS, r"\p{Lu}", r"\p{Nd}", "[!?！？]", "[.,。、，।]", r"[()\[\]{}/\\=_~^@:;]")
+_SENTENCE_END = "[.!?。！？।]$"
+# A character of a script without spaces says about as much as this many letters, and as this share of a word.
+_LETTERS_PER_UNSPACED, _WORDS_PER_UNSPACED = 2.5, 0.5
+_SEQUENCE_LINES = 12
 
 _COLUMNS = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean,
@@ -42,18 +46,22 @@ class Lines(NamedTuple):
     features: np.ndarray
 
 
-def fit_line_model(docs: DataFrame, labels: DataFrame, max_texts: int = 1000, max_bytes: int = 3 << 20) -> ChainModel:
+def fit_line_model(
+    docs: DataFrame, labels: DataFrame, block_lines: float = 3.0, max_texts: int = 1000, max_bytes: int = 3 << 20
+) -> ChainModel:
     """Fit the field to ``labels`` (``doc_id``, ``label``; 1 is good), from at most so many texts and bytes a class.
 
-    Lines take the label of their document. Short runs of them are shuffled into sequences, because otherwise the
-    field would never see a label change. Without both classes, the model calls every line content. Where single
-    lines are labelled, pass :func:`describe_lines` to :func:`holdfast.llm.chain_crf.fit_chain` instead.
+    Lines take the label of their document; a text with both labels is good. Such labels cannot tell how often content
+    and boilerplate alternate, so that is assumed: the texts are cut at random into blocks of ``block_lines`` on
+    average, which are shuffled into sequences. Where single lines are labelled, pass :func:`describe_lines` to
+    :func:`holdfast.llm.chain_crf.fit_chain`, which learns it. Without both classes, every line is content.
     """
     sample = labelled_sample(docs, labels, max_texts, max_bytes)
     described = [describe_lines(part["text"]) for part in [sample[:0], *slices([sample])]]
     counts = np.concatenate([np.diff(lines.offsets) for lines in described])
-    run = np.cumsum(ranges(0, counts) % _RUN_LINES == 0)
-    order = np.argsort(np.random.default_rng(0).random(len(run) + 1)[run], kind="stable")
+    random = np.random.default_rng(0)
+    block = np.cumsum((ranges(0, counts) == 0) | (random.random(counts.sum()) < 1 / block_lines))
+    order = np.argsort(random.random(len(block) + 1)[block], kind="stable")
     features = np.vstack([lines.features for lines in described])[order]
     content = np.repeat(sample["label"].to_numpy() == 1, counts)[order]
     return fit_chain(features, content, np.append(np.arange(0, len(order), _SEQUENCE_LINES), len(order)))
@@ -65,7 +73,8 @@ def judge_quality(docs: DataFrame, model: ChainModel, min_content_share: float =
     ``word_chars`` counts the code points in words, ``n_symbols`` those in ``SYMBOLS``, ``n_dup_lines`` the lines
     with a word that equal an earlier one, and ``n_repeat_words`` the words in windows of eight that occur twice.
     ``boilerplate_lines`` holds line numbers from 0. Null and empty texts have counts of 0 and are not kept.
-    Rows are independent, whatever their ids, and nothing is shuffled.
+    Rows are independent, whatever their ids, and nothing is shuffled. A very long text is decoded whole, in time and
+    memory that follow its length. An empty table gives no rows.
     """
 
     def judge(texts: pa.Array) -> list:
@@ -83,7 +92,7 @@ def judge_quality(docs: DataFrame, model: ChainModel, min_content_share: float =
 
 
 def describe_lines(texts: pa.Array, words: Words | None = None) -> Lines:
-    """Measure the lines of some texts. The features describe a line's shape, so they suit any language."""
+    """Measure the lines of some texts. The features describe a line's shape and know no words of any language."""
     data, offsets = flat_bytes(texts)
     words = words or split_words(data, offsets)
     starts, ends = marked_runs(data != ord("\n"), offsets)
@@ -93,25 +102,27 @@ def describe_lines(texts: pa.Array, words: Words | None = None) -> Lines:
     text, breaks = owners(by_text), np.flatnonzero(data == ord("\n"))
     spelling, by_entry = flat_bytes(words.vocabulary)
 
-    def count(marks: np.ndarray) -> np.ndarray:
-        return row_sums(row_sums(marks, by_entry)[words.numbers], by_line)
+    def count(by_word: np.ndarray) -> np.ndarray:
+        return row_sums(by_word[words.numbers], by_line)
 
-    def among(characters: bytes, values: np.ndarray) -> np.ndarray:
-        return np.isin(np.arange(256), list(characters))[values]
+    def matches(pattern: str) -> np.ndarray:
+        return pc.count_substring_regex(words.vocabulary.view(pa.large_string()), pattern).to_numpy()
 
-    n_words, characters = np.diff(by_line), count(spelling & 0xC0 != 0x80)
-    kinds = [count(among(kind, spelling)) for kind in _KINDS]
+    characters = count(row_sums(spelling & 0xC0 != 0x80, by_entry))
+    unspaced, *kinds = (count(matches(kind)) for kind in (f"[{UNSPACED_RANGES}]", *_KINDS))
+    n_words = np.diff(by_line) + _WORDS_PER_UNSPACED * unspaced
+    letters = characters + (_LETTERS_PER_UNSPACED - 1) * unspaced
     repeated = _seen_before(text << 32 | numbered(excerpts(data, starts, ends))[0])
     echoes = np.diff(words.numbers, prepend=-1) == 0
     echoes[by_line[:-1]] = False
     features = [
         np.ones(len(starts)),
         np.log(n_words) / 4,
-        np.log1p(characters / n_words) / 2,
-        among(b".!?", data[words.ends[by_line[1:] - 1] - 1]),
+        np.log1p(letters / n_words) / 2,
+        matches(_SENTENCE_END)[words.numbers[by_line[1:] - 1]],
         repeated,
         4 * row_sums(echoes, by_line) / n_words,
-        *(4 * np.sqrt(kind / (characters + 8)) for kind in kinds),
+        *(4 * np.sqrt(kind / (letters + 8)) for kind in kinds),
     ]
     numbers = np.searchsorted(breaks, starts) - np.searchsorted(breaks, offsets[text])
     return Lines(by_text, numbers, characters, kinds[0], repeated, np.column_stack(features))

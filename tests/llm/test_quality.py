@@ -65,6 +65,14 @@ def test_the_share_of_content_lines_decides(spark, model):
     assert drowned.content_share == len("".join(words_of(texts[1].split("\n")[0]))) / drowned.word_chars
 
 
+def test_prose_and_menus_are_told_apart_in_other_scripts(spark, model):
+    russian = "Утром над рекой стоял туман, и рыбаки долго ждали у воды.\nК полудню солнце наконец вышло из-за леса."
+    japanese = "朝の川には霧が立ちこめ、漁師たちは長いあいだ岸辺で待っていた。\n昼になると、ようやく森の向こうから日が差してきた。"
+    menus = ["главная | новости | погода | спорт | вход | помощь", "ホーム | 天気 | 運動 | 地図 | 検索 | 設定"]
+    judged = judge_quality(frame(spark, enumerate([russian, japanese, *menus])), model).collect()
+    assert [row.content_share for row in judged] == [1, 1, 0, 0]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (0, None), (None, 1)]])
 def test_without_both_classes_only_the_fixed_rules_apply(spark, labels):
     docs = frame(spark, [(0, menu(Random(3), 5)), (1, "short")])
