@@ -20,8 +20,6 @@ def byte_lengths(column: pa.Array) -> np.ndarray:
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", row_bytes: int = 0) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices of at most ``SLICE_BYTES`` plus one row. Each row counts ``row_bytes`` extra."""
-    # Once it has freed so large a block, glibc reuses memory between slices instead of faulting it in anew.
-    np.empty(31 << 20, np.uint8)
     for batch in batches:
         before = offsets_of(byte_lengths(batch[column]) + row_bytes)[:-1]
         for start, end in pairwise(run_offsets(before // SLICE_BYTES)):

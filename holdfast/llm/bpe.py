@@ -107,7 +107,8 @@ def _require_byte_level_bpe(tokenizer: dict) -> None:
 def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``ids``, the tokens of each whole text; none for a null or empty one.
 
-    The string of a special token inside a text becomes that token.
+    The string of a special token inside a text becomes that token. Rows are independent, whatever their ids, and an
+    empty table gives no rows. A very long text is encoded whole by one task, in memory that follows its length.
     """
     codec = Codec(tokenizer_path)
     return annotate(docs, lambda texts: [codec.encode(texts)], "ids array<int>")

@@ -46,6 +46,7 @@ def format_conversations(
 
     Every row is a turn, repeated ones too. Equal turn numbers are ordered by role and content, and null ones come
     last. Null roles and contents are empty. Rows without ``conv_id`` form one conversation. Other columns are ignored.
+    A very long turn stays in one piece, and an empty table gives no segments.
     """
     costs = costs or TokenCosts()
     parts = F.col(content)

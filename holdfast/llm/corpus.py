@@ -77,16 +77,18 @@ def annotate(docs: DataFrame, compute: Callable[..., Sequence], columns: str, *i
 def stage(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder, where they outlive any executor, and read them from there.
 
-    Spark is told to release the shuffles behind them at once instead of at some later garbage collection,
-    so that an operator needs scratch space for its largest step rather than for all steps together.
+    A session that has no setting of its own is told, once and for good, to release a query's shuffles when it ends.
+    An operator then needs scratch space for its largest step rather than for all steps together.
     """
-    settings = rows.sparkSession.conf
-    earlier = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, earlier)
+    if rows.sparkSession.conf.get(_SHUFFLE_CLEANUP, None) is None:
+        rows.sparkSession.conf.set(_SHUFFLE_CLEANUP, "true")
+    return materialize(rows)
+
+
+def dealt_by(rows: DataFrame, number: str) -> DataFrame:
+    """Partition by a column of consecutive numbers. Unlike a hash, this gives every task equally many of them."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn(number, F.col(number).cast("int")).repartitionById(tasks, number)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int) -> pa.RecordBatch:

@@ -52,7 +52,8 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 200, bucket_suffixes: in
     is binary because a span may end inside a character. ``bucket_suffixes`` bounds memory, not the result.
 
     Null, empty and short texts lose nothing. Every row counts as a document, whether its id is null or repeats,
-    so repeated rows remove each other like any copies.
+    so repeated rows remove each other like any copies. A very long text is hashed and cut by one task, in memory that
+    follows its length, while its suffixes are sorted in many. An empty table gives no rows.
     """
     anchors = [max(round(width * share), 1) for share in _ANCHOR_SHARES]
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
