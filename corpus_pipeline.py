@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, clean, deduplicate, decontaminate and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
-return the documents' own columns. Null and empty texts fail the first stage; other odd rows follow the rules of
-the operators. A column with the name of an operator's result is passed on unchanged.
+return the documents' own columns, and a column with the name of an operator's result is passed on unchanged. In every
+stage an empty table gives an empty one, and a very long text is processed whole, in memory that follows its length.
 """
 
 from collections.abc import Callable
@@ -11,40 +11,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.corpus import stage
-from holdfast.llm.decontamination import mark_contaminated, with_long_lines
+from holdfast.llm.decontamination import mark_contaminated, with_remnants
 from holdfast.llm.jobs import with_quality, with_token_digests
 from holdfast.llm.line_templates import drop_template_lines
 from holdfast.llm.near_duplicates import drop_near_duplicates
+from holdfast.llm.quality import MIN_WORDS
 from holdfast.sources.tables import read_table
 
+# A document of which more recurs is rather a copy than a page with boilerplate. Cutting it would leave a stump that
+# near dedup cannot recognise.
+MAX_CUT_SHARE = 0.5
+
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive or mostly boilerplate."""
+    """Drop the documents that are too short, too repetitive or mostly boilerplate.
+
+    Null and empty texts go. Each row is judged by itself, whether its id is null or repeats.
+    """
     return _unwrapped(with_quality(spark, _wrapped(docs), sf_dir).where("kept"), docs)
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out recurring lines, update ``n_chars``, and drop the documents that had nothing else."""
-    cut = drop_template_lines(_wrapped(docs))
-    cut = _unwrapped(cut.where((F.size("dropped_lines") == 0) | F.col("text").rlike(r"\S")), docs)
+    """Cut out recurring lines unless they are most of a text, drop what gets too short by that, and update ``n_chars``.
+
+    Null and empty texts stay. Repeated rows count once and are cut alike; texts that share an id are cut apart.
+    """
+    cut = drop_template_lines(_wrapped(docs), max_share=MAX_CUT_SHARE)
+    long_enough = F.col("text").rlike(rf"^(?:\s*+\S++){{{MIN_WORDS}}}")
+    cut = _unwrapped(cut.where((F.size("dropped_lines") == 0) | long_enough), docs)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null and empty texts are one group, and so are repeated rows. Texts that share an id are judged apart, and a hash
+    breaks their tie within a group. Rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark, or a long line of one that the line stage has left."""
-    marked = mark_contaminated(_wrapped(docs), with_long_lines(read_table(spark, sf_dir, "benchmark")))
+    """Drop the documents that hold an item of the benchmark, or the lines of one that the line stage has left.
+
+    Null and empty texts stay. Each row is judged by itself, whether its id is null or repeats.
+    """
+    marked = mark_contaminated(_wrapped(docs), with_remnants(read_table(spark, sf_dir, "benchmark")))
     return _unwrapped(marked.where("NOT contaminated"), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's packed token ids and their number, with digests of them and of their decoded text."""
+    """Each document's packed token ids and their number, with digests of them and of their decoded text.
+
+    Null and empty texts have no tokens. Every row gives a row, whether its id is null or repeats.
+    """
     return with_token_digests(docs.select("doc_id", "text")).drop("text")
 
 
