@@ -1,18 +1,21 @@
 import hashlib
 import zlib
+from collections import defaultdict
 from itertools import accumulate
-from random import Random
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-import corpus_pipeline
 from holdfast.llm import jobs
+from holdfast.llm.chat import format_conversations, summarize_segments
 from holdfast.llm.chunks import tokenizer_file
-from holdfast.llm.corpus import labelled_sample, stage
+from holdfast.llm.corpus import labelled_sample
 from holdfast.sources.tables import read_table
-from tests.llm.documents import frame, invented_words, prose, with_clashing_columns
+from tests.llm.documents import frame
+from tests.llm.test_decontamination import leaks_by_brute_force
+from tests.llm.test_line_templates import dropped_by_brute_force
+from tests.llm.test_near_duplicates import classes_by_brute_force
 from tests.llm.test_repeated_bytes import removed_marks
 from tests.llm.test_repeated_windows import kept_words
 
@@ -34,6 +37,25 @@ def test_deduplicated_samples_equal_brute_force(spark, tiny, texts):
     assert [row.kept_sha256 for row in sorted(jobs.repeated_strings(spark, tiny).collect())] == list(map(sha256, kept))
 
 
+def test_the_leaks_classes_and_lines_of_the_samples_equal_brute_force(spark, tiny, texts):
+    ids, plain = zip(*texts)
+    leaks = leaks_by_brute_force(plain, read_table(spark, tiny, "benchmark").select("item_id", "text").collect())
+    assert [row.n_items for row in sorted(jobs.benchmark_leaks(spark, tiny).collect())] == list(map(len, leaks))
+    classes = [(own, ids[first], own == ids[first]) for own, first in zip(ids, classes_by_brute_force(plain))]
+    assert sorted(jobs.duplicate_classes(spark, tiny).collect()) == classes
+    lines = dropped_by_brute_force(plain, 10, spare_first=True)
+    assert [row.n_dropped for row in sorted(jobs.template_free_texts(spark, tiny).collect())] == list(map(len, lines))
+    assert any(leaks) and not all(kept for *_, kept in classes)
+
+
+def test_the_sample_conversations_are_read_back_as_they_were(spark, tiny):
+    turns, said = read_table(spark, tiny, "conversations"), defaultdict(str)
+    for row in turns.orderBy("conv_id", "turn").collect():
+        said[row.conv_id] += f"{row.role}\n{row.text or ''}\n"
+    digests = summarize_segments(format_conversations(turns)).select("conv_id", "turns_sha256")
+    assert dict(digests.collect()) == {conv_id: sha256(text.encode()) for conv_id, text in said.items()}
+
+
 def test_encoded_samples_equal_the_library(spark, tiny, texts):
     library = Tokenizer.from_file(tokenizer_file(jobs.BYTE_TOKENIZER))
     ids = [np.array([*library.encode(text).ids, 2], "<u4") for _, text in texts]
@@ -66,28 +88,7 @@ def test_the_labelled_sample_is_bounded_and_follows_from_the_texts(spark):
     assert samples[0] == samples[1] and sorted(row["label"] for row in samples[0]) == [0] * 7 + [1] * 3
 
 
-def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
-    random, folder = Random(0), str(tmp_path)
-    clean, item = [prose(random, 120) for _ in range(30)], prose(random, 30)
-    junk = [" | ".join(invented_words(random, 40)) for _ in range(15)]
-    texts = [f"{text}\nVisitor number {number} of this page." for number, text in enumerate(clean)]
-    texts += [*junk, None, "too short", f"{clean[4]} Indeed.", f"{prose(random, 50)}\n{item}"]
-    docs = with_clashing_columns(frame(spark, enumerate(texts)), "kept", "contaminated", "n_lines", "class_id")
-    docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars")
-    docs.write.parquet(f"{folder}/documents.parquet")
-    labels = [(number, int(number < 30)) for number in range(45)]
-    frame(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
-    frame(spark, [(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
-
-    survivors = [[*range(30), 47, 48], [*range(30), 47, 48], [*range(30), 48], [*range(30)]]
-    for (_, function), expected in zip(corpus_pipeline.STAGES, survivors):
-        kept = stage(function(spark, docs, folder))
-        assert kept.dtypes == docs.dtypes and sorted(row.doc_id for row in kept.collect()) == expected
-        docs = kept
-    left = [texts[0], *clean[1:]]
-    assert [(row.text, row.n_chars, row.kept) for row in sorted(docs.collect())] == [(x, len(x), "mine") for x in left]
-
-    library = Tokenizer.from_file(tokenizer_file(jobs.WORD_TOKENIZER))
-    encoded = sorted(corpus_pipeline.run(spark, folder).collect())
-    assert [np.frombuffer(row.packed_ids, "<u4").tolist() for row in encoded] == [library.encode(x).ids for x in left]
-    assert all(function(spark, docs.limit(0), folder).isEmpty() for _, function in corpus_pipeline.STAGES)
+def test_a_text_with_both_labels_counts_as_labelled_one(spark):
+    docs, labels = frame(spark, enumerate(["both", "both", "zero"])), [(0, 0), (1, 1), (2, 0), (2, 7)]
+    sample = labelled_sample(docs, frame(spark, labels, "doc_id long, label int"), 10, 100)
+    assert dict(zip(*sample.to_pydict().values())) == {"both": 1, "zero": 0}
