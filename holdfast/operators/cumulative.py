@@ -33,6 +33,29 @@ def median_of(column: str) -> str:
     return f"{low} / 2 + {high} / 2"
 
 
-def distance_between(one: str, other: str) -> str:
-    """The aggregate that gives the greatest gap between two distribution functions; null if one has no values."""
-    return f"max(abs(try_divide({one}_up_to, {one}_total) - try_divide({other}_up_to, {other}_total)))"
+def compare_with_baseline(values: DataFrame, keys: Sequence[str], group: str) -> DataFrame:
+    """Compare the ``value`` of each group of a key with that of the key's baseline, whose ``group`` is null.
+
+    Returns each group's, and the baseline's, ``values``, ``nulls``, exact ``median`` and ``gap``. That is the greatest
+    distance between the two distribution functions, and null if one has no values. It is reached at one of the group's
+    values or just below one, so a group needs the baseline's counts only there, however many groups there are.
+    """
+    key, own, known = listed(keys), [*keys, group], "nvl2(value, size, 0)"
+    counts = aggregate(values, [*own, "value"], size="count(*)").repartitionByRange(*keys, "value")
+    ranged = materialize(derive(counts, _range="spark_partition_id()", own=known, base=f"nvl2({group}, 0, {known})"))
+    scopes = {"base": key, "own": listed(own)}
+    earlier = "ORDER BY _range RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    before = aggregate(ranged, [*own, "_range"], own="sum(own)", base="sum(base)").selectExpr(
+        *own,
+        "_range",
+        *(f"sum({name}) OVER (PARTITION BY {scope}) AS {name}_total" for name, scope in scopes.items()),
+        *(f"sum({name}) OVER (PARTITION BY {scope} {earlier}) AS {name}_up_to" for name, scope in scopes.items()),
+    )
+    running = lookup(ranged, before, [*own, "_range"], "inner", match_nulls=True)
+    for name, scope in scopes.items():
+        within = f"sum({name}) OVER (PARTITION BY {scope}, _range ORDER BY value RANGE {{}})".format
+        sums = {name: within("CURRENT ROW"), f"{name}_up_to": f"nvl({name}_up_to, 0) + {within('UNBOUNDED PRECEDING')}"}
+        running = derive(running, **sums)
+    apart = "abs(try_divide(own_up_to - {0} * own, own_total) - try_divide(base_up_to - {0} * base, base_total))".format
+    figures = {"values": "sum(own)", "nulls": "sum(size - own)", "median": median_of("own")}
+    return aggregate(running, own, **figures, gap=f"max(greatest({apart(0)}, {apart(1)}))")

@@ -32,7 +32,7 @@ def revenue_rows(ledger: DataFrame, before: date | None = None) -> DataFrame:
     return round_amounts(ledger)
 
 
-def roll_up(ledger: DataFrame, *further_keys: str) -> DataFrame:
+def roll_up(ledger: DataFrame, *further_keys: str, **further_figures: str) -> DataFrame:
     """Collapse the rows of all billing systems to one per holding and month."""
     return aggregate(
         ledger,
@@ -41,6 +41,7 @@ def roll_up(ledger: DataFrame, *further_keys: str) -> DataFrame:
         **{name: f"max({name})" for name in (*LEDGER_FLAGS, "product_lifetime", "customer_churn_month")},
         product_join_month="min(product_join_month)",
         source_rows="count(*)",
+        **further_figures,
     )
 
 
@@ -60,13 +61,13 @@ def with_change_ratios(rows: DataFrame) -> DataFrame:
 
 
 # After the roll-up a holding has one row per month, so the calendar bounds the size of this window.
-_HOLDING_HISTORY = f"(PARTITION BY {listed(HOLDING)} ORDER BY month_start)"
+HOLDING_HISTORY = f"(PARTITION BY {listed(HOLDING)} ORDER BY month_start)"
 
 
 def require_one_row_per_month(months: DataFrame) -> DataFrame:
     """Make the job fail if a holding has a month twice. The check shares the sort of ``with_growth``."""
     message = f"concat_ws(' ', 'more than one row for holding and month', {listed(HOLDING_MONTH)})"
-    marked = derive(months, _repeated=f"lag(month_start) OVER {_HOLDING_HISTORY} <=> month_start")
+    marked = derive(months, _repeated=f"lag(month_start) OVER {HOLDING_HISTORY} <=> month_start")
     return marked.where(f"assert_true(NOT _repeated, {message}) IS NULL").drop("_repeated")
 
 
@@ -74,8 +75,8 @@ def with_growth(months: DataFrame) -> DataFrame:
     """Add each holding's tenure and its plain and compound growth since its first month."""
     months = derive(
         months,
-        first_arr=f"first(arr) OVER {_HOLDING_HISTORY}",
-        first_month=f"first(month_start) OVER {_HOLDING_HISTORY}",
+        first_arr=f"first(arr) OVER {HOLDING_HISTORY}",
+        first_month=f"first(month_start) OVER {HOLDING_HISTORY}",
     )
     return growth_from_first(months)
 

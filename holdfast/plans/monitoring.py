@@ -15,11 +15,11 @@ from holdfast.functions.sql import all_present, doubles, item_at, listed, litera
 from holdfast.models.scoring import load_model, score
 from holdfast.operators.attribution import monthly_changes
 from holdfast.operators.cleaning import treat
-from holdfast.operators.cumulative import distance_between, median_of, with_running_totals
-from holdfast.operators.frames import aggregate, collect_bounded, derive, lookup, melt, pick, small_table
+from holdfast.operators.cumulative import compare_with_baseline, median_of, with_running_totals
+from holdfast.operators.frames import aggregate, collect_bounded, derive, lookup, pick, small_table
 from holdfast.operators.labels import EVENTS, label_by_events, loss_rows, usable_months
 from holdfast.operators.ledger import growth_from_first, revenue_rows, roll_up, subscriptions, with_change_ratios
-from holdfast.operators.matrix import retraining_source, scoring_source, service_features, with_profile
+from holdfast.operators.matrix import retraining_source, scoring_source, service_features, spliced_history, with_profile
 from holdfast.operators.splits import in_training_window
 from holdfast.settings import AS_OF, DIVISION, FIRST_REFRESH, HISTORY_START, LABEL_FARTHEST_MONTHS
 from holdfast.sources.storage import output_folder
@@ -27,8 +27,6 @@ from holdfast.sources.tables import materialize, read_table, replace_partitions
 
 MAX_MONTHS = 12_000
 
-_DRIFT = """month_start date, feature string, training_values bigint, training_nulls bigint, training_median double,
-    month_values bigint, month_nulls bigint, month_median double, distribution_gap double"""
 _EACH_VALUE = f"posexplode({doubles(LIVE_FEATURES)}) AS (item, value)"
 
 
@@ -41,42 +39,22 @@ def monthly_feature_drift(
     training, neither filled nor clipped. The counts of values and nulls and the medians of both sides come with it.
     """
     ledger = read_table(spark, data_dir, "revenue_ledger")
-    retraining = retraining_source(ledger, as_of, division)
-    newest = f"date({literal(retraining.newest_month())})"
-    # The training window is the period without a month.
-    training = derive(retraining.history().where(in_training_window(newest)), period="date(NULL)")
-    later = derive(scoring_source(ledger, as_of, division).history(), period="month_start")
-    later = later.where(f"month_start > add_months({newest}, -{LABEL_FARTHEST_MONTHS})")
-    profile = service_features(read_table(spark, data_dir, "customer_profile"), LIVE_FEATURES)
-    rows = materialize(pick(with_profile(training.unionByName(later), profile, division), "period", *LIVE_FEATURES))
-
-    months = collect_bounded(pick(rows, "period").dropna().distinct(), MAX_MONTHS, "months")
-    if not months:
-        return small_table(spark, [], _DRIFT)
-    periods = {"training": None} | {f"month_{month:%Y%m}": month for (month,) in sorted(months)}
-    counts = aggregate(
-        rows.selectExpr("period", _EACH_VALUE),
-        ["item", "value"],
-        **{f"{name}_rows": f"count_if(period <=> {literal(month)})" for name, month in periods.items()},
-    )
-    counts = derive(counts, **{name: f"if(value IS NULL, 0, {name}_rows)" for name in periods})
-    figures = {}
-    for name in periods:
-        figures[f"{name}_values"], figures[f"{name}_nulls"] = f"sum({name})", f"sum({name}_rows - {name})"
-        figures[f"{name}_median"], figures[f"{name}_gap"] = median_of(name), distance_between("training", name)
-    by_feature = aggregate(with_running_totals(counts, ["item"], list(periods)), ["item"], **figures)
-
-    parts = ("values", "nulls", "median")
-    variants = (
-        {"month_start": literal(month)}
-        | {f"month_{part}": f"{name}_{part}" for part in parts}
-        | {"distribution_gap": f"{name}_gap"}
-        for name, month in periods.items()
-        if month
+    newest = f"date({literal(retraining_source(ledger, as_of, division).newest_month())})"
+    later = f"month_start > add_months({newest}, -{LABEL_FARTHEST_MONTHS})"
+    compared = f"{later} OR ({in_training_window(newest)})"
+    profile = service_features(read_table(spark, data_dir, "customer_profile"), LIVE_FEATURES).where(compared)
+    rows = with_profile(spliced_history(ledger, as_of, division, later).where(compared), profile, division)
+    values = rows.selectExpr(f"if({later}, month_start, NULL) AS month_start", _EACH_VALUE)
+
+    # A feature has one row for each month, so the calendar bounds this window.
+    of_training = "max(nvl2(month_start, NULL, `{0}`)) OVER (PARTITION BY item) AS training_{0}"
+    drift = compare_with_baseline(values, ["item"], "month_start").selectExpr(
+        "month_start",
+        f"{item_at(LIVE_FEATURES, 'item')} AS feature",
+        *(side.format(part) for side in (of_training, "`{0}` AS month_{0}") for part in ("values", "nulls", "median")),
+        "gap AS distribution_gap",
     )
-    repeated = [f"{item_at(LIVE_FEATURES, 'item')} AS feature", *(f"training_{part}" for part in parts)]
-    drift = melt(by_feature, repeated, variants)
-    return pick(drift, "month_start", *drift.drop("month_start").columns)
+    return drift.where("month_start IS NOT NULL")
 
 
 def explain_score_changes(
@@ -112,12 +90,13 @@ class _Archive:
         losses = loss_rows(own, runs[-1], f"greatest(known_from, {ended}) AS known_from")
         losses = aggregate(losses, [*HOLDING, "known_from"], **{name: f"min({name})" for name in EVENTS.values()})
         sums = aggregate(self.revenue, [*HOLDING_MONTH, "known_from"], arr="sum(arr)")
+        # A sum matters only if its month is the holding's first as far as its own run knows.
+        first = f"min(month_start) OVER (PARTITION BY {listed(HOLDING)} ORDER BY known_from)"
+        starts = derive(sums, first_month=first).where("month_start = first_month")
         # Both lists are bounded by the calendar: they have an entry for each run, or each run and month.
-        self.holdings = aggregate(sums, HOLDING, sums="collect_list(struct(known_from, month_start, arr))").join(
-            aggregate(losses, HOLDING, losses=f"collect_list(struct(known_from, {listed(EVENTS.values())}))"),
-            list(HOLDING),
-            "left",
-        )
+        starts = aggregate(starts, HOLDING, sums="collect_list(struct(known_from, month_start, arr))")
+        losses = aggregate(losses, HOLDING, losses=f"collect_list(struct(known_from, {listed(EVENTS.values())}))")
+        self.holdings = materialize(starts.join(losses, list(HOLDING), "left"))
 
     def _run_in_month_after(self, day: str) -> str:
         run = f"date_add(add_months(trunc({day}, 'month'), 1), {self.runs[0].day - 1})"
