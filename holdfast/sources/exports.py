@@ -1,6 +1,7 @@
 """The feature exports that analysts leave on a shared drive: their file names and their Latin-1 lines."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 import numpy as np
@@ -85,24 +86,31 @@ def _skip_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.filter((opening[1:] == 0) | (opening[1:] == opening[:-1]))
 
 
+def with_file_names(rows: DataFrame) -> DataFrame:
+    """Add the ``folder`` and ``file_name`` in which a ``path`` ends."""
+    return derive(rows, folder="split_part(path, '/', -2)", file_name="split_part(path, '/', -1)")
+
+
 def drive_lines(spark: SparkSession, drive: str) -> DataFrame:
-    """The non-empty lines after the header of all CSV files on a drive, with ``folder`` and ``file_name``.
+    """The lines of all CSV files on a drive, as :func:`file_lines` reads them, with ``folder`` and ``file_name``."""
+    return with_file_names(file_lines(spark, [drive])).select("folder", "file_name", "line")
+
+
+def file_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``path`` and each non-empty ``line`` after the header of the CSV files at or below these paths.
 
     Large files are split among tasks. They are read as text because Spark's CSV reader drops lines of
     white space and may take a later line for the header, so it cannot account for every line.
     """
-    text = spark.read.text(drive, lineSep="\n", pathGlobFilter=f"*{EXTENSION}", recursiveFileLookup=True)
+    verbatim = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path)) for path in paths]
+    text = spark.read.text(verbatim, lineSep="\n", pathGlobFilter=f"*{EXTENSION}", recursiveFileLookup=True)
     raw = text.selectExpr(
         "_metadata.file_path AS path",
         "if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0) AS opening",
         "binary(value) AS bytes",
     )
-
-    def path_part(position: int) -> str:
-        return f"url_decode(replace(split_part(path, '/', {position}), '+', '%2B'))"
-
     lines = raw.mapInArrow(_skip_headers, raw.schema).selectExpr(
-        f"{path_part(-2)} AS folder", f"{path_part(-1)} AS file_name", "decode(bytes, 'ISO-8859-1') AS line"
+        "url_decode(replace(path, '+', '%2B')) AS path", "decode(bytes, 'ISO-8859-1') AS line"
     )
     return _without_line_ends(lines)
 

@@ -1,5 +1,6 @@
 """Keeping the labelled ledger current load by load, without going over the whole history again."""
 
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -8,20 +9,27 @@ from pyspark.sql import DataFrame
 from holdfast.columns import HOLDING, HOLDING_MONTH
 from holdfast.functions.dates import closing_cut
 from holdfast.functions.sql import all_present, literal
-from holdfast.operators.frames import aggregate, pick
+from holdfast.operators.frames import aggregate, derive, last_per_key, pick
 from holdfast.operators.labels import attach_labels, earliest_events, label_calendar, loss_rows, usable_months
 from holdfast.operators.ledger import revenue_rows
 from holdfast.session import concurrently
 from holdfast.settings import AS_OF, HISTORY_START
+from holdfast.sources.storage import checkpoint
 from holdfast.streaming.store import BY_QUARTER, Table, TableStore
 
-LABELLED_LEDGER = Table("labelled_ledger", partition=BY_QUARTER)
+# A month's row from the latest load counts. One that is marked as excluded deletes those before it.
+LABELLED_LEDGER = Table(
+    "labelled_ledger",
+    lambda rows: last_per_key(rows, HOLDING_MONTH, ["load_number"]),
+    lambda rows: usable_months(rows).drop("load_number"),
+    BY_QUARTER,
+)
 REVENUE = Table("revenue", lambda rows: aggregate(rows, HOLDING_MONTH, arr="sum(arr)"), partition=BY_QUARTER)
 LOSSES = Table("losses", earliest_events)
 
 
 def _merge_load(store: TableStore, load: DataFrame, as_of: date) -> None:
-    """Fold a load into the tables ``revenue`` and ``losses``, then relabel the quarters that it affects.
+    """Fold a load into the tables ``revenue`` and ``losses``, then relabel the holdings' months that it affects.
 
     ``revenue`` also keeps the months that are excluded now, since an earlier loss can bring them back.
     """
@@ -34,16 +42,21 @@ def _merge_load(store: TableStore, load: DataFrame, as_of: date) -> None:
     def of_this_load(rows: DataFrame) -> DataFrame:
         return rows.join(pick(losses, *HOLDING), list(HOLDING), "semi")
 
-    def merge_losses() -> set[str]:
+    def merge_losses() -> DataFrame:
         before = store.read(LOSSES, only=of_this_load)
         store.merge(LOSSES, losses)
         versions = aggregate(before.union(store.read(LOSSES, only=of_this_load)), before.columns, seen="count(*)")
-        return REVENUE.partitions_of(label_calendar(versions.where("seen = 1")))
+        return checkpoint(pick(label_calendar(versions.where("seen = 1")), *HOLDING_MONTH))
 
-    with_revenue, with_moved_events = concurrently(store.spark, partial(store.merge, REVENUE, revenue), merge_losses)
-    quarters = with_revenue | with_moved_events
-    labelled = usable_months(attach_labels(store.read(REVENUE, quarters), store.read(LOSSES)))
-    store.replace(LABELLED_LEDGER, labelled, quarters)
+    quarters, moved = concurrently(store.spark, partial(store.merge, REVENUE, revenue), merge_losses)
+    touched = pick(revenue, *HOLDING_MONTH).union(moved).distinct()
+
+    def among_touched(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+        return lambda rows: rows.join(touched, list(keys), "semi")
+
+    months = store.read(REVENUE, quarters | REVENUE.partitions_of(moved), among_touched(HOLDING_MONTH))
+    labelled = attach_labels(months, store.read(LOSSES, only=among_touched(HOLDING)))
+    store.merge(LABELLED_LEDGER, derive(labelled, load_number=literal(store.load_count)))
 
 
 def apply_ledger_load(load: DataFrame, load_id: str, output_dir: str, *, as_of: date = AS_OF) -> bool:

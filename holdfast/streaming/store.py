@@ -96,13 +96,6 @@ class TableStore:
             runs.append(self._write(table, self._scan(table, newest)))
         return set(added["partitions"])
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Make the rows the whole content of these partitions."""
-        self.declare(table, rows)
-        stored, added = self._tables[table.name], self._write(table, rows)
-        runs = [run | {"partitions": sorted(set(run["partitions"]) - set(partitions))} for run in stored["runs"]]
-        stored["runs"] = [run for run in (*runs, added) if run["partitions"]]
-
     def commit(self, load_id: str) -> None:
         """Show this object's changes to all readers, and record the load as finished."""
         self._journal.append({"load": load_id, "tables": self._tables, "settings": self._settings})

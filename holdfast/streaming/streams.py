@@ -18,14 +18,16 @@ from pyspark.sql.streaming import StreamingQuery
 from holdfast.columns import HOLDING, HOLDING_MONTH, PARENT_MONTH
 from holdfast.functions.sql import all_present
 from holdfast.models.scoring import load_model, score
-from holdfast.operators.frames import aggregate, derive, last_per_key, lookup, pick
+from holdfast.operators.frames import aggregate, collect_bounded, derive, last_per_key, lookup, pick
 from holdfast.operators.labels import in_run_up, loss_rows, months_up_to
 from holdfast.settings import AS_OF
-from holdfast.sources.exports import FIELDS, content_lines, import_lines, with_versions
-from holdfast.sources.storage import checkpoint, child
-from holdfast.sources.tables import SCHEMAS
+from holdfast.sources.exports import FIELDS, content_lines, file_lines, import_lines, with_file_names, with_versions
+from holdfast.sources.storage import child
+from holdfast.sources.tables import SCHEMAS, materialize
 from holdfast.streaming.store import Table, TableStore
 
+MAX_FILES_PER_BATCH = 10_000
+
 _EXPORT = ["folder", "stem"]
 _RECENCY = ["version", "file_name", "modified_at", "file_id"]
 
@@ -39,6 +41,14 @@ def read_arrivals(spark: SparkSession, landing_dir: str, table: str, files_per_b
     return reader.option("maxFileAge", "36500d").parquet(landing_dir)
 
 
+def watch_drive(spark: SparkSession, drive: str) -> DataFrame:
+    """The files that arrive anywhere on a drive, as a stream of their paths and names. None of them is opened."""
+    reader = spark.readStream.schema("path string, modificationTime timestamp, length long, content binary")
+    reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=MAX_FILES_PER_BATCH, maxFileAge="36500d")
+    files = reader.load(drive, "binaryFile")
+    return with_file_names(files.selectExpr("path", "xxhash64(path) AS file_id", "modificationTime AS modified_at"))
+
+
 def _stream_id(batch: DataFrame) -> str:
     """The id that a stream keeps across restarts. A new one means lost progress, which would double rows."""
     return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -159,16 +169,24 @@ def maintain_latest_exports(files: DataFrame, output_dir: str, *, interval: str
     """Keep ``EXPORT_LINES``: the good lines of the latest version of every export on the drive.
 
     ``LATEST_FILES`` remembers each winner, so that files that are outdated on arrival are never parsed. The bad
-    lines of the others go to the folder ``quarantine``.
+    lines of the others go to the folder ``quarantine``. The files come from :func:`watch_drive`, in which case a large
+    one is read in splits, or as rows that hold their ``content``.
     """
     quarantine, file = child(output_dir, "quarantine"), [*_EXPORT, *_RECENCY]
 
+    def lines_of(winners: DataFrame, batch: DataFrame) -> DataFrame:
+        if "content" in batch.columns:
+            # Rebalancing shares the parsing of a very large file among several tasks.
+            return content_lines(batch.join(winners, file, "semi")).hint("rebalance")
+        paths = [row.path for row in collect_bounded(pick(winners, "path"), MAX_FILES_PER_BATCH, "files in a batch")]
+        return lookup(file_lines(batch.sparkSession, paths), winners, ["path"], "inner")
+
     def change(store: TableStore, batch: DataFrame) -> None:
-        store.merge(LATEST_FILES, batch)
-        latest = store.read(LATEST_FILES, only=lambda rows: rows.join(pick(batch, *_EXPORT), _EXPORT, "semi"))
-        winners = checkpoint(batch.join(latest, file, "semi"))
-        # Rebalancing shares the parsing of a very large file among several tasks.
-        lines = import_lines(content_lines(winners).hint("rebalance"), quarantine, f"batch_{store.load_count}")
+        arrived = materialize(batch.drop("content"))
+        store.merge(LATEST_FILES, arrived)
+        latest = store.read(LATEST_FILES, only=lambda rows: rows.join(arrived, _EXPORT, "semi"))
+        winners = materialize(arrived.join(latest, file, "semi"))
+        lines = import_lines(lines_of(winners, batch), quarantine, f"batch_{store.load_count}")
         marks = winners.selectExpr(*file, "true AS is_file")
         store.merge(EXPORT_LINES, lines.selectExpr(*file, "false AS is_file", *FIELDS).unionByName(marks, True))
 

@@ -164,6 +164,33 @@ def test_only_the_latest_version_of_an_export_stays(spark, deliver, tmp_path):
     assert (bad.file_name, bad.reason) == ("200101 a v10.csv", "bad arr")
 
 
+def test_a_watched_drive_is_read_in_splits_and_only_its_winners(spark, configure, tmp_path):
+    def arrive(files: dict[str, int]) -> dict:
+        for name, lines in files.items():
+            content = "header" + "".join(f"\r\nf,g,p,c,2020-01-01,é,s,{amount},,0" for amount in range(lines))
+            (desk / name).write_bytes(content.encode("latin-1"))
+        streams.maintain_latest_exports(streams.watch_drive(spark, str(desk.parent)), stored).awaitTermination()
+        rows = TableStore(spark, stored).read(streams.EXPORT_LINES).where("folder = 'a desk' AND child_name = 'é'")
+        by_file = aggregate(rows, ["stem", "version"], lines="count(*)", arr="max(arr)")
+        return {row[:2]: row[2:] for row in by_file.collect()}
+
+    configure({"spark.sql.files.maxPartitionBytes": "4096"})
+    desk, stored = tmp_path / "drive" / "a desk", str(tmp_path / "stored")
+    desk.mkdir(parents=True)
+    current = {("[a] 5%+", 3): (500, 499), ("b", 1): (2, 1)}
+    assert arrive({"[a] 5%+_v3.csv": 500, "[a] 5%+_v2.csv": 9, "b_v1.csv": 2, "notes.txt": 1}) == current
+    assert arrive({"[a] 5%+_v1.csv": 7}) == current
+
+
+def test_a_small_ledger_load_relabels_only_its_own_holdings(spark, small, tables, tmp_path):
+    apply_ledger_load(read_table(spark, small, "revenue_ledger"), "history", str(tmp_path))
+    before = set(tmp_path.rglob("*.parquet"))
+    late = [*(ledger_row(when) for when in months("2019-01", "2020-12")), loss_row("2021-01")]
+    apply_ledger_load(read_table(spark, tables(revenue_ledger=late), "revenue_ledger"), "late", str(tmp_path))
+    # Each month is written once as revenue and once with its labels, and the loss once.
+    assert sum(pq.read_metadata(path).num_rows for path in set(tmp_path.rglob("*.parquet")) - before) == 2 * 24 + 1
+
+
 def test_each_load_leaves_the_ledger_as_if_labelled_afresh(spark, tables, tmp_path):
     loads = [
         [*(ledger_row(when) for when in months("2018-11", "2021-08")), loss_row("2021-03")],
