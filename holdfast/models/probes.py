@@ -6,6 +6,7 @@ hessian or negatives and positives, is held as one complex number so that one pa
 """
 
 import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -98,6 +99,20 @@ class Probe:
     cells: dict[int, np.ndarray]
     first_cells: np.ndarray
 
+    def packed(self) -> bytes:
+        """The probe as plain data, which names none of this package's classes: executors need not have them."""
+        saplings = [(vars(young.tree), *young[1:]) for young in self.saplings]
+        plain = {"penalties": tuple(self.penalties), "trees": list(map(vars, self.trees)), "saplings": saplings}
+        return pickle.dumps(vars(self) | plain)
+
+    @classmethod
+    def unpacked(cls, data: bytes) -> "Probe":
+        """The probe that was packed."""
+        plain = pickle.loads(data)
+        plain["saplings"] = [Sapling(Tree(**tree), *rest) for tree, *rest in plain["saplings"]]
+        plain["trees"], plain["penalties"] = [Tree(**tree) for tree in plain["trees"]], Penalties(*plain["penalties"])
+        return cls(**plain)
+
     def sizes(self) -> list[int]:
         """The lengths of the parts of the sums: predictions, steps, nodes, and a histogram per sapling."""
         nodes = len(self.saplings[0].tree.left) if self.saplings else 0

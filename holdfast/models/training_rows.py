@@ -90,22 +90,22 @@ def scan_tasks(shards: int, cores: int, feature_bytes: int, sums: int) -> int:
     return min(shards, max(cores, feature_bytes // (sums * _BYTES_PER_SUM)))
 
 
-def _by_lane(probes: Sequence[Probe], lanes: int) -> list[bytes]:
-    """Each lane's probes by their position, packed apart so that a task unpacks only the trees that it needs."""
-    return [
-        pickle.dumps({key: probe for key, probe in enumerate(probes) if probe.model % lanes == lane})
-        for lane in range(lanes)
-    ]
+def _packed_probes(probes: Sequence[Probe], lanes: int) -> list[tuple[int, bytes]]:
+    """Each probe with its lane, packed apart so that a task unpacks only the trees that it needs."""
+    return [(probe.model % lanes, probe.packed()) for probe in probes]
 
 
-def _with_probes(by_lane: list[bytes], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, dict[int, Probe]]]:
-    unpacked = cache(lambda lane: pickle.loads(by_lane[lane]))
-    return ((block, unpacked(block.lane)) for block in _blocks(batches))
+def _with_probes(packed: list[tuple], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, dict[int, Probe]]]:
+    @cache
+    def of_lane(wanted: int) -> dict[int, Probe]:
+        return {key: Probe.unpacked(data) for key, (lane, data) in enumerate(packed) if lane == wanted}
 
+    return ((block, of_lane(block.lane)) for block in _blocks(batches))
 
-def _add_up(by_lane: list[bytes], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _add_up(packed: list[tuple], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = {}
-    for block, probes in _with_probes(by_lane, batches):
+    for block, probes in _with_probes(packed, batches):
         split_block = cache(partial(SplitBlock, block))
         for key, probe in probes.items():
             if key not in sums:
@@ -119,8 +119,8 @@ def _narrowed(steps: np.ndarray) -> np.ndarray:
     return steps.astype(np.min_scalar_type(-1 - int(np.abs(steps).max())))
 
 
-def _advance(by_lane: list[bytes], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, probes in _with_probes(by_lane, batches):
+def _advance(packed: list[tuple], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block, probes in _with_probes(packed, batches):
         steps = {probe.model: _narrowed(probe.steps(block)) for probe in probes.values()}
         yield _parcel(block.lane, vars(replace(block, steps=steps)))
 
@@ -128,11 +128,11 @@ def _advance(by_lane: list[bytes], batches: Iterator[pa.RecordBatch]) -> Iterato
 def _merge_on_executors(parcels: DataFrame, probes: Sequence[Probe], count: int) -> DataFrame:
     """Merge ``count`` parcels per probe, one from each task, in a tree; the last step gives the answer."""
     # Merging needs no finished trees, and a task only the probes whose sums reach it.
-    packed = [pickle.dumps(replace(probe, trees=[], cells={})) for probe in probes]
+    packed = [replace(probe, trees=[], cells={}).packed() for probe in probes]
 
     def merge(group: tuple, table: pa.Table, last: bool) -> pa.Table:
         key, branch = (part.as_py() for part in group)
-        probe = pickle.loads(packed[key])
+        probe = Probe.unpacked(packed[key])
         sums = _merged(probe, (data.as_buffer() for data in table["data"]))
         parcel = _parcel(key, tuple(probe.answer(sums)) if last else _sparse(sums))
         return pa.table(parcel).append_column("branch", pa.array([branch]))
@@ -203,7 +203,7 @@ class TrainingRows:
         tasks = int(self._tasks_for(sums))
         # There are fewer tasks than shards only where shards outnumber the cores, and so there is a single lane.
         blocks = self._blocks.coalesce(tasks) if tasks < self._shards else self._blocks
-        parcels = blocks.mapInArrow(partial(_add_up, _by_lane(probes, self._lanes)), _PARCELS)
+        parcels = blocks.mapInArrow(partial(_add_up, _packed_probes(probes, self._lanes)), _PARCELS)
         answers, fetched = {}, defaultdict(list)
         if tasks * sums > MAX_FETCHED_SUMS:
             merged = _merge_on_executors(parcels, probes, tasks)
@@ -215,6 +215,7 @@ class TrainingRows:
 
     def fold(self, probes: Sequence[Probe]) -> None:
         """Store every row's steps under these models, so that later scans need not repeat their trees."""
-        advanced = checkpoint(self._blocks.mapInArrow(partial(_advance, _by_lane(probes, self._lanes)), _PARCELS))
+        advance = partial(_advance, _packed_probes(probes, self._lanes))
+        advanced = checkpoint(self._blocks.mapInArrow(advance, _PARCELS))
         self._blocks.unpersist()
         self._blocks = advanced.persist()

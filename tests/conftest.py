@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from contextlib import chdir
 from pathlib import Path
 
 import pyarrow as pa
@@ -25,7 +26,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[*]", settings)
+    # Started elsewhere, the workers cannot import the package, just like those of a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
