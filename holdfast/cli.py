@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from holdfast import plans
 from holdfast.session import build_session
+from holdfast.sources.catalog import Catalog
 from holdfast.sources.tables import write_table
 
 # How a job parameter of each type is read. Parameters of other types can only be set from Python.
@@ -45,8 +46,14 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
-        command.add_argument("data_dir", help="the folder of source tables")
+        command.add_argument("data_dir", help="the folder of source tables, or catalog:NAMESPACE")
         command.add_argument("--output-dir", help=f"where to save the job's files, and its result as {name}")
+        command.add_argument(
+            "--catalog",
+            nargs=2,
+            metavar=("NAMESPACE", "FOLDER"),
+            help=f"name the tables that were saved in the folder, and replace the table {name} there by the result",
+        )
         for each in inspect.signature(job).parameters.values():
             if each.kind is each.KEYWORD_ONLY and each.annotation in _OPTIONS:
                 option = f"--{each.name.replace('_', '-')}"
@@ -59,11 +66,14 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result."""
     options = vars(_parser().parse_args(arguments))
-    name, output_dir = options.pop("job"), options.pop("output_dir")
+    name, output_dir, named = map(options.pop, ("job", "output_dir", "catalog"))
     job = jobs()[name]
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = output_dir
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    spark = build_session()
+    catalog = named and Catalog(spark, *named)
+    result = job(spark, **options)
+    result = catalog.save(result, name) if catalog else result
     (write_table(result, output_dir, name) if output_dir else result).show()

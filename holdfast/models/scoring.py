@@ -22,7 +22,7 @@ from holdfast.models.trees import Ensemble, ensemble_from, ensemble_table
 from holdfast.operators.cleaning import Treatment, treatments_from, treatments_table
 from holdfast.operators.frames import aggregate, derive, require_columns, small_table
 from holdfast.session import concurrently
-from holdfast.sources.tables import read_table
+from holdfast.sources.tables import namespace_of, read_table
 from holdfast.sources.versions import latest_version, publish_report
 
 SCORE_COLUMNS = ("margin", "raw_probability", "churn_probability")
@@ -51,7 +51,7 @@ class ChurnModel:
 def _model_folder(spark: SparkSession, folder: str) -> str:
     """The latest model that was saved into the folder, or else the folder itself, for tables placed there."""
     try:
-        return latest_version(spark, folder, "model")
+        return folder if namespace_of(folder) else latest_version(spark, folder, "model")
     except FileNotFoundError:
         return folder
 

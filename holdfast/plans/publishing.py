@@ -11,10 +11,10 @@ from holdfast.operators.splits import newest_month
 from holdfast.settings import AS_OF
 from holdfast.sources.catalog import Catalog
 from holdfast.sources.checked import publish_checked, read_published
-from holdfast.sources.storage import child, output_folder, stored_bytes
-from holdfast.sources.tables import SUFFIX, materialize, read_table
+from holdfast.sources.storage import output_folder
+from holdfast.sources.tables import materialize, read_table
 
-BUCKET_BYTES = 128 << 20
+BUCKET_ROWS = 4_000_000
 MIN_BUCKETS = 8
 # Spark's default limit.
 MAX_BUCKETS = 100_000
@@ -45,9 +45,9 @@ def publish_catalog_tables(
     size. Their overview is saved as ``holdings`` and returned with the names that the catalog then lists.
     """
     catalog = Catalog(spark, namespace, output_folder(spark, output_dir))
-    size = stored_bytes(spark, child(data_dir, "revenue_ledger" + SUFFIX))
-    layout = {"keys": HOLDING, "buckets": min(max(size // BUCKET_BYTES, MIN_BUCKETS), MAX_BUCKETS)}
-    catalog.save(read_table(spark, data_dir, "revenue_ledger"), "ledger", **layout)
+    ledger = read_table(spark, data_dir, "revenue_ledger")
+    layout = {"keys": HOLDING, "buckets": min(max(ledger.count() // BUCKET_ROWS, MIN_BUCKETS), MAX_BUCKETS)}
+    catalog.save(ledger, "ledger", **layout)
     catalog.save(read_table(spark, data_dir, "hcm_renewals"), "renewals", **layout)
 
     runs = read_table(spark, data_dir, "hcm_scores")

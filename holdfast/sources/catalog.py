@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.sql import listed, quoted
 from holdfast.sources.storage import Journal, child, qualified
+from holdfast.sources.tables import CATALOG, list_tables
 
 # Tables are written under such a name, which is no name that a user can give.
 _DRAFT = "_unfinished_"
@@ -40,8 +41,7 @@ class Catalog:
 
     def names(self) -> list[str]:
         """The sorted names of the namespace's tables, as the catalog lists them."""
-        tables = self.spark.catalog.listTables(quoted(self.namespace))
-        return sorted(table.name for table in tables if not table.isTemporary and not table.name.startswith(_DRAFT))
+        return list_tables(self.spark, CATALOG + self.namespace)
 
     def load(self, name: str) -> DataFrame:
         """The table of that name."""

@@ -1,4 +1,7 @@
-"""The source tables and their declared schemas. Each is NAME.parquet, a file or a folder of files."""
+"""The source tables and their declared schemas. Each is NAME.parquet, a file or a folder of files.
+
+Wherever tables are read from a folder, ``catalog:NAMESPACE`` reads them by name from Spark's catalog instead.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -10,6 +13,7 @@ from holdfast.functions.sql import quoted
 from holdfast.sources.storage import child, list_names, output_folder
 
 SUFFIX = ".parquet"
+CATALOG = "catalog:"
 
 SCHEMAS = {
     "revenue_ledger": """
@@ -80,13 +84,19 @@ SCHEMAS = {
 }
 
 
+def namespace_of(folder: str) -> str | None:
+    """The catalog namespace that stands in for a folder, quoted for SQL; None for a real folder."""
+    return quoted(str(folder).removeprefix(CATALOG)) if str(folder).startswith(CATALOG) else None
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of the folder: its declared columns with their declared types, then any others as they are.
 
     A declared column that the files lack is left out, so that a job which needs it fails. Imposing the
     schema on the reader would quietly fill it with nulls.
     """
-    rows = spark.read.parquet(child(folder, name + SUFFIX))
+    namespace = namespace_of(folder)
+    rows = spark.table(f"{namespace}.{quoted(name)}") if namespace else spark.read.parquet(child(folder, name + SUFFIX))
     if name not in SCHEMAS:
         return rows
     declared = [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(SCHEMAS[name])]
@@ -128,5 +138,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def list_tables(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the tables in a folder."""
+    """The sorted names of the tables in a folder, without unfinished ones."""
+    if namespace := namespace_of(folder):
+        tables = spark.catalog.listTables(namespace)
+        return sorted(table.name for table in tables if not table.isTemporary and not table.name.startswith("_"))
     return [name.removesuffix(SUFFIX) for name in list_names(spark, folder) if name.endswith(SUFFIX)]
