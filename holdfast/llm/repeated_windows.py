@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from holdfast.llm import count_min
 from holdfast.llm.arrays import covered, marked_runs, offsets_of, owners, run_heads, window_hashes, window_starts
 from holdfast.llm.batches import keyed_slices, list_offsets, lists, packed, span_lists
-from holdfast.llm.corpus import KEY, annotate, attach, keyed_texts, stage
+from holdfast.llm.corpus import KEY, annotate, attach, dealt_by, keyed_texts, stage
 from holdfast.llm.text import flat_bytes, split_words
 
 BLOCK_BYTES = 2 << 20
@@ -43,15 +43,12 @@ def remove_repeated_windows(docs: DataFrame, width: int = 20, block_bytes: int =
 
     Null, empty and short texts have no window and lose nothing. Rows with equal id and text are one document and
     get one result. Different texts with one id are ordered by their hash, and rows without an id come last.
+    A very long text makes its block, and so a task's memory, that much larger. An empty table gives no rows.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = size // (_BYTES_PER_WORD * count_min.SHARD_CAPACITY) + 1
-    blocks = (
-        keyed_texts(docs)
-        .withColumn("block", F.pmod(F.xxhash64(*KEY), F.lit(size // block_bytes + 1)))
-        .repartition("block")
-        .dropDuplicates(["block", *KEY])
-    )
+    blocks = keyed_texts(docs).withColumn("block", F.pmod(F.xxhash64(*KEY), F.lit(size // block_bytes + 1)))
+    blocks = dealt_by(blocks, "block").dropDuplicates(["block", *KEY])
     suspects = stage(_estimated_repeats(blocks, width, shards))
     later = stage(_later_windows(blocks, suspects, width, shards))
     return annotate(
@@ -69,7 +66,7 @@ def _estimated_repeats(blocks: DataFrame, width: int, shards: int) -> DataFrame:
         words = split_words(*flat_bytes(block["text"].combine_chunks()))
         starts, _ = window_starts(words.offsets, width)
         shard, entries = count_min.sparse_sketch(window_hashes(words.hashes()[0][words.numbers], width)[starts], shards)
-        keys = {"shard": shard, "block": np.full(len(shard), block["block"][0].as_py())}
+        keys = {"shard": shard.astype(np.int32), "block": np.full(len(shard), block["block"][0].as_py(), np.int32)}
         return pa.table(packed(keys, {"entries": entries}))
 
     def merge_and_ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,12 +81,10 @@ def _estimated_repeats(blocks: DataFrame, width: int, shards: int) -> DataFrame:
                 else:
                     merged.merge(entries)
 
-    schema = "shard long, block long, entries array<int>"
+    schema = "shard int, block int, entries array<int>"
     # Each shard's sketches stream past twice, first to be merged and then to be asked about, so none is held.
     return (
-        blocks.groupBy("block")
-        .applyInArrow(sketch, schema)
-        .repartition("shard")
+        dealt_by(blocks.groupBy("block").applyInArrow(sketch, schema), "shard")
         .withColumn("asking", F.explode(F.lit([0, 1])))
         .sortWithinPartitions("shard", "asking")
         .mapInArrow(merge_and_ask, schema)
@@ -126,11 +121,9 @@ def _later_windows(blocks: DataFrame, suspects: DataFrame, width: int, shards: i
             for later in arrivals if shard < 0 else _all_but_earliest(arrivals):
                 yield pa.record_batch({name: later[name] for name in (*KEY, "start")})
 
+    answered = blocks.groupBy("block").cogroup(dealt_by(suspects, "block").groupBy("block"))
     return (
-        blocks.groupBy("block")
-        .cogroup(suspects.groupBy("block"))
-        .applyInArrow(fingerprint, f"shard long, {_WINDOW_LISTS}")
-        .repartition("shard")
+        dealt_by(answered.applyInArrow(fingerprint, f"shard long, {_WINDOW_LISTS}"), "shard")
         .sortWithinPartitions("shard")
         .mapInArrow(drop_earliest, "id long, text_hash long, start int")
         .groupBy(KEY)
