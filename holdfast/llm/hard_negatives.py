@@ -22,6 +22,7 @@ from holdfast.operators.frames import lookup
 
 SHARD_ROWS = 1 << 15
 BLOCK_ANCHORS = 1 << 15
+_LEAST_ROWS = 4096
 _WAVE_GROWTH = 16
 _ANCHORS_PER_DESCENT = 2048
 _WINDOW = ["anchor_id", "window"]
@@ -51,6 +52,8 @@ def mine_hard_negatives(
     first = F.min(F.struct("label", "vector", "anchor")).alias("first")
     known = stage(known.groupBy("vec_id").agg(first).select("vec_id", "first.*"))
     total, anchors, dimension = known.select(F.count("*"), F.count_if("anchor"), F.max(F.size("vector"))).first()
+    # Smaller shards prune less, but a table of a few full ones would leave most cores idle.
+    shard_rows = min(shard_rows, max(math.ceil(total / rows.sparkSession.sparkContext.defaultParallelism), _LEAST_ROWS))
     shards, blocks = math.ceil(total / shard_rows) or 1, math.ceil(anchors / block_anchors) or 1
 
     by_label = known.groupBy("label").agg(
@@ -118,7 +121,9 @@ class _Search:
 def _by_cell(rows: DataFrame, *others: str):
     # Both sides stem from one table, and a cogroup needs columns that it can tell apart.
     names = ["grid", "shard", "block", "vec_id", "label", "vector", *others]
-    return rows.select(*(F.col(name).alias(name) for name in names)).groupBy(names[:3])
+    # A search costs far more than its bytes suggest, so adaptive execution must not merge these partitions.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.select(*(F.col(name).alias(name) for name in names)).repartition(tasks, *names[:3]).groupBy(names[:3])
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, dimension: int, same_label: bool, size: int) -> pa.Table:
