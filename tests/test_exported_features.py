@@ -69,3 +69,9 @@ def test_the_study_finds_a_planted_column_and_resumes_after_its_search(spark, ta
         assert fit.accepted == (fit.test_auc > before.best_auc + (-0.005 if fit.action == "remove" else 0.005))
         assert fit.best_auc == (fit.test_auc if fit.accepted else before.best_auc)
     assert "new_signal" in load_model(spark, tmp_path / "model").ensemble.features and fits[0].out_of_time_auc > 0.8
+
+
+def test_the_study_of_the_samples_predicts_later_months(spark, small, tmp_path):
+    write_export(read_table(spark, small, "feature_export"), str(tmp_path))
+    study = analysis_chain.run_study_from_export(spark, str(tmp_path), max_trees=5, final_patience=20)
+    assert study.first().out_of_time_auc > 0.65
