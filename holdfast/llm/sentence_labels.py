@@ -56,6 +56,8 @@ def label_sentences(
     guilty = (by_sentence > 0) & (by_sentence >= np.minimum(np.maximum(by_text[text], credible), beyond_chance))
 
     worst = np.flatnonzero(guilty[sentence] & (suspicion == by_sentence[sentence]))
+    # A window that is too short for any subsequence resembles nothing, so it could teach nothing.
+    worst = worst[spelling.words[worst + widths[worst]] - spelling.words[worst] + 2 >= kernel.length]
     worst = worst[run_heads(sentence[worst])]
     witnesses = dict(zip(sentence[worst].tolist(), spelling.runs(worst, widths[worst]).strings()))
     return LabelledSentences(sentences, clean, witnesses, numbers, offsets)

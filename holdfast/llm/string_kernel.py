@@ -9,6 +9,7 @@ some. The kernel is the cosine of two such vectors.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
+from math import comb
 from typing import NamedTuple
 
 import numpy as np
@@ -28,12 +29,13 @@ _SLACK = 1e-3
 
 
 class Occurrences(NamedTuple):
-    """Equally wide subsequences: a line of names for each pattern of gaps, and each column's first and last word."""
+    """Equally wide subsequences, with a line for each pattern of gaps. A column's occurrences share their two ends."""
 
     weight: float
-    names: np.ndarray
-    first: np.ndarray
-    last: np.ndarray
+    middles: np.ndarray
+    ends: np.ndarray
+    first_word: np.ndarray
+    last_word: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -61,33 +63,38 @@ class SubsequenceKernel:
 
     def occurrences(self, letters: np.ndarray, words: np.ndarray, base: int = _CODE_POINTS) -> Iterator[Occurrences]:
         """All subsequences of some words, named by reading their letters as digits. The space is 0."""
-        word = owners(words)
+        word, count = owners(words), len(letters)
         # With a place before the first letter and after the last, a subsequence can have its space there.
-        digits = np.outer(np.power(base, range(self.length))[::-1], np.pad(letters, (1, self.widest)))
-        for reach in range(self.length - 1, min(self.widest, len(letters) + 1)):
-            size, patterns = len(letters) + 2 - reach, list(combinations(range(1, reach), self.length - 2))
-            heads, tails = digits[0, :size], digits[-1, reach : reach + size]
-            names = np.tile(heads + tails, (len(patterns), 1))
-            for line, places in zip(names, patterns):
-                for digit, place in zip(digits[1:], places):
-                    line += digit[place : place + size]
-            weight = self.decay ** (reach + 1 - self.length)
-            yield Occurrences(weight, names[:, 1:-1], word[: size - 2], word[reach:])
-            starts, ends = words[words < size - 1], words[words >= reach]
-            at = np.append(starts, ends + 1 - reach)
-            spaced = names.take(at, axis=1) - np.append(heads[starts], tails[at[len(starts) :]])
-            first = np.append(starts, ends - reach)
-            yield Occurrences(weight, spaced, word[first], word[first + reach - 1])
+        digits = np.outer(np.power(base, range(self.length))[::-1], np.pad(letters, (1, self.widest)).astype(np.int64))
+        # The places of the inner letters, those that suit the narrowest occurrences first.
+        patterns = sorted(combinations(range(1, self.widest - 1), self.length - 2), key=lambda places: places[::-1])
+        middles = np.zeros((len(patterns), count + 1), np.int64)
+        for line, places in zip(middles, patterns):
+            for digit, place in zip(digits[1:], places):
+                line += digit[place : place + count + 1]
+        after_spaces = middles.take(words, axis=1)
+        for reach in range(self.length - 1, min(self.widest, count + 1)):
+            weight, fitting = self.decay ** (reach + 1 - self.length), middles[: comb(reach - 1, self.length - 2)]
+            heads, tails, size = digits[0], digits[-1, reach:], count + 1 - reach
+            starts, ends = words[words < size], words[words >= reach] + 1 - reach
+            # Without a space, with one before, and with one after.
+            yield Occurrences(weight, fitting[:, 1:size], heads[1:size] + tails[1:size], word[:-reach], word[reach:])
+            opening = after_spaces[: len(fitting), : len(starts)]
+            yield Occurrences(weight, opening, tails[starts], word[starts], word[starts + reach - 1])
+            yield Occurrences(weight, fitting.take(ends, axis=1), heads[ends], word[ends - 1], word[ends + reach - 2])
+        # Letters that are too few for these make a subsequence with both their spaces.
+        tiny = words[np.isin(words + self.length - 2, words) & (self.length > 2)]
+        yield Occurrences(1.0, middles[:1, tiny], np.zeros_like(tiny), word[tiny], word[tiny + self.length - 3])
 
     def unit_vectors(self, rows: Spelling) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For a few rows at a time, the row, feature name and value of each entry of their vectors."""
         for first_row in range(0, len(rows.rows) - 1, _ROWS_PER_STEP):
             part = rows.part(*rows.rows[first_row : first_row + _ROWS_PER_STEP + 1][[0, -1]])
             found, row_of = [], owners(part.rows)
-            for weight, names, first, last in self.occurrences(part.letters, part.words):
+            for weight, middles, ends, first, last in self.occurrences(part.letters, part.words):
                 within = np.flatnonzero(row_of[first] == row_of[last])
-                row = np.tile(row_of[first[within]], len(names))
-                found.append((row, names.take(within, axis=1).ravel(), np.full(len(row), weight)))
+                row = np.tile(row_of[first[within]], len(middles))
+                found.append((row, (middles.take(within, axis=1) + ends[within]).ravel(), np.full(len(row), weight)))
             row, names, weights = map(np.concatenate, zip(*found))
             features, names = numbered(names)
             entry, entries = numbered(row << 32 | features)
@@ -142,10 +149,10 @@ class KernelSum:
             counts, digits = self.kernel.window_counts(part), self._digits.take(part.letters, mode="clip")
             # By a window's further words and its first: to begin with, the occurrences that reach from end to end.
             products, squares = sums = np.zeros((2, max(counts.max(), self.kernel.widest), len(counts)), np.float32)
-            for weight, names, first, last in self.kernel.occurrences(digits, part.words, self._base):
-                windows = (last - first) * len(counts) + first
-                np.add.at(products.ravel(), windows, weight * sum(map(table.take, names)))
-                np.add.at(squares.ravel(), windows, np.float32(weight**2 * len(names)))
+            for weight, middles, ends, first, last in self.kernel.occurrences(digits, part.words, self._base):
+                windows, values = (last - first) * len(counts) + first, (table.take(line + ends) for line in middles)
+                np.add.at(products.ravel(), windows, weight * sum(values))
+                np.add.at(squares.ravel(), windows, np.float32(weight**2 * len(middles)))
             for further in range(1, len(products)):
                 sums[:, further] += sums[:, further - 1]
             for further in range(1, len(products)):
@@ -163,7 +170,7 @@ class KernelSum:
 
         def names(letters: np.ndarray, base: int) -> np.ndarray:
             found = self.kernel.occurrences(letters, landmarks.words, base)
-            return np.concatenate([each.names.ravel() for each in found])
+            return np.concatenate([(each.middles + each.ends).ravel() for each in found])
 
         self._base = int(_TABLE_CELLS ** (1 / self.kernel.length))
         alphabet, counts = np.unique(landmarks.letters, return_counts=True)

@@ -40,7 +40,7 @@ _FOREIGN = "?"
 class Training:
     """How the machine is fitted. ``penalty`` weighs a window's loss against the width of the margin.
 
-    Each witness is also learnt in so many ``disguises``, with spaces or with up to ``max_inserted`` letters put in.
+    The commonest witnesses are also learnt in so many ``disguises``, with spaces or ``max_inserted`` letters put in.
     Up to the ``doubtful_share`` of the toxic texts are passed over if nothing in them is suspicious beyond chance.
     The first ``open_fits`` choose the landmarks, and the last of them the witnesses; the rest is a convex problem.
     """
@@ -174,11 +174,12 @@ def training_examples(insults: Counter[str], harmless: Counter[str], training: T
     Half an insult is as similar to it as a disguise is, so the machine must be told that it is harmless.
     """
     positives = [(window, times**0.5) for window, times in insults.most_common()]
+    common = positives[: training.landmarks]
     return [
         positives,
         [(window, -times) for window, times in harmless.items()],
-        [(half, -weight / 2) for window, weight in positives for half in _halves(window) if half],
-        [(each, weight / training.disguises) for window, weight in positives for each in _disguises(window, training)],
+        [(half, -weight / 2) for window, weight in common for half in _halves(window) if half],
+        [(each, weight / training.disguises) for window, weight in common for each in _disguises(window, training)],
     ]
 
 

@@ -60,7 +60,7 @@ def test_gaps_and_several_inserted_letters_hide_no_insult(spark, model):
     assert min(scores(spark, model, [sentence(Random(each), each) for each in split + in_pairs + padded])) >= 0.7
 
 
-@pytest.mark.parametrize(("insult", "parts"), [("soggy turnip", ["soggy", "turnip"]), ("濡れ大根頭", ["濡れ", "大根", "頭"])])
+@pytest.mark.parametrize(("insult", "parts"), [("soggy turnip", ["soggy", "turnip"]), ("大根", ["大", "根"])])
 def test_an_insult_of_harmless_words_is_learnt_as_a_phrase(spark, insult, parts):
     random = Random(3)
     texts = [sentence(random, random.choice(parts) if number % 4 else insult) for number in range(400)]
@@ -90,6 +90,13 @@ def test_without_words_in_both_classes_every_text_gets_the_share_of_toxic_labels
     assert scores(spark, unlearnt, texts) == pytest.approx([share] * 3)
 
 
+@pytest.mark.parametrize("texts", [["a", "b"], ["ab", "c"], ["You dolthead", "Hello"], ["same", "Same!"]])
+def test_two_tiny_texts_are_enough_to_fit(spark, texts):
+    tiny = fit_toxicity(frame(spark, enumerate(texts)), frame(spark, [(0, 1), (1, 0)], LABELS))
+    toxic, clean = scores(spark, tiny, texts)
+    assert 0 < clean <= 0.5 <= toxic < 1
+
+
 def test_texts_fall_into_sentences_of_plain_words():
     texts = ["One, TWO! a. b. Ｔhree\nfour…five", None, "?", "猫だ。犬 ok", "ab" * 17]
     sentences, offsets = split_sentences(pa.array(texts))
@@ -110,11 +117,12 @@ def vector(kernel: SubsequenceKernel, window: str) -> dict[str, float]:
     letters, found = window.replace(" ", ""), Counter()
     edges = list(accumulate(map(len, window.split()), initial=0))
     # A space counts only as a subsequence's first or last character, where it stands in for the letter beyond it.
-    for stretch in [letters, *(" " + letters[at:] for at in edges), *(letters[:at] + " " for at in edges)]:
+    enclosed = (f" {letters[begin:end]} " for begin, end in combinations(edges, 2) if end - begin + 2 == kernel.length)
+    for stretch in [letters, *(f" {letters[at:]}" for at in edges), *(f"{letters[:at]} " for at in edges), *enclosed]:
         for first in range(len(stretch)):
             for rest in combinations(range(first + 1, min(first + kernel.widest, len(stretch))), kernel.length - 1):
                 feature = "".join(stretch[at] for at in (first, *rest))
-                if (" " in feature) == (" " in stretch):
+                if feature.count(" ") == stretch.count(" "):
                     found[feature] += kernel.decay ** (rest[-1] - first + 1 - kernel.length)
     length = math.hypot(*found.values())
     return {feature: value / length for feature, value in found.items()}
