@@ -68,7 +68,7 @@ def find_near_duplicates(
     classes = smallest_connected(_links_in_tiles(tiles, texts, width, threshold))
 
     if not (large := members.where("tiles > 1")).isEmpty():
-        prefixes = stage(_prefixes(texts.join(_undecided(large, classes), "node"), width, threshold))
+        prefixes = stage(_prefixes(texts.join(growing(_undecided(large, classes)), "node"), width, threshold))
         links = _links_in_tiles(_straggler_tiles(prefixes, tile_documents), texts, width, threshold)
         classes = smallest_connected(classes.unionByName(links))
 
@@ -198,7 +198,7 @@ def _prefixes(texts: DataFrame, width: int, threshold: float) -> DataFrame:
     spanning = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), spans).where("spans").drop("spans")
     overlap = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
     return (
-        lookup(shingles, spanning, ["shingle"], "inner")
+        lookup(shingles, growing(spanning), ["shingle"], "inner")
         .withColumn("reach", F.floor(overlap * (1 + 1 / threshold) + _TOLERANCE) - F.col("weight"))
         .where(F.col("reach") >= threshold * F.col("weight") - _TOLERANCE)
         .drop("holders")
@@ -211,7 +211,7 @@ def _with_possible_partners(prefixes: DataFrame, partners: DataFrame, *places: s
     index = partners.groupBy("shingle", *places).agg(*extremes)
     index = index.toDF("shingle", *places, "low_root", "high_root", "lightest", "farthest")
     fits = "(root != low_root OR root != high_root) AND lightest <= reach AND weight <= farthest"
-    return lookup(prefixes, index, ["shingle"], "inner").where(fits).select(*prefixes.columns, *places)
+    return lookup(prefixes, growing(index), ["shingle"], "inner").where(fits).select(*prefixes.columns, *places)
 
 
 def _straggler_tiles(prefixes: DataFrame, tile_documents: int) -> DataFrame:
