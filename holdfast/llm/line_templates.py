@@ -78,8 +78,10 @@ def drop_template_lines(docs: DataFrame, spare_first: bool = True, max_share: fl
         return F.array_join(F.transform(kept, lambda line: lines[line]), "\n")
 
     shortened = F.transform(F.array(F.split("text", "\n")), without)[0]
-    cuts = F.col("dropped_lines").isNotNull() & (F.length(shortened) >= (1 - max_share) * F.length("text"))
-    marked = attach(docs, dropped).withColumn("dropped_lines", F.when(cuts, F.col("dropped_lines")))
+    marked = attach(docs, dropped)
+    if max_share < 1:
+        cuts = F.col("dropped_lines").isNotNull() & (F.length(shortened) >= (1 - max_share) * F.length("text"))
+        marked = marked.withColumn("dropped_lines", F.when(cuts, F.col("dropped_lines")))
     return marked.withColumns(
         {
             "text": F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(shortened),
