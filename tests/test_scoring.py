@@ -178,6 +178,8 @@ def test_out_of_time_contributions_add_up_to_the_calibrated_score(spark, tiny, t
         "development long": 13 * earlier,
         "mean contributions": 13,
     }
+    packed = {part.parent.name for part in tmp_path.glob("*/part-*.csv.gz")}
+    assert packed == {"predictions long", "210815 predictions long v1", "development long"}
 
 
 @pytest.mark.parametrize(
