@@ -37,6 +37,18 @@ def test_a_hot_key_is_split_even_against_an_aggregate(spark, configure, how):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("match_nulls", [False, True])
+def test_months_that_are_shuffled_by_year_still_match_exactly(spark, configure, match_nulls):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    days = "array(DATE'2020-01-01', DATE'2020-01-02', DATE'2020-02-01', DATE'2021-01-01', NULL)"
+    rows = spark.sql("SELECT explode(array('a', NULL)) AS k").selectExpr("k", f"posexplode({days}) AS (n, day)")
+    table = rows.where("n != 1").withColumnRenamed("n", "v")
+    joined = lookup(rows, table, ["k", "day"], match_nulls=match_nulls, by_year="day")
+    assert Counter(joined.collect()) == Counter(lookup(rows, table, ["k", "day"], match_nulls=match_nulls).collect())
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert {"year(day" in line or "year(_key" in line for line in plan.splitlines() if "Exchange" in line} == {True}
+
+
 def test_one_row_per_key_is_kept_whole(spark):
     rows = spark.sql("SELECT * FROM VALUES ('a', 2, 'x'), ('a', 1, NULL), (NULL, 3, 'y') AS t(k, n, v)")
     first = first_per_key(rows, ["k"], ["n"], size="count(*)")

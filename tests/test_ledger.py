@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from holdfast.columns import AMOUNTS, DELTAS
+from holdfast.operators import frames
 from holdfast.operators.ledger import require_one_row_per_month
 from holdfast.operators.matrix import retraining_source, scoring_source
 from holdfast.plans import ledger, ledger_sql
@@ -123,6 +124,15 @@ def test_the_saved_matrix_has_every_column_and_is_replaced(spark, awkward, tmp_p
     assert exported.startswith(b"product_family,") and exported.count(b"\r\nPayroll,") == 2
 
 
+def test_a_large_history_is_shuffled_once_by_holding(spark, awkward, monkeypatch, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"})
+    monkeypatch.setattr(frames, "GATHERED_TASK_ROWS", 2)
+    history = scoring_source(read_table(spark, awkward, "revenue_ledger"), date(2021, 8, 15), "HCM").history()
+    # The other shuffle is that of the losses.
+    assert history._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    assert_matches_sql(ledger.scoring_feature_matrix(spark, awkward), ledger_sql.SCORING_FEATURE_MATRIX, awkward)
+
+
 def test_a_repeated_month_stops_the_matrix(spark, tables):
     repeated = read_table(spark, tables(revenue_ledger=[ledger_row("2020-01")] * 2), "revenue_ledger")
     with pytest.raises(PySparkException, match="more than one row for holding and month Payroll Core P1 C1 2020-01-01"):
