@@ -159,3 +159,11 @@ def test_scoring_reaches_through_the_day_of_the_cut(spark, tables, as_of_month,
     folder = tables(revenue_ledger=map(ledger_row, months("2021-01", "2021-09")))
     source = scoring_source(read_table(spark, folder, "revenue_ledger"), date(2021, as_of_month, 15), "HCM")
     assert source.newest_month() == month(newest)
+
+
+def test_a_larger_ledger_is_rolled_up_by_more_tasks(spark, tables, monkeypatch):
+    monkeypatch.setattr(frames, "GATHERED_TASK_ROWS", 20)
+    folder = tables(revenue_ledger=[ledger_row("2020-01", child_id=f"C{at}" if at else None) for at in range(120)] * 2)
+    rolled_up = ledger.ledger_monthly_rollup(spark, folder)
+    assert len(set(rolled_up.selectExpr("spark_partition_id()").collect())) >= 12
+    assert_matches_sql(rolled_up, ledger_sql.LEDGER_MONTHLY_ROLLUP, folder)
