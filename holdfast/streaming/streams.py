@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from holdfast.columns import HOLDING, HOLDING_MONTH, PARENT_MONTH
 from holdfast.functions.sql import all_present
 from holdfast.models.scoring import load_model, score
-from holdfast.operators.frames import aggregate, collect_bounded, derive, last_per_key, lookup, pick
+from holdfast.operators.frames import aggregate, collect_bounded, derive, gather, last_per_key, lookup, pick
 from holdfast.operators.labels import in_run_up, loss_rows, months_up_to
 from holdfast.settings import AS_OF
 from holdfast.sources.exports import FIELDS, content_lines, file_lines, import_lines, with_file_names, with_versions
@@ -81,6 +81,7 @@ def _upsert(stream: DataFrame, output_dir: str, table: Table, interval: str | No
 
 def _monthly_totals(rows: DataFrame) -> DataFrame:
     latest = {name: f"max({name})" for name in ("monthly_flag_churn", "monthly_flag_downgrade", "last_extracted_at")}
+    rows = gather(rows, HOLDING_MONTH)
     return aggregate(rows, HOLDING_MONTH, source_rows="sum(source_rows)", arr="sum(arr)", **latest)
 
 

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from holdfast.operators import frames
 from holdfast.operators.frames import aggregate
 from holdfast.plans import ledger_sql
 from holdfast.sources.tables import read_table
@@ -205,3 +206,14 @@ def test_each_load_leaves_the_ledger_as_if_labelled_afresh(spark, tables, tmp_pa
         assert not apply_ledger_load(rows, f"load {number}", str(tmp_path))
         stored = TableStore(spark, str(tmp_path)).read(LABELLED_LEDGER)
         assert_matches_sql(stored, ledger_sql.LABELLED_LEDGER, tables(revenue_ledger=delivered))
+
+
+def test_larger_monthly_totals_are_combined_by_more_tasks(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(frames, "GATHERED_TASK_ROWS", 10)
+    landing = tables(revenue_ledger=[ledger_row("2020-01", child_id=f"C{at}") for at in range(120)])
+    ledger = streams.read_arrivals(spark, landing, "revenue_ledger")
+    streams.maintain_ledger_rollup(ledger, str(tmp_path)).awaitTermination()
+    assert len(list(tmp_path.glob("ledger_rollup/*/all/part-*"))) >= 12
+    totals = TableStore(spark, str(tmp_path)).read(streams.LEDGER_ROLLUP)
+    sizes, tasks = zip(*totals.selectExpr("source_rows", "spark_partition_id()").collect())
+    assert sizes == (1,) * 120 and len(set(tasks)) >= 12
