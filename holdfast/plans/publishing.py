@@ -1,5 +1,6 @@
 """Jobs that hand tables to other jobs by name: through the catalog, and through a gate that checks their keys."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,8 @@ from holdfast.sources.checked import publish_checked, read_published
 from holdfast.sources.storage import output_folder
 from holdfast.sources.tables import materialize, read_table
 
-BUCKET_ROWS = 4_000_000
+# One task sorts a bucket when it is written, and groups it when it is read.
+BUCKET_ROWS = 500_000
 MIN_BUCKETS = 8
 # Spark's default limit.
 MAX_BUCKETS = 100_000
@@ -23,6 +25,11 @@ _OFFERS = """offer_no int, row_count bigint, churn_rows bigint, null_key_rows bi
     published boolean, live_rows bigint, live_month date"""
 
 
+def bucket_count(rows: int) -> int:
+    """How many buckets keep so many rows within what a task should hold."""
+    return min(max(math.ceil(rows / BUCKET_ROWS), MIN_BUCKETS), MAX_BUCKETS)
+
+
 def holding_overview(ledger: DataFrame, scores: DataFrame, renewals: DataFrame, as_of: date) -> DataFrame:
     """Each ledger holding's newest month and revenue, its score and its next renewal; ``scores`` has one per holding.
 
@@ -46,7 +53,7 @@ def publish_catalog_tables(
     """
     catalog = Catalog(spark, namespace, output_folder(spark, output_dir))
     ledger = read_table(spark, data_dir, "revenue_ledger")
-    layout = {"keys": HOLDING, "buckets": min(max(ledger.count() // BUCKET_ROWS, MIN_BUCKETS), MAX_BUCKETS)}
+    layout = {"keys": HOLDING, "buckets": bucket_count(ledger.count())}
     catalog.save(ledger, "ledger", **layout)
     catalog.save(read_table(spark, data_dir, "hcm_renewals"), "renewals", **layout)
 
