@@ -35,8 +35,8 @@ MIN_TASK_ROWS = 50_000
 MAX_TASK_ROWS = 4_000_000
 MAX_TASK_ROWS_FOR_MANY_MODELS = 500_000
 BATCHES_PER_BLOCK = 5
-# The tasks' sums are fetched as they are if there are at most this many, which is 80 MB. Beyond that,
-# Spark shuffles them by model and merges them on the executors, so many at a time.
+# The tasks' sums are fetched as they are if there are at most this many, which is 80 MB, from no more tasks than
+# run at once. Beyond that, Spark shuffles them by model and merges them on the executors, so many at a time.
 MAX_FETCHED_SUMS = 2**22
 MERGED_AT_ONCE = 32
 # A sum travels as a complex number and its place.
@@ -173,6 +173,7 @@ class TrainingRows:
         busy = min(cores, math.ceil(distribution.row_count / MIN_TASK_ROWS))
         most_rows = MAX_TASK_ROWS_FOR_MANY_MODELS if many_models else MAX_TASK_ROWS
         self._shards = max(2, busy, math.ceil(distribution.row_count / most_rows))
+        self._most_fetched_tasks = max(2, cores)
         self._lanes = max(1, cores // self._shards) if many_models else 1
         self._tasks_for = partial(scan_tasks, self._shards, cores, distribution.row_count * len(features))
         self._blocks = checkpoint(self._packed(rows, splits)).persist()
@@ -205,7 +206,7 @@ class TrainingRows:
         blocks = self._blocks.coalesce(tasks) if tasks < self._shards else self._blocks
         parcels = blocks.mapInArrow(partial(_add_up, _packed_probes(probes, self._lanes)), _PARCELS)
         answers, fetched = {}, defaultdict(list)
-        if tasks * sums > MAX_FETCHED_SUMS:
+        if tasks > self._most_fetched_tasks or tasks * sums > MAX_FETCHED_SUMS:
             merged = _merge_on_executors(parcels, probes, tasks)
             answers = {key: Answer(*pickle.loads(data)) for key, data in _fetch(merged)}
         else:
