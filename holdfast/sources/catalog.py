@@ -7,7 +7,8 @@ forgets its tables with the session; a journal beside the files lets the next se
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from holdfast.sources.tables import CATALOG, list_tables
 
 # Tables are written under such a name, which is no name that a user can give.
 _DRAFT = "_unfinished_"
+# A task sorts what it writes into buckets, and rows take over ten times as much memory as they do in a shuffle.
+SORTED_TASK_SIZE = "24m"
+_TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 class Catalog:
@@ -66,7 +70,8 @@ class Catalog:
             bucket = F.pmod(F.hash(*map(quoted, keys)), F.lit(buckets))
             spread = rows.withColumn(version, bucket).hint("rebalance", version).drop(version)
             writer = spread.write.bucketBy(buckets, *keys).sortBy(*keys)
-        writer.saveAsTable(draft, "parquet", path=child(self.folder, version))
+        with _small_tasks(self.spark) if keys else nullcontext():
+            writer.saveAsTable(draft, "parquet", path=child(self.folder, version))
         entry["columns"] = self.spark.table(draft).schema.toDDL()
         self.spark.sql(f"DROP TABLE {draft}")
         self._journal.append(entry)
@@ -87,6 +92,19 @@ class Catalog:
         self.spark.sql(f"CREATE TABLE {name} ({entry['columns']}) USING parquet {layout} LOCATION {location}")
 
 
+@contextmanager
+def _small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Lower the size that adaptive execution aims at for a while, unless the session has its own."""
+    if spark.conf.get(_TASK_SIZE, None) is not None:
+        yield
+        return
+    spark.conf.set(_TASK_SIZE, SORTED_TASK_SIZE)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_TASK_SIZE)
+
+
 def _checked(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
         raise ValueError(f"{name!r} is no name for a table or a namespace")
