@@ -60,3 +60,14 @@ def test_splits_are_searched_only_in_cells_that_hold_rows(monkeypatch):
     assert list(cells) == merits.argmax(axis=1).tolist()
     assert list(gains) == ((merits.max(axis=1) - merit(left[:, -1])) / GRADIENT_SCALE).tolist()
     assert sum(judged) < by_leaf.size / 10
+
+
+def test_rows_pass_the_top_of_a_deep_tree_without_single_lookups():
+    class Counted(np.ndarray):
+        def take(self, places: np.ndarray) -> np.ndarray:
+            looked_up.append(len(places))
+            return np.asarray(self).take(places)
+
+    tree, codes, looked_up = full_tree(8), block_of(300).codes, []
+    assert tree.route(codes.view(Counted)).tolist() == [walk(tree, row) for row in codes.T]
+    assert sum(looked_up) == 3 * 300
