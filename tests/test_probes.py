@@ -1,6 +1,10 @@
+import tracemalloc
+
 import numpy as np
+import pytest
 
-from holdfast.models.probes import GRADIENT_SCALE, Block, Penalties, Probe, Sapling, SplitBlock
+from holdfast.models import probes
+from holdfast.models.probes import GRADIENT_SCALE, TRAIN, Block, Penalties, Probe, Sapling, SplitBlock
 from holdfast.models.trees import Tree
 
 CODE_COUNTS = (2, 3, 5, 256, 256, 256)
@@ -71,3 +75,31 @@ def test_rows_pass_the_top_of_a_deep_tree_without_single_lookups():
     tree, codes, looked_up = full_tree(8), block_of(300).codes, []
     assert tree.route(codes.view(Counted)).tolist() == [walk(tree, row) for row in codes.T]
     assert sum(looked_up) == 3 * 300
+
+
+@pytest.mark.parametrize(("depths", "skipped"), [((2, 1, 0), 0), ((2, 1, 0), 1), ((3,), 7), ((7, 2), 3), ((7,), 99)])
+def test_histograms_hold_each_training_row_once_per_feature(depths, skipped):
+    block, probe = block_of(3000), probe_of(*depths, skipped_leaves=skipped)
+    train = block.roles["dataset"] == TRAIN
+    for young, histogram in zip(probe.saplings, probe.parts(sums_of(block, probe))[3:]):
+        expected = np.zeros((len(young.tree.left), len(probe.first_cells)), complex)
+        for row, label in zip(block.codes.T[train], block.labels[train]):
+            cells = [by_code[code] for by_code, code in zip(probe.cells.values(), row)]
+            expected[walk(young.tree, row), cells] += complex(0.5 - label, 0.25) * GRADIENT_SCALE
+        assert np.array_equal(histogram, expected[young.leaves].ravel())
+
+
+def test_a_block_is_added_to_a_large_histogram_without_a_copy_of_it():
+    rows, probe = SplitBlock(block_of(2000), "dataset"), probe_of(9)
+    sums = np.zeros(sum(probe.sizes()), complex)
+    tracemalloc.start()
+    rows.add_to(sums, probe)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < sums.nbytes / 4
+
+
+def test_features_with_few_cells_share_a_pass():
+    features = [probes._Cells(0, size, None) for size in (2, 41, 10, 41, 2, 256)]
+    sizes = [[each.size for each in bundle] for bundle in probes._bundles(features, 500)]
+    assert sizes == [[256], [10, 41], [2, 2, 41]]
