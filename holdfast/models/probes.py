@@ -22,6 +22,8 @@ GRADIENT_SCALE = 2.0**18
 _JOINT_CELLS = 2**15
 # Features with few cells are counted in one table of their combined cells, if there are so many rows for each.
 _ROWS_PER_BUNDLE_CELL = 4
+# The leaf values of small trees are looked up together, in a table of at most so many sums.
+_JOINT_STEPS = 2**12
 # About so many cells of a histogram are searched for splits at a time.
 _SEARCHED_CELLS = 2**16
 
@@ -139,8 +141,17 @@ class Probe:
 
     def steps(self, block: Block) -> np.ndarray:
         """The sum of each row's leaf values so far."""
-        folded = block.steps.get(self.model, np.zeros_like(block.labels)).astype(np.int32)
-        return sum((tree.value.take(tree.route(block.codes)) for tree in self.trees), folded)
+        steps = block.steps.get(self.model, np.zeros_like(block.labels)).astype(np.int32)
+        trees = [tree for tree in self.trees if tree.value.any()]
+        while trees:
+            tree = trees.pop()
+            values, reached = tree.value, tree.leaves_of(block.codes)
+            while trees and len(values) * len(trees[-1].value) <= _JOINT_STEPS:
+                tree = trees.pop()
+                values = np.add.outer(values, tree.value).ravel()
+                reached = reached * np.uint16(len(tree.value)) + tree.leaves_of(block.codes)
+            steps += values.take(reached)
+        return steps
 
     def answer(self, sums: np.ndarray) -> Answer:
         """Condense the sums over all rows."""

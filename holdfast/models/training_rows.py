@@ -73,7 +73,9 @@ def _merged(probe: Probe, parcels: Iterable[bytes]) -> np.ndarray:
 
 def _pack(thresholds: list, splits: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while group := list(islice(batches, BATCHES_PER_BLOCK)):
-        lanes, labels, *rest, draws = (column.to_numpy() for column in pa.Table.from_batches(group).columns)
+        # With the rows of a role together, scans of the first split need not gather them.
+        table = pa.Table.from_batches(group).sort_by("role_0")
+        lanes, labels, *rest, draws = (column.to_numpy() for column in table.columns)
         roles = {split: role.astype(np.uint8) for split, role in zip(splits, rest)}
         values = (np.where(np.isnan(column), -np.inf, column) for column in rest[len(splits) :])
         codes = np.array(list(map(np.searchsorted, thresholds, values)), np.uint8)

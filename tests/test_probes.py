@@ -1,4 +1,5 @@
 import tracemalloc
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -103,3 +104,10 @@ def test_features_with_few_cells_share_a_pass():
     features = [probes._Cells(0, size, None) for size in (2, 41, 10, 41, 2, 256)]
     sizes = [[each.size for each in bundle] for bundle in probes._bundles(features, 500)]
     assert sizes == [[256], [10, 41], [2, 2, 41]]
+
+
+def test_steps_add_up_all_trees_without_routing_those_that_move_nothing():
+    block, trees = block_of(200), [full_tree(depth, seed) for seed, depth in enumerate([3, 3, 3, 3, 0, 7, 2, 1])]
+    unroutable = replace(trees[0], feature=None, value=np.zeros_like(trees[0].value))
+    expected = [sum(tree.value[walk(tree, row)] for tree in trees) for row in block.codes.T]
+    assert replace(probe_of(), trees=[*trees, unroutable]).steps(block).tolist() == expected
