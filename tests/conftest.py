@@ -71,9 +71,12 @@ def configure(spark):
 
     def change(settings: dict[str, str]) -> None:
         for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name))
+            earlier.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in earlier.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
