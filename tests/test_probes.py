@@ -111,3 +111,24 @@ def test_steps_add_up_all_trees_without_routing_those_that_move_nothing():
     unroutable = replace(trees[0], feature=None, value=np.zeros_like(trees[0].value))
     expected = [sum(tree.value[walk(tree, row)] for tree in trees) for row in block.codes.T]
     assert replace(probe_of(), trees=[*trees, unroutable]).steps(block).tolist() == expected
+
+
+def test_steps_test_no_split_whose_sides_have_the_same_value():
+    class Counted(np.ndarray):
+        def __gt__(self, threshold: int) -> np.ndarray:
+            tested.append(threshold)
+            return np.asarray(self) > threshold
+
+    block, tested = block_of(200), []
+    tree = replace(full_tree(3), value=np.array([0] * 7 + [-4] * 4 + [9, 9, 2, 5], np.int32))
+    steps = replace(probe_of(), trees=[tree]).steps(replace(block, codes=block.codes.view(Counted)))
+    assert steps.tolist() == [tree.value[walk(tree, row)] for row in block.codes.T]
+    assert sorted(tested) == sorted(tree.threshold[[0, 2, 6]])
+
+
+@pytest.mark.parametrize("scale", [1, 3, 1000])
+def test_steps_of_any_size_add_to_the_folded_ones(scale):
+    block, folded = block_of(200), np.arange(-100, 100, dtype=np.int8)
+    trees = [replace(tree, value=tree.value * scale) for tree in map(full_tree, [0, 2, 6, 8])]
+    expected = folded + np.array([sum(tree.value[walk(tree, row)] for tree in trees) for row in block.codes.T])
+    assert np.array_equal(replace(probe_of(), trees=trees).steps(replace(block, steps={0: folded})), expected)
