@@ -227,7 +227,7 @@ def consolidate_contributions_and_features(
         source = scoring_source(read_table(spark, data_dir, "revenue_ledger"), as_of, DIVISION)
         profile = read_table(spark, data_dir, "customer_profile")
         columns = (*MATRIX_COLUMNS, *undeclared_columns(profile, "customer_profile"))
-        return derive(pick(full_matrix(source, profile, DIVISION), *columns), row_id=row_id())
+        return derive(pick(full_matrix(source, profile, DIVISION, columns), *columns), row_id=row_id())
 
     def accountancy_features() -> DataFrame:
         scores = read_table(spark, data_dir, "accountancy_scores")

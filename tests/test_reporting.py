@@ -1,5 +1,6 @@
 from datetime import date, timedelta
 
+from holdfast.operators import matrix as matrices
 from holdfast.plans import ledger_sql, reporting, reporting_sql, scoring
 from holdfast.sources.tables import list_tables, read_table, write_table
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -113,3 +114,23 @@ def test_contributions_and_features_are_stacked_with_any_added_column(spark, tin
     assert_matches_sql(part("features", "Accountancy", "row_id", "parent_id", "arr_vs_ly"), scores, tiny)
     seats = read_table(spark, results, "features").select("division", "seats").distinct()
     assert dict(seats.collect()) == {"HCM": None, "Accountancy": 7}
+
+
+def test_stacked_features_carry_no_column_that_is_dropped_in_the_end(spark, tables, tmp_path, monkeypatch):
+    def watched(rows, profile, division, join=matrices.with_profile):
+        carried.update(rows.columns, profile.columns)
+        return join(rows, profile, division)
+
+    key, carried = {"parent_id": "P", "month_start": date(2020, 1, 1)}, set()
+    product = {"product_division": "HCM", "division_group": "HCM", "product_family": "Pay", "child_id": "C"}
+    folder = tables(
+        revenue_ledger=[key | product | {"product_group": name, "arr": arr} for name, arr in zip("ab", (3.0, 4.0))],
+        customer_profile=[key | {"parent_division": "HCM", "load_id": n, "discount_pct": n / 10} for n in (2, 1)],
+    )
+    monkeypatch.setattr(matrices, "with_profile", watched)
+    rows = reporting.consolidate_contributions_and_features(
+        spark, folder, tmp_path, results=["features"], divisions={"HCM": "hcm"}
+    )
+    found = rows.select("arr", "child_arr", "product_count", "discount_pct").collect()
+    assert sorted(map(tuple, found)) == [(3.0, 7.0, 2, 0.1), (4.0, 7.0, 2, 0.1)]
+    assert carried - set(read_table(spark, tmp_path, "features").columns) == {"load_id", "parent_division"}
